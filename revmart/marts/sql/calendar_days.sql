@@ -1,0 +1,5 @@
+-- The days of the calendar, with the parts that reports group by.
+SELECT
+    CAST(d AS DATE) AS date_day, CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+    strftime(d, '%Y-%m') AS year_month, isodow(d) > 5 AS is_weekend
+FROM generate_series(DATE '2021-01-01', DATE '2025-12-31', INTERVAL 1 DAY) AS days (d)
