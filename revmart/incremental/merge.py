@@ -18,7 +18,7 @@ def upsert(
     The key must decide a row's partition. ``changes`` is evaluated twice, so materialize a costly one.
     """
     if not table.exists:
-        table.replace_partitions(combine(changes), (), batch)
+        table.replace(combine(changes), batch)
         return
     touched = table.partitions_of(changes)
     table.replace_partitions(combine(table.read(touched).unionByName(changes)), touched, batch)

@@ -5,15 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revmart.functions.dates import month_start
 from revmart.functions.money import METERED_USD_SCALE, subtract, total
 from revmart.incremental.merge import not_yet_stored
 from revmart.marts.dimensions import filled_spot_rates
-from revmart.marts.facts import REVENUE_LINES, RevenueLine
+from revmart.marts.facts import REVENUE_LINES, RevenueLine, spot_rate_lookup
 from revmart.marts.star import MART_PARTITIONING
-from revmart.operators.currency import with_usd_rate
 from revmart.operators.frames import aggregate, materialize, union_all
 from revmart.session import run_concurrently
 from revmart.settings import Settings
@@ -23,9 +21,11 @@ from revmart.sources.table import Table
 class RestatedFacts:
     """The three revenue facts, stored together with the rates that their USD amounts rest on.
 
+    Rates are kept with the number of the load that brought them, and each fact is published with the number
+    of the load it was converted at. However a refresh ends, the next one knows what each fact has missed.
+
     Attributes:
         rates: Every staged rate received so far.
-        applied_rates: The filled spot rates that all stored facts have been converted at.
         facts: The stored fact of each revenue line.
     """
 
@@ -33,46 +33,52 @@ class RestatedFacts:
         self._spark = spark
         self._settings = Settings.of(spark)
         self.rates = Table(spark, f"{path}/rates")
-        self.applied_rates = Table(spark, f"{path}/applied_rates")
         self.facts = {
             line: Table(spark, f"{path}/{line.fact}", MART_PARTITIONING[line.fact]) for line in REVENUE_LINES
         }
 
     def load(self, facts: Mapping[RevenueLine, DataFrame], rates: DataFrame) -> None:
-        """Store ``facts`` in full, converted at the staged ``rates`` known now."""
-        self.rates.replace(rates)
-        filled = self._filled_rates()
-        run_concurrently(
-            self._spark, lambda line: self.facts[line].replace(self._convert(line, facts[line], filled)), facts
-        )
-        self.applied_rates.replace(filled)
+        """Take in staged ``rates``, and store ``facts`` in full, converted at all the rates known then."""
+        load_no = self._receive(rates)
+        filled = self._filled_rates(load_no)
+
+        def store(line: RevenueLine) -> None:
+            self.facts[line].replace(self._convert(line, facts[line], filled), load_no)
+
+        run_concurrently(self._spark, store, facts)
 
     def refresh(self, rates: DataFrame) -> DataFrame:
         """Take in staged ``rates``, and rewrite the months in which any day's rate has changed.
 
-        The new rates are recorded as applied last of all. A refresh that is stopped earlier therefore finds
-        the same months again, and converting a month twice does no harm.
-
         Returns:
             What this call restated, per revenue line, currency and month.
         """
-        self.rates.append(not_yet_stored(rates, ["rate_id"], self.rates))
-        filled = self._filled_rates()
-        applied = self.applied_rates.read().selectExpr("currency", "rate_date", "rate AS applied_rate")
-        moved = filled.join(applied, ["currency", "rate_date"], "full").where("NOT rate <=> applied_rate")
-        reports = run_concurrently(self._spark, lambda line: self._restate(line, filled, moved), REVENUE_LINES)
-        self.applied_rates.replace(filled)
+        load_no = self._receive(rates)
+        loads = {load_no, *(table.last_batch for table in self.facts.values())}
+        filled = run_concurrently(self._spark, self._filled_rates, loads)
+        reports = run_concurrently(self._spark, lambda line: self._restate(line, filled, load_no), self.facts)
         return union_all(reports.values())
 
-    def _restate(self, line: RevenueLine, filled: DataFrame, moved: DataFrame) -> DataFrame:
+    def _receive(self, rates: DataFrame) -> int:
+        load_no = (self.rates.last_batch or 0) + 1
+        new_rates = not_yet_stored(rates, ["rate_id"], self.rates)
+        self.rates.append(new_rates.selectExpr("*", f"{load_no} AS load_no"), load_no)
+        return load_no
+
+    def _filled_rates(self, load_no: int) -> DataFrame:
+        return materialize(filled_spot_rates(self.rates.read().where(f"load_no <= {load_no}"), self._settings))
+
+    def _restate(self, line: RevenueLine, filled: Mapping[int, DataFrame], load_no: int) -> DataFrame:
         table = self.facts[line]
+        # Filled rates never lose a day, so every change shows as a row that the earlier rates lack.
+        moved = filled[load_no].join(filled[table.last_batch], ["currency", "rate_date", "rate"], "left_anti")
         months = table.partitions_of(moved.selectExpr(f"rate_date AS {line.day}"))
         stored = table.read(months).selectExpr("*", f"{line.revenue_usd} AS usd_before")
-        converted = self._convert(line, stored, filled)
+        converted = self._convert(line, stored, filled[load_no])
         if months:
-            table.replace_partitions(converted.drop("usd_before"), months)
+            table.replace_partitions(converted.drop("usd_before"), months, load_no)
         restated = aggregate(
-            converted.where(f"NOT {line.revenue_usd} <=> usd_before"),
+            converted.where(f"{line.revenue_usd} IS DISTINCT FROM usd_before"),
             [f"'{line.name}' AS revenue_line", "currency", f"{month_start(line.day)} AS month"],
             restated_rows="count(*)",
             usd_before=total("usd_before", METERED_USD_SCALE),
@@ -81,15 +87,7 @@ class RestatedFacts:
         change = subtract("usd_after", "usd_before", scale=METERED_USD_SCALE)
         return restated.selectExpr("*", f"{change} AS usd_change")
 
-    def _filled_rates(self) -> DataFrame:
-        return materialize(filled_spot_rates(self.rates.read(), self._settings))
-
     def _convert(self, line: RevenueLine, fact: DataFrame, filled: DataFrame) -> DataFrame:
-        """``fact`` with its USD amounts recomputed from its own amounts; nothing else needs a join."""
-
-        def with_rate(rows: DataFrame, day: str) -> DataFrame:
-            # The settings bound the filled rates at one row per foreign currency and business day.
-            return with_usd_rate(rows, F.broadcast(filled), day, self._settings.missing_rate)
-
+        """``fact`` with its USD amounts recomputed from its own amounts; no account or key is looked up."""
         unconverted = fact.drop(*(f"{amount}_usd" for amount in line.amounts))
-        return line.in_usd(unconverted, with_rate).selectExpr(*fact.columns)
+        return line.in_usd(unconverted, spot_rate_lookup(filled, self._settings)).selectExpr(*fact.columns)

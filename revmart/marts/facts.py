@@ -6,9 +6,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from revmart.functions.money import BILLED_USD_SCALE, METERED_USD_SCALE
+from revmart.operators.currency import with_usd_rate
 from revmart.operators.history import History
+from revmart.operators.skew import splittable_join
+from revmart.settings import Settings
 
 # Adds ``usd_rate`` to rows, given the name of their date column.
 RateLookup = Callable[[DataFrame, str], DataFrame]
@@ -114,6 +118,14 @@ SERVICES = RevenueLine(
 REVENUE_LINES = (SUBSCRIPTIONS, USAGE, SERVICES)
 
 
+def spot_rate_lookup(filled_rates: DataFrame, settings: Settings) -> RateLookup:
+    """Look rates up in the filled spot rates, without shuffling the rows to convert.
+
+    The rates are safe to broadcast: the settings bound them at one per foreign currency and business day.
+    """
+    return lambda rows, day: with_usd_rate(rows, F.broadcast(filled_rates), day, settings.missing_rate)
+
+
 def subscription_fact(
     subscriptions: DataFrame, versions: History, open_versions: DataFrame, with_rate: RateLookup
 ) -> DataFrame:
@@ -123,15 +135,12 @@ def subscription_fact(
     per version if several do. ``is_active_account`` is the account's status today, in all of its months.
     """
     live = open_versions.selectExpr("account_id").distinct().selectExpr("account_id", "true AS is_live")
-    charges = (
-        versions.attach(subscriptions, SUBSCRIPTIONS.day, "account_key")
-        .join(live, "account_id", "left")
-        .selectExpr(
-            "*",
-            "mrr_amount * 12 AS arr_amount",
-            "created_at AS created_date",
-            "coalesce(is_live, false) AS is_active_account",
-        )
+    versioned = versions.attach(subscriptions, SUBSCRIPTIONS.day, "account_key")
+    charges = splittable_join(versioned, live, "account_id").selectExpr(
+        "*",
+        "mrr_amount * 12 AS arr_amount",
+        "created_at AS created_date",
+        "coalesce(is_live, false) AS is_active_account",
     )
     return SUBSCRIPTIONS.in_usd(charges, with_rate).selectExpr(*SUBSCRIPTIONS.columns)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from revmart.functions.money import BILLED_SCALE, BILLED_USD_SCALE, total
 from revmart.operators.frames import aggregate
+from revmart.operators.skew import splittable_join
 from revmart.operators.trees import climb
 
 # The stand-in ancestor of accounts whose parent was lost.
@@ -25,7 +26,7 @@ ROLLED_UP_AMOUNTS = {
 
 def account_chains(current_accounts: DataFrame, orphans: DataFrame) -> DataFrame:
     """Each live account's ``path`` up through live parents, and the ``ending`` that says why it stops."""
-    nodes = current_accounts.join(_listed(orphans), "account_id", "left")
+    nodes = current_accounts.join(listed_orphans(orphans), "account_id", "left")
     return climb(nodes, "account_id", "parent_account_id", top_label=f"IF(is_listed, '{ORPHAN}', '{ROOT}')")
 
 
@@ -47,7 +48,7 @@ def ancestor_pairs(chains: DataFrame, orphans: DataFrame) -> DataFrame:
     # At depth 1, UNKNOWN competes with a real parent for the full path, and the lesser id wins.
     unknown_is_deepest = f"is_listed AND size(path) <= 2 AND coalesce('{UNKNOWN}' < get(path, 1), true)"
     return (
-        chains.join(_listed(orphans), "account_id", "full")
+        chains.join(listed_orphans(orphans), "account_id", "full")
         .selectExpr("account_id", "coalesce(path, array()) AS path", "ending", "is_listed")
         .selectExpr(
             "account_id",
@@ -85,7 +86,7 @@ def revenue_rollup(subscriptions: DataFrame, pairs: DataFrame) -> DataFrame:
     levels = aggregate(
         pairs.where(f"ancestor_id != '{UNKNOWN}'"), ["account_id AS ancestor_id"], ancestor_level="max(depth)"
     )
-    ancestors = pairs.selectExpr("account_id", "ancestor_id", "is_root").join(levels, "ancestor_id", "left")
+    ancestors = splittable_join(pairs, levels, "ancestor_id")
     return aggregate(
         own_revenue.join(ancestors, "account_id"),
         ["ancestor_id", "billing_month"],
@@ -97,5 +98,6 @@ def revenue_rollup(subscriptions: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _listed(orphans: DataFrame) -> DataFrame:
-    return orphans.selectExpr("account_id").distinct().selectExpr("account_id", "true AS is_listed")
+def listed_orphans(orphans: DataFrame) -> DataFrame:
+    """Each ``account_id`` of the hand-kept list once, marked ``is_listed``."""
+    return orphans.where("account_id IS NOT NULL").selectExpr("account_id", "true AS is_listed").distinct()

@@ -13,11 +13,11 @@ WITH measured (mart_name, kind, row_count, total_usd) AS (
     UNION ALL SELECT 'dim_api_keys', 'table', count(*), NULL FROM dim_api_keys
     UNION ALL SELECT 'dim_products', 'table', count(*), NULL FROM dim_products
     UNION ALL SELECT 'bridge_account_products', 'table', count(*), NULL FROM bridge_account_products
-    UNION ALL SELECT 'dim_date', 'table', count(*), NULL FROM calendar_days
+    UNION ALL SELECT 'dim_date', 'table', count(*), NULL FROM dim_date
     UNION ALL SELECT 'dim_fx_rates', 'table', count(*), NULL FROM dim_fx_rates
     UNION ALL SELECT 'dim_fx_rates_filled', 'table', count(*), NULL FROM dim_fx_rates_filled
     UNION ALL SELECT 'dim_accounts_current', 'view', count(*), NULL FROM dim_accounts_current
     UNION ALL SELECT 'dim_date_' || unnest(['billing', 'created', 'milestone', 'usage']), 'view', count(*), NULL
-        FROM calendar_days
+        FROM dim_date
 )
 SELECT * FROM measured

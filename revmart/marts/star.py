@@ -7,13 +7,11 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revmart.marts import dimensions, facts, hierarchy
 from revmart.marts.dimensions import MART_VIEWS, VERSION_ORDER
 from revmart.marts.facts import REVENUE_LINES, SERVICES, USAGE
 from revmart.marts.staging import STAGING_VIEWS
-from revmart.operators.currency import with_usd_rate
 from revmart.operators.history import History
 from revmart.sources.raw import INPUT_SCHEMAS
 from revmart.sources.table import Partitioning, by_month
@@ -79,9 +77,7 @@ class StarSchema:
 
     def with_spot_rate(self, rows: DataFrame, day: str) -> DataFrame:
         """Add ``usd_rate`` and ``is_gap_filled`` for each row's currency on ``day``."""
-        # The settings bound this table: one row per foreign currency and business day.
-        rates = F.broadcast(self["dim_fx_rates_filled"])
-        return with_usd_rate(rows, rates, day, self.settings.missing_rate)
+        return facts.spot_rate_lookup(self["dim_fx_rates_filled"], self.settings)(rows, day)
 
     def subscription_fact(self, subscriptions: DataFrame) -> DataFrame:
         """The ``fact_subscriptions`` rows for some staged subscriptions."""

@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task."""
+"""Dealing with keys that are too large for one task."""
 
 from __future__ import annotations
 
@@ -10,6 +10,19 @@ from pyspark.sql import functions as F
 MAX_HEAVY_KEYS = 1000
 
 
+def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows``, of which one ``key`` may hold a large share, so that the key is spread over many tasks.
+
+    Adaptive execution splits an oversized join partition, but only if both sides come straight from a shuffle
+    and the next step does not rely on their partitioning. A lookup that was just grouped by the key breaks
+    the first condition, and a following join or aggregation on the key breaks the second. Joining on the
+    key's hash as well gives the join a partitioning of its own, which meets both. A small lookup is still
+    broadcast.
+    """
+    same_key = f"{key} = _lookup_key AND xxhash64({key}) = xxhash64(_lookup_key)"
+    return rows.join(lookup.withColumnRenamed(key, "_lookup_key"), F.expr(same_key), how).drop("_lookup_key")
+
+
 def heavy_key_test(rows: DataFrame, keys: Sequence[str], more_than: int) -> str | None:
     """A SQL predicate that is true for the keys with more than ``more_than`` rows, or None without any.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revmart.functions.dates import month_number
 from revmart.functions.literals import date_literal
 from revmart.marts.dimensions import with_max_over_earlier_versions
-from revmart.marts.hierarchy import UNKNOWN
+from revmart.marts.hierarchy import UNKNOWN, listed_orphans
 from revmart.marts.star import StarSchema
 from revmart.operators.frames import aggregate, union_all
 from revmart.operators.history import History
@@ -66,8 +66,7 @@ def check_unknown_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_ancestor_counts(pairs: DataFrame, orphans: DataFrame) -> DataFrame:
     """How many ``UNKNOWN`` ancestors each listed orphan has in ``pairs``; it has ``passed`` with one."""
     under_unknown = aggregate(pairs.where(f"ancestor_id = '{UNKNOWN}'"), ["account_id"], found="count(*)")
-    listed = orphans.selectExpr("account_id").distinct()
-    return listed.join(under_unknown, "account_id", "left").selectExpr(
+    return listed_orphans(orphans).join(under_unknown, "account_id", "left").selectExpr(
         "account_id", "coalesce(found, 0) AS unknown_row_count", "found <=> 1 AS passed"
     )
 

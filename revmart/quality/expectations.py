@@ -25,6 +25,24 @@ RAW_GRAINS = {
     "raw_usage_daily": ("api_key_id", "usage_date"),
 }
 
+# Where each kind of id is defined, and the columns that use it.
+FOREIGN_KEYS = {
+    ("raw_accounts", "account_id"): (
+        ("raw_accounts", "parent_account_id"),
+        ("raw_account_ownership", "account_id"),
+        ("raw_api_keys", "account_id"),
+        ("raw_account_products", "account_id"),
+        ("raw_subscriptions", "account_id"),
+        ("raw_usage_daily", "account_id"),
+        ("raw_services_milestones", "account_id"),
+    ),
+    ("raw_products", "product_id"): (
+        ("raw_account_products", "product_id"),
+        ("raw_subscriptions", "product_id"),
+    ),
+    ("raw_api_keys", "api_key_id"): (("raw_usage_daily", "api_key_id"),),
+}
+
 # Checked on typed values, under the raw table's name. Holdings and usage have their grain checked as marts.
 STAGING_CHECKS: dict[str, tuple[Check, ...]] = {
     "raw_accounts": expect(

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revmart.marts.staging import staging_name, typed_value
 from revmart.marts.star import StarSchema
-from revmart.operators.frames import union_all
+from revmart.operators.frames import aggregate, union_all
 from revmart.quality.checks import Check, Kind, find_offenders
-from revmart.quality.expectations import RAW_GRAINS, STAGING_CHECKS
+from revmart.quality.expectations import FOREIGN_KEYS, RAW_GRAINS, STAGING_CHECKS
 from revmart.sources.raw import RAW_TABLES
 
 
@@ -45,6 +46,20 @@ def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     return _offenders(spark, data_dir, checks).selectExpr("table_name", *keys, "row_count")
 
 
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account, product and key ids that a table uses but no table defines, with the rows that use them."""
+    star = StarSchema(spark, data_dir)
+    return union_all(
+        aggregate(
+            star[staging_name(table)].where(f"{column} IS NOT NULL"),
+            [f"'{table}' AS table_name", f"'{column}' AS column_name", f"{column} AS missing_id"],
+            row_count="count(*)",
+        ).join(star[defining_table], F.expr(f"missing_id = {key}"), "left_anti")
+        for (defining_table, key), users in FOREIGN_KEYS.items()
+        for table, column in users
+    )
+
+
 def _staging_checks(kind: Kind) -> dict[str, list[Check]]:
     of_kind = {
         table: [check for check in checks if check.kind is kind] for table, checks in STAGING_CHECKS.items()

@@ -2,7 +2,7 @@
 WITH due AS (
     SELECT account_id, product_id, date_day AS month
     FROM bridge_account_products
-    JOIN calendar_days ON effective_from <= date_day AND date_day <= effective_to_effective
+    JOIN dim_date ON effective_from <= date_day AND date_day <= effective_to_effective
     WHERE day(date_day) = 1 AND year BETWEEN 2022 AND 2024
         AND product_id NOT IN (SELECT product_id FROM raw_products WHERE product_type = 'MARKETPLACE')
 ), billed AS (

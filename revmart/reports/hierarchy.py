@@ -8,6 +8,7 @@ from revmart.functions.money import BILLED_USD_SCALE, subtract, total, total_or_
 from revmart.marts.hierarchy import ROOT, UNKNOWN
 from revmart.marts.star import StarSchema
 from revmart.operators.frames import aggregate, union_all
+from revmart.operators.skew import splittable_join
 from revmart.operators.trees import LOST, climb_through_time
 from revmart.reports.revenue import revenue_events, revenue_totals
 
@@ -22,7 +23,7 @@ def hierarchy_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "account_id", "element_at(path, -1) AS top_id", "size(path) - 1 AS hops", "ending", "next_node"
     )
     ever_known = star["dim_accounts"].selectExpr("account_id AS next_node", "true AS was_known").distinct()
-    broken = chains.where(f"ending = '{LOST}'").join(ever_known, "next_node", "left")
+    broken = splittable_join(chains.where(f"ending = '{LOST}'"), ever_known, "next_node")
     return union_all(
         [
             chains.where(f"ending != '{LOST}'").selectExpr("*", "ending AS status"),
@@ -42,9 +43,8 @@ def hierarchy_root_total(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = aggregate(
         star["dim_account_hierarchy"], ["account_id"], ancestors="count(*)", roots="count_if(is_root)"
     )
-    billed = aggregate(star["fact_subscriptions"], ["account_id", "billing_month"], usd="sum(mrr_amount_usd)")
     per_weight = aggregate(
-        billed.join(weights, "account_id", "left"),
+        _billed_per_account(star).join(weights, "account_id", "left"),
         ["billing_month", "CAST(ancestors AS decimal(7)) AS ancestors", "CAST(roots AS decimal(7)) AS roots"],
         usd=f"CAST(sum(usd) AS decimal(30, {BILLED_USD_SCALE}))",
     )
@@ -59,6 +59,29 @@ def hierarchy_root_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.selectExpr("*", f"{gap} AS gap_usd")
 
 
+def hierarchy_reconciled_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MRR rolled up today's trees so that the roots add up to the company total on every billing date.
+
+    Here ``UNKNOWN`` stands above every chain that ends short of a true root, and also takes the charges of
+    accounts that have left or are not known.
+    """
+    star = StarSchema(spark, data_dir)
+    ancestors = f"IF(ending = '{ROOT}', path, array_append(coalesce(path, array()), '{UNKNOWN}'))"
+    credits = (
+        _billed_per_account(star)
+        .join(star.account_chains, "account_id", "left")
+        .selectExpr("account_id", "billing_month", "usd", f"{ancestors} AS ancestors")
+        .selectExpr("*", "element_at(ancestors, -1) AS top_id", "explode(ancestors) AS ancestor_id")
+    )
+    return aggregate(
+        credits,
+        ["ancestor_id", "billing_month"],
+        mrr_amount_usd_with_subs=total("usd", BILLED_USD_SCALE),
+        subsidiary_count="count(account_id)",
+        is_root_ancestor="bool_or(ancestor_id = top_id)",
+    )
+
+
 def hierarchy_group_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly revenue of all three lines per corporate group, named after its root account.
 
@@ -81,9 +104,8 @@ def hierarchy_as_reported_rollup(spark: SparkSession, data_dir: str) -> DataFram
     Unlike the rollup over today's trees, it is not rewritten when accounts leave or change their parent.
     """
     star = StarSchema(spark, data_dir)
-    billed = aggregate(star["fact_subscriptions"], ["account_id", "billing_month"], usd="sum(mrr_amount_usd)")
     lineage = climb_through_time(star.account_history, "parent_account_id", tiebreak="account_key")
-    credits = lineage.attach(billed, "billing_month", "path", how="inner").selectExpr(
+    credits = lineage.attach(_billed_per_account(star), "billing_month", "path", how="inner").selectExpr(
         "billing_month", "usd", "posexplode(path) AS (depth, ancestor_id)"
     )
     return aggregate(
@@ -93,3 +115,7 @@ def hierarchy_as_reported_rollup(spark: SparkSession, data_dir: str) -> DataFram
         subsidiary_count="count(*)",
         max_depth="max(depth)",
     )
+
+
+def _billed_per_account(star: StarSchema) -> DataFrame:
+    return aggregate(star["fact_subscriptions"], ["account_id", "billing_month"], usd="sum(mrr_amount_usd)")

@@ -39,6 +39,14 @@ def monthly_revenue_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_totals(events, ["account_id", f"{month_start('day')} AS month"])
 
 
+def daily_revenue_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole calendar with each day's revenue, 0 on idle days, so that charts and averages have no holes."""
+    star = StarSchema(spark, data_dir)
+    calendar = star["dim_date"]
+    daily = revenue_totals(revenue_events(star), ["day AS date_day"])
+    return revenue_totals(calendar.join(daily, "date_day", "left"), calendar.columns)
+
+
 def top_accounts_by_region(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Each region's largest accounts per year over all revenue lines, with their share of the region.
 

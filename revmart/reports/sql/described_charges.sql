@@ -6,4 +6,4 @@ SELECT
 FROM fact_subscriptions AS f
 LEFT JOIN stg_accounts AS v ON v.account_key = f.account_key
 LEFT JOIN current_versions AS c ON c.account_id = f.account_id
-LEFT JOIN calendar_days AS d ON d.date_day = f.billing_month
+LEFT JOIN dim_date AS d ON d.date_day = f.billing_month

@@ -4,5 +4,5 @@ SELECT
     sum(mrr_amount_usd) AS total_mrr_usd,
     count(*) AS subscription_count, count(DISTINCT account_id) AS distinct_account_count
 FROM described_charges
-LEFT JOIN calendar_days AS signed ON signed.date_day = created_date
+LEFT JOIN dim_date AS signed ON signed.date_day = created_date
 GROUP BY ALL

@@ -5,6 +5,6 @@ SELECT
     sum(arr_amount_with_subs) AS total_arr_with_subs, sum(arr_amount_usd_with_subs) AS total_arr_usd_with_subs,
     max(subsidiary_count) AS peak_subsidiary_count
 FROM fact_hierarchy_rollup
-LEFT JOIN calendar_days ON date_day = billing_month
+LEFT JOIN dim_date ON date_day = billing_month
 LEFT JOIN current_versions ON account_id = ancestor_id
 GROUP BY ALL

@@ -10,7 +10,8 @@ from revmart.functions.dates import EARLIEST_DAY, OPEN_END
 from revmart.functions.money import UNITS_SCALE, or_zero, total
 from revmart.marts.facts import without_redeliveries
 from revmart.marts.star import StarSchema
-from revmart.operators.frames import aggregate, materialize
+from revmart.operators.frames import aggregate, materialize, union_all
+from revmart.operators.skew import splittable_join
 
 
 def usage_outside_validity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def reassigned_key_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     holders = star["dim_api_keys"].selectExpr(*key_and_holder).where("account_id IS NOT NULL").distinct()
     shared_keys = aggregate(holders, ["api_key_id"], holders="count(*)").where("holders > 1")
     readings = without_redeliveries(
-        star["stg_usage_daily"].join(shared_keys, "api_key_id", "left_semi"),
+        splittable_join(star["stg_usage_daily"], shared_keys, "api_key_id", "left_semi"),
         "usage_id",
         *key_and_holder,
         "usage_date",
@@ -70,11 +71,12 @@ def reassigned_key_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = materialize(aggregate(readings, [*key_and_holder, "usage_date"], units="sum(units_consumed)"))
 
     tenures = star.key_history.merged("account_id")
-    while_held = tenures.attach(daily.drop("account_id"), "usage_date", "account_id", how="inner")
+    key_days = aggregate(daily, ["api_key_id", "usage_date"], units="sum(units)")
+    while_held = tenures.attach(key_days, "usage_date", "account_id", how="inner")
+    key_totals = aggregate(union_all([shared_keys, daily]), ["api_key_id"], key_units="sum(units)")
     views = ["held_units", "stamped_units", "key_units"]
     return (
-        holders.join(shared_keys, "api_key_id", "left_semi")
-        .join(aggregate(daily, ["api_key_id"], key_units="sum(units)"), "api_key_id", "left")
+        splittable_join(holders, key_totals, "api_key_id", "inner")
         .join(aggregate(daily, key_and_holder, stamped_units="sum(units)"), key_and_holder, "left")
         .join(aggregate(while_held, key_and_holder, held_units="sum(units)"), key_and_holder, "left")
         .selectExpr(*key_and_holder, *(f"{or_zero(units, UNITS_SCALE)} AS {units}" for units in views))

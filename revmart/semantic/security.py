@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from revmart.functions.literals import text_literal
 from revmart.marts.star import StarSchema
+from revmart.operators.skew import splittable_join
 from revmart.semantic.model import ROLLUP, SERVICES, SUBSCRIPTIONS, USAGE
 
 # The column of each fact that names the account whose owner decides who sees the row.
@@ -54,9 +55,7 @@ class RowPolicy:
         if not self.restricts(role):
             return rows
         visible = self.grants().where(f"role_name = {text_literal(role)}")
-        return rows.join(visible.selectExpr(f"account_id AS {column}"), column, "left_semi").selectExpr(
-            *rows.columns
-        )
+        return splittable_join(rows, visible.selectExpr(f"account_id AS {column}"), column, "left_semi")
 
     def secured(self, fact: str, role: str) -> DataFrame:
         """One of the four facts as ``role`` sees it.

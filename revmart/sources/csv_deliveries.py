@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revmart.functions.literals import text_list
 from revmart.operators.frames import aggregate, materialize
+from revmart.operators.skew import splittable_join
 from revmart.session import output_folder
 from revmart.sources.csv_files import null_if_token
 from revmart.sources.raw import RAW_TABLES, read_input
@@ -89,9 +90,8 @@ def read_records(lines: DataFrame, accepted: DataFrame, columns: Sequence[str])
             f"transform(array({text_list(columns)}), name -> int(array_position(names, name)) - 1) AS places",
         )
     )
-    split = lines.where(f"line_no != {HEADER_LINE}").join(layouts, "file_name").selectExpr(
-        "file_name", "line_no", "places", f"{_FIELDS} AS fields"
-    )
+    data_lines = splittable_join(lines.where(f"line_no != {HEADER_LINE}"), layouts, "file_name", "inner")
+    split = data_lines.selectExpr("file_name", "line_no", "places", f"{_FIELDS} AS fields")
     values = (
         f"{null_if_token(_unquoted(f'get(fields, places[{index}])'))} AS {column}"
         for index, column in enumerate(columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -15,6 +15,9 @@ from revmart.sources.versions import VersionedFolder
 # Enough for some gigabytes of rows; choose about one bucket per gigabyte that a table will hold.
 DEFAULT_BUCKETS = 8
 
+# Looks at written rows before they are published, and raises to keep them out.
+Audit = Callable[[DataFrame], None]
+
 _ONLY_PARTITION = 0
 
 
@@ -44,6 +47,9 @@ def by_hash(key: str, buckets: int) -> Partitioning:
 class Table:
     """A stored table whose partitions can be replaced one by one.
 
+    Every write takes an optional ``batch`` number, which is published in the same step as the rows. A job
+    that restarts can tell from ``last_batch`` how far the table had got.
+
     Args:
         partitioning: The layout for a new or fully replaced table. Partial changes keep the stored layout.
     """
@@ -79,20 +85,18 @@ class Table:
 
     @property
     def last_batch(self) -> int | None:
-        """The batch number given with the latest change, if any."""
+        """The latest batch number that was given with a change, if any."""
         return self.folder.manifest["batch"] if self.exists else None
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or only those of some ``partitions``; the others are not even listed."""
-        paths = [
-            f"{self.folder.path}/{subfolder}"
+        wanted = [
+            subfolder
             for number, subfolders in self.partitions.items()
             if partitions is None or number in partitions
             for subfolder in subfolders
         ]
-        if not paths:
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._scan(wanted, self.schema)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` fall into: at most one number per month or bucket."""
@@ -100,9 +104,9 @@ class Table:
             return {_ONLY_PARTITION}
         return {row[0] for row in rows.selectExpr(self.partitioning.expression).distinct().collect()}
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, self._requested_partitioning or self.partitioning, kept={})
+    def replace(self, rows: DataFrame, batch: int | None = None, audit: Audit | None = None) -> None:
+        """Make ``rows`` the whole table, unless ``audit`` objects to them as written."""
+        self._write(rows, self._requested_partitioning or self.partitioning, {}, batch, audit)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[int], batch: int | None = None
@@ -111,42 +115,57 @@ class Table:
         kept = {number: files for number, files in self.partitions.items() if number not in partitions}
         self._write(rows, self.partitioning, kept, batch)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._write(rows, self.partitioning, kept=self.partitions)
+        self._write(rows, self.partitioning, self.partitions, batch)
+
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have spread over several folders of small files."""
+        if scattered := [number for number, subfolders in self.partitions.items() if len(subfolders) > 1]:
+            self.replace_partitions(self.read(scattered), scattered)
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that the current version does not use, for a retention policy to expire."""
+        """Earlier data folders that the current version does not use, for a retention policy to expire."""
         in_use = {name.split("/")[0] for subfolders in self.partitions.values() for name in subfolders}
-        return [f"{self.folder.path}/{name}" for name in self.folder.subfolders() if name not in in_use]
+        return [self._path(name) for name in self.folder.earlier_subfolders() if name not in in_use]
+
+    def _path(self, subfolder: str) -> str:
+        return f"{self.folder.path}/{subfolder}"
+
+    def _scan(self, subfolders: Collection[str], schema: StructType) -> DataFrame:
+        if not subfolders:
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*map(self._path, subfolders))
 
     def _write(
         self,
         rows: DataFrame,
         partitioning: Partitioning | None,
         kept: dict[int, list[str]],
-        batch: int | None = None,
+        batch: int | None,
+        audit: Audit | None = None,
     ) -> None:
         schema = rows.schema.toNullable()
         if kept and schema.simpleString() != self.schema.simpleString():
             raise ValueError(
                 f"{self.folder.path} holds {self.schema.simpleString()}, not {schema.simpleString()}"
             )
-        partitions = dict(kept)
-        for number, subfolder in self._write_files(rows, partitioning).items():
-            partitions[number] = [*kept.get(number, []), subfolder]
+        written = self._write_files(rows, partitioning)
+        if audit:
+            audit(self._scan(written.values(), schema))
+        partitions = kept | {number: [*kept.get(number, []), new] for number, new in written.items()}
         self.folder.publish(
             {
                 "schema": schema.jsonValue(),
                 "partitioning": asdict(partitioning) if partitioning else None,
                 "partitions": partitions,
-                "batch": batch,
+                "batch": self.last_batch if batch is None else batch,
             }
         )
 
     def _write_files(self, rows: DataFrame, partitioning: Partitioning | None) -> dict[int, str]:
         subfolder = self.folder.new_subfolder()
-        path = f"{self.folder.path}/{subfolder}"
+        path = self._path(subfolder)
         if partitioning is None:
             rows.write.parquet(path)
             return {_ONLY_PARTITION: subfolder}

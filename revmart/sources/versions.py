@@ -47,9 +47,9 @@ class VersionedFolder(Folder):
         """An unused name for the data of the next version."""
         return f"{_DATA_PREFIX}{self._version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
-    def subfolders(self) -> list[str]:
-        """The data folders of all versions, finished or not."""
-        return [name for name in self.names() if name.startswith(_DATA_PREFIX)]
+    def earlier_subfolders(self) -> list[str]:
+        """The data folders begun before the current version, whether or not they were ever published."""
+        return [name for name in self.names() if _DATA_PREFIX < name < f"{_DATA_PREFIX}{self._version:08d}"]
 
     def publish(self, manifest: dict[str, Any]) -> None:
         """Make ``manifest`` the current version."""

@@ -17,6 +17,7 @@ from revmart.marts.facts import priced_usage, without_redeliveries
 from revmart.marts.star import StarSchema
 from revmart.operators.frames import aggregate, materialize
 from revmart.operators.history import History
+from revmart.operators.skew import splittable_join
 from revmart.sources.table import Table, by_month
 from revmart.streaming.runner import StreamJob
 
@@ -84,7 +85,7 @@ class AttributionStream(StreamJob):
 
     def _with_reason(self, held_back: DataFrame) -> DataFrame:
         explained = self._assigned.attach(held_back, "usage_date", "true AS is_assigned")
-        return explained.join(self._known_keys, "api_key_id", "left").selectExpr(
+        return splittable_join(explained, self._known_keys, "api_key_id").selectExpr(
             *held_back.columns,
             """CASE WHEN api_key_id IS NULL OR account_id IS NULL OR usage_date IS NULL THEN 'incomplete'
                     WHEN is_known IS NULL THEN 'unknown_key'

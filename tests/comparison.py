@@ -40,8 +40,8 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]
         return [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in types], result.fetchall()
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
-    """Names, types and rows must agree exactly, except that doubles may differ in their last digits."""
+def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> int:
+    """Names, types and rows must agree exactly, but for the last digits of doubles. Returns the row count."""
     types, expected = run_sql(data_dir, sql)
     assert frame.dtypes == types
     actual = [tuple(row) for row in frame.collect()]
@@ -56,6 +56,7 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     twins = {exact_part(row): row for row in expected}
     for row, index in product(actual, doubles):
         assert _is_close(row[index], twins[exact_part(row)][index]), (row, twins[exact_part(row)])
+    return len(actual)
 
 
 def _is_close(value: float | None, other: float | None) -> bool:
