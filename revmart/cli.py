@@ -38,7 +38,8 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--csv", metavar="FOLDER", help="export the whole result instead of showing its start")
 
     def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
+        summary = command.__doc__
+        subparser = commands.add_parser(name, parents=parents, help=summary, description=summary)
         subparser.set_defaults(command=command)
         return subparser
 

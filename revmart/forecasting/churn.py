@@ -18,6 +18,8 @@ from revmart.operators.frames import aggregate, materialize
 from revmart.session import output_folder
 
 HORIZON_MONTHS = 6
+# A shift in usage counts half if it rests on this many readings, and more if on more.
+PRIOR_READINGS = 20
 
 
 def _over(first: int, last: int = 0) -> str:
@@ -26,16 +28,13 @@ def _over(first: int, last: int = 0) -> str:
 
 # Each describes an account as of one billed month, from that month and those before it. Null counts as 0.
 FEATURES = {
-    "past_due_now": "past_due",
-    "past_due_3_months": f"sum(past_due) {_over(-2)}",
-    "past_due_6_months": f"sum(past_due) {_over(-5)}",
+    **{f"past_due_{months}_months": f"sum(past_due) {_over(1 - months)}" for months in (3, 6, 9)},
     "billed_annually": "annual",
     "log_products": "ln(charges)",
     "log_largest_charge": f"log1p(greatest(max(largest_charge) {_over(-2)}, 0))",
-    "months_billed_this_year": f"count(charges) {_over(-11)}",
-    "has_usage": f"sign(count(usage_level) {_over(-2)})",
-    "usage_shift": f"tanh(usage_level - avg(usage_level) {_over(-6, -2)})",
-    "usage_trend": f"tanh(avg(usage_level) {_over(-1)} - avg(usage_level) {_over(-8, -3)})",
+    "usage_shift": f"weighted_shift / (evidence + {PRIOR_READINGS})",
+    "usage_shift_3_months": f"sum(weighted_shift) {_over(-2)} / (sum(evidence) {_over(-2)} + {PRIOR_READINGS})",
+    "usage_evidence": f"sum(evidence) {_over(-2)} / (sum(evidence) {_over(-2)} + {PRIOR_READINGS})",
 }
 
 
@@ -76,12 +75,7 @@ def account_features(subscriptions: DataFrame, usage: DataFrame, cutoff: date) -
         past_due="avg(int(status <=> 'PAST_DUE'))",
         annual="avg(int(billing_type <=> 'ANNUAL'))",
     )
-    # The mean of logarithms is barely moved by a spike or a redelivered reading.
-    metering = aggregate(
-        usage.where(f"account_id IS NOT NULL AND usage_date <= {last_day}"),
-        ["account_id", f"{month_number('usage_date')} AS month_no"],
-        usage_level="avg(IF(units_consumed > 0, ln(units_consumed), NULL))",
-    )
+    metering = _usage_shifts(usage.where(f"account_id IS NOT NULL AND usage_date <= {last_day}"))
     outcome_known = f"month_no + {HORIZON_MONTHS} <= {month_number(last_day)}"
     has_left = f"count(charges) {_over(HORIZON_MONTHS, HORIZON_MONTHS)} = 0"
     described = billing.join(metering, ["account_id", "month_no"], "left").selectExpr(
@@ -106,3 +100,26 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """The ``churn_score``, a probability, of each account billed in the month of the cutoff."""
     scored = model.transform(features.where("is_latest"))
     return scored.select("account_id", vector_to_array("probability")[1].alias("churn_score"))
+
+
+def _usage_shifts(usage: DataFrame) -> DataFrame:
+    """Per account and month, how far its keys' readings lie from their own level in the year before.
+
+    Each key is compared with itself, so adding or revoking keys is no shift. Levels are means of logarithms,
+    which a spike or a redelivered reading barely moves.
+    """
+    levels = aggregate(
+        usage.where("units_consumed > 0"),
+        ["account_id", "api_key_id", f"{month_number('usage_date')} AS month_no"],
+        readings="count(*)",
+        log_units="sum(ln(units_consumed))",
+    )
+    before = f"OVER {months_around('account_id, api_key_id', -12, -2)}"
+    compared = levels.selectExpr(
+        "*",
+        f"log_units / readings - sum(log_units) {before} / sum(readings) {before} AS shift",
+        f"1 / (1 / readings + 1 / sum(readings) {before}) AS evidence",
+    )
+    return aggregate(
+        compared, ["account_id", "month_no"], weighted_shift="sum(shift * evidence)", evidence="sum(evidence)"
+    )

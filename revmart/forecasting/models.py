@@ -9,7 +9,7 @@ from revmart.sources.versions import VersionedFolder
 
 
 def months_around(keys: str, first: int, last: int) -> str:
-    """A SQL window over a key's monthly rows, from ``first`` to ``last`` months after each; negative is before."""
+    """A SQL window over a key's monthly rows, from ``first`` to ``last`` months on; negative is earlier."""
     return f"(PARTITION BY {keys} ORDER BY month_no RANGE BETWEEN {_bound(first)} AND {_bound(last)})"
 
 

@@ -95,13 +95,14 @@ def key_features(monthly: DataFrame, assignments: DataFrame, cutoff: date) -> Da
     paces = ongoing.attach(history, "month_end", "true AS goes_on").selectExpr(
         "*", *(f"{_units_at_pace(months)} AS pace_{months}" for months in PACE_MONTHS)
     )
+    recently_used = f"datediff(month_end, last_used) < {MIN_PACE_DAYS}"
     return paces.selectExpr(
         "account_id",
         f"IF(month_end < {last_day}, coalesce(sum(steady) {_over(1, 1)}, 0D), NULL) AS label",
         # Errors grow with a key's size. This weight keeps the largest keys from deciding the whole fit.
         f"1 / (1 + greatest({', '.join(f'pace_{months}' for months in PACE_MONTHS)})) AS weight",
         *(f"IF(goes_on, pace_{months}, 0D) AS units_at_pace_{months}" for months in PACE_MONTHS),
-        f"IF(goes_on OR datediff(month_end, last_used) >= {MIN_PACE_DAYS}, 0D, steady) AS units_while_unassigned",
+        f"IF(goes_on IS NULL AND {recently_used}, steady, 0D) AS units_while_unassigned",
     )
 
 

@@ -147,8 +147,10 @@ def _due_months(star: StarSchema) -> DataFrame:
     usage_billed = star["dim_products"].where(f"product_type = '{USAGE_BILLED_TYPE}'")
     first_day = f"greatest(effective_from, {date_literal(star.settings.business_start)})"
     last_day = f"least(effective_to_effective, {date_literal(star.settings.business_end)})"
+    masks = f"sequence(first_month div {_MONTHS_PER_MASK}, last_month div {_MONTHS_PER_MASK})"
     low_bit = f"int(greatest(first_month - mask_no * {_MONTHS_PER_MASK}, 0))"
     high_bit = f"int(least(last_month - mask_no * {_MONTHS_PER_MASK}, {_MONTHS_PER_MASK - 1}))"
+    low_to_high = f"shiftleft(2L, {high_bit}) - shiftleft(1L, {low_bit})"
     return (
         star["bridge_account_products"]
         .where("effective_from IS NOT NULL")
@@ -160,11 +162,6 @@ def _due_months(star: StarSchema) -> DataFrame:
             f"{month_number(last_day)} AS last_month",
         )
         .where("first_month <= last_month")
-        .selectExpr(
-            "*",
-            f"explode(sequence(first_month div {_MONTHS_PER_MASK}, last_month div {_MONTHS_PER_MASK})) AS mask_no",
-        )
-        .selectExpr(
-            "account_id", "product_id", "mask_no", f"shiftleft(2L, {high_bit}) - shiftleft(1L, {low_bit}) AS due"
-        )
+        .selectExpr("*", f"explode({masks}) AS mask_no")
+        .selectExpr("account_id", "product_id", "mask_no", f"{low_to_high} AS due")
     )

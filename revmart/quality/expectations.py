@@ -143,7 +143,14 @@ FACT_CHECKS: dict[str, tuple[Check, ...]] = {
     "fact_usage_daily": expect(
         row_id="usage_id",
         grain=("api_key_id", "usage_date"),
-        required=("account_id", "account_key", "units_consumed", "daily_amount", "daily_amount_usd", "currency"),
+        required=(
+            "account_id",
+            "account_key",
+            "units_consumed",
+            "daily_amount",
+            "daily_amount_usd",
+            "currency",
+        ),
         currency=CURRENCIES,
     ),
     "fact_services_milestones": expect(

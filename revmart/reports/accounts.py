@@ -41,9 +41,7 @@ def account_last_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's last known version, also if it has left, and how its segment changed on the way."""
     versions = StarSchema(spark, data_dir)["dim_accounts"].where("account_id IS NOT NULL")
     # Structs compare field by field, so the greatest earlier version is the one directly before.
-    ordered = versions.selectExpr(
-        "account_id", "valid_from", "account_key", "struct(valid_from, account_key, segment, valid_to) AS version"
-    )
+    ordered = versions.selectExpr("*", "struct(valid_from, account_key, segment, valid_to) AS version")
     return aggregate(
         with_max_over_earlier_versions(ordered, "version", "previous"),
         ["account_id"],

@@ -17,12 +17,16 @@ _HOT = "hot"
 _ACCOUNTS = [_HOT] * 8 + [f"A{number}" for number in range(30)] + ["a1", "A1 ", "Ä1", "Zed", "", None]
 _CHAIN = [f"deep{number}" for number in range(40)]
 _LOOP = ["loop0", "loop1", "loop2"]
+_ORPHANS = ["A1", "A1", "A2", "A3", "Zed", "lone", "ward", "deep1", "ghost"]
 _KEYS = [_HOT] * 4 + [f"K{number}" for number in range(12)]
 _PRODUCTS = ["core", "extra", "market", "retired"]
-_JUNK_DATES = [None, "", "n/a", "None", "2023-02-30", "2024-1-05", " 2024-01-05", "2024-01-05 10:00", "20240105"]
+_JUNK_DATES = [None, "", "n/a", "None", "2023-02-30"]
+_JUNK_DATES += ["2024-1-05", " 2024-01-05", "2024-01-05 10:00", "20240105"]
 _EDGE_DATES = ["1970-01-01", "2020-12-31", "2021-12-31", "2022-01-01", "2024-12-31", "2025-01-01", "2026-01-01"]
-_ODD_NUMBERS = [None, "", "nan", "1,250.00", "$40", "\t5", " 87.505 ", ".5", "+64", "1.5e2", "-0.005", "0", "1e20"]
-_NAMES = ["Acme", " Acme ", "acme", 'Say "hi", twice', "a\\b", "two\nlines", "\ttab", "Ünï 😀", "～", "", "  ", None]
+_ODD_NUMBERS = [None, "", "nan", "1,250.00", "$40", "\t5"]
+_ODD_NUMBERS += [" 87.505 ", ".5", "+64", "1.5e2", "-0.005", "0", "1e20"]
+_NAMES = ["Acme", " Acme ", "acme", 'Say "hi", twice', "a\\b", "two\nlines", "\ttab"]
+_NAMES += ["Ünï 😀", "～", "", "  ", None]
 _CURRENCIES = ["USD", "GBP", "EUR"] * 4 + ["CHF", "usd", "GBP ", None]
 _REGIONS = ["North America", "EMEA", "APAC", "LATAM"] * 3 + ["emea", "EMEA ", None]
 _FLAGS = ["True", "false", "YES", "n", "1", "0", None]
@@ -63,7 +67,8 @@ _ROW_COUNTS = {
     "raw_usage_daily": 700,
     "raw_services_milestones": 150,
 }
-_CSV_FIELDS = ["x", " y ", "", "NULL", "null", '"NaN"', '""', '"a,b"', '"say ""hi"""', 'mid"quote', "back\\slash", "é😀"]
+_CSV_FIELDS = ["x", " y ", "", "NULL", "null", '"NaN"', '""']
+_CSV_FIELDS += ['"a,b"', '"say ""hi"""', 'mid"quote', "back\\slash", "é😀"]
 _BROKEN_CSV_FIELDS = ['"open', '"closed"early', "one,too many"]
 
 
@@ -84,9 +89,7 @@ def tables(seed: int) -> Tables:
         for row in draw.sample(made[table], len(made[table]) // 8):
             row["account_id"] = draw.choice([*_CHAIN[::7], *_LOOP, "self", "stranger"])
         made[table] += [dict(row) for row in draw.choices(made[table], k=len(made[table]) // 10)]
-    made["orphan_accounts"] = records(
-        "account_id", *((account,) for account in ["A1", "A1", "A2", "A3", "Zed", "lone", "ward", "deep1", "ghost"])
-    )
+    made["orphan_accounts"] = [{"account_id": account} for account in _ORPHANS]
     made["role_region_map"] = records(
         "role_name region",
         *[("EMEA_ROLE", "EMEA")] * 2,
@@ -132,8 +135,8 @@ def _add_unusual_trees(draw: random.Random, made: Tables) -> None:
     parents = dict(zip(_CHAIN, [None, *_CHAIN])) | dict(zip(_LOOP, [*_LOOP[1:], _LOOP[0]]))
     parents |= {"self": "self", "lone": None, "ward": "Guardian", "Guardian": None}
     for account, parent in parents.items():
-        version = {"account_id": account, "parent_account_id": parent, "valid_from": "2021-06-01", "valid_to": None}
-        made["raw_accounts"].append(_row(draw, "raw_accounts") | version)
+        version = _row(draw, "raw_accounts") | {"valid_from": "2021-06-01", "valid_to": None}
+        made["raw_accounts"].append(version | {"account_id": account, "parent_account_id": parent})
         made["raw_account_ownership"].append(_row(draw, "raw_account_ownership") | {"account_id": account})
 
 

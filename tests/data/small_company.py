@@ -42,7 +42,9 @@ TABLES = {
     "role_region_map": records(
         "role_name region", ("EMEA_ROLE", "EMEA"), ("EMEA_ROLE", "EMEA"), ("NA_ROLE", "North America")
     ),
-    "raw_products": records("product_id product_name product_type base_mrr_usd", ("core", "Core", "CORE", "50")),
+    "raw_products": records(
+        "product_id product_name product_type base_mrr_usd", ("core", "Core", "CORE", "50")
+    ),
     "raw_account_products": records(
         "bridge_id account_id product_id start_date end_date discount_pct is_bundled",
         ("h1", "R", "core", JAN, "2024-03-31", "0.50", "true"),

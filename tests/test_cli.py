@@ -18,7 +18,8 @@ def test_the_list_describes_jobs_metrics_and_dimensions(capsys):
 
 
 def test_a_metric_request_can_be_exported(spark, small_dir, tmp_path):
-    request = ["total_mrr_usd", "--role", "EMEA_ROLE", "--by", "segment", "--where", "dim_date_billing.month", "2"]
+    request = ["total_mrr_usd", "--role", "EMEA_ROLE", "--by", "segment"]
+    request += ["--where", "dim_date_billing.month", "2"]
     assert main(["metrics", small_dir, *request, "--csv", str(tmp_path)]) == 0
     assert_rows(read_exported(spark, str(tmp_path)), [("Mid-Market", 52), ("SMB", 22)])
 

@@ -27,7 +27,8 @@ def test_periods_are_estimated_from_the_stored_monthly_sketches(spark, star, tmp
     charges = star.with_segment(star["fact_subscriptions"]).select("account_id", "billing_month", "segment")
     for account, day, segment in charges.dropna(subset=["account_id", "billing_month"]).collect():
         for grain, months in [("month", 1), ("quarter", 3), ("year", 12)]:
-            billed[grain, day.replace(month=(day.month - 1) // months * months + 1, day=1), segment].add(account)
+            period_start = day.replace(month=(day.month - 1) // months * months + 1, day=1)
+            billed[grain, period_start, segment].add(account)
 
     result = estimates.approx_distinct_accounts(spark, star.inputs.root, str(tmp_path))
     estimated = {row[:3]: row.approx_accounts for row in result.collect()}

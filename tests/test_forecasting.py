@@ -14,7 +14,11 @@ from tests.data.files import write_tables
 def known_by(cutoff: str, folder) -> str:
     """The messy company as it looked on ``cutoff``."""
     tables = messy_company.tables(seed=1)
-    dates = {"raw_subscriptions": "billing_month", "raw_usage_daily": "usage_date", "raw_api_keys": "assigned_at"}
+    dates = {
+        "raw_subscriptions": "billing_month",
+        "raw_usage_daily": "usage_date",
+        "raw_api_keys": "assigned_at",
+    }
     for table, column in dates.items():
         tables[table] = [row for row in tables[table] if (row[column] or "") <= cutoff]
     for row in tables["raw_api_keys"]:

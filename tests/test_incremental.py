@@ -1,3 +1,4 @@
+from collections import defaultdict
 from datetime import date, timedelta
 from itertools import groupby
 
@@ -16,8 +17,9 @@ JAN, FEB, MAR = date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1)
 
 def test_corrections_replace_readings_once_and_leave_other_months_alone(spark, frame, tmp_path):
     schema = "usage_id string, api_key_id string, usage_date date, units int, created_at date"
-    first = [("u1", "k", JAN, 1, JAN), ("u2", "k", FEB, 2, FEB), ("u3", "l", FEB, 3, FEB), ("u4", None, JAN, 4, JAN)]
-    second = [("u0", "k", FEB, None, MAR), ("u9", "l", FEB, 9, None), ("u5", "k", None, 5, MAR), first[3]]
+    keyless = ("u4", None, JAN, 4, JAN)
+    first = [("u1", "k", JAN, 1, JAN), ("u2", "k", FEB, 2, FEB), ("u3", "l", FEB, 3, FEB), keyless]
+    second = [("u0", "k", FEB, None, MAR), ("u9", "l", FEB, 9, None), ("u5", "k", None, 5, MAR), keyless]
     second += [("u6", "k", MAR, 6, MAR), ("u7", "k", MAR, 7, MAR)] * 2
     stored = CorrectedUsage(spark, str(tmp_path))
     stored.merge(frame(schema, first), 1)
@@ -37,10 +39,12 @@ def test_corrections_replace_readings_once_and_leave_other_months_alone(spark, f
 
 
 def history_by_hand(events):
+    timelines = defaultdict(dict)
+    for event in sorted(events, key=lambda event: event.account_key):
+        if event.account_id is not None and event.valid_from:
+            timelines[event.account_id][event.valid_from] = tuple(event[name] for name in TRACKED_ATTRIBUTES)
     versions = []
-    dated = sorted((e for e in events if e.account_id is not None and e.valid_from), key=lambda e: e.account_key)
-    for account in {event.account_id for event in dated}:
-        states = {e.valid_from: tuple(e[a] for a in TRACKED_ATTRIBUTES) for e in dated if e.account_id == account}
+    for account, states in timelines.items():
         starts = [next(days) for _, days in groupby(sorted(states), key=states.get)]
         ends = [start - timedelta(1) for start in starts[1:]] + [None]
         versions += [(account, start, end, end is None, *states[start]) for start, end in zip(starts, ends)]
@@ -61,7 +65,8 @@ def test_the_history_does_not_depend_on_how_events_are_split_into_loads(spark, m
 def test_a_late_event_turns_a_repeated_state_into_a_change(spark, frame, tmp_path):
     def load(*events):
         rows = frame("account_key int, valid_from date, segment string", list(events))
-        return rows.selectExpr("*", "'A' AS account_id", *(f"string(NULL) AS {a}" for a in TRACKED_ATTRIBUTES[1:]))
+        blanks = (f"string(NULL) AS {name}" for name in TRACKED_ATTRIBUTES if name != "segment")
+        return rows.selectExpr("*", "'A' AS account_id", *blanks)
 
     history = AccountHistory(spark, str(tmp_path))
     history.merge(load((1, JAN, "SMB"), (2, MAR, "SMB")))
@@ -93,7 +98,8 @@ def test_closing_a_month_replaces_it_and_later_ones_only(spark, small, tmp_path)
 @pytest.fixture
 def before_late_rate(spark, small, tmp_path):
     stored = RestatedFacts(spark, str(tmp_path))
-    stored.load({line: small[line.fact] for line in REVENUE_LINES}, small["stg_fx_rates"].where("rate_id != 'r2'"))
+    on_time = small["stg_fx_rates"].where("rate_id != 'r2'")
+    stored.load({line: small[line.fact] for line in REVENUE_LINES}, on_time)
     return stored
 
 
@@ -102,7 +108,11 @@ def test_a_late_rate_restates_the_days_it_covers(before_late_rate, small):
     report = before_late_rate.refresh(small["stg_fx_rates"])
     assert_rows(
         report.selectExpr("revenue_line", "currency", "month", "restated_rows", "double(usd_change)"),
-        [("subscription", "GBP", FEB, 1, 2.0), ("usage", "GBP", FEB, 1, 0.05), ("services", "GBP", JAN, 1, 50.0)],
+        [
+            ("subscription", "GBP", FEB, 1, 2.0),
+            ("usage", "GBP", FEB, 1, 0.05),
+            ("services", "GBP", JAN, 1, 50.0),
+        ],
     )
     assert before_late_rate.facts[SERVICES].partitions[202312] == december
     assert before_late_rate.refresh(small["stg_fx_rates"]).isEmpty()

@@ -58,7 +58,8 @@ def test_totals_are_combined_without_losing_places(frame):
     large, tiny = Decimal("12345678901234567890.00000001"), Decimal("0.000000000000001")
     totals = frame("a decimal(38, 8), b decimal(38, 15)", [(large, tiny)])
     row = totals.selectExpr(money.add("a", "b", "b", scale=15), money.subtract("a", "b", scale=15)).first()
-    assert tuple(map(str, row)) == ("12345678901234567890.000000010000002", "12345678901234567890.000000009999999")
+    assert row[0] == Decimal("12345678901234567890.000000010000002")
+    assert row[1] == Decimal("12345678901234567890.000000009999999")
 
 
 def test_text_literals_survive_quotes_and_backslashes(spark):

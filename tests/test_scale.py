@@ -17,20 +17,17 @@ def skewed_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("skewed")
     owner = f"string(IF(id % 3 = 0, 0, id % {ACCOUNTS}))"
     day = "string(date_add(DATE'2023-01-01', int(id % 700)))"
-    since = "'2022-01-01'"
-    tables = {
-        "raw_accounts": (ACCOUNTS, {"account_key": "string(id)", "account_id": "string(id)", "valid_from": since}),
-        "raw_api_keys": (ACCOUNTS, {"api_key_id": "string(id)", "assigned_at": since}),
-        "raw_fx_rates": (1, {"rate_id": "string(id)"}),
-        "raw_subscriptions": (ROWS, {"subscription_id": "md5(string(id))", "account_id": owner, "billing_month": day}),
-        "raw_usage_daily": (
-            ROWS,
-            {"usage_id": "md5(string(id))", "account_id": owner, "api_key_id": owner, "usage_date": day},
-        ),
-    }
-    for name, (rows, columns) in tables.items():
-        generated = spark.range(0, rows, 1, 8).selectExpr(*(f"{value} AS {key}" for key, value in columns.items()))
-        generated.write.parquet(str(folder / f"{name}.parquet"))
+    since, number, row_id = "'2022-01-01'", "string(id)", "md5(string(id))"
+
+    def generate(table, rows, **columns):
+        values = (f"{value} AS {column}" for column, value in columns.items())
+        spark.range(0, rows, 1, 8).selectExpr(*values).write.parquet(str(folder / f"{table}.parquet"))
+
+    generate("raw_accounts", ACCOUNTS, account_key=number, account_id=number, valid_from=since)
+    generate("raw_api_keys", ACCOUNTS, api_key_id=number, assigned_at=since)
+    generate("raw_fx_rates", 1, rate_id=number)
+    generate("raw_subscriptions", ROWS, subscription_id=row_id, account_id=owner, billing_month=day)
+    generate("raw_usage_daily", ROWS, usage_id=row_id, account_id=owner, api_key_id=owner, usage_date=day)
     return str(folder)
 
 
@@ -58,13 +55,15 @@ def scanned_columns(frame, configure) -> list[set[str]]:
 
 
 def test_a_request_on_stored_marts_reads_only_the_columns_it_names(spark, configure, small_dir):
-    scans = scanned_columns(metrics.metric_query(spark, small_dir, ["total_mrr"], ["segment"], {}, "SYSADMIN"), configure)
-    assert scans == [{"account_key", "mrr_amount"}, {"account_key", "segment"}]
+    answer = metrics.metric_query(spark, small_dir, ["total_mrr"], ["segment"], {}, "SYSADMIN")
+    assert scanned_columns(answer, configure) == [{"account_key", "mrr_amount"}, {"account_key", "segment"}]
 
 
 def test_derived_usage_is_not_joined_to_accounts_unless_a_request_needs_them(spark, configure, messy_dir):
-    assert not any("account_key" in scan for scan in scanned_columns(metrics.usage_metrics(spark, messy_dir), configure))
+    scans = scanned_columns(metrics.usage_metrics(spark, messy_dir), configure)
+    assert scans and not any("account_key" in scan for scan in scans)
 
 
 def test_a_top_list_is_cut_before_the_shuffle(spark, small_dir):
-    assert re.search(r"WindowGroupLimit .* Partial", final_plan(revenue.top_accounts_by_region(spark, small_dir)))
+    plan = final_plan(revenue.top_accounts_by_region(spark, small_dir))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)

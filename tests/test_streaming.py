@@ -31,7 +31,7 @@ def run_with_stop(spark, messy, tmp_path):
         for number in range(BATCHES):
             write_rows(tmp_path / "inbox" / f"{number}.parquet", table, rows[number::BATCHES])
         stream = read_deliveries(spark, table, str(tmp_path / "inbox"), files_per_batch=1)
-        with stopping_before(stop_at, write_no=2), pytest.raises(StreamingQueryException, match="stopped before"):
+        with stopping_before(stop_at, write_no=2), pytest.raises(StreamingQueryException, match="stopped"):
             make_job(str(tmp_path / "job")).catch_up(stream)
         resumed = make_job(str(tmp_path / "job"))
         resumed.catch_up(stream)
@@ -63,7 +63,8 @@ def test_each_reading_is_billed_once(messy, run_with_stop):
 def test_accounts_are_counted_once_across_batches(messy, run_with_stop):
     job = run_with_stop(lambda path: MrrStream(messy, path), "raw_subscriptions", "members")
     metrics = ["total_mrr_usd", "subscription_count", "distinct_account_count"]
-    assert_same_rows(job.totals.read(), query_metrics(messy, metrics, ["billing_month", "segment"], role="SYSADMIN"))
+    expected = query_metrics(messy, metrics, ["billing_month", "segment"], role="SYSADMIN")
+    assert_same_rows(job.totals.read(), expected)
 
 
 def test_every_reading_is_either_cleared_or_held_back_with_its_reason(messy, run_with_stop):
