@@ -44,11 +44,15 @@ class StarSchema:
         """Compute ``mart`` from the tables it depends on, even if a copy of it is stored."""
         return MART_TABLES[mart](self)
 
-    def unversioned(self, fact: str) -> DataFrame:
-        """A fact without ``account_key``. Where the fact is derived, that can save a join."""
-        if fact in _UNVERSIONED_FACTS and not self.warehouse.find(MARTS, fact):
-            return _UNVERSIONED_FACTS[fact](self)
-        return self[fact].drop("account_key")
+    def fact(self, name: str, versioned: bool = True) -> DataFrame:
+        """A fact in the form that is cheapest to query.
+
+        A stored fact has its partition number as an extra column. A derived one lacks ``account_key``, and
+        so saves a join, where it need not be ``versioned``.
+        """
+        if stored := self.warehouse.find(MARTS, name):
+            return stored.read_numbered()
+        return self[name] if versioned or name not in _UNVERSIONED_FACTS else _UNVERSIONED_FACTS[name](self)
 
     @cached_property
     def account_history(self) -> History:

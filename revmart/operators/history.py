@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,10 @@ from revmart.operators.skew import heavy_key_test
 
 # A key with more ranges than this is crowded: comparing each of its events with all of them costs too much.
 CROWDED_RANGES = 64
-# Crowded keys are joined by week as well. Week numbers wrap around, which bounds the copies of a range.
-WEEK_SLOTS = 256
+# Crowded keys are joined by time slot as well. Slots repeat after a cycle, which bounds an open range's copies.
+CYCLE_DAYS = 2048
+_MAX_SLOTS = 256
+_SLOTS_PER_RANGE = 2
 
 
 @dataclass(frozen=True)
@@ -50,10 +52,10 @@ class History:
     def attach(self, events: DataFrame, day: str, *columns: str, how: str = "left") -> DataFrame:
         """Join each event to every range of its key that holds the event's ``day``.
 
-        The join runs on the keys and a time slot. The slot is the week for crowded keys, whose events then
-        meet only nearby ranges, and the day for events without a key, which match nothing and would
-        otherwise pile up in one task. No later step can reuse a partitioning that includes the slot, which
-        leaves adaptive execution free to split any key that holds a large share of the events.
+        The join runs on the keys and a time slot. Ordinary keys have a single slot. The events of a crowded
+        key are spread over the slots, where they meet only nearby ranges; so are events without a key, which
+        would otherwise pile up in one task. No later step can reuse a partitioning that includes the slot,
+        which leaves adaptive execution free to split any key that holds a large share of the events.
 
         Args:
             events: Rows that have this history's key columns.
@@ -61,21 +63,24 @@ class History:
             columns: SQL expressions over the ranges, added to the events.
             how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         """
-        crowded = self.crowded_test() or "false"
-        first, last = _week("range_start"), _week("range_end")
-        weeks = f"sequence({first}, least({last}, {first} + {WEEK_SLOTS - 1}))"
+        crowded, slots = self.crowded_test() or "false", self._slot_count
+
+        def period(of_day: str) -> str:
+            return f"(unix_date({of_day}) div {CYCLE_DAYS // slots})"
+
+        first, last = period("range_start"), period("range_end")
+        periods = f"sequence({first}, least({last}, {first} + {slots - 1}))"
         helpers = {f"_range_{key}": key for key in self.keys} | {
             "_range_start": "range_start",
             "_range_end": "range_end",
-            "_range_week": f"explode(IF({crowded} AND range_start <= range_end, {weeks}, array(0L)))",
+            "_range_period": f"explode(IF({crowded} AND range_start <= range_end, {periods}, array(0L)))",
         }
         ranges = self.rows.selectExpr(*columns, *(f"{source} AS {name}" for name, source in helpers.items()))
 
-        keyless = " OR ".join(f"{key} IS NULL" for key in self.keys)
-        week = f"CASE WHEN {keyless} THEN unix_date({day}) WHEN {crowded} THEN {_week(day)} ELSE 0 END"
+        is_spread = " OR ".join([crowded, *(f"{key} IS NULL" for key in self.keys)])
         conditions = [
             *(f"{key} = _range_{key}" for key in self.keys),
-            f"pmod({week}, {WEEK_SLOTS}) = pmod(_range_week, {WEEK_SLOTS})",
+            f"pmod(IF({is_spread}, {period(day)}, 0), {slots}) = pmod(_range_period, {slots})",
             f"{day} >= _range_start AND {day} <= _range_end",
         ]
         return events.join(ranges, F.expr(" AND ".join(conditions)), how).drop(*helpers)
@@ -99,7 +104,13 @@ class History:
         turning_points = self.rows.selectExpr(
             *self.keys, f"explode(array({EARLIEST_DAY}, range_start, {day_after})) AS range_start"
         ).distinct()
-        rivals = self.attach(turning_points, "range_start", "range_start AS _since", tiebreak, *columns)
+        contenders = self
+        if self.crowded_test():
+            # Of a crowded key's rows with the same range only one can ever win, so the others go first.
+            ranges = [*self.keys, "range_start", "range_end"]
+            strongest = latest_per_key(self.rows.selectExpr(*ranges, tiebreak, *columns), ranges, [tiebreak])
+            contenders = replace(self, rows=strongest)
+        rivals = contenders.attach(turning_points, "range_start", "range_start AS _since", tiebreak, *columns)
         winners = latest_per_key(rivals, [*self.keys, "range_start"], ["_since", tiebreak])
 
         state = f"struct({', '.join(['_since IS NOT NULL AS is_held', *columns])})"
@@ -140,15 +151,23 @@ class History:
             .selectExpr(*self.keys, "least(earlier, later) AS a", "greatest(earlier, later) AS b")
         )
 
+    @cached_property
+    def _slot_count(self) -> int:
+        """As many slots as keep the copies of the crowded keys' ranges at a few per range.
+
+        Long ranges get few slots, and need no more: most of those that an event meets do hold it.
+        """
+        if (crowded := self.crowded_test()) is None:
+            return _MAX_SLOTS
+        days = f"least(greatest(datediff(range_end, range_start), 1), {CYCLE_DAYS})"
+        (mean_days,) = self.rows.where(crowded).selectExpr(f"coalesce(avg({days}), 1)").first()
+        return min(int(_SLOTS_PER_RANGE * CYCLE_DAYS / mean_days), _MAX_SLOTS)
+
     def _until_next_start(self, starts: DataFrame) -> History:
         next_start = f"lead(range_start) OVER ({_in_time_order(self.keys)})"
         range_end = closed_end(f"date_sub({next_start}, 1)")
         return replace(self, rows=starts.selectExpr("*", f"{range_end} AS range_end"))
 
 
-def _week(day: str) -> str:
-    return f"(unix_date({day}) div 7)"
-
-
 def _in_time_order(keys: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(keys)} ORDER BY range_start"

@@ -9,7 +9,7 @@ from revmart.functions.dates import month_start
 from revmart.functions.literals import date_literal
 from revmart.functions.money import BILLED_USD_SCALE, or_zero, ratio, total, total_or_zero
 from revmart.marts.star import StarSchema
-from revmart.operators.frames import aggregate
+from revmart.operators.frames import aggregate, literal_rows, union_all
 
 
 def semi_additive_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +86,10 @@ def mrr_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
         mrr_usd="sum(mrr_amount_usd)",
         charges="count(*)",
     )
+    # A row without charges makes sure of a grand total even if nothing was billed.
+    nothing = literal_rows(spark, [{"charges": 0}], "charges bigint")
     subtotals = (
-        star.with_segment(per_account)
+        union_all([star.with_segment(per_account), nothing])
         .cube("billing_year", "segment", "product_id")
         .agg(
             F.expr("grouping(billing_year) = 1 AS all_years"),
@@ -97,6 +99,7 @@ def mrr_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("sum(charges) AS subscription_count"),
             F.expr("count(DISTINCT account_id) AS distinct_account_count"),
         )
+        .where("subscription_count > 0 OR (all_years AND all_segments AND all_products)")
     )
     return subtotals.selectExpr(
         "all_years", "all_segments", "all_products", "* EXCEPT (all_years, all_segments, all_products)"

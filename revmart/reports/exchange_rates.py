@@ -52,7 +52,7 @@ def fx_rate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     star = StarSchema(spark, data_dir)
     daily = union_all(
         aggregate(
-            star.unversioned(line.fact),
+            star.fact(line.fact, versioned=False),
             [f"'{line.name}' AS revenue_line", "currency", f"{line.day} AS day"],
             row_count="count(*)",
             amount=total(line.revenue, METERED_SCALE),

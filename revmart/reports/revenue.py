@@ -20,7 +20,7 @@ from revmart.semantic.security import RowPolicy
 def revenue_events(star: StarSchema) -> DataFrame:
     """The rows of the three facts, stacked: ``account_id``, ``day`` and one USD column per revenue line."""
     return union_all(
-        star.unversioned(line.fact).selectExpr(
+        star.fact(line.fact, versioned=False).selectExpr(
             "account_id", f"{line.day} AS day", f"{line.revenue_usd} AS {line.name}_usd"
         )
         for line in REVENUE_LINES

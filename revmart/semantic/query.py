@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmart.marts.dimensions import DATE_ROLES
-from revmart.marts.star import StarSchema
+from revmart.marts.star import MART_PARTITIONING, StarSchema
 from revmart.operators.frames import aggregate, union_all
 from revmart.operators.ranking import first_rows
 from revmart.semantic.model import (
@@ -26,6 +26,7 @@ from revmart.semantic.model import (
     reaches,
 )
 from revmart.semantic.security import SECURED_COLUMNS, RowPolicy
+from revmart.sources.table import by_month
 
 # A filter is one accepted value, a list or set of them, or a function from the column to a condition.
 Filter = Any | Collection[Any] | Callable[[Column], Column]
@@ -152,11 +153,9 @@ def _aggregate_fact(star: StarSchema, fact: str, names: list[str], request: _Sli
     account_tables = [table for table in links if table not in DATE_ROLES]
     policy = RowPolicy(star)
 
-    rows = star[fact] if ACCOUNTS in links else star.unversioned(fact)
-    rows = rows.selectExpr("*", *_aliased(request.used_from(fact)))
+    rows = star.fact(fact, versioned=ACCOUNTS in links).selectExpr("*", *_aliased(request.used_from(fact)))
     for table in calendars:
-        # The settings bound the calendar at one row per day.
-        rows = rows.join(F.broadcast(_lookup(star, table, links[table], request)), links[table], "left")
+        rows = _with_calendar(rows, fact, _lookup(star, table, links[table], request), links[table])
     rows = request.restrict(rows, [fact, *calendars])
 
     grain = [
@@ -178,6 +177,19 @@ def _aggregate_fact(star: StarSchema, fact: str, names: list[str], request: _Sli
     )
 
 
+def _with_calendar(rows: DataFrame, fact: str, calendar: DataFrame, day: str) -> DataFrame:
+    """Join a calendar, which the settings bound at one row per day, to the fact's column ``day``.
+
+    Where the fact is stored by the month of that column, the month joins too. A filter on the calendar then
+    lets Spark skip the files of all other months.
+    """
+    keys, layout = [day], MART_PARTITIONING[fact]
+    if layout == by_month(day) and layout.column in rows.columns:
+        calendar = calendar.selectExpr("*", f"{layout.expression} AS {layout.column}")
+        keys.append(layout.column)
+    return rows.join(F.broadcast(calendar), keys, "left")
+
+
 def _lookup(star: StarSchema, table: str, foreign_key: str, request: _Slice) -> DataFrame:
     """The requested columns of a dimension table, with its key named as in the fact."""
     used = request.used_from(table)

@@ -98,6 +98,12 @@ class Table:
         ]
         return self._scan(wanted, self.schema)
 
+    def read_numbered(self) -> DataFrame:
+        """The stored rows with their partition number, by which filters and joins can skip partitions."""
+        subfolders = [subfolder for subfolders in self.partitions.values() for subfolder in subfolders]
+        schema = self.schema.add(self.partitioning.column, "integer")
+        return self._scan(subfolders, schema, basePath=self.folder.path)
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` fall into: at most one number per month or bucket."""
         if self.partitioning is None:
@@ -132,10 +138,10 @@ class Table:
     def _path(self, subfolder: str) -> str:
         return f"{self.folder.path}/{subfolder}"
 
-    def _scan(self, subfolders: Collection[str], schema: StructType) -> DataFrame:
+    def _scan(self, subfolders: Collection[str], schema: StructType, **options: str) -> DataFrame:
         if not subfolders:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._path, subfolders))
+        return self.spark.read.schema(schema).options(**options).parquet(*map(self._path, subfolders))
 
     def _write(
         self,

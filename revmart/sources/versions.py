@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 from revmart.sources.files import Folder
 
 MANIFESTS = "_manifests"
-_DATA_PREFIX = "data-"
+# Named like a partition, so that Spark can read the partitions of several versions as one table.
+_DATA_PREFIX = "write_id="
 
 
 class VersionedFolder(Folder):

@@ -141,7 +141,7 @@ def _add_unusual_trees(draw: random.Random, made: Tables) -> None:
 
 
 def _add_crowded_histories(draw: random.Random, made: Tables) -> None:
-    """Give one account and one key enough short ranges to be joined by week."""
+    """Give one account and one key enough short ranges to be joined by time slot."""
     crowded = {
         "raw_accounts": ("valid_from", "valid_to", {"account_id": _HOT}),
         "raw_account_ownership": ("valid_from", "valid_to", {"account_id": _HOT}),

@@ -59,6 +59,14 @@ def test_a_request_on_stored_marts_reads_only_the_columns_it_names(spark, config
     assert scanned_columns(answer, configure) == [{"account_key", "mrr_amount"}, {"account_key", "segment"}]
 
 
+def test_a_calendar_filter_skips_the_other_months_of_a_stored_fact(spark, configure, small_dir):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    february = {"dim_date_billing.year_month": "2024-02"}
+    answer = metrics.metric_query(spark, small_dir, ["total_mrr_usd"], [], february, "SYSADMIN")
+    assert answer.collect()[0].total_mrr_usd == 196
+    assert re.search(r"PartitionFilters: \[[^]]*dynamicpruningexpression\(month_key", final_plan(answer))
+
+
 def test_derived_usage_is_not_joined_to_accounts_unless_a_request_needs_them(spark, configure, messy_dir):
     scans = scanned_columns(metrics.usage_metrics(spark, messy_dir), configure)
     assert scans and not any("account_key" in scan for scan in scans)
