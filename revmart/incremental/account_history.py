@@ -11,6 +11,7 @@ from revmart.sources.table import DEFAULT_BUCKETS, Table, by_hash
 # A change in any of these opens a new version.
 TRACKED_ATTRIBUTES = ("segment", "industry", "parent_account_id", "contract_currency")
 
+_EVENT_KEY = ("account_id", "valid_from")
 _TIMELINE = "PARTITION BY account_id ORDER BY valid_from"
 
 
@@ -37,7 +38,7 @@ class AccountHistory:
         dated = events.where("account_id IS NOT NULL AND valid_from IS NOT NULL").selectExpr(
             "account_id", "valid_from", "account_key", *TRACKED_ATTRIBUTES
         )
-        upsert(self.events, dated, _one_per_day)
+        upsert(self.events, dated, _EVENT_KEY, lambda rows: latest_per_key(rows, _EVENT_KEY, ["account_key"]))
         if not self.versions.exists:
             self.versions.replace(versions_from_events(self.events.read()))
             return
@@ -63,7 +64,3 @@ def versions_from_events(events: DataFrame) -> DataFrame:
             *TRACKED_ATTRIBUTES,
         )
     )
-
-
-def _one_per_day(events: DataFrame) -> DataFrame:
-    return latest_per_key(events, ["account_id", "valid_from"], ["account_key"])

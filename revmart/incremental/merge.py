@@ -11,17 +11,25 @@ from revmart.sources.table import Table
 
 
 def upsert(
-    table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None
+    table: Table,
+    changes: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    batch: int | None = None,
 ) -> None:
-    """Merge ``changes`` into ``table``, with ``combine`` reducing old and new rows to one per key.
+    """Merge ``changes`` into ``table``, with ``combine`` reducing old and new rows to one per ``keys``.
 
-    The key must decide a row's partition. ``changes`` is evaluated twice, so materialize a costly one.
+    The keys must decide a row's partition. Stored rows whose keys have no change are only copied.
     """
     if not table.exists:
         table.replace(combine(changes), batch)
         return
+    changes = materialize(combine(changes))
     touched = table.partitions_of(changes)
-    table.replace_partitions(combine(table.read(touched).unionByName(changes)), touched, batch)
+    stored, changed_keys = table.read(touched), changes.selectExpr(*keys)
+    merged = combine(join_groups(stored, changed_keys, keys, "left_semi").unionByName(changes))
+    unchanged = join_groups(stored, changed_keys, keys, "left_anti")
+    table.replace_partitions(unchanged.unionByName(merged), touched, batch)
 
 
 def not_yet_stored(rows: DataFrame, keys: Sequence[str], *tables: Table) -> DataFrame:
@@ -48,4 +56,4 @@ def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], batc
         for field in increments.schema
         if field.name not in keys
     }
-    upsert(table, materialize(increments), lambda rows: aggregate(rows, keys, **sums), batch)
+    upsert(table, increments, keys, lambda rows: aggregate(rows, keys, **sums), batch)

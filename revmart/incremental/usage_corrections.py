@@ -32,7 +32,7 @@ class CorrectedUsage:
         changes = usage.where(_HAS_KEY).selectExpr(
             *_KEY, f"* EXCEPT ({', '.join(_KEY)})", f"{load_no} AS first_load", f"{load_no} AS last_load"
         )
-        upsert(self.readings, changes, _winners)
+        upsert(self.readings, changes, _KEY, _winners)
 
     def after_load(self, load_no: int) -> DataFrame:
         """The stored readings, with the ``action`` of the latest load on each: kept, inserted or updated."""

@@ -11,7 +11,8 @@ WITH typed AS (
         IF(r.valid_from SIMILAR TO '\d{4}-\d\d-\d\d', try_cast(r.valid_from AS DATE), NULL) AS valid_from,
         IF(r.valid_to SIMILAR TO '\d{4}-\d\d-\d\d', try_cast(r.valid_to AS DATE), NULL) AS valid_to,
         is_current,
-        IF(r._source_updated_at SIMILAR TO '\d{4}-\d\d-\d\d', try_cast(r._source_updated_at AS DATE), NULL) AS source_updated_at,
+        IF(r._source_updated_at SIMILAR TO '\d{4}-\d\d-\d\d', try_cast(r._source_updated_at AS DATE), NULL)
+            AS source_updated_at,
         IF(r._loaded_at SIMILAR TO '\d{4}-\d\d-\d\d', try_cast(r._loaded_at AS DATE), NULL) AS loaded_at
     FROM raw_accounts AS r
 )

@@ -4,7 +4,8 @@ SELECT
     account_id,
     product_id,
     IF(r.billing_month SIMILAR TO '\d{4}-\d\d-\d\d', try_cast(r.billing_month AS DATE), NULL) AS billing_month,
-    try_cast(regexp_extract(r.mrr_amount, '^ *([-+]?[.0-9]+([eE][-+]?\d+)?) *$', 1) AS DECIMAL(12, 2)) AS mrr_amount,
+    try_cast(regexp_extract(r.mrr_amount, '^ *([-+]?[.0-9]+([eE][-+]?\d+)?) *$', 1) AS DECIMAL(12, 2))
+        AS mrr_amount,
     currency,
     billing_type,
     status,

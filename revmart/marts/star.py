@@ -51,7 +51,7 @@ class StarSchema:
         so saves a join, where it need not be ``versioned``.
         """
         if stored := self.warehouse.find(MARTS, name):
-            return stored.read_numbered()
+            return self._once(f"numbered {name}", stored.read_numbered)
         return self[name] if versioned or name not in _UNVERSIONED_FACTS else _UNVERSIONED_FACTS[name](self)
 
     @cached_property

@@ -27,7 +27,6 @@ def with_usd_rate(rows: DataFrame, rates: DataFrame, day: str, on_missing: str =
     missing = MISSING_RATE_POLICIES[on_missing].format(day=day)
     fallback = f"CAST(IF(currency = '{REPORTING_CURRENCY}', 1, {missing}) AS decimal(1, 0))"
     lookup = rates.withColumnRenamed("currency", "rate_currency")
-    return (
-        rows.join(lookup, F.expr(f"currency = rate_currency AND {day} = rate_date"), "left")
-        .selectExpr("* EXCEPT (rate_currency, rate_date, rate)", f"coalesce(rate, {fallback}) AS usd_rate")
-    )
+    rated = rows.join(lookup, F.expr(f"currency = rate_currency AND {day} = rate_date"), "left")
+    usd_rate = f"coalesce(rate, {fallback})"
+    return rated.selectExpr("* EXCEPT (rate_currency, rate_date, rate)", f"{usd_rate} AS usd_rate")

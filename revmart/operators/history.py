@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cache, cached_property
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmart.functions.dates import EARLIEST_DAY, OPEN_END, closed_end
-from revmart.operators.frames import aggregate
+from revmart.operators.frames import aggregate, materialize
 from revmart.operators.ranking import latest_per_key
-from revmart.operators.skew import heavy_key_test
+from revmart.operators.skew import HeavyKeys, find_heavy_keys
 
 # A key with more ranges than this is crowded: comparing each of its events with all of them costs too much.
-CROWDED_RANGES = 64
+CROWDED_RANGES = 32
 # Crowded keys are joined by time slot as well. Slots repeat after a cycle, which bounds an open range's copies.
 CYCLE_DAYS = 2048
 _MAX_SLOTS = 256
-_SLOTS_PER_RANGE = 2
+_COPIES_PER_RANGE = 2
 
 
 @dataclass(frozen=True)
@@ -33,13 +33,15 @@ class History:
     Attributes:
         rows: The ranges, with their keys and any other columns.
         keys: The columns that identify whose range a row is.
-        crowded_test: Gives the SQL predicate for crowded keys, or None. Reshaped histories share it, so
-            the keys are counted only once.
+        crowded_keys: Finds the crowded keys, weighed by the days their ranges cover. Reshaped histories
+            share it, so the keys are counted at most once.
+        is_disjoint: Whether the ranges of a key are known not to overlap.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
-    crowded_test: Callable[[], str | None]
+    crowded_keys: Callable[[], HeavyKeys | None]
+    is_disjoint: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], start: str, end: str | None = None) -> History:
@@ -47,7 +49,8 @@ class History:
         ranges = rows.selectExpr(
             "*", f"{start} AS range_start", f"{closed_end(end) if end else OPEN_END} AS range_end"
         ).where(" AND ".join(f"{column} IS NOT NULL" for column in (*keys, start)))
-        return cls(ranges, tuple(keys), cache(lambda: heavy_key_test(ranges, keys, CROWDED_RANGES)))
+        days = f"least(greatest(datediff(range_end, range_start), 1), {CYCLE_DAYS})"
+        return cls(ranges, tuple(keys), cache(lambda: find_heavy_keys(ranges, keys, CROWDED_RANGES, days)))
 
     def attach(self, events: DataFrame, day: str, *columns: str, how: str = "left") -> DataFrame:
         """Join each event to every range of its key that holds the event's ``day``.
@@ -63,7 +66,7 @@ class History:
             columns: SQL expressions over the ranges, added to the events.
             how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         """
-        crowded, slots = self.crowded_test() or "false", self._slot_count
+        crowded, slots = self._time_slots()
 
         def period(of_day: str) -> str:
             return f"(unix_date({of_day}) div {CYCLE_DAYS // slots})"
@@ -73,7 +76,7 @@ class History:
         helpers = {f"_range_{key}": key for key in self.keys} | {
             "_range_start": "range_start",
             "_range_end": "range_end",
-            "_range_period": f"explode(IF({crowded} AND range_start <= range_end, {periods}, array(0L)))",
+            "_range_period": f"explode_outer(IF({crowded} AND range_start <= range_end, {periods}, array(0L)))",
         }
         ranges = self.rows.selectExpr(*columns, *(f"{source} AS {name}" for name, source in helpers.items()))
 
@@ -105,7 +108,7 @@ class History:
             *self.keys, f"explode(array({EARLIEST_DAY}, range_start, {day_after})) AS range_start"
         ).distinct()
         contenders = self
-        if self.crowded_test():
+        if self.crowded_keys():
             # Of a crowded key's rows with the same range only one can ever win, so the others go first.
             ranges = [*self.keys, "range_start", "range_end"]
             strongest = latest_per_key(self.rows.selectExpr(*ranges, tiebreak, *columns), ranges, [tiebreak])
@@ -132,7 +135,11 @@ class History:
             "*", f"sum(_opens_run) OVER ({in_order}) AS _run"
         )
         fused = aggregate(runs, [*group, "_run"], range_start="min(range_start)", range_end="max(range_end)")
-        return replace(self, rows=fused.drop("_run"))
+        return replace(self, rows=fused.drop("_run"), is_disjoint=not per)
+
+    def materialized(self) -> History:
+        """The same ranges, computed once for many lookups."""
+        return replace(self, rows=materialize(self.rows))
 
     def overlaps(self, row_id: str, inclusive: bool = False) -> DataFrame:
         """Each pair of one key's ranges that overlap, once, as structs ``a`` and ``b`` in ``row_id`` order.
@@ -151,22 +158,20 @@ class History:
             .selectExpr(*self.keys, "least(earlier, later) AS a", "greatest(earlier, later) AS b")
         )
 
-    @cached_property
-    def _slot_count(self) -> int:
-        """As many slots as keep the copies of the crowded keys' ranges at a few per range.
+    def _time_slots(self) -> tuple[str, int]:
+        """The SQL predicate for crowded keys, and as many slots as keep the copies of their ranges few.
 
-        Long ranges get few slots, and need no more: most of those that an event meets do hold it.
+        Long ranges that overlap get few slots, and need no more: most of those that an event meets hold it.
         """
-        if (crowded := self.crowded_test()) is None:
-            return _MAX_SLOTS
-        days = f"least(greatest(datediff(range_end, range_start), 1), {CYCLE_DAYS})"
-        (mean_days,) = self.rows.where(crowded).selectExpr(f"coalesce(avg({days}), 1)").first()
-        return min(int(_SLOTS_PER_RANGE * CYCLE_DAYS / mean_days), _MAX_SLOTS)
+        if (crowded := self.crowded_keys()) is None:
+            return "false", _MAX_SLOTS
+        affordable = _COPIES_PER_RANGE * CYCLE_DAYS * crowded.rows // crowded.weight
+        return crowded.test, _MAX_SLOTS if self.is_disjoint else min(affordable, _MAX_SLOTS)
 
     def _until_next_start(self, starts: DataFrame) -> History:
         next_start = f"lead(range_start) OVER ({_in_time_order(self.keys)})"
         range_end = closed_end(f"date_sub({next_start}, 1)")
-        return replace(self, rows=starts.selectExpr("*", f"{range_end} AS range_end"))
+        return replace(self, rows=starts.selectExpr("*", f"{range_end} AS range_end"), is_disjoint=True)
 
 
 def _in_time_order(keys: Sequence[str]) -> str:

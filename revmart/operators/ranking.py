@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revmart.operators.frames import aggregate, join_groups
-from revmart.operators.skew import heavy_key_test
+from revmart.operators.skew import find_heavy_keys
 
 MAX_WINDOW_ROWS = 100_000
 
@@ -53,12 +53,12 @@ def with_max_before(
     Ordinary keys take one window. A key with more than ``max_window_rows`` rows is split at every column
     of ``order`` but the last, so those columns should cut it into parts of bounded size.
     """
-    is_heavy = heavy_key_test(rows, keys, max_window_rows)
+    heavy = find_heavy_keys(rows, keys, max_window_rows)
     in_one_window = _max_of_preceding(value, keys, order)
-    if is_heavy is None:
+    if heavy is None:
         return rows.withColumn(name, in_one_window)
-    ordinary = rows.where(f"NOT {is_heavy}").withColumn(name, in_one_window)
-    return ordinary.unionByName(_max_before_in_parts(rows.where(is_heavy), keys, order, value, name))
+    ordinary = rows.where(f"NOT {heavy.test}").withColumn(name, in_one_window)
+    return ordinary.unionByName(_max_before_in_parts(rows.where(heavy.test), keys, order, value, name))
 
 
 def _max_of_preceding(value: str, keys: Sequence[str], order: Sequence[str]) -> Column:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revmart.operators.frames import aggregate
+
 MAX_HEAVY_KEYS = 1000
 
 
@@ -23,16 +26,37 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "le
     return rows.join(lookup.withColumnRenamed(key, "_lookup_key"), F.expr(same_key), how).drop("_lookup_key")
 
 
-def heavy_key_test(rows: DataFrame, keys: Sequence[str], more_than: int) -> str | None:
-    """A SQL predicate that is true for the keys with more than ``more_than`` rows, or None without any.
+@dataclass(frozen=True)
+class HeavyKeys:
+    """The largest keys of a table.
+
+    Attributes:
+        test: A SQL predicate over the key columns that is true for these keys.
+        rows: How many rows they have together.
+        weight: The sum of the caller's measure over those rows.
+    """
+
+    test: str
+    rows: int
+    weight: int
+
+
+def find_heavy_keys(
+    rows: DataFrame, keys: Sequence[str], more_than: int, weight: str = "1"
+) -> HeavyKeys | None:
+    """The keys with more than ``more_than`` rows, or None without any.
 
-    This runs one aggregation over the key columns, and fetches at most ``MAX_HEAVY_KEYS`` hashes, those
-    of the largest keys. A key beyond them holds under a thousandth of the rows. Callers use the predicate
-    only to choose between two exact ways of doing the same work.
+    This runs one aggregation, and fetches at most ``MAX_HEAVY_KEYS`` hashes, those of the largest keys. A key
+    beyond them holds under a thousandth of the rows. Callers use the result only to choose between two exact
+    ways of doing the same work.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
-    sizes = rows.selectExpr(f"{key_hash} AS key_hash").groupBy("key_hash").count()
-    heaviest = sizes.where(f"count > {more_than}").orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)
+    sizes = aggregate(rows, [f"{key_hash} AS key_hash"], size="count(*)", weight=f"sum({weight})")
+    heaviest = sizes.where(f"size > {more_than}").orderBy(F.desc("size")).take(MAX_HEAVY_KEYS)
     if not heaviest:
         return None
-    return f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in heaviest)})"
+    return HeavyKeys(
+        test=f"{key_hash} IN ({', '.join(f'{key.key_hash}L' for key in heaviest)})",
+        rows=sum(key.size for key in heaviest),
+        weight=sum(key.weight for key in heaviest),
+    )

@@ -8,11 +8,13 @@ WITH fact_rows (fact_name, account_id, usd) AS (
 ), seen AS (
     SELECT 'GLOBAL_ROLE' AS role_name, * FROM fact_rows
     UNION ALL
-    SELECT role_name, fact_rows.* FROM fact_rows JOIN visible_accounts USING (account_id) WHERE role_name != 'GLOBAL_ROLE'
+    SELECT role_name, fact_rows.* FROM fact_rows JOIN visible_accounts USING (account_id)
+    WHERE role_name != 'GLOBAL_ROLE'
 ), asked AS (
     SELECT
         role_name,
-        unnest(['fact_subscriptions', 'fact_usage_daily', 'fact_services_milestones', 'fact_hierarchy_rollup']) AS fact_name
+        unnest(['fact_subscriptions', 'fact_usage_daily', 'fact_services_milestones', 'fact_hierarchy_rollup'])
+            AS fact_name
     FROM (VALUES ('GLOBAL_ROLE'), ('EMEA_ROLE'), ('NOROLE')) AS roles (role_name)
 )
 SELECT

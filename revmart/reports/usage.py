@@ -41,7 +41,7 @@ def usage_outside_validity(spark: SparkSession, data_dir: str) -> DataFrame:
             'after_end', last, {OPEN_END}) AS (phase, range_start, range_end)""",
     )
     return aggregate(
-        replace(versions, rows=phases).attach(stray, "usage_date", "phase"),
+        replace(versions, rows=phases, is_disjoint=True).attach(stray, "usage_date", "phase"),
         ["account_id", "coalesce(phase, 'no_version') AS reason"],
         usage_rows="count(*)",
         key_count="count(DISTINCT api_key_id)",

@@ -34,4 +34,5 @@ class AccountStateStream(StreamJob):
             "valid_to",
             "is_current AS is_live",
         )
-        upsert(self.state, versions, lambda rows: latest_per_key(rows, ["account_id"], VERSION_ORDER))
+        key = ["account_id"]
+        upsert(self.state, versions, key, lambda rows: latest_per_key(rows, key, VERSION_ORDER))

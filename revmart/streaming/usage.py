@@ -6,7 +6,7 @@ date, which means that only the stored ids of the batch's own months need to be
 
 from __future__ import annotations
 
-from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -72,28 +72,34 @@ class AttributionStream(StreamJob):
         super().__init__(path)
         self.cleared = Table(star.spark, f"{self.path}/cleared", _BY_USAGE_MONTH)
         self.quarantine = Table(star.spark, f"{self.path}/quarantine", _BY_USAGE_MONTH)
-        keys = star["dim_api_keys"]
-        self._tenures = _fused(History.of(keys, ["api_key_id", "account_id"], "assigned_at", "revoked_at"))
-        self._assigned = _fused(star.key_history)
-        self._known_keys = keys.selectExpr("api_key_id", "true AS is_known").distinct()
+        self._star = star
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
         fresh = without_redeliveries(not_yet_stored(batch, ["usage_id"], self.cleared, self.quarantine))
-        judged = materialize(self._tenures.attach(fresh, "usage_date", "true AS is_cleared"))
-        self.cleared.append(judged.where("is_cleared").drop("is_cleared"))
-        self.quarantine.append(self._with_reason(judged.where("is_cleared IS NULL").drop("is_cleared")))
+        checked = materialize(self._tenures.attach(fresh, "usage_date", "true AS is_cleared"))
+        self.cleared.append(checked.where("is_cleared").drop("is_cleared"))
+        self.quarantine.append(self._with_reason(checked.where("is_cleared IS NULL").drop("is_cleared")))
+
+    @cached_property
+    def _tenures(self) -> History:
+        """When each account held each key. Merged ranges match a reading at most once."""
+        assignments = History.of(
+            self._star["dim_api_keys"], ["api_key_id", "account_id"], "assigned_at", "revoked_at"
+        )
+        return assignments.merged().materialized()
+
+    @cached_property
+    def _assigned_periods(self) -> History:
+        """When each key was held by anyone."""
+        return self._star.key_history.merged().materialized()
 
     def _with_reason(self, held_back: DataFrame) -> DataFrame:
-        explained = self._assigned.attach(held_back, "usage_date", "true AS is_assigned")
-        return splittable_join(explained, self._known_keys, "api_key_id").selectExpr(
+        known_keys = self._star["dim_api_keys"].selectExpr("api_key_id", "true AS is_known").distinct()
+        explained = self._assigned_periods.attach(held_back, "usage_date", "true AS is_assigned")
+        return splittable_join(explained, known_keys, "api_key_id").selectExpr(
             *held_back.columns,
             """CASE WHEN api_key_id IS NULL OR account_id IS NULL OR usage_date IS NULL THEN 'incomplete'
                     WHEN is_known IS NULL THEN 'unknown_key'
                     WHEN is_assigned IS NULL THEN 'not_assigned'
                     ELSE 'other_holder' END AS reason""",
         )
-
-
-def _fused(assignments: History) -> History:
-    """Overlap-free assignments, which never repeat a reading, computed once for all batches."""
-    return replace(assignments, rows=materialize(assignments.merged().rows))
