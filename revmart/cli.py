@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +17,20 @@ from revmart.quality.suite import run_data_tests
 from revmart.semantic.model import DIMENSIONS, METRICS
 from revmart.semantic.query import InvalidRequest, query_metrics
 from revmart.session import build_session
+from revmart.streaming.accounts import AccountStateStream
+from revmart.streaming.runner import StreamJob, read_deliveries
+from revmart.streaming.subscriptions import MrrStream
+from revmart.streaming.usage import AttributionStream, UsageBillingStream, UsageFactStream
+
+STREAMS: dict[str, Callable[[StarSchema, str], StreamJob]] = {
+    "usage_facts": UsageFactStream,
+    "usage_billing": UsageBillingStream,
+    "attribution_alerts": AttributionStream,
+    "mrr_by_month": MrrStream,
+    "account_state": lambda star, path: AccountStateStream(star.spark, path),
+}
+
+_KEYWORDS = {"true": True, "false": False, "null": None}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -37,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--csv", metavar="FOLDER", help="export the whole result instead of showing its start")
 
-    def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         summary = command.__doc__
         subparser = commands.add_parser(name, parents=parents, help=summary, description=summary)
         subparser.set_defaults(command=command)
@@ -49,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("csv_dir")
     refresh.add_argument("warehouse_dir")
     refresh.add_argument("--role", required=True)
+    refresh.add_argument("--single-line", action="store_true", help="no field has a line break: split files")
 
     add("test", _test).add_argument("warehouse_dir")
 
@@ -63,6 +78,12 @@ def _parser() -> argparse.ArgumentParser:
     metrics.add_argument("--role", required=True)
     metrics.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
     metrics.add_argument("--where", nargs="+", action="append", default=[], metavar=("DIMENSION", "VALUE"))
+
+    stream = add("stream", _stream)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("inbox", help="the folder in which Parquet deliveries arrive")
+    stream.add_argument("warehouse_dir")
+    stream.add_argument("--every", metavar="INTERVAL", help='keep running, as with "5 minutes"')
     return parser
 
 
@@ -80,7 +101,9 @@ def _list(options: argparse.Namespace) -> int:
 
 def _refresh(options: argparse.Namespace) -> int:
     """Load the CSV exports, rebuild the marts and run the data tests."""
-    answer = refresh_warehouse(build_session(), options.csv_dir, options.warehouse_dir, options.role)
+    answer = refresh_warehouse(
+        build_session(), options.csv_dir, options.warehouse_dir, options.role, not options.single_line
+    )
     return _deliver(answer, options)
 
 
@@ -104,13 +127,21 @@ def _run(options: argparse.Namespace) -> int:
 def _metrics(options: argparse.Namespace) -> int:
     """Ask the semantic model for metrics by dimensions, as a role."""
     star = StarSchema(build_session(), options.data_dir)
-    filters = {dimension: values for dimension, *values in options.where}
+    filters = {name: [_KEYWORDS.get(value, value) for value in values] for name, *values in options.where}
     return _deliver(query_metrics(star, options.metric, options.by, filters, role=options.role), options)
 
 
+def _stream(options: argparse.Namespace) -> int:
+    """Apply new deliveries to the tables in <warehouse_dir>/streams/<job>."""
+    star = StarSchema(build_session(), options.warehouse_dir)
+    job = STREAMS[options.job](star, f"{star.warehouse.root}/streams/{options.job}")
+    job.start(read_deliveries(star.spark, job.source, options.inbox), options.every).awaitTermination()
+    return 0
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.csv:
         print(export_csv(result, options.csv))
     else:
-        result.show(50, truncate=40)
+        result.orderBy(*result.columns).show(50, truncate=40)
     return 0

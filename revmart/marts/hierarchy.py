@@ -36,34 +36,23 @@ def ancestor_pairs(chains: DataFrame, orphans: DataFrame) -> DataFrame:
     Each listed orphan, live or not, also has ``UNKNOWN`` as an ancestor at depth 1; its descendants do not.
     All rows of an account are made from its own path, so nothing is grouped by ancestor here.
     """
-    real_ancestors = f"""transform(path, (ancestor, depth) -> struct(
-        ancestor AS ancestor_id,
-        depth,
-        depth = size(path) - 1 AND ending = '{ROOT}' AS is_root,
-        array_join(reverse(slice(path, 1, depth + 1)), '/') AS path_string))"""
     unknown_path = f"concat('{UNKNOWN}/', account_id)"
-    unknown_ancestor = (
-        f"struct('{UNKNOWN}' AS ancestor_id, 1 AS depth, true AS is_root, {unknown_path} AS path_string)"
-    )
     # At depth 1, UNKNOWN competes with a real parent for the full path, and the lesser id wins.
     unknown_is_deepest = f"is_listed AND size(path) <= 2 AND coalesce('{UNKNOWN}' < get(path, 1), true)"
+    ancestors = f"IF(is_listed, array_append(path, '{UNKNOWN}'), path)"
+    is_real = "place < size(path)"
     return (
         chains.join(listed_orphans(orphans), "account_id", "full")
         .selectExpr("account_id", "coalesce(path, array()) AS path", "ending", "is_listed")
-        .selectExpr(
-            "account_id",
-            f"concat({real_ancestors}, IF(is_listed, array({unknown_ancestor}), array())) AS ancestors",
-            f"IF({unknown_is_deepest}, {unknown_path}, array_join(reverse(path), '/')) AS full_path_string",
-        )
-        .selectExpr("account_id", "inline(ancestors)", "full_path_string")
+        .selectExpr("*", f"posexplode({ancestors}) AS (place, ancestor_id)")
         .selectExpr(
             "account_id",
             "ancestor_id",
-            "depth",
-            "depth = 0 AS is_self",
-            f"is_root OR ancestor_id = '{UNKNOWN}' AS is_root",
-            "path_string",
-            "full_path_string",
+            f"IF({is_real}, place, 1) AS depth",
+            f"{is_real} AND place = 0 AS is_self",
+            f"ancestor_id = '{UNKNOWN}' OR (place = size(path) - 1 AND ending = '{ROOT}') AS is_root",
+            f"IF({is_real}, {_top_down('slice(path, 1, place + 1)')}, {unknown_path}) AS path_string",
+            f"IF({unknown_is_deepest}, {unknown_path}, {_top_down('path')}) AS full_path_string",
         )
     )
 
@@ -101,3 +90,7 @@ def revenue_rollup(subscriptions: DataFrame, pairs: DataFrame) -> DataFrame:
 def listed_orphans(orphans: DataFrame) -> DataFrame:
     """Each ``account_id`` of the hand-kept list once, marked ``is_listed``."""
     return orphans.where("account_id IS NOT NULL").selectExpr("account_id", "true AS is_listed").distinct()
+
+
+def _top_down(path: str) -> str:
+    return f"array_join(reverse({path}), '/')"

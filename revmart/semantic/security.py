@@ -7,8 +7,8 @@ any other role sees nothing. This is a filter, not a barrier: it cannot stop som
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from revmart.functions.literals import text_literal
 from revmart.marts.star import StarSchema
 from revmart.operators.skew import splittable_join
 from revmart.semantic.model import ROLLUP, SERVICES, SUBSCRIPTIONS, USAGE
@@ -41,21 +41,22 @@ class RowPolicy:
 
     def account_regions(self) -> DataFrame:
         """Each distinct ``account_id`` and ``region`` with an open ownership row."""
-        owned = self._star["dim_account_ownership"].where("is_current AND region IS NOT NULL")
-        return owned.selectExpr("account_id", "region").where("account_id IS NOT NULL").distinct()
+        return self._open_ownership().distinct()
 
     def grants(self) -> DataFrame:
         """Each distinct ``role_name`` and ``account_id`` that it may see by way of a region."""
-        owned = self._star["dim_account_ownership"].where("is_current AND account_id IS NOT NULL")
-        mapped = owned.join(self._star["role_region_map"], "region")
+        mapped = self._open_ownership().join(self._star["role_region_map"], "region")
         return mapped.selectExpr("role_name", "account_id").distinct()
 
     def apply(self, rows: DataFrame, role: str, column: str = "account_id") -> DataFrame:
         """The ``rows`` that ``role`` may see, each as often as it occurs."""
         if not self.restricts(role):
             return rows
-        visible = self.grants().where(f"role_name = {text_literal(role)}")
-        return splittable_join(rows, visible.selectExpr(f"account_id AS {column}"), column, "left_semi")
+        # Spark knows that a semi join adds no rows. Where ownership is small, it then filters at the scan.
+        regions = self._star["role_region_map"].where(F.col("role_name") == role)
+        owned = self._open_ownership().join(regions, "region", "left_semi")
+        visible = owned.selectExpr(f"account_id AS {column}").distinct()
+        return splittable_join(rows, visible, column, "left_semi")
 
     def secured(self, fact: str, role: str) -> DataFrame:
         """One of the four facts as ``role`` sees it.
@@ -64,3 +65,6 @@ class RowPolicy:
         subsidiaries in other regions.
         """
         return self.apply(self._star[fact], role, SECURED_COLUMNS[fact])
+
+    def _open_ownership(self) -> DataFrame:
+        return self._star["dim_account_ownership"].where("is_current").select("account_id", "region").dropna()

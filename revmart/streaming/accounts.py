@@ -17,6 +17,8 @@ class AccountStateStream(StreamJob):
     Versions compete by their start date, not by their arrival, so a backdated one never replaces a newer one.
     """
 
+    source = "raw_accounts"
+
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
         super().__init__(path)
         self.state = Table(spark, f"{self.path}/state", by_hash("account_id", buckets))

@@ -8,6 +8,7 @@ batch consults only the partitions that its rows fall into.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -27,8 +28,13 @@ class StreamJob(ABC):
 
     After a stop, Spark replays the unfinished batch with the same number and rows. ``apply_batch`` must leave
     the same tables however much of it had been done before.
+
+    Attributes:
+        source: The raw table whose deliveries the job takes.
     """
 
+    source: ClassVar[str]
+
     def __init__(self, path: str) -> None:
         self.path = path.rstrip("/")
 

@@ -22,6 +22,8 @@ class MrrStream(StreamJob):
     additive: a batch adds the accounts that were not listed yet.
     """
 
+    source = "raw_subscriptions"
+
     def __init__(self, star: StarSchema, path: str) -> None:
         super().__init__(path)
         self._star = star

@@ -27,6 +27,8 @@ _BY_USAGE_MONTH = by_month("usage_date")
 class UsageFactStream(StreamJob):
     """Appends arriving readings to ``fact``, which ends up equal to a batch build of the usage fact."""
 
+    source = "raw_usage_daily"
+
     def __init__(self, star: StarSchema, path: str) -> None:
         super().__init__(path)
         self._star = star
@@ -39,6 +41,8 @@ class UsageFactStream(StreamJob):
 class UsageBillingStream(StreamJob):
     """Keeps ``bills``, each account's usage per month and currency. Late readings reopen their month."""
 
+    source = "raw_usage_daily"
+
     def __init__(self, star: StarSchema, path: str) -> None:
         super().__init__(path)
         self._star = star
@@ -68,6 +72,8 @@ class AttributionStream(StreamJob):
     that applies of ``incomplete``, ``unknown_key``, ``not_assigned`` and ``other_holder``.
     """
 
+    source = "raw_usage_daily"
+
     def __init__(self, star: StarSchema, path: str) -> None:
         super().__init__(path)
         self.cleared = Table(star.spark, f"{self.path}/cleared", _BY_USAGE_MONTH)

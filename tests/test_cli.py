@@ -7,8 +7,10 @@ from revmart.cli import main
 from revmart.plans.export import read_exported
 from revmart.session import shared_folder
 from revmart.settings import Settings
+from revmart.sources.table import Table
 from tests.comparison import assert_rows
-from tests.data.files import write_tables
+from tests.data import small_company
+from tests.data.files import write_rows, write_tables
 
 
 def test_the_list_describes_jobs_metrics_and_dimensions(capsys):
@@ -24,12 +26,28 @@ def test_a_metric_request_can_be_exported(spark, small_dir, tmp_path):
     assert_rows(read_exported(spark, str(tmp_path)), [("Mid-Market", 52), ("SMB", 22)])
 
 
+def test_a_filter_can_name_a_boolean(small_dir, capsys):
+    request = ["total_mrr_usd_with_subs", "--role", "SYSADMIN", "--where", "is_root_ancestor", "true"]
+    assert main(["metrics", small_dir, *request]) == 0
+    assert "354.00000000" in capsys.readouterr().out
+
+
 def test_a_job_stores_where_it_is_told(small_dir, tmp_path, capsys):
     assert main(["run", "dim_products", small_dir, "--output-dir", str(tmp_path)]) == 0
     assert "CORE" in capsys.readouterr().out
     assert (tmp_path / "marts" / "dim_products").is_dir()
 
 
+def test_a_stream_takes_each_delivery_once(spark, tmp_path):
+    warehouse, inbox = write_tables(tmp_path / "warehouse", small_company.TABLES), tmp_path / "inbox"
+    charges = small_company.TABLES["raw_subscriptions"]
+    for number in range(2):
+        write_rows(inbox / f"{number}.parquet", "raw_subscriptions", charges[number::2])
+        assert main(["stream", "mrr_by_month", str(inbox), warehouse]) == 0
+    totals = Table(spark, f"{warehouse}/streams/mrr_by_month/totals").read()
+    assert_rows(totals.selectExpr("sum(total_mrr_usd)", "sum(subscription_count)"), [(408, 11)])
+
+
 def test_a_wrong_name_is_a_usage_error(small_dir, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["metrics", small_dir, "profit", "--role", "SYSADMIN"])
