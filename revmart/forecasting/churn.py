@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from revmart.forecasting.models import months_around, save_model
+from revmart.forecasting.models import load_model, months_around, save_model
 from revmart.functions.dates import month_number
 from revmart.functions.literals import date_literal
 from revmart.marts.star import StarSchema
@@ -60,6 +60,12 @@ def churn_risk_model(
     )
 
 
+def score_with_stored_model(star: StarSchema, model_dir: str, cutoff: date) -> DataFrame:
+    """Score the accounts billed in the month of ``cutoff`` without training again."""
+    features = account_features(star["stg_subscriptions"], star["stg_usage_daily"], cutoff)
+    return score(load_model(star.spark, model_dir), features)
+
+
 def account_features(subscriptions: DataFrame, usage: DataFrame, cutoff: date) -> DataFrame:
     """The ``FEATURES`` of each account in each month it was billed up to ``cutoff``, from staged rows.
 

@@ -6,14 +6,14 @@ a whole one, and a revoked key hardly at all.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
-from revmart.forecasting.models import months_around, save_model
+from revmart.forecasting.models import load_model, months_around, save_model
 from revmart.functions.dates import month_number
 from revmart.functions.literals import date_literal
 from revmart.functions.money import UNITS_SCALE, total_or_zero
@@ -63,6 +63,12 @@ def usage_forecast(
     )
 
 
+def forecast_with_stored_model(star: StarSchema, model_dir: str, cutoff: date) -> DataFrame:
+    """Forecast the month after ``cutoff`` without training again."""
+    features = key_features(monthly_usage(star["stg_usage_daily"]), star["dim_api_keys"], cutoff)
+    return forecast(load_model(star.spark, model_dir), features)
+
+
 def monthly_usage(usage: DataFrame) -> DataFrame:
     """Staged readings, each taken once, summarised per account, key and month."""
     dated = usage.where("account_id IS NOT NULL AND usage_date IS NOT NULL")
@@ -82,6 +88,8 @@ def key_features(monthly: DataFrame, assignments: DataFrame, cutoff: date) -> Da
 
     ``label`` is the next month's units without spikes, and null in the month of the cutoff.
     """
+    if (cutoff + timedelta(days=1)).day != 1:
+        raise ValueError(f"The cutoff must be the last day of a month, not {cutoff}")
     last_day = date_literal(cutoff)
     # An assignment goes on after a day if it had begun, and had not been revoked, by that day.
     known = assignments.where(f"assigned_at <= {last_day}").selectExpr(

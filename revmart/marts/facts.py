@@ -51,7 +51,7 @@ class RevenueLine:
         return with_rate(rows, self.day).selectExpr("* EXCEPT (usd_rate)", *converted)
 
 
-SUBSCRIPTIONS = RevenueLine(
+SUBSCRIPTION_LINE = RevenueLine(
     name="subscription",
     fact="fact_subscriptions",
     day="billing_month",
@@ -75,7 +75,7 @@ SUBSCRIPTIONS = RevenueLine(
         "is_active_account",
     ),
 )
-USAGE = RevenueLine(
+USAGE_LINE = RevenueLine(
     name="usage",
     fact="fact_usage_daily",
     day="usage_date",
@@ -96,7 +96,7 @@ USAGE = RevenueLine(
         "created_at",
     ),
 )
-SERVICES = RevenueLine(
+SERVICES_LINE = RevenueLine(
     name="services",
     fact="fact_services_milestones",
     day="completed_date",
@@ -115,7 +115,7 @@ SERVICES = RevenueLine(
         "created_at",
     ),
 )
-REVENUE_LINES = (SUBSCRIPTIONS, USAGE, SERVICES)
+REVENUE_LINES = (SUBSCRIPTION_LINE, USAGE_LINE, SERVICES_LINE)
 
 
 def spot_rate_lookup(filled_rates: DataFrame, settings: Settings) -> RateLookup:
@@ -135,14 +135,14 @@ def subscription_fact(
     per version if several do. ``is_active_account`` is the account's status today, in all of its months.
     """
     live = open_versions.selectExpr("account_id").distinct().selectExpr("account_id", "true AS is_live")
-    versioned = versions.attach(subscriptions, SUBSCRIPTIONS.day, "account_key")
+    versioned = versions.attach(subscriptions, SUBSCRIPTION_LINE.day, "account_key")
     charges = splittable_join(versioned, live, "account_id").selectExpr(
         "*",
         "mrr_amount * 12 AS arr_amount",
         "created_at AS created_date",
         "coalesce(is_live, false) AS is_active_account",
     )
-    return SUBSCRIPTIONS.in_usd(charges, with_rate).selectExpr(*SUBSCRIPTIONS.columns)
+    return SUBSCRIPTION_LINE.in_usd(charges, with_rate).selectExpr(*SUBSCRIPTION_LINE.columns)
 
 
 def without_redeliveries(rows: DataFrame, *columns: str) -> DataFrame:
@@ -157,18 +157,18 @@ def without_redeliveries(rows: DataFrame, *columns: str) -> DataFrame:
 
 def priced_usage(usage: DataFrame, with_rate: RateLookup) -> DataFrame:
     """Meter readings with their price, in their own currency and in USD."""
-    return USAGE.in_usd(usage.selectExpr("*", "units_consumed * unit_rate AS daily_amount"), with_rate)
+    return USAGE_LINE.in_usd(usage.selectExpr("*", "units_consumed * unit_rate AS daily_amount"), with_rate)
 
 
 def unversioned_usage_fact(usage: DataFrame, assignments: History, with_rate: RateLookup) -> DataFrame:
     """Priced meter readings, each once per key assignment that holds its date, or once without any."""
-    readings = assignments.attach(without_redeliveries(usage), USAGE.day, "is_reassigned")
+    readings = assignments.attach(without_redeliveries(usage), USAGE_LINE.day, "is_reassigned")
     return priced_usage(readings, with_rate)
 
 
 def unversioned_services_fact(milestones: DataFrame, with_rate: RateLookup) -> DataFrame:
     """Each milestone once, converted at the rate of its completion date."""
-    return SERVICES.in_usd(without_redeliveries(milestones), with_rate)
+    return SERVICES_LINE.in_usd(without_redeliveries(milestones), with_rate)
 
 
 def with_account_version(line: RevenueLine, rows: DataFrame, versions: History) -> DataFrame:

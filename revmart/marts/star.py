@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revmart.marts import dimensions, facts, hierarchy
 from revmart.marts.dimensions import MART_VIEWS, VERSION_ORDER
-from revmart.marts.facts import REVENUE_LINES, SERVICES, USAGE
+from revmart.marts.facts import REVENUE_LINES, SERVICES_LINE, USAGE_LINE
 from revmart.marts.staging import STAGING_VIEWS
 from revmart.operators.history import History
 from revmart.sources.raw import INPUT_SCHEMAS
@@ -92,12 +92,12 @@ class StarSchema:
     def usage_fact(self, usage: DataFrame) -> DataFrame:
         """The ``fact_usage_daily`` rows for some staged meter readings."""
         priced = facts.unversioned_usage_fact(usage, self.key_history, self.with_spot_rate)
-        return facts.with_account_version(USAGE, priced, self.account_history)
+        return facts.with_account_version(USAGE_LINE, priced, self.account_history)
 
     def services_fact(self, milestones: DataFrame) -> DataFrame:
         """The ``fact_services_milestones`` rows for some staged milestones."""
         priced = facts.unversioned_services_fact(milestones, self.with_spot_rate)
-        return facts.with_account_version(SERVICES, priced, self.account_history)
+        return facts.with_account_version(SERVICES_LINE, priced, self.account_history)
 
     def _once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         """Share one result per name, also between jobs that run side by side."""
@@ -136,10 +136,10 @@ MART_TABLES: dict[str, Callable[[StarSchema], DataFrame]] = {
 }
 
 _UNVERSIONED_FACTS: dict[str, Callable[[StarSchema], DataFrame]] = {
-    USAGE.fact: lambda star: facts.unversioned_usage_fact(
+    USAGE_LINE.fact: lambda star: facts.unversioned_usage_fact(
         star["stg_usage_daily"], star.key_history, star.with_spot_rate
     ),
-    SERVICES.fact: lambda star: facts.unversioned_services_fact(
+    SERVICES_LINE.fact: lambda star: facts.unversioned_services_fact(
         star["stg_services_milestones"], star.with_spot_rate
     ),
 }

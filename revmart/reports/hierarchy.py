@@ -43,6 +43,7 @@ def hierarchy_root_total(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = aggregate(
         star["dim_account_hierarchy"], ["account_id"], ancestors="count(*)", roots="count_if(is_root)"
     )
+    # The factors are narrowed so that their product keeps all its decimal places.
     per_weight = aggregate(
         _billed_per_account(star).join(weights, "account_id", "left"),
         ["billing_month", "CAST(ancestors AS decimal(7)) AS ancestors", "CAST(roots AS decimal(7)) AS roots"],

@@ -5,8 +5,6 @@ from datetime import date
 import pytest
 
 from revmart.forecasting import churn, usage
-from revmart.forecasting.models import load_model
-from revmart.marts.star import StarSchema
 from tests.data import messy_company
 from tests.data.files import write_tables
 
@@ -55,10 +53,10 @@ def test_churn_scores_ignore_the_future_and_come_back_from_the_stored_model(spar
     scores = {row.account_id: row.churn_score for row in rows}
     assert scores and all(0 <= score <= 1 for score in scores.values())
 
-    past = StarSchema(spark, known_by("2024-06-30", tmp_path / "past"))
-    features = churn.account_features(past["stg_subscriptions"], past["stg_usage_daily"], date(2024, 6, 30))
-    for model in (churn.train(features), load_model(spark, str(tmp_path / "churn_model"))):
-        assert dict(churn.score(model, features).collect()) == pytest.approx(scores, abs=1e-9)
+    without_future = churn.churn_risk_model(spark, known_by("2024-06-30", tmp_path / "past")).drop("churned")
+    reloaded = churn.score_with_stored_model(messy, str(tmp_path / "churn_model"), date(2024, 6, 30))
+    for result in (without_future, reloaded):
+        assert dict(result.collect()) == pytest.approx(scores, abs=1e-9)
 
 
 def test_usage_forecasts_ignore_the_future_and_come_back_from_the_stored_model(spark, messy, tmp_path):
@@ -71,8 +69,7 @@ def test_usage_forecasts_ignore_the_future_and_come_back_from_the_stored_model(s
     forecasts = {row.account_id: row.predicted_units for row in rows}
     assert all(0 <= units < float("inf") for units in forecasts.values())
 
-    past = StarSchema(spark, known_by("2024-11-30", tmp_path / "past"))
-    monthly = usage.monthly_usage(past["stg_usage_daily"])
-    features = usage.key_features(monthly, past["dim_api_keys"], date(2024, 11, 30))
-    for model in (usage.train(features), load_model(spark, str(tmp_path / "usage_model"))):
-        assert dict(usage.forecast(model, features).collect()) == pytest.approx(forecasts)
+    without_future = usage.usage_forecast(spark, known_by("2024-11-30", tmp_path / "past"))
+    reloaded = usage.forecast_with_stored_model(messy, str(tmp_path / "usage_model"), date(2024, 11, 30))
+    for result in (without_future, reloaded):
+        assert dict(result.select("account_id", "predicted_units").collect()) == pytest.approx(forecasts)

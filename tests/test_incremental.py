@@ -8,7 +8,7 @@ from revmart.incremental.account_history import TRACKED_ATTRIBUTES, AccountHisto
 from revmart.incremental.month_close import SubscriptionMonths
 from revmart.incremental.restatement import RestatedFacts
 from revmart.incremental.usage_corrections import CorrectedUsage
-from revmart.marts.facts import REVENUE_LINES, SERVICES
+from revmart.marts.facts import REVENUE_LINES, SERVICES_LINE
 from tests.comparison import assert_rows, assert_same_rows
 from tests.stops import Stop, stopping_before
 
@@ -104,7 +104,7 @@ def before_late_rate(spark, small, tmp_path):
 
 
 def test_a_late_rate_restates_the_days_it_covers(before_late_rate, small):
-    december = before_late_rate.facts[SERVICES].partitions[202312]
+    december = before_late_rate.facts[SERVICES_LINE].partitions[202312]
     report = before_late_rate.refresh(small["stg_fx_rates"])
     assert_rows(
         report.selectExpr("revenue_line", "currency", "month", "restated_rows", "double(usd_change)"),
@@ -114,7 +114,7 @@ def test_a_late_rate_restates_the_days_it_covers(before_late_rate, small):
             ("services", "GBP", JAN, 1, 50.0),
         ],
     )
-    assert before_late_rate.facts[SERVICES].partitions[202312] == december
+    assert before_late_rate.facts[SERVICES_LINE].partitions[202312] == december
     assert before_late_rate.refresh(small["stg_fx_rates"]).isEmpty()
 
 

@@ -1,5 +1,6 @@
 """Every job with an exact result must return just what its SQL definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -34,8 +35,25 @@ def test_staging_view(messy, messy_dir, name):
     assert_matches_sql(messy[name], messy_dir, sql_definition(name))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, messy_dir):
+    """Compares the selected jobs side by side, because on so few rows each one is mostly planning."""
+
+    def compare(name):
+        session = spark.newSession()
+        session.conf.set("spark.revmart.namespace", name)
+        result = JOBS[name](session, messy_dir)
+        return result, assert_matches_sql(result, messy_dir, sql_definition(name))
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.function is test_job]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_job(spark, messy_dir, name):
-    result = JOBS[name](spark, messy_dir)
-    assert assert_matches_sql(result, messy_dir, sql_definition(name)) > 0
-    assert not [operator for operator in UNSCALABLE if operator in final_plan(result)]
+def test_job(comparisons, name):
+    result, matching_rows = comparisons[name].result()
+    assert matching_rows > 0
+    plan = final_plan(result)
+    assert "Physical Plan" in plan
+    assert not [operator for operator in UNSCALABLE if operator in plan]
