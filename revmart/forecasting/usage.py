@@ -29,6 +29,8 @@ SPIKE_FACTOR = 10
 PACE_MONTHS = (1, 3, 12)
 # A new key's pace is spread over at least this many days, so that one early reading does not set it.
 MIN_PACE_DAYS = 7
+# In training, a month counts as at most this many times what the key's pace had suggested.
+MAX_GROWTH = 3
 
 FEATURES = (*(f"units_at_pace_{months}" for months in PACE_MONTHS), "units_while_unassigned")
 
@@ -107,20 +109,26 @@ def key_features(monthly: DataFrame, assignments: DataFrame, cutoff: date) -> Da
     return paces.selectExpr(
         "account_id",
         f"IF(month_end < {last_day}, coalesce(sum(steady) {_over(1, 1)}, 0D), NULL) AS label",
-        # Errors grow with a key's size. This weight keeps the largest keys from deciding the whole fit.
-        f"1 / (1 + greatest({', '.join(f'pace_{months}' for months in PACE_MONTHS)})) AS weight",
+        f"1 + greatest({', '.join(f'pace_{months}' for months in PACE_MONTHS)}) AS size",
         *(f"IF(goes_on, pace_{months}, 0D) AS units_at_pace_{months}" for months in PACE_MONTHS),
         f"IF(goes_on IS NULL AND {recently_used}, steady, 0D) AS units_while_unassigned",
     )
 
 
 def train(features: DataFrame) -> PipelineModel:
-    """Learn how to blend a key's recent and long-run pace, in one pass over the earlier months."""
+    """Learn how to blend a key's recent and long-run pace, in one pass over the earlier months.
+
+    Errors count relative to each key's size, and only up to a limit, so that neither the largest keys nor a
+    faulty meter can decide the fit.
+    """
+    examples = features.where("label IS NOT NULL").selectExpr(
+        *FEATURES, f"least(label, {MAX_GROWTH} * size) AS label", "1 / (size * size) AS weight"
+    )
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal"),
     ]
-    return Pipeline(stages=stages).fit(features.where("label IS NOT NULL"))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def forecast(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """The models must do well on a month they have not seen, and must not see it."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from revmart.forecasting import churn, usage
 from tests.data import messy_company
-from tests.data.files import write_tables
+from tests.data.files import records, write_tables
 
 
 def known_by(cutoff: str, folder) -> str:
@@ -42,6 +42,23 @@ def test_the_usage_forecast_beats_repeating_the_last_month(spark, sample_data):
     assert model_error <= 0.85 * naive_error
 
 
+def test_one_absurd_reading_does_not_spoil_the_forecast_of_steady_keys(spark, tmp_path):
+    days = [date(2024, 1, 1) + timedelta(offset) for offset in range(335)]
+    readings = [(f"steady{number}", str(day), "10") for number in range(40) for day in days]
+    readings += [("faulty", "2024-03-31", "10"), ("faulty", "2024-04-30", "99999999")]
+    tables = {
+        "raw_usage_daily": records(
+            "usage_id account_id api_key_id usage_date units_consumed",
+            *((f"{key} {day}", key, key, day, units) for key, day, units in readings),
+        ),
+        "raw_api_keys": records(
+            "account_id api_key_id assigned_at", *{(key, key, "2024-01-01") for key, _, _ in readings}
+        ),
+    }
+    forecasts = usage.usage_forecast(spark, write_tables(tmp_path, tables)).collect()
+    assert [row.predicted_units for row in forecasts] == pytest.approx([310] * 40, rel=0.05)
+
+
 def test_churn_scores_ignore_the_future_and_come_back_from_the_stored_model(spark, messy, tmp_path):
     def billed_in(month):
         charges = messy["stg_subscriptions"].where(f"trunc(billing_month, 'month') = '{month}'")
