@@ -26,6 +26,7 @@ def spark(tmp_path_factory) -> SparkSession:
     conf = {
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
