@@ -68,6 +68,10 @@ class Warehouse:
         table = self.table(layer, name)
         return table if table.exists else None
 
+    def has_input(self, name: str) -> bool:
+        """Whether :meth:`read_input` would find the table."""
+        return self.find(RAW, name) is not None or self._folder.has(input_path(".", name))
+
     def read_input(self, name: str) -> DataFrame:
         """An input table: the one loaded into the raw layer, or else ``<name>.parquet`` in the root."""
         loaded = self.find(RAW, name)
