@@ -9,16 +9,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import revmart
+_PACKAGES = ("forecasting", "marts", "plans", "quality", "reports", "sources")
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the library that needs just ``(spark, data_dir)``, by name."""
+    """Every public function of the warehouse that needs just ``(spark, data_dir)``, by name."""
     jobs = {}
-    for found in pkgutil.walk_packages(revmart.__path__, f"{revmart.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            if not name.startswith("_") and _required_arguments(function) == ["spark", "data_dir"]:
-                jobs[name] = function
+    for package in (importlib.import_module(f"revmart.{name}") for name in _PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+                if not name.startswith("_") and _required_arguments(function) == ["spark", "data_dir"]:
+                    jobs[name] = function
     return dict(sorted(jobs.items()))
 
 
