@@ -6,13 +6,11 @@ The model is that of Wang and Manning, "Baselines and Bigrams" (2012), with a lo
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,20 +23,37 @@ ORDERS = (4, 5, 6)
 HASH_BITS = 22
 MAX_EXAMPLES = 20_000
 
-_EXAMPLES_PER_TASK = 2000
+_EXAMPLES_PER_TASK = 4000
 
 
-@dataclass(frozen=True)
-class ToxicityClassifier:
-    """A linear model of which n-grams a text contains, in any case and however often.
+class ScaledNgrams:
+    """The features of a text: how strongly it shows each chosen n-gram, times that n-gram's log-count ratio.
 
-    Attributes:
-        buckets: The hashes of the n-grams that count.
-        weights: Of each, its coefficient times its log-count ratio.
+    The strength rises with the count towards 1, and more slowly in a long text, which has more stray matches.
+
+    Args:
+        buckets: The hashes of the n-grams, sorted. Case is ignored.
     """
 
-    buckets: np.ndarray
-    weights: np.ndarray
+    def __init__(self, buckets: np.ndarray, ratios: np.ndarray) -> None:
+        self.buckets, self.ratios = buckets, ratios
+        self._is_chosen = np.zeros(1 << HASH_BITS, bool)
+        self._is_chosen[buckets] = True
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The features that are not 0, as the number of the text, that of the feature, and the value."""
+        owners, buckets, counts, lengths = _count_ngrams(texts, self._is_chosen)
+        features = self.buckets.searchsorted(buckets)
+        half_strength_count = 2 + np.sqrt(lengths[owners] / 1000)
+        return owners, features, self.ratios[features] * counts / (counts + half_strength_count)
+
+
+@dataclass(frozen=True)
+class ToxicityClassifier:
+    """A logistic regression on ``ScaledNgrams``."""
+
+    features: ScaledNgrams
+    coefficients: np.ndarray
     intercept: float
 
     @classmethod
@@ -47,13 +62,13 @@ class ToxicityClassifier:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = MAX_EXAMPLES,
-        max_features: int = 4096,
-        penalty: float = 4.0,
+        max_features: int = 2048,
+        penalty: float = 0.5,
     ) -> ToxicityClassifier:
-        """Train on the ``docs`` (doc_id, text) that have ``labels`` (doc_id, label), 1 meaning toxic and 0 clean.
+        """Train on the ``docs`` (doc_id, text) that have ``labels`` (doc_id, label): 1 for toxic, 0 for clean.
 
-        Other labels and null ids are ignored, and copies of a text count once per label. Without examples of both
-        classes, all texts get one score, which is under a half unless all examples are toxic.
+        Other labels and null ids are ignored, and copies of a text count once per label. Without examples of
+        both classes, all texts get one score, which is under a half unless all examples are toxic.
 
         Args:
             max_examples: How many labels are used at most, drawn by a hash of the id. Being bounded, they are
@@ -61,83 +76,85 @@ class ToxicityClassifier:
             max_features: How many n-grams are kept, those that tell most about the label.
             penalty: The weight of the elastic net against the summed log loss.
         """
-        usable = labels.select("doc_id", F.col("label").cast("int")).where("doc_id IS NOT NULL AND label IN (0, 1)")
+        usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", "label")
         drawn = F.broadcast(bounded_sample(usable, "doc_id", max_examples))
-        labelled = docs.select("doc_id", "text").join(drawn, "doc_id")
-        examples = materialize(labelled.select("text", "label").distinct())
+        examples = materialize(docs.select("doc_id", "text").join(drawn, "doc_id").drop("doc_id").distinct())
         clean, toxic = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-        buckets, ratios = _telling_ngrams(examples, clean, toxic, max_features)
-        if not len(buckets):
-            return cls(buckets, ratios, float(np.log((toxic + 0.5) / (clean + 1))))
-
-        present = map_texts("text", partial(_list_ngrams, wanted=_marked(buckets)), "array<int>")
-        tasks = -(-(clean + toxic) // _EXAMPLES_PER_TASK)
-        listed = examples.select("label", present.cast("array<string>").alias("present"))
-        listed = materialize(listed.repartition(tasks))
-        names = [str(bucket) for bucket in buckets]
-        indicators = CountVectorizerModel.from_vocabulary(names, "present", "indicators", binary=True)
-        scaling = ElementwiseProduct(scalingVec=Vectors.dense(ratios), inputCol="indicators", outputCol="features")
+        features = _telling_ngrams(examples, clean, toxic, max_features)
+        if not len(features.buckets):
+            return cls(features, np.empty(0), float(np.log((toxic + 0.5) / (clean + 1))))
+
+        vectors = examples.select("label", _vector(features).alias("features"))
         # Standardizing the features would undo their scaling.
         regression = LogisticRegression(
-            regParam=penalty / (clean + toxic), elasticNetParam=0.5, standardization=False, maxIter=60, tol=1e-4
+            regParam=penalty / (clean + toxic), elasticNetParam=0.5, standardization=False, maxIter=50, tol=1e-4
         )
-        model = regression.fit(scaling.transform(indicators.transform(listed)))
-        weights = model.coefficients.toArray() * ratios
-        return cls(buckets[weights != 0], weights[weights != 0], model.intercept)
+        model = regression.fit(materialize(vectors.repartition(-(-(clean + toxic) // _EXAMPLES_PER_TASK))))
+        used = np.flatnonzero(coefficients := model.coefficients.toArray())
+        return cls(ScaledNgrams(features.buckets[used], features.ratios[used]), coefficients[used], model.intercept)
 
     def score(self, text: Column | str) -> Column:
-        """The probability that ``text`` is toxic.
-
-        All of it is read, and length does not dilute what is found. Null and empty texts score the intercept.
-        """
-        buckets, weights, intercept, wanted = self.buckets, self.weights, self.intercept, _marked(self.buckets)
+        """The probability that ``text``, read whole, is toxic. Null counts as empty, which has no features."""
+        features, coefficients, intercept = self.features, self.coefficients, self.intercept
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            owners, found = _ngrams(texts, wanted)
-            margins = intercept + np.bincount(owners, weights[buckets.searchsorted(found)], len(texts))
+            owners, numbers, values = features.of(texts)
+            margins = intercept + np.bincount(owners, coefficients[numbers] * values, len(texts))
             return pa.array((1 + np.tanh(margins / 2)) / 2)
 
         return map_texts(text, probabilities, "double")
 
 
-def _telling_ngrams(examples: DataFrame, clean: int, toxic: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``limit`` n-grams with the most information about the label, in hash order, and their log-count ratios."""
+def _telling_ngrams(examples: DataFrame, clean: int, toxic: int, limit: int) -> ScaledNgrams:
+    """The ``limit`` n-grams whose presence has the most information about the label."""
     if not (clean and toxic):
-        return np.empty(0, int), np.empty(0)
-    found = examples.select("label", F.explode_outer(map_texts("text", _list_ngrams, "array<int>")).alias("bucket"))
-    counts = materialize(
-        found.groupBy("bucket").agg(F.expr("sum(label) + 1 AS p"), F.expr("sum(1 - label) + 1 AS q")).dropna()
-    )
-    all_p, all_q = counts.agg(F.sum("p"), F.sum("q")).first()
-
-    def log_likelihood(hits: Column, misses: Column) -> Column:
-        return sum(F.coalesce(part * F.log(F.try_divide(part, hits + misses)), F.lit(0)) for part in (hits, misses))
-
-    with_toxic, with_clean = F.col("p") - 1, F.col("q") - 1
-    information = log_likelihood(with_toxic, with_clean) + log_likelihood(toxic - with_toxic, clean - with_clean)
-    ratio = F.log((F.col("p") / all_p) / (F.col("q") / all_q))
+        return ScaledNgrams(np.empty(0, int), np.empty(0))
+
+    def distinct_ngrams(texts: pa.Array) -> pa.Array:
+        owners, buckets, _, _ = _count_ngrams(texts)
+        return _per_text(texts, owners, pa.array(buckets, pa.int32()))
+
+    def log_likelihood(*parts: Column) -> Column:
+        return sum(F.coalesce(part * F.log(F.try_divide(part, sum(parts))), F.lit(0)) for part in parts)
+
+    # A plain explode would have Spark list the n-grams twice, first only to see that there are some.
+    bucket = F.explode_outer(map_texts("text", distinct_ngrams, "array<int>")).alias("bucket")
+    by_bucket = examples.select("label", bucket).groupBy("bucket")
+    counts = materialize(by_bucket.agg(F.expr("sum(label) AS p"), F.expr("sum(1 - label) AS q")).dropna())
+    p, q = F.col("p"), F.col("q")
+    all_p, all_q = counts.agg(F.sum(p + 1), F.sum(q + 1)).first()
+    information = log_likelihood(p, q) + log_likelihood(toxic - p, clean - q)
+    ratio = F.log(((p + 1) / all_p) / ((q + 1) / all_q))
     best = sorted(counts.orderBy(information.desc(), "bucket").select("bucket", ratio).take(limit))
-    return np.array([bucket for bucket, _ in best], int), np.array([ratio for _, ratio in best])
+    return ScaledNgrams(np.array([bucket for bucket, _ in best], int), np.array([ratio for _, ratio in best]))
+
+
+def _vector(features: ScaledNgrams) -> Column:
+    """The features of the column ``text`` as a sparse vector."""
+    size = len(features.buckets)
 
+    def entries(texts: pa.Array) -> pa.Array:
+        owners, *columns = features.of(texts)
+        lists = [_per_text(texts, owners, pa.array(column)) for column in columns]
+        return pa.StructArray.from_arrays(lists, ["numbers", "values"])
 
-def _marked(buckets: np.ndarray) -> np.ndarray:
-    marks = np.zeros(1 << HASH_BITS, bool)
-    marks[buckets] = True
-    return marks
+    listed = map_texts("text", entries, "struct<numbers:array<long>,values:array<double>>")
+    return F.udf(lambda row: SparseVector(size, *row), VectorUDT(), useArrow=False)(listed)
 
 
-def _ngrams(texts: pa.Array, wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and an n-gram in it, sorted; all, or those marked in ``wanted``."""
+def _count_ngrams(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Sorted triples of a text's number, an n-gram in it and its count; and the lengths of the texts."""
     points, edges = folded(texts, max(ORDERS) - 1)
     pairs = []
     for buckets in ngram_buckets(points, ORDERS, HASH_BITS):
-        at = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted.take(buckets))
+        # The last n-gram is all margin, and says nothing about any text.
+        counted = buckets != buckets[-1] if is_wanted is None else is_wanted.take(buckets)
+        at = np.flatnonzero(counted)
         owners = np.repeat(np.arange(len(texts)), np.diff(at.searchsorted(edges)))
         pairs.append(owners << HASH_BITS | buckets[at])
-    pairs = np.sort(np.concatenate(pairs))
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << HASH_BITS)
+    pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    return *np.divmod(pairs, 1 << HASH_BITS), counts, np.diff(edges)
 
 
-def _list_ngrams(texts: pa.Array, wanted: np.ndarray | None = None) -> pa.Array:
-    owners, buckets = _ngrams(texts, wanted)
-    return pa.ListArray.from_arrays(edges_of(np.bincount(owners, minlength=len(texts))), buckets.astype(np.int32))
+def _per_text(texts: pa.Array, owners: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(edges_of(np.bincount(owners, minlength=len(texts))), values)
