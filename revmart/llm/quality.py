@@ -125,7 +125,8 @@ class QualityClassifier:
         sums = usable.mapInArrow(partial(_normal_equations, features=features), "row long, sums array<double>")
         totals = sums.groupBy("row").agg(Summarizer.sum(array_to_vector("sums"))).collect()
         equations = np.array([total.toArray() for _, total in sorted(totals)])
-        inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(waves + 1))
+        eigenvalues, eigenvectors = np.linalg.eigh(equations[:, :-1])
+        inverse = eigenvectors / (eigenvalues + ridge) @ eigenvectors.T
         coefficients = inverse @ equations[:, -1]
 
         @F.arrow_udf("double")
