@@ -110,7 +110,10 @@ class BytePairCodec:
         changes = kinds[1:] != kinds[:-1]
         starts = walls.copy()
         starts[1:-1] |= changes & (data[:-1] != BLANK)
-        starts[:-2] |= changes & (kinds[:-1] == SPACE) & ~walls[1:-1]
+        last_spaces = np.flatnonzero(changes & (kinds[:-1] == SPACE) & ~walls[1:-1])
+        while (inside_character := data[last_spaces] >> 6 == 0b10).any():
+            last_spaces -= inside_character
+        starts[last_spaces] = True
 
         apostrophes = np.flatnonzero((data == ord("'")) & starts[:-1])
         for contraction in _CONTRACTIONS:
