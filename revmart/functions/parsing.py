@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
-_NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})? *\z"
+_DIGITS = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)"
 
 # Spellings of the two booleans, in any case.
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
@@ -56,7 +56,17 @@ def _boolean(column: str) -> str:
 def decimal(precision: int, scale: int) -> Conversion:
     """A number rounded half away from zero; null if it is too large or not a plain number."""
     sql_type = f"decimal({precision}, {scale})"
-    return Conversion(lambda column: _cast_if_matching(column, _NUMBER, sql_type), lenient=True)
+
+    def convert(column: str) -> str:
+        # A double tells cheaply that a number is far too small or large, whose exponent must not be spelled out.
+        exact, size = f"try_cast({column} AS {sql_type})", f"abs(try_cast({column} AS double))"
+        return (
+            rf"CASE WHEN {column} RLIKE r'{_DIGITS} *\z' THEN {exact}"
+            rf" WHEN {column} RLIKE r'{_DIGITS}[eE][+-]?\d++ *\z'"
+            f" THEN CASE WHEN {size} = 0 THEN CAST(0 AS {sql_type}) WHEN {size} < 1e39 THEN {exact} END END"
+        )
+
+    return Conversion(convert, lenient=True)
 
 
 TEXT = Conversion(lambda column: column)

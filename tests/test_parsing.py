@@ -33,6 +33,12 @@ def test_a_decimal_is_rounded_half_away_from_zero_or_null(convert):
     assert convert(parsing.decimal(5, 2), expected) == expected
 
 
+def test_an_exponent_may_have_any_length(convert):
+    readable = {"1e-10000": 0, "0e10000": 0, "0e99": 0, "-7e-99999999999999999999": 0, f"25{'0' * 10_000}e-10000": 25}
+    expected = readable | dict.fromkeys(["1e10000", "1e2147483647", "-1e99999999999999999999"])
+    assert convert(parsing.decimal(5, 2), expected) == expected
+
+
 def test_trimming_removes_only_spaces(convert):
     expected = {"  a b ": "a b", "\ta\n": "\ta\n", " a": " a", "  ": None, None: None}
     assert convert(parsing.TRIMMED_OR_NULL, expected) == expected
