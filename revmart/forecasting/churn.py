@@ -94,12 +94,19 @@ def account_features(subscriptions: DataFrame, usage: DataFrame, cutoff: date) -
 
 
 def train(features: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to all account-months whose outcome is known."""
+    """Fit a logistic regression to all account-months whose outcome is known.
+
+    Raises:
+        ValueError: No outcome is known yet.
+    """
+    examples = features.where("label IS NOT NULL")
+    if examples.isEmpty():
+        raise ValueError(f"Training needs billing history from {HORIZON_MONTHS} months or more before the cutoff")
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5),
     ]
-    return Pipeline(stages=stages).fit(features.where("label IS NOT NULL"))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

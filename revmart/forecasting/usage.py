@@ -120,10 +120,15 @@ def train(features: DataFrame) -> PipelineModel:
 
     Errors count relative to each key's size, and only up to a limit, so that neither the largest keys nor a
     faulty meter can decide the fit.
+
+    Raises:
+        ValueError: There is no earlier month.
     """
     examples = features.where("label IS NOT NULL").selectExpr(
         *FEATURES, f"least(label, {MAX_GROWTH} * size) AS label", "1 / (size * size) AS weight"
     )
+    if examples.isEmpty():
+        raise ValueError("Training needs usage history from at least one month before that of the cutoff")
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal"),

@@ -42,6 +42,12 @@ def test_the_usage_forecast_beats_repeating_the_last_month(spark, sample_data):
     assert model_error <= 0.85 * naive_error
 
 
+@pytest.mark.parametrize("job", [churn.churn_risk_model, usage.usage_forecast])
+def test_too_short_a_history_is_named_as_such(spark, small_dir, job):
+    with pytest.raises(ValueError, match="Training needs .* history"):
+        job(spark, small_dir, cutoff=date(2024, 1, 31))
+
+
 def test_one_absurd_reading_does_not_spoil_the_forecast_of_steady_keys(spark, tmp_path):
     days = [date(2024, 1, 1) + timedelta(offset) for offset in range(335)]
     readings = [(f"steady{number}", str(day), "10") for number in range(40) for day in days]
