@@ -7,6 +7,8 @@ from datetime import date
 from revmart.functions.literals import date_literal
 
 EARLIEST_DAY = date_literal(date.min)
+# No typed date is this early, so it can stand for a missing one where rows without a date must still be joined.
+BEFORE_ALL_DAYS = f"date_sub({EARLIEST_DAY}, 1)"
 OPEN_END = date_literal(date.max)
 
 

@@ -9,8 +9,8 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revmart.functions.dates import EARLIEST_DAY, OPEN_END, closed_end
-from revmart.operators.frames import aggregate, materialize
+from revmart.functions.dates import BEFORE_ALL_DAYS, EARLIEST_DAY, OPEN_END, closed_end
+from revmart.operators.frames import aggregate, materialize, union_all
 from revmart.operators.ranking import latest_per_key
 from revmart.operators.skew import HeavyKeys, find_heavy_keys
 
@@ -66,27 +66,36 @@ class History:
             columns: SQL expressions over the ranges, added to the events.
             how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         """
-        crowded, slots = self._time_slots()
-
-        def period(of_day: str) -> str:
-            return f"(unix_date({of_day}) div {CYCLE_DAYS // slots})"
-
-        first, last = period("range_start"), period("range_end")
-        periods = f"sequence({first}, least({last}, {first} + {slots - 1}))"
+        first, last = _period("range_start"), _period("range_end")
+        periods = f"sequence({first}, greatest({first}, least({last}, {first} + _slots - 1)))"
         helpers = {f"_range_{key}": key for key in self.keys} | {
             "_range_start": "range_start",
             "_range_end": "range_end",
-            "_range_period": f"explode_outer(IF({crowded} AND range_start <= range_end, {periods}, array(0L)))",
+            "_range_slots": "_slots",
+            "_range_period": f"explode_outer({periods})",
         }
-        ranges = self.rows.selectExpr(*columns, *(f"{source} AS {name}" for name, source in helpers.items()))
-
-        is_spread = " OR ".join([crowded, *(f"{key} IS NULL" for key in self.keys)])
+        named_helpers = (f"{source} AS {name}" for name, source in helpers.items())
+        ranges = self.with_slots(self.rows).selectExpr(*columns, *named_helpers)
         conditions = [
             *(f"{key} = _range_{key}" for key in self.keys),
-            f"pmod(IF({is_spread}, {period(day)}, 0), {slots}) = pmod(_range_period, {slots})",
+            f"pmod({_period(day)}, _slots) = pmod(_range_period, _range_slots)",
             f"{day} >= _range_start AND {day} <= _range_end",
         ]
-        return events.join(ranges, F.expr(" AND ".join(conditions)), how).drop(*helpers)
+        return self.with_slots(events).join(ranges, F.expr(" AND ".join(conditions)), how).drop("_slots", *helpers)
+
+    def with_slots(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slots``, the number of time slots of each row's key.
+
+        A crowded key gets as many as keep the copies of its own ranges few. Long ranges that overlap get few
+        slots, and need no more: most of those that an event meets hold it.
+        """
+        is_keyless = " OR ".join(f"{key} IS NULL" for key in self.keys)
+        ordinary = F.expr(f"IF({is_keyless}, {_MAX_SLOTS}, 1)")
+        if (crowded := self.crowded_keys()) is None:
+            return rows.withColumn("_slots", ordinary)
+        affordable = f"least({_COPIES_PER_RANGE * CYCLE_DAYS} * size div weight, {_MAX_SLOTS})"
+        labelled = crowded.label(rows, f"{_MAX_SLOTS if self.is_disjoint else affordable} AS _slots")
+        return labelled.withColumn("_slots", F.coalesce("_slots", ordinary))
 
     def as_of(self, tiebreak: str, *columns: str) -> History:
         """Let each row hold until the key's next one starts, whatever its own end.
@@ -137,6 +146,26 @@ class History:
         fused = aggregate(runs, [*group, "_run"], range_start="min(range_start)", range_end="max(range_end)")
         return replace(self, rows=fused.drop("_run"), is_disjoint=not per)
 
+    def gaps(self, of_keys: DataFrame) -> History:
+        """The periods that no range holds, from ``BEFORE_ALL_DAYS`` on, for each key in ``of_keys``."""
+        # Each wanted key gets one more range that holds nothing, and comes first.
+        origins = of_keys.selectExpr(*self.keys, f"{BEFORE_ALL_DAYS} AS range_start", "true AS _is_wanted")
+        longest = aggregate(
+            union_all([self.rows.where("range_start <= range_end"), origins.dropna()]),
+            [*self.keys, "range_start"],
+            range_end="max(range_end)",
+            _is_wanted="bool_or(_is_wanted)",
+        )
+        so_far = f"OVER ({_in_time_order(self.keys)})"
+        between = longest.selectExpr(
+            *self.keys,
+            f"coalesce(date_add(max(range_end) {so_far}, 1), range_start) AS range_start",
+            f"{closed_end(f'date_sub(lead(range_start) {so_far}, 1)')} AS range_end",
+            f"bool_or(_is_wanted) {so_far} AS _is_wanted",
+        )
+        found = between.where("_is_wanted AND range_start <= range_end").drop("_is_wanted")
+        return replace(self, rows=found, is_disjoint=True)
+
     def materialized(self) -> History:
         """The same ranges, computed once for many lookups."""
         return replace(self, rows=materialize(self.rows))
@@ -158,21 +187,15 @@ class History:
             .selectExpr(*self.keys, "least(earlier, later) AS a", "greatest(earlier, later) AS b")
         )
 
-    def _time_slots(self) -> tuple[str, int]:
-        """The SQL predicate for crowded keys, and as many slots as keep the copies of their ranges few.
-
-        Long ranges that overlap get few slots, and need no more: most of those that an event meets hold it.
-        """
-        if (crowded := self.crowded_keys()) is None:
-            return "false", _MAX_SLOTS
-        affordable = _COPIES_PER_RANGE * CYCLE_DAYS * crowded.rows // crowded.weight
-        return crowded.test, _MAX_SLOTS if self.is_disjoint else min(affordable, _MAX_SLOTS)
-
     def _until_next_start(self, starts: DataFrame) -> History:
         next_start = f"lead(range_start) OVER ({_in_time_order(self.keys)})"
         range_end = closed_end(f"date_sub({next_start}, 1)")
         return replace(self, rows=starts.selectExpr("*", f"{range_end} AS range_end"), is_disjoint=True)
 
 
+def _period(day: str) -> str:
+    return f"(unix_date({day}) div ({CYCLE_DAYS} div _slots))"
+
+
 def _in_time_order(keys: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(keys)} ORDER BY range_start"

@@ -57,8 +57,10 @@ def with_max_before(
     in_one_window = _max_of_preceding(value, keys, order)
     if heavy is None:
         return rows.withColumn(name, in_one_window)
-    ordinary = rows.where(f"NOT {heavy.test}").withColumn(name, in_one_window)
-    return ordinary.unionByName(_max_before_in_parts(rows.where(heavy.test), keys, order, value, name))
+    labelled = heavy.label(rows, "true AS _is_heavy")
+    ordinary = labelled.where("_is_heavy IS NULL").withColumn(name, in_one_window)
+    split = _max_before_in_parts(labelled.where("_is_heavy"), keys, order, value, name)
+    return ordinary.unionByName(split).drop("_is_heavy")
 
 
 def _max_of_preceding(value: str, keys: Sequence[str], order: Sequence[str]) -> Column:

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revmart.operators.frames import aggregate
+from revmart.operators.frames import aggregate, materialize
 
-MAX_HEAVY_KEYS = 1000
+# Up to this many rows of a key's hash and a few numbers are broadcast; more are joined by a shuffle.
+MAX_BROADCAST_HASHES = 1_000_000
 
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -28,35 +29,36 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "le
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The largest keys of a table.
+    """The large keys of a table, however many there are.
 
     Attributes:
-        test: A SQL predicate over the key columns that is true for these keys.
-        rows: How many rows they have together.
-        weight: The sum of the caller's measure over those rows.
+        key_hash: The SQL expression that hashes the key columns.
+        sizes: Per ``_key_hash``, its rows as ``size`` and the sum of the caller's measure as ``weight``.
+        count: The number of these keys.
     """
 
-    test: str
-    rows: int
-    weight: int
+    key_hash: str
+    sizes: DataFrame
+    count: int
+
+    def label(self, rows: DataFrame, label: str) -> DataFrame:
+        """Add ``label``, a named SQL expression over ``size`` and ``weight``; it is null for ordinary keys."""
+        labels = self.sizes.selectExpr("_key_hash", label)
+        if self.count <= MAX_BROADCAST_HASHES:
+            labels = F.broadcast(labels)
+        hashed = rows.selectExpr("*", f"{self.key_hash} AS _key_hash")
+        return splittable_join(hashed, labels, "_key_hash").drop("_key_hash")
 
 
 def find_heavy_keys(
     rows: DataFrame, keys: Sequence[str], more_than: int, weight: str = "1"
 ) -> HeavyKeys | None:
-    """The keys with more than ``more_than`` rows, or None without any.
+    """All keys with more than ``more_than`` rows, or None without any.
 
-    This runs one aggregation, and fetches at most ``MAX_HEAVY_KEYS`` hashes, those of the largest keys. A key
-    beyond them holds under a thousandth of the rows. Callers use the result only to choose between two exact
-    ways of doing the same work.
+    Keys with one hash count as one. That is harmless, because callers only choose between exact ways of doing
+    the same work.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
-    sizes = aggregate(rows, [f"{key_hash} AS key_hash"], size="count(*)", weight=f"sum({weight})")
-    heaviest = sizes.where(f"size > {more_than}").orderBy(F.desc("size")).take(MAX_HEAVY_KEYS)
-    if not heaviest:
-        return None
-    return HeavyKeys(
-        test=f"{key_hash} IN ({', '.join(f'{key.key_hash}L' for key in heaviest)})",
-        rows=sum(key.size for key in heaviest),
-        weight=sum(key.weight for key in heaviest),
-    )
+    sizes = aggregate(rows, [f"{key_hash} AS _key_hash"], size="count(*)", weight=f"sum({weight})")
+    heavy = materialize(sizes.where(f"size > {more_than}"))
+    return HeavyKeys(key_hash, heavy, count) if (count := heavy.count()) else None

@@ -66,7 +66,8 @@ def _complete(chains: DataFrame, dated: bool) -> DataFrame:
 def _extend(unfinished: DataFrame, chains: DataFrame, dated: bool) -> DataFrame:
     """Append to each unfinished chain the chain of its next node, splitting it where that one changes."""
     above = chains.toDF(*(f"above_{column}" for column in chains.columns))
-    continues = "next_node = above_node"
+    # Doubling sends most of a tree to a few nodes. As in ``splittable_join``, the hash lets Spark split those.
+    continues = "next_node = above_node AND xxhash64(next_node) = xxhash64(above_node)"
     period = []
     if dated:
         continues += " AND above_first_day <= last_day AND first_day <= above_last_day"
