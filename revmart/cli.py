@@ -6,17 +6,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from revmart.jobs import available_jobs
+from revmart.incremental.loads import LOADABLE, apply_load
+from revmart.incremental.month_close import close_months, month_summary
+from revmart.incremental.restatement import restate
+from revmart.jobs import available_jobs, required_arguments
 from revmart.marts.star import StarSchema
-from revmart.plans.export import export_csv
+from revmart.plans.export import export_csv, export_marts
 from revmart.plans.refresh import refresh_warehouse
 from revmart.quality.suite import run_data_tests
 from revmart.semantic.model import DIMENSIONS, METRICS
 from revmart.semantic.query import InvalidRequest, query_metrics
 from revmart.session import build_session
+from revmart.sources.csv_files import find_exports, read_csv
 from revmart.streaming.accounts import AccountStateStream
 from revmart.streaming.runner import StreamJob, read_deliveries
 from revmart.streaming.subscriptions import MrrStream
@@ -49,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="revmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--csv", metavar="FOLDER", help="export the whole result instead of showing its start")
+    result.add_argument("--csv", metavar="FOLDER", help="export the whole result to a subfolder of this")
 
     def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         summary = command.__doc__
@@ -63,7 +68,24 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("csv_dir")
     refresh.add_argument("warehouse_dir")
     refresh.add_argument("--role", required=True)
-    refresh.add_argument("--single-line", action="store_true", help="no field has a line break: split files")
+
+    load = add("load", _load, result)
+    load.add_argument("csv_dir")
+    load.add_argument("warehouse_dir")
+    load.add_argument("--number", type=int, required=True, help="rises from load to load; repeat it after a stop")
+
+    close = add("close", _close, result)
+    close.add_argument("warehouse_dir")
+    close.add_argument("--since", type=date.fromisoformat, required=True, metavar="DAY")
+    close.add_argument("--number", type=int, required=True, help="the load that the months are marked with")
+
+    rates = add("restate", _restate, result)
+    rates.add_argument("rates_csv")
+    rates.add_argument("warehouse_dir")
+
+    export = add("export", _export)
+    export.add_argument("warehouse_dir")
+    export.add_argument("location")
 
     add("test", _test).add_argument("warehouse_dir")
 
@@ -71,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("data_dir")
     run.add_argument("--output-dir", help="where a job that stores something puts it")
+    run.add_argument("--role", help="whose rows to read, for the jobs that are behind the row policy")
 
     metrics = add("metrics", _metrics, result)
     metrics.add_argument("data_dir")
@@ -101,10 +124,38 @@ def _list(options: argparse.Namespace) -> int:
 
 def _refresh(options: argparse.Namespace) -> int:
     """Load the CSV exports, rebuild the marts and run the data tests."""
-    answer = refresh_warehouse(
-        build_session(), options.csv_dir, options.warehouse_dir, options.role, not options.single_line
-    )
-    return _deliver(answer, options)
+    answer = refresh_warehouse(build_session(), options.csv_dir, options.warehouse_dir, options.role)
+    return _deliver(answer, "segment_migration", options)
+
+
+def _load(options: argparse.Namespace) -> int:
+    """Add newly arrived rows of any tables to a built warehouse, and update the marts that they affect."""
+    spark = build_session()
+    if not (files := find_exports(spark, options.csv_dir, LOADABLE)):
+        raise FileNotFoundError(f"{options.csv_dir} holds no export")
+    load = {name: read_csv(spark, path) for name, path in files.items()}
+    changes = apply_load(StarSchema(spark, options.warehouse_dir), load, options.number)
+    return _deliver(changes, "fact_changes", options)
+
+
+def _close(options: argparse.Namespace) -> int:
+    """Rebuild the recent months of the subscription fact and its rollup."""
+    star = StarSchema(build_session(), options.warehouse_dir)
+    close_months(star, options.since, options.number)
+    return _deliver(month_summary(star.warehouse), "month_summary", options)
+
+
+def _restate(options: argparse.Namespace) -> int:
+    """Take in late and corrected exchange rates, and restate the stored USD amounts."""
+    star = StarSchema(build_session(), options.warehouse_dir)
+    return _deliver(restate(star, read_csv(star.spark, options.rates_csv)), "restatement", options)
+
+
+def _export(options: argparse.Namespace) -> int:
+    """Export the 13 mart tables as CSV to <location>/<mart>, in place of an earlier export."""
+    star = StarSchema(build_session(), options.warehouse_dir)
+    export_marts(star.spark, star, options.location)
+    return 0
 
 
 def _test(options: argparse.Namespace) -> int:
@@ -120,15 +171,18 @@ def _run(options: argparse.Namespace) -> int:
         raise InvalidRequest(f"Unknown job {options.job!r}; see the list command")
     if options.output_dir and "output_dir" not in inspect.signature(job).parameters:
         raise InvalidRequest(f"{options.job} stores nothing; use --csv to keep its result")
-    stores_in = {"output_dir": options.output_dir} if options.output_dir else {}
-    return _deliver(job(build_session(), options.data_dir, **stores_in), options)
+    if bool(options.role) != ("role" in required_arguments(job)):
+        raise InvalidRequest(f"{options.job} {'is not filtered by role' if options.role else 'needs --role'}")
+    given = {name: value for name in ("output_dir", "role") if (value := getattr(options, name))}
+    return _deliver(job(build_session(), options.data_dir, **given), options.job, options)
 
 
 def _metrics(options: argparse.Namespace) -> int:
     """Ask the semantic model for metrics by dimensions, as a role."""
     star = StarSchema(build_session(), options.data_dir)
     filters = {name: [_KEYWORDS.get(value, value) for value in values] for name, *values in options.where}
-    return _deliver(query_metrics(star, options.metric, options.by, filters, role=options.role), options)
+    answer = query_metrics(star, options.metric, options.by, filters, role=options.role)
+    return _deliver(answer, "metrics", options)
 
 
 def _stream(options: argparse.Namespace) -> int:
@@ -139,9 +193,9 @@ def _stream(options: argparse.Namespace) -> int:
     return 0
 
 
-def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
+def _deliver(result: DataFrame, name: str, options: argparse.Namespace) -> int:
     if options.csv:
-        print(export_csv(result, options.csv))
+        print(export_csv(result, options.csv, name))
     else:
         result.orderBy(*result.columns).show(50, truncate=40)
     return 0

@@ -1 +1 @@
-"""Jobs that bring a stored table up to date by rewriting only the partitions that change."""
+"""Jobs that bring stored tables up to date without rewriting what does not change."""

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revmart.incremental.merge import upsert
+from revmart.incremental.merge import MergedTable
 from revmart.operators.ranking import latest_per_key
-from revmart.sources.table import DEFAULT_BUCKETS, Table, by_hash
+from revmart.sources.table import DEFAULT_BUCKETS, by_hash
 
 # A change in any of these opens a new version.
 TRACKED_ATTRIBUTES = ("segment", "industry", "parent_account_id", "contract_currency")
@@ -21,46 +21,42 @@ class AccountHistory:
     Events that changed nothing are stored too: a late event can land before one and turn it into a change.
 
     Attributes:
-        events: The event that counts for each account and day.
-        versions: The history.
+        events: The event that counts for each account and day, with the version that it opens, if any.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-        self.events = Table(spark, f"{path}/events", by_hash("account_id", buckets))
-        self.versions = Table(spark, f"{path}/versions", self.events.partitioning)
+        self.events = MergedTable(spark, f"{path}/events", _counting_events, by_hash("account_id", buckets))
+
+    def versions(self) -> DataFrame:
+        """The history: each version ends the day before the account's next one."""
+        opening = self.events.read().where("opens_version")
+        return opening.selectExpr(*_EVENT_KEY, "valid_to", "valid_to IS NULL AS is_current", *TRACKED_ATTRIBUTES)
 
     def merge(self, events: DataFrame) -> None:
         """Take in a load of events, closing, splitting or replacing the versions of their accounts.
 
         An event has ``account_id``, ``valid_from``, the tracked attributes, and an ``account_key`` of which
-        the greatest counts within a day. Repeating a load, finished or not, changes nothing.
+        the greatest counts within a day. Only the timelines of the load's own accounts are written. Repeating a
+        load, finished or not, changes nothing.
         """
         dated = events.where("account_id IS NOT NULL AND valid_from IS NOT NULL").selectExpr(
             "account_id", "valid_from", "account_key", *TRACKED_ATTRIBUTES
         )
-        upsert(self.events, dated, _EVENT_KEY, lambda rows: latest_per_key(rows, _EVENT_KEY, ["account_key"]))
-        if not self.versions.exists:
-            self.versions.replace(versions_from_events(self.events.read()))
-            return
-        buckets = self.events.partitions_of(dated)
-        changed = dated.selectExpr("account_id").distinct()
-        rebuilt = versions_from_events(self.events.read(buckets).join(changed, "account_id", "left_semi"))
-        unchanged = self.versions.read(buckets).join(changed, "account_id", "left_anti")
-        self.versions.replace_partitions(unchanged.unionByName(rebuilt), buckets)
-
-
-def versions_from_events(events: DataFrame) -> DataFrame:
-    """Turn at most one event per account and day into versions, each ending the day before the next."""
+        if self.events.exists:
+            stored = self.events.read_unmerged(self.events.partitions_of(dated)).select(*dated.columns)
+            dated = dated.unionByName(stored.join(dated.select("account_id").distinct(), "account_id", "left_semi"))
+        load_no = (self.events.last_batch or 0) + 1
+        timelines = _with_versions(latest_per_key(dated, _EVENT_KEY, ["account_key"]))
+        self.events.append(timelines.selectExpr("*", f"{load_no} AS load_no"), load_no)
+
+
+def _counting_events(events: DataFrame) -> DataFrame:
+    return latest_per_key(events, _EVENT_KEY, ["load_no"])
+
+
+def _with_versions(events: DataFrame) -> DataFrame:
+    """Given at most one event per account and day, add whether each ``opens_version``, and that version's end."""
     state = f"struct({', '.join(TRACKED_ATTRIBUTES)})"
-    next_start = f"lead(valid_from) OVER ({_TIMELINE})"
-    return (
-        events.selectExpr("*", f"lag({state}) OVER ({_TIMELINE}) IS DISTINCT FROM {state} AS is_change")
-        .where("is_change")
-        .selectExpr(
-            "account_id",
-            "valid_from",
-            f"date_sub({next_start}, 1) AS valid_to",
-            f"{next_start} IS NULL AS is_current",
-            *TRACKED_ATTRIBUTES,
-        )
-    )
+    marked = events.selectExpr("*", f"lag({state}) OVER ({_TIMELINE}) IS DISTINCT FROM {state} AS opens_version")
+    next_start = f"lead(IF(opens_version, valid_from, NULL)) IGNORE NULLS OVER ({_TIMELINE})"
+    return marked.selectExpr("*", f"date_sub({next_start}, 1) AS valid_to")

@@ -1,59 +1,85 @@
-"""Merging rows into a stored table. Only the partitions that the rows fall into are read or rewritten."""
+"""Merging rows into a stored table, at a cost that follows the size of the batch and not that of the table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revmart.operators.frames import aggregate, join_groups, materialize
-from revmart.sources.table import Table
+from revmart.operators.frames import aggregate, join_groups
+from revmart.operators.skew import MAX_BROADCAST_HASHES
+from revmart.sources.table import Partitioning, Table
 
 
-def upsert(
-    table: Table,
-    changes: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-    batch: int | None = None,
-) -> None:
-    """Merge ``changes`` into ``table``, with ``combine`` reducing old and new rows to one per ``keys``.
+class MergedTable(Table):
+    """A table with one row per key. Changes are only appended, and are merged on reading and by compaction.
 
-    The keys must decide a row's partition. Stored rows whose keys have no change are only copied.
+    Args:
+        combine: Reduces rows to one per key. Applying it to parts first must not change its result, and the key
+            must decide a row's partition.
     """
-    if not table.exists:
-        table.replace(combine(changes), batch)
-        return
-    changes = materialize(combine(changes))
-    touched = table.partitions_of(changes)
-    stored, changed_keys = table.read(touched), changes.selectExpr(*keys)
-    merged = combine(join_groups(stored, changed_keys, keys, "left_semi").unionByName(changes))
-    unchanged = join_groups(stored, changed_keys, keys, "left_anti")
-    table.replace_partitions(unchanged.unionByName(merged), touched, batch)
-
-
-def not_yet_stored(rows: DataFrame, keys: Sequence[str], *tables: Table) -> DataFrame:
-    """The ``rows`` whose ``keys`` none of the ``tables`` holds.
 
-    The tables must be partitioned alike, and so that rows with equal keys fall into the same partition.
-    """
-    existing = [table for table in tables if table.exists]
-    touched = existing[0].partitions_of(rows) if existing else ()
-    for table in existing:
-        rows = join_groups(rows, table.read(touched).selectExpr(*keys), keys, "left_anti")
-    return rows
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame],
+        partitioning: Partitioning | None = None,
+    ) -> None:
+        super().__init__(spark, path, partitioning)
+        self._combine = combine
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Merge ``rows`` in. The ``batch`` number is stored in the same step, and a replay of it is skipped."""
+        if batch is None or batch != self.last_batch:
+            super().append(self._combine(rows), batch)
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """One row per key. A partition that is in one piece is read without a shuffle."""
+        wanted = self.partitions.keys() if partitions is None else set(partitions)
+        scattered = {number for number, subfolders in self.partitions.items() if len(subfolders) > 1} & wanted
+        whole = self.read_unmerged(wanted - scattered)
+        return whole.unionByName(self._combine(self.read_unmerged(scattered))) if scattered else whole
+
+    def read_unmerged(self, partitions: Collection[int]) -> DataFrame:
+        """The rows as they were appended, for picking out a few keys before merging."""
+        return super().read(partitions)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows)
 
 
-def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], batch: int) -> None:
-    """Add one batch's ``increments`` to the stored totals, in every column but ``keys``.
+def summing(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Combines rows by adding up every column but ``keys``."""
 
-    The batch number is stored with the totals in one step, so a batch that is replayed is not added again.
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = {name: f"CAST(sum({name}) AS {kind})" for name, kind in rows.dtypes if name not in keys}
+        return aggregate(rows, keys, **sums)
+
+    return add_up
+
+
+def not_yet_stored(rows: DataFrame, keys: Sequence[str], *tables: Table, day: str | None = None) -> DataFrame:
+    """The ``rows`` whose ``keys`` none of the ``tables`` holds.
+
+    The stored keys are cut down to those of the batch as they are scanned, so they are not shuffled unless the
+    batch has more than ``MAX_BROADCAST_HASHES`` rows.
+
+    Args:
+        day: A date column that is the same in rows with equal keys, and by which the tables are partitioned.
+            Only the stored rows of the batch's own dates are then searched.
     """
-    if table.last_batch == batch:
-        return
-    sums = {
-        field.name: f"CAST(sum({field.name}) AS {field.dataType.simpleString()})"
-        for field in increments.schema
-        if field.name not in keys
-    }
-    upsert(table, increments, keys, lambda rows: aggregate(rows, keys, **sums), batch)
+    if not (existing := [table for table in tables if table.exists]):
+        return rows
+    place = [f"{day} AS day", f"{existing[0].partitioning.expression} AS partition"] if day else []
+    days = aggregate(rows, place, size="count(*)").collect()
+    hashes = rows.select(F.xxhash64(*keys).alias("_key_hash"))
+    for table in existing:
+        stored = table.read({row.partition for row in days} if day else None)
+        if day:
+            stored = stored.where(F.col(day).isin([row.day for row in days if row.day]) | F.isnull(day))
+        if sum(row.size for row in days) <= MAX_BROADCAST_HASHES:
+            stored = stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+        rows = join_groups(rows, stored.selectExpr(*keys), keys, "left_anti")
+    return rows

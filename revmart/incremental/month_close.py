@@ -1,50 +1,75 @@
-"""Closing a month without rebuilding the years before it."""
+"""Closing a month in a built warehouse, without rebuilding the years before it."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from revmart.functions.dates import month_start
-from revmart.functions.literals import date_literal
 from revmart.functions.money import BILLED_USD_SCALE, total
+from revmart.marts.facts import SERVICES_LINE, SUBSCRIPTION_LINE, USAGE_LINE, RevenueLine
+from revmart.marts.hierarchy import revenue_rollup
 from revmart.marts.staging import stage
 from revmart.marts.star import MART_PARTITIONING, StarSchema
-from revmart.operators.frames import aggregate
-from revmart.sources.table import Table, month_key
-
-
-class SubscriptionMonths:
-    """The subscription fact stored by month, each row marked with the load that wrote it."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, MART_PARTITIONING["fact_subscriptions"])
-
-    def load(self, fact: DataFrame, load_no: int) -> None:
-        """Replace all months with the rows of ``fact``."""
-        self.table.replace(fact.selectExpr("*", f"{load_no} AS load_no"))
-
-    def refresh(self, star: StarSchema, since: date, load_no: int) -> None:
-        """Rebuild the month of ``since`` and all later ones, and swap them in together.
-
-        Earlier months and undated rows are neither read nor rewritten. A refreshed month that no longer has
-        any charge becomes empty.
-        """
-        first_day = since.replace(day=1)
-        # ISO dates sort as text, and only a filter on the raw text lets the scan skip older files.
-        recent = star["raw_subscriptions"].where(f"billing_month >= '{first_day.isoformat()}'")
-        charges = stage("raw_subscriptions", recent).where(f"billing_month >= {date_literal(first_day)}")
-        months = [month for month in self.table.partitions if month >= month_key(first_day)]
-        rebuilt = star.subscription_fact(charges).selectExpr("*", f"{load_no} AS load_no")
-        self.table.replace_partitions(rebuilt, months)
-
-    def summary(self) -> DataFrame:
-        """Per stored month: the load that last wrote it, its rows and its USD MRR."""
-        return aggregate(
-            self.table.read(),
-            [f"{month_start('billing_month')} AS month"],
-            load_no="max(load_no)",
-            row_count="count(*)",
-            total_mrr_usd=total("mrr_amount_usd", BILLED_USD_SCALE),
-        )
+from revmart.operators.frames import aggregate, literal_rows
+from revmart.semantic.model import ROLLUP, SUBSCRIPTIONS
+from revmart.sources.table import month_key
+from revmart.sources.warehouse import MARTS, Warehouse
+
+
+def close_months(star: StarSchema, since: date, load_no: int) -> None:
+    """Rebuild the subscription fact and its rollup from the month of ``since`` on, from the inputs as they are.
+
+    Earlier months and undated rows are neither read nor rewritten. A month that no longer has any charge becomes
+    empty. The months are marked with ``load_no``. After a stop, run it again.
+    """
+    star, first = star.reopened(), month_key(since)
+    fact = star.warehouse.table(MARTS, SUBSCRIPTIONS)
+    billed = fact.partitions_of(_staged_from(star, SUBSCRIPTION_LINE, first))
+    known = {*billed, *fact.partitions, *star.warehouse.table(MARTS, ROLLUP).partitions}
+    months = {month for month in known if month >= first}
+    rebuild_months(star, SUBSCRIPTION_LINE, months, load_no)
+    rebuild_rollup_months(star, months)
+
+
+def rebuild_months(star: StarSchema, line: RevenueLine, months: Collection[int], load_no: int) -> None:
+    """Derive some ``months`` of a stored fact anew from the inputs, and swap them in together."""
+    in_months = F.expr(MART_PARTITIONING[line.fact].expression).isin(list(months))
+    staged = _staged_from(star, line, min(months, default=0)).where(in_months)
+    derive = {SUBSCRIPTION_LINE: star.subscription_fact, USAGE_LINE: star.usage_fact, SERVICES_LINE: star.services_fact}
+    star.warehouse.store_partitions(MARTS, line.fact, derive[line](staged), months, load_no)
+
+
+def rebuild_rollup_months(star: StarSchema, months: Collection[int], pairs: DataFrame | None = None) -> None:
+    """Roll up some ``months`` of the stored subscriptions anew, by the stored hierarchy or by ``pairs``.
+
+    A rollup that is not stored is derived whenever it is read, and needs nothing.
+    """
+    if star.is_stored(ROLLUP):
+        charges = star.warehouse.table(MARTS, SUBSCRIPTIONS).read(months)
+        rollup = revenue_rollup(charges, star["dim_account_hierarchy"] if pairs is None else pairs)
+        star.warehouse.store_partitions(MARTS, ROLLUP, rollup, months)
+
+
+def month_summary(warehouse: Warehouse) -> DataFrame:
+    """Per stored month of subscriptions: the load that last wrote it, or 1 if that had no number, its rows and USD MRR."""
+    fact = warehouse.table(MARTS, SUBSCRIPTIONS)
+    loads = [{"month_key": month, "load_no": load_no or 1} for month, load_no in fact.batches.items()]
+    months = aggregate(
+        fact.read_numbered(),
+        ["month_key", f"{month_start('billing_month')} AS month"],
+        row_count="count(*)",
+        total_mrr_usd=total("mrr_amount_usd", BILLED_USD_SCALE),
+    )
+    numbered = months.join(literal_rows(warehouse.spark, loads, "month_key int, load_no int"), "month_key")
+    return numbered.select("month", "load_no", "row_count", "total_mrr_usd")
+
+
+def _staged_from(star: StarSchema, line: RevenueLine, first_month: int) -> DataFrame:
+    """At least the staged rows from ``first_month`` on, which is 0 for all, the undated ones included."""
+    raw, (year, month) = star[line.source], divmod(first_month, 100)
+    # ISO dates sort as text, and only a filter on the raw text lets the scan skip older files.
+    return stage(line.source, raw.where(f"{line.day} >= '{year:04d}-{month:02d}'") if first_month else raw)

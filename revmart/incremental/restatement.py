@@ -1,93 +1,69 @@
-"""Restating stored USD amounts when exchange rates arrive late or are corrected."""
+"""Restating a built warehouse's USD amounts when exchange rates arrive late or are corrected."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from revmart.functions.dates import month_start
 from revmart.functions.money import METERED_USD_SCALE, subtract, total
 from revmart.incremental.merge import not_yet_stored
-from revmart.marts.dimensions import filled_spot_rates
-from revmart.marts.facts import REVENUE_LINES, RevenueLine, spot_rate_lookup
-from revmart.marts.star import MART_PARTITIONING
-from revmart.operators.frames import aggregate, materialize, union_all
+from revmart.incremental.month_close import rebuild_rollup_months
+from revmart.marts.build import store_mart
+from revmart.marts.facts import REVENUE_LINES, RevenueLine
+from revmart.marts.star import StarSchema
+from revmart.operators.frames import aggregate, union_all
 from revmart.session import run_concurrently
-from revmart.settings import Settings
-from revmart.sources.table import Table
+from revmart.sources.table import by_month
+from revmart.sources.versions import VersionedFolder
+from revmart.sources.warehouse import AUDIT, MARTS
 
 
-class RestatedFacts:
-    """The three revenue facts, stored together with the rates that their USD amounts rest on.
+def restate(star: StarSchema, raw_rates: DataFrame) -> DataFrame:
+    """Add the new ones of ``raw_rates`` to the inputs, and convert again the months in which a rate has changed.
 
-    Rates are kept with the number of the load that brought them, and each fact is published with the number
-    of the load it was converted at. However a refresh ends, the next one knows what each fact has missed.
+    Amounts are recomputed from the stored facts, so no account or key is looked up. The rate marts, the rollup and
+    the catalog follow. The months are noted before anything changes, so that the next call finishes one that was
+    stopped, whatever rates it brings.
 
-    Attributes:
-        rates: Every staged rate received so far.
-        facts: The stored fact of each revenue line.
+    Returns:
+        What this call restated, per revenue line, currency and month.
     """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._settings = Settings.of(spark)
-        self.rates = Table(spark, f"{path}/rates")
-        self.facts = {
-            line: Table(spark, f"{path}/{line.fact}", MART_PARTITIONING[line.fact]) for line in REVENUE_LINES
-        }
-
-    def load(self, facts: Mapping[RevenueLine, DataFrame], rates: DataFrame) -> None:
-        """Take in staged ``rates``, and store ``facts`` in full, converted at all the rates known then."""
-        load_no = self._receive(rates)
-        filled = self._filled_rates(load_no)
-
-        def store(line: RevenueLine) -> None:
-            self.facts[line].replace(self._convert(line, facts[line], filled), load_no)
-
-        run_concurrently(self._spark, store, facts)
-
-    def refresh(self, rates: DataFrame) -> DataFrame:
-        """Take in staged ``rates``, and rewrite the months in which any day's rate has changed.
-
-        Returns:
-            What this call restated, per revenue line, currency and month.
-        """
-        load_no = self._receive(rates)
-        loads = {load_no, *(table.last_batch for table in self.facts.values())}
-        filled = run_concurrently(self._spark, self._filled_rates, loads)
-        reports = run_concurrently(self._spark, lambda line: self._restate(line, filled, load_no), self.facts)
-        return union_all(reports.values())
-
-    def _receive(self, rates: DataFrame) -> int:
-        load_no = (self.rates.last_batch or 0) + 1
-        new_rates = not_yet_stored(rates, ["rate_id"], self.rates)
-        self.rates.append(new_rates.selectExpr("*", f"{load_no} AS load_no"), load_no)
-        return load_no
-
-    def _filled_rates(self, load_no: int) -> DataFrame:
-        return materialize(filled_spot_rates(self.rates.read().where(f"load_no <= {load_no}"), self._settings))
-
-    def _restate(self, line: RevenueLine, filled: Mapping[int, DataFrame], load_no: int) -> DataFrame:
-        table = self.facts[line]
-        # Filled rates never lose a day, so every change shows as a row that the earlier rates lack.
-        moved = filled[load_no].join(filled[table.last_batch], ["currency", "rate_date", "rate"], "left_anti")
-        months = table.partitions_of(moved.selectExpr(f"rate_date AS {line.day}"))
-        stored = table.read(months).selectExpr("*", f"{line.revenue_usd} AS usd_before")
-        converted = self._convert(line, stored, filled[load_no])
-        if months:
-            table.replace_partitions(converted.drop("usd_before"), months, load_no)
-        restated = aggregate(
-            converted.where(f"{line.revenue_usd} IS DISTINCT FROM usd_before"),
-            [f"'{line.name}' AS revenue_line", "currency", f"{month_start(line.day)} AS month"],
-            restated_rows="count(*)",
-            usd_before=total("usd_before", METERED_USD_SCALE),
-            usd_after=total(line.revenue_usd, METERED_USD_SCALE),
-        )
-        change = subtract("usd_after", "usd_before", scale=METERED_USD_SCALE)
-        return restated.selectExpr("*", f"{change} AS usd_change")
-
-    def _convert(self, line: RevenueLine, fact: DataFrame, filled: DataFrame) -> DataFrame:
-        """``fact`` with its USD amounts recomputed from its own amounts; no account or key is looked up."""
-        unconverted = fact.drop(*(f"{amount}_usd" for amount in line.amounts))
-        return line.in_usd(unconverted, spot_rate_lookup(filled, self._settings)).selectExpr(*fact.columns)
+    inputs = star.inputs
+    inputs.extend_input("raw_fx_rates", not_yet_stored(raw_rates, ["rate_id"], inputs.input_table("raw_fx_rates")))
+
+    star = star.reopened()
+    pending = VersionedFolder(star.spark, f"{star.warehouse.root}/{AUDIT}/months_to_restate")
+    months = months_with_other_rates(star["dim_fx_rates_filled"], star.derive("dim_fx_rates_filled"))
+    months.update(pending.manifest["months"] if pending.is_published else ())
+    pending.publish({"months": sorted(months)})
+    run_concurrently(star.spark, lambda mart: store_mart(star, mart), ["dim_fx_rates", "dim_fx_rates_filled"])
+
+    current = star.reopened()
+    reports = run_concurrently(star.spark, lambda line: _convert_again(current, line, months), REVENUE_LINES)
+    rebuild_rollup_months(current, months)
+    pending.publish({"months": []})
+    return union_all(reports.values())
+
+
+def months_with_other_rates(before: DataFrame, after: DataFrame) -> set[int]:
+    """The numbers of the months in which two tables of filled rates differ."""
+    sightings = aggregate(before.unionByName(after), ["currency", "rate_date", "rate"], tables="count(*)")
+    months = sightings.where("tables = 1").selectExpr(by_month("rate_date").expression).distinct()
+    return {month for (month,) in months.collect()}
+
+
+def _convert_again(star: StarSchema, line: RevenueLine, months: Collection[int]) -> DataFrame:
+    stored = star.warehouse.table(MARTS, line.fact).read(months).selectExpr("*", f"{line.revenue_usd} AS usd_before")
+    converted = line.in_usd(stored.drop(*(f"{amount}_usd" for amount in line.amounts)), star.with_spot_rate)
+    star.warehouse.store_partitions(MARTS, line.fact, converted.select(*line.columns), months)
+    restated = aggregate(
+        converted.where(f"{line.revenue_usd} IS DISTINCT FROM usd_before"),
+        [f"'{line.name}' AS revenue_line", "currency", f"{month_start(line.day)} AS month"],
+        restated_rows="count(*)",
+        usd_before=total("usd_before", METERED_USD_SCALE),
+        usd_after=total(line.revenue_usd, METERED_USD_SCALE),
+    )
+    change = subtract("usd_after", "usd_before", scale=METERED_USD_SCALE)
+    return restated.selectExpr("*", f"{change} AS usd_change")

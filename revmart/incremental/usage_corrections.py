@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revmart.incremental.merge import not_yet_stored, upsert
+from revmart.incremental.merge import MergedTable, not_yet_stored
 from revmart.marts.facts import without_redeliveries
 from revmart.operators.ranking import latest_per_key
 from revmart.sources.table import Table, by_month
@@ -22,7 +22,7 @@ class CorrectedUsage:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.readings = Table(spark, f"{path}/readings", by_month("usage_date"))
+        self.readings = MergedTable(spark, f"{path}/readings", _winners, by_month("usage_date"))
         self.quarantine = Table(spark, f"{path}/quarantine")
 
     def merge(self, usage: DataFrame, load_no: int) -> None:
@@ -32,7 +32,7 @@ class CorrectedUsage:
         changes = usage.where(_HAS_KEY).selectExpr(
             *_KEY, f"* EXCEPT ({', '.join(_KEY)})", f"{load_no} AS first_load", f"{load_no} AS last_load"
         )
-        upsert(self.readings, changes, _KEY, _winners)
+        self.readings.append(changes)
 
     def after_load(self, load_no: int) -> DataFrame:
         """The stored readings, with the ``action`` of the latest load on each: kept, inserted or updated."""

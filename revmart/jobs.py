@@ -10,19 +10,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 _PACKAGES = ("forecasting", "marts", "plans", "quality", "reports", "sources")
+_JOB_ARGUMENTS = (["spark", "data_dir"], ["spark", "data_dir", "role"])
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the warehouse that needs just ``(spark, data_dir)``, by name."""
+    """Every public function of the warehouse that needs just ``(spark, data_dir)`` and perhaps a role, by name."""
     jobs = {}
     for package in (importlib.import_module(f"revmart.{name}") for name in _PACKAGES):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if not name.startswith("_") and _required_arguments(function) == ["spark", "data_dir"]:
+                if not name.startswith("_") and required_arguments(function) in _JOB_ARGUMENTS:
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 
 
-def _required_arguments(function: Callable) -> list[str]:
+def required_arguments(function: Callable) -> list[str]:
+    """The parameters of ``function`` that have no default."""
     parameters = inspect.signature(function).parameters.values()
     return [parameter.name for parameter in parameters if parameter.default is parameter.empty]

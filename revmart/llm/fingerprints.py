@@ -81,7 +81,7 @@ class Fingerprinter:
 
     def _digest_block(self, texts: pa.Array) -> pa.Array:
         data, edges = utf8_bytes(texts)
-        starts = self._feature_starts(data, edges)
+        starts = self.feature_starts(data, edges)
         features = np.zeros(len(starts), np.uint64)
         for word in data[starts[:, None] + np.arange(WINDOW_BYTES)].view("<u8").T:
             features = scramble(features ^ word)
@@ -92,7 +92,7 @@ class Fingerprinter:
         features = np.insert(features, feature_edges[bare], np.array(wholes, np.uint64))
         return _filter_chains(features, np.maximum(np.diff(feature_edges), 1))
 
-    def _feature_starts(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    def feature_starts(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """Every run of ``WINDOW_BYTES`` windows votes for its first rarest; ``MIN_VOTES`` make a feature."""
         if len(data) < WINDOW_BYTES:
             return np.empty(0, int)

@@ -1,38 +1,24 @@
 """Jobs that store the marts: all of them in dependency order, or one at a time.
 
 Each job reads the input tables in ``data_dir`` and writes to the warehouse folder ``output_dir``, by default
-a new folder below ``spark.checkpoint.dir``. Tables are replaced in full and all at once, so a job that was
-stopped can simply be run again.
+a scratch folder below ``spark.checkpoint.dir`` with catalog names of its own. Tables are replaced in full and all
+at once, so a job that was stopped can simply be run again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from revmart.functions.money import METERED_USD_SCALE, as_total, total
 from revmart.marts.dimensions import MART_VIEWS
-from revmart.marts.star import FACT_REVENUE_USD, MART_PARTITIONING, MART_TABLES, StarSchema
+from revmart.marts.star import FACT_REVENUE_USD, MART_PARTITIONING, MART_SOURCES, MART_TABLES, StarSchema
 from revmart.operators.frames import union_all
 from revmart.session import output_folder, run_concurrently
 from revmart.sources.table import Table
 from revmart.sources.warehouse import MARTS, Warehouse
 
-# The tables of one step depend only on those of earlier steps, and are built side by side.
-BUILD_STEPS = (
-    (
-        "dim_accounts",
-        "dim_account_ownership",
-        "dim_api_keys",
-        "dim_products",
-        "bridge_account_products",
-        "dim_date",
-        "dim_fx_rates",
-        "dim_fx_rates_filled",
-    ),
-    ("dim_account_hierarchy", "fact_subscriptions", "fact_usage_daily", "fact_services_milestones"),
-    ("fact_hierarchy_rollup",),
-)
-
 
 def marts_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the whole star schema, and return each mart's rows and each fact's USD total as stored."""
@@ -40,20 +26,25 @@ def marts_build(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return union_all(_measure(name, star[name]) for name in (*MART_TABLES, *MART_VIEWS))
 
 
-def build_marts(spark: SparkSession, data_dir: str, output_dir: str) -> StarSchema:
-    """Store the 13 tables, each made from the stored tables before it, and publish the 5 views."""
-    star = StarSchema(spark, data_dir, output_dir)
-    for step in BUILD_STEPS:
-        run_concurrently(spark, lambda name: _store(star, name, star.warehouse), step)
+def build_marts(
+    spark: SparkSession, data_dir: str, output_dir: str, marts: Collection[str] = tuple(MART_TABLES)
+) -> StarSchema:
+    """Store ``marts`` and those they are made from, each as soon as it can be, and publish the views over them."""
+    needed = set(marts)
+    for name in reversed(MART_SOURCES):
+        needed.update(MART_SOURCES[name] if name in needed else ())
+    star, in_order = StarSchema(spark, data_dir, output_dir), [name for name in MART_SOURCES if name in needed]
+    run_concurrently(spark, lambda name: store_mart(star, name), in_order, after=MART_SOURCES)
     for name, view in MART_VIEWS.items():
-        star.warehouse.publish_view(MARTS, name, view, source_layer=MARTS)
+        if view.source in needed:
+            star.warehouse.publish_view(MARTS, name, view, source_layer=MARTS)
     return star
 
 
 def rebuild_mart(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one mart and return its rows. Marts it depends on are derived unless ``data_dir`` has them."""
     target = Warehouse(spark, output_folder(spark, output_dir))
-    return _store(StarSchema(spark, data_dir), name, target).read()
+    return store_mart(StarSchema(spark, data_dir), name, target).read()
 
 
 def dim_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,7 +58,7 @@ def dim_accounts_current(spark: SparkSession, data_dir: str, output_dir: str | N
     if accounts := target.find(MARTS, "dim_accounts"):
         target.register(MARTS, "dim_accounts", accounts)
     else:
-        _store(StarSchema(spark, data_dir), "dim_accounts", target)
+        store_mart(StarSchema(spark, data_dir), "dim_accounts", target)
     target.publish_view(MARTS, "dim_accounts_current", MART_VIEWS["dim_accounts_current"], source_layer=MARTS)
     return spark.table(f"{target.database(MARTS)}.dim_accounts_current")
 
@@ -127,8 +118,9 @@ def fact_hierarchy_rollup(spark: SparkSession, data_dir: str, output_dir: str |
     return rebuild_mart(spark, "fact_hierarchy_rollup", data_dir, output_dir)
 
 
-def _store(star: StarSchema, name: str, target: Warehouse) -> Table:
-    return target.store(MARTS, name, star.derive(name), MART_PARTITIONING.get(name))
+def store_mart(star: StarSchema, name: str, target: Warehouse | None = None) -> Table:
+    """Derive one mart anew, and store it in the star's own warehouse or in ``target``."""
+    return (target or star.warehouse).store(MARTS, name, star.derive(name), MART_PARTITIONING.get(name))
 
 
 def _measure(name: str, rows: DataFrame) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revmart.functions.dates import BEFORE_ALL_DAYS
 from revmart.functions.money import BILLED_USD_SCALE, METERED_USD_SCALE
 from revmart.operators.currency import with_usd_rate
+from revmart.operators.frames import union_all
 from revmart.operators.history import History
 from revmart.operators.skew import splittable_join
 from revmart.settings import Settings
@@ -23,12 +25,14 @@ class RevenueLine:
     """One way the company earns money, and how its fact is laid out.
 
     Attributes:
+        source: The raw table.
         day: The date on which the revenue is earned and converted.
         amounts: The amounts in the row's own currency. Each has a twin in USD, named with ``_usd``.
         usd_scale: The decimal places of those twins.
     """
 
     name: str
+    source: str
     fact: str
     day: str
     amounts: tuple[str, ...]
@@ -53,6 +57,7 @@ class RevenueLine:
 
 SUBSCRIPTION_LINE = RevenueLine(
     name="subscription",
+    source="raw_subscriptions",
     fact="fact_subscriptions",
     day="billing_month",
     amounts=("mrr_amount", "arr_amount"),
@@ -77,6 +82,7 @@ SUBSCRIPTION_LINE = RevenueLine(
 )
 USAGE_LINE = RevenueLine(
     name="usage",
+    source="raw_usage_daily",
     fact="fact_usage_daily",
     day="usage_date",
     amounts=("daily_amount",),
@@ -98,6 +104,7 @@ USAGE_LINE = RevenueLine(
 )
 SERVICES_LINE = RevenueLine(
     name="services",
+    source="raw_services_milestones",
     fact="fact_services_milestones",
     day="completed_date",
     amounts=("revenue_amount",),
@@ -126,17 +133,26 @@ def spot_rate_lookup(filled_rates: DataFrame, settings: Settings) -> RateLookup:
     return lambda rows, day: with_usd_rate(rows, F.broadcast(filled_rates), day, settings.missing_rate)
 
 
-def subscription_fact(
-    subscriptions: DataFrame, versions: History, open_versions: DataFrame, with_rate: RateLookup
-) -> DataFrame:
+def account_timelines(versions: History, open_versions: DataFrame) -> History:
+    """The account versions, each with whether its account ``is_live`` today.
+
+    A live account also has ranges without an ``account_key`` for the days that no version holds. One lookup thus
+    gives a charge both its version and its account's status.
+    """
+    live = open_versions.selectExpr("account_id")
+    flagged = splittable_join(versions.rows, live.distinct().selectExpr("*", "true AS is_live"), "account_id")
+    unversioned = versions.gaps(live).rows.selectExpr("*", "true AS is_live")
+    return replace(versions, rows=union_all([flagged.select(*unversioned.columns, "account_key"), unversioned]))
+
+
+def subscription_fact(subscriptions: DataFrame, timelines: History, with_rate: RateLookup) -> DataFrame:
     """Monthly recurring charges with their ARR, USD amounts and the account version at billing time.
 
     Every charge stays, repeats included. It has no version if none holds its billing date, and appears once
     per version if several do. ``is_active_account`` is the account's status today, in all of its months.
     """
-    live = open_versions.selectExpr("account_id").distinct().selectExpr("account_id", "true AS is_live")
-    versioned = versions.attach(subscriptions, SUBSCRIPTION_LINE.day, "account_key")
-    charges = splittable_join(versioned, live, "account_id").selectExpr(
+    placed = subscriptions.selectExpr("*", f"coalesce({SUBSCRIPTION_LINE.day}, {BEFORE_ALL_DAYS}) AS lookup_day")
+    charges = timelines.attach(placed, "lookup_day", "account_key", "is_live").selectExpr(
         "*",
         "mrr_amount * 12 AS arr_amount",
         "created_at AS created_date",
@@ -171,9 +187,9 @@ def unversioned_services_fact(milestones: DataFrame, with_rate: RateLookup) -> D
     return SERVICES_LINE.in_usd(without_redeliveries(milestones), with_rate)
 
 
-def with_account_version(line: RevenueLine, rows: DataFrame, versions: History) -> DataFrame:
+def with_account_version(line: RevenueLine, rows: DataFrame, latest_versions: History) -> DataFrame:
     """Complete the usage or services fact with the latest account version begun by each row's date.
 
     The version's end is ignored, so that revenue after an account has left keeps its last known attributes.
     """
-    return versions.as_of("account_key").attach(rows, line.day, "account_key").selectExpr(*line.columns)
+    return latest_versions.attach(rows, line.day, "account_key").selectExpr(*line.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import threading
 from collections.abc import Callable
 from functools import cached_property
@@ -40,6 +41,21 @@ class StarSchema:
     def __getitem__(self, name: str) -> DataFrame:
         return self._once(name, lambda: self._open(name))
 
+    def reopened(self) -> StarSchema:
+        """The same warehouse as it is stored now; this object keeps each table as it first saw it."""
+        return StarSchema(self.spark, self.inputs.root, self.warehouse.root)
+
+    def with_fixed(self, *lookups: str) -> StarSchema:
+        """A copy in which the named histories, such as ``latest_versions``, are computed once for many batches."""
+        fixed = copy.copy(self)
+        for name in lookups:
+            setattr(fixed, name, getattr(self, name).materialized())
+        return fixed
+
+    def is_stored(self, mart: str) -> bool:
+        """Whether ``mart`` has been built."""
+        return self.warehouse.find(MARTS, mart) is not None
+
     def derive(self, mart: str) -> DataFrame:
         """Compute ``mart`` from the tables it depends on, even if a copy of it is stored."""
         return MART_TABLES[mart](self)
@@ -59,6 +75,16 @@ class StarSchema:
         """Account versions as ranges per ``account_id``."""
         return History.of(self["dim_accounts"], ["account_id"], "valid_from", "valid_to")
 
+    @cached_property
+    def account_timelines(self) -> History:
+        """Account versions, and the gaps between them, with each account's status today."""
+        return facts.account_timelines(self.account_history, self["dim_accounts_current"])
+
+    @cached_property
+    def latest_versions(self) -> History:
+        """Account versions that each hold until the next one begins."""
+        return self.account_history.as_of("account_key")
+
     @cached_property
     def key_history(self) -> History:
         """Key assignments as ranges per ``api_key_id``."""
@@ -85,19 +111,17 @@ class StarSchema:
 
     def subscription_fact(self, subscriptions: DataFrame) -> DataFrame:
         """The ``fact_subscriptions`` rows for some staged subscriptions."""
-        return facts.subscription_fact(
-            subscriptions, self.account_history, self["dim_accounts_current"], self.with_spot_rate
-        )
+        return facts.subscription_fact(subscriptions, self.account_timelines, self.with_spot_rate)
 
-    def usage_fact(self, usage: DataFrame) -> DataFrame:
-        """The ``fact_usage_daily`` rows for some staged meter readings."""
+    def usage_fact(self, usage: DataFrame, versioned: bool = True) -> DataFrame:
+        """The ``fact_usage_daily`` rows for some staged meter readings, with ``account_key`` if ``versioned``."""
         priced = facts.unversioned_usage_fact(usage, self.key_history, self.with_spot_rate)
-        return facts.with_account_version(USAGE_LINE, priced, self.account_history)
+        return facts.with_account_version(USAGE_LINE, priced, self.latest_versions) if versioned else priced
 
     def services_fact(self, milestones: DataFrame) -> DataFrame:
         """The ``fact_services_milestones`` rows for some staged milestones."""
         priced = facts.unversioned_services_fact(milestones, self.with_spot_rate)
-        return facts.with_account_version(SERVICES_LINE, priced, self.account_history)
+        return facts.with_account_version(SERVICES_LINE, priced, self.latest_versions)
 
     def _once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         """Share one result per name, also between jobs that run side by side."""
@@ -135,10 +159,25 @@ MART_TABLES: dict[str, Callable[[StarSchema], DataFrame]] = {
     ),
 }
 
+# The input tables and marts that each mart is made from. Every mart comes after those it reads.
+MART_SOURCES = {
+    "dim_accounts": ("raw_accounts",),
+    "dim_fx_rates_filled": ("raw_fx_rates",),
+    "dim_api_keys": ("raw_api_keys",),
+    "dim_account_hierarchy": ("dim_accounts", "orphan_accounts"),
+    "fact_subscriptions": ("raw_subscriptions", "dim_accounts", "dim_fx_rates_filled"),
+    "fact_usage_daily": ("raw_usage_daily", "dim_accounts", "dim_fx_rates_filled", "dim_api_keys"),
+    "dim_account_ownership": ("raw_account_ownership",),
+    "dim_products": ("raw_products",),
+    "bridge_account_products": ("raw_account_products",),
+    "dim_date": (),
+    "dim_fx_rates": ("raw_fx_rates",),
+    "fact_services_milestones": ("raw_services_milestones", "dim_accounts", "dim_fx_rates_filled"),
+    "fact_hierarchy_rollup": ("fact_subscriptions", "dim_account_hierarchy"),
+}
+
 _UNVERSIONED_FACTS: dict[str, Callable[[StarSchema], DataFrame]] = {
-    USAGE_LINE.fact: lambda star: facts.unversioned_usage_fact(
-        star["stg_usage_daily"], star.key_history, star.with_spot_rate
-    ),
+    USAGE_LINE.fact: lambda star: star.usage_fact(star["stg_usage_daily"], versioned=False),
     SERVICES_LINE.fact: lambda star: facts.unversioned_services_fact(
         star["stg_services_milestones"], star.with_spot_rate
     ),

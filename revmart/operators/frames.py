@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from revmart.functions.literals import text_literal
 from revmart.session import shared_folder
 
 
@@ -31,6 +32,20 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), F.expr(same_group), how).drop(*renamed.values())
 
 
+def text_profile(rows: DataFrame) -> DataFrame:
+    """Per text column, in one scan: its ``position`` from 1, and its numbers of rows, nulls and characters."""
+    columns = ", ".join(
+        f"""struct({text_literal(name)} AS column_name,
+                   {index + 1} AS position,
+                   count(*) AS row_count,
+                   count(*) - count(c{index}) AS null_count,
+                   coalesce(sum(length(c{index})), 0) AS char_count)"""
+        for index, name in enumerate(rows.columns)
+    )
+    numbered = rows.toDF(*(f"c{index}" for index in range(len(rows.columns))))
+    return aggregate(numbered, [], columns=f"array({columns})").selectExpr("inline(columns)")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared checkpoint folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -1,4 +1,4 @@
-"""Standing requests to the semantic model.
+"""Common requests to the semantic model. Each needs a role, and counts only the rows that the role may see.
 
 Calendar columns are null for dates outside the calendar, and those rows form a group of their own.
 """
@@ -6,7 +6,6 @@ Calendar columns are null for dates outside the calendar, and those rows form a
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +14,6 @@ from revmart.marts.star import StarSchema
 from revmart.semantic.model import ROLLUP, SERVICES, SUBSCRIPTIONS, USAGE, metrics_of
 from revmart.semantic.query import Filter, browse, query_metrics
 
-FINANCE_ROLE = "GLOBAL_ROLE"
-
 _BILLING_YEAR = {"billing_year": "dim_date_billing.year"}
 _MRR_AND_COUNTS = ("total_mrr_usd", "subscription_count", "distinct_account_count")
 _MRR_ARR_AND_COUNTS = ("total_mrr_usd", "total_arr_usd", "subscription_count", "distinct_account_count")
@@ -25,45 +22,41 @@ _MRR_ARR_AND_COUNTS = ("total_mrr_usd", "total_arr_usd", "subscription_count", "
 def metric_query(
     spark: SparkSession,
     data_dir: str,
-    metrics: Sequence[str] = (
-        "total_arr_usd",
-        "distinct_account_count",
-        "total_units_consumed",
-        "milestone_count",
-    ),
-    by: Sequence[str] | Mapping[str, str] = ("industry", "contract_currency"),
-    where: Mapping[str, Filter] = MappingProxyType({"segment": ("Enterprise", "Mid-Market")}),
-    role: str = "AMERICAS_ROLE",
+    metrics: Sequence[str],
+    by: Sequence[str] | Mapping[str, str] = (),
+    where: Mapping[str, Filter] | None = None,
+    *,
+    role: str,
 ) -> DataFrame:
-    """Answer a request by names. As it stands: the larger accounts of the Americas, across all three facts."""
+    """Answer any request by the names of metrics and dimensions; see ``query_metrics``."""
     return query_metrics(StarSchema(spark, data_dir), metrics, by, where, role=role)
 
 
-def segment_migration(spark: SparkSession, data_dir: str, role: str = FINANCE_ROLE) -> DataFrame:
+def segment_migration(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
     """USD MRR per billing year, by the segment that accounts had then and the one they have now."""
     by = {**_BILLING_YEAR, "segment": "segment", "segment_current": "segment_current"}
     return query_metrics(StarSchema(spark, data_dir), _MRR_AND_COUNTS, by, role=role)
 
 
-def subscription_metrics(spark: SparkSession, data_dir: str, role: str = FINANCE_ROLE) -> DataFrame:
+def subscription_metrics(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
     """The eight subscription metrics per billing month."""
     by = {"year_month": "dim_date_billing.year_month"}
     return query_metrics(StarSchema(spark, data_dir), metrics_of(SUBSCRIPTIONS), by, role=role)
 
 
-def services_metrics(spark: SparkSession, data_dir: str, role: str = FINANCE_ROLE) -> DataFrame:
+def services_metrics(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
     """Services revenue and milestone counts per completion quarter and project."""
     by = ["year", "quarter", "project_name"]
     return query_metrics(StarSchema(spark, data_dir), metrics_of(SERVICES), by, role=role)
 
 
-def usage_metrics(spark: SparkSession, data_dir: str, role: str = FINANCE_ROLE) -> DataFrame:
+def usage_metrics(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
     """Units and usage revenue per month, split by weekend and by reassigned keys."""
     by = ["year_month", "is_weekend", "is_reassigned"]
     return query_metrics(StarSchema(spark, data_dir), metrics_of(USAGE), by, role=role)
 
 
-def rollup_metrics(spark: SparkSession, data_dir: str, role: str = FINANCE_ROLE) -> DataFrame:
+def rollup_metrics(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
     """Subtree revenue per ancestor and year, with the most subsidiaries billed in any one month."""
     by = {
         "ancestor_id": "ancestor_id",
@@ -75,19 +68,19 @@ def rollup_metrics(spark: SparkSession, data_dir: str, role: str = FINANCE_ROLE)
     return query_metrics(StarSchema(spark, data_dir), metrics_of(ROLLUP), by, role=role)
 
 
-def metrics_as_reported(spark: SparkSession, data_dir: str, role: str = FINANCE_ROLE) -> DataFrame:
+def metrics_as_reported(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
     """Yearly recurring revenue by the segment and industry that accounts had when they were billed."""
     by = {**_BILLING_YEAR, "segment": "segment", "industry": "industry"}
     return query_metrics(StarSchema(spark, data_dir), _MRR_ARR_AND_COUNTS, by, role=role)
 
 
-def metrics_current_view(spark: SparkSession, data_dir: str, role: str = FINANCE_ROLE) -> DataFrame:
+def metrics_current_view(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
     """Yearly recurring revenue restated under today's attributes; accounts that have left are under null."""
     by = {**_BILLING_YEAR, "segment_current": "segment_current", "industry_current": "industry_current"}
     return query_metrics(StarSchema(spark, data_dir), _MRR_ARR_AND_COUNTS, by, role=role)
 
 
-def metrics_by_date_role(spark: SparkSession, data_dir: str, role: str = FINANCE_ROLE) -> DataFrame:
+def metrics_by_date_role(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
     """Recurring revenue by the quarter it was signed in against the quarter it was billed in."""
     by = {
         "created_year": "dim_date_created.year",
@@ -98,7 +91,7 @@ def metrics_by_date_role(spark: SparkSession, data_dir: str, role: str = FINANCE
     return query_metrics(StarSchema(spark, data_dir), _MRR_AND_COUNTS, by, role=role)
 
 
-def drill_across(spark: SparkSession, data_dir: str, role: str = FINANCE_ROLE) -> DataFrame:
+def drill_across(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
     """Subscription, usage and services metrics side by side, per segment and industry."""
     metrics = [
         "total_mrr_usd",
@@ -111,7 +104,7 @@ def drill_across(spark: SparkSession, data_dir: str, role: str = FINANCE_ROLE) -
     return query_metrics(StarSchema(spark, data_dir), metrics, ["segment", "industry"], role=role)
 
 
-def active_mrr_ratio(spark: SparkSession, data_dir: str, role: str = FINANCE_ROLE) -> DataFrame:
+def active_mrr_ratio(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
     """The share of each billing date's MRR that came from accounts still live today, as a ratio of sums."""
     metrics = ["total_mrr", "active_mrr", "total_mrr_usd", "active_mrr_usd"]
     sums = query_metrics(StarSchema(spark, data_dir), metrics, ["billing_month", "segment"], role=role)

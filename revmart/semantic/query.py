@@ -76,7 +76,9 @@ def query_metrics(
         by: Dimensions, or a mapping from result column to dimension. A dimension is named ``table.column``,
             or just ``column`` where the requested facts leave no doubt.
         where: A filter per dimension; all must hold.
-        allow_double_counting: Add up subtree metrics even across ancestors whose subtrees overlap.
+        allow_double_counting: Add up subtree metrics even across ancestors whose subtrees overlap. Root
+            ancestors are taken to be apart. They are not if a listed orphan has a live parent, because it is then
+            under ``UNKNOWN`` as well; ``check_unknown_ancestor`` lists such accounts.
 
     Raises:
         InvalidRequest: A name is unknown or ambiguous, a fact cannot reach a dimension, or subtree metrics
@@ -151,9 +153,12 @@ def _aggregate_fact(star: StarSchema, fact: str, names: list[str], request: _Sli
     links = {table: key for table, key in RELATIONSHIPS[fact].items() if request.used_from(table)}
     calendars = [table for table in links if table in DATE_ROLES]
     account_tables = [table for table in links if table not in DATE_ROLES]
-    policy = RowPolicy(star)
+    policy, versioned = RowPolicy(star), ACCOUNTS in links
+    secure_early = policy.applies_to_readings(fact, role)
+    secure_late = policy.restricts(role) and not secure_early
 
-    rows = star.fact(fact, versioned=ACCOUNTS in links).selectExpr("*", *_aliased(request.used_from(fact)))
+    rows = policy.secured(fact, role, versioned) if secure_early else star.fact(fact, versioned)
+    rows = rows.selectExpr("*", *_aliased(request.used_from(fact)))
     for table in calendars:
         rows = _with_calendar(rows, fact, _lookup(star, table, links[table], request), links[table])
     rows = request.restrict(rows, [fact, *calendars])
@@ -162,12 +167,13 @@ def _aggregate_fact(star: StarSchema, fact: str, names: list[str], request: _Sli
         *(_alias(dimension) for dimension in request.groups.values() if dimension.table not in account_tables),
         *(links[table] for table in account_tables),
         *(column for name in names for column in METRICS[name].grain),
-        *([SECURED_COLUMNS[fact]] if policy.restricts(role) else []),
+        *([SECURED_COLUMNS[fact]] if secure_late else []),
     ]
     partials = {name: METRICS[name].partial for name in names if METRICS[name].partial}
     combined = aggregate(rows, list(dict.fromkeys(grain)), _rows="count(*)", **partials)
 
-    combined = policy.apply(combined, role, SECURED_COLUMNS[fact])
+    if secure_late:
+        combined = policy.apply(combined, role, SECURED_COLUMNS[fact])
     for table in account_tables:
         combined = combined.join(_lookup(star, table, links[table], request), links[table], "left")
     return aggregate(

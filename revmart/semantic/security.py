@@ -58,13 +58,19 @@ class RowPolicy:
         visible = owned.selectExpr(f"account_id AS {column}").distinct()
         return splittable_join(rows, visible, column, "left_semi")
 
-    def secured(self, fact: str, role: str) -> DataFrame:
-        """One of the four facts as ``role`` sees it.
+    def secured(self, fact: str, role: str, versioned: bool = True) -> DataFrame:
+        """One of the four facts as ``role`` sees it. Unless ``versioned``, it may lack ``account_key``.
 
         The rollup is filtered by ancestor after it is built, so a visible ancestor's totals include
         subsidiaries in other regions.
         """
+        if self.applies_to_readings(fact, role):
+            return self._star.usage_fact(self.apply(self._star["stg_usage_daily"], role), versioned)
         return self.apply(self._star[fact], role, SECURED_COLUMNS[fact])
 
+    def applies_to_readings(self, fact: str, role: str) -> bool:
+        """Whether the fact is usage that has yet to be derived, whose shuffles are spared all hidden rows."""
+        return self.restricts(role) and fact == USAGE and not self._star.is_stored(fact)
+
     def _open_ownership(self) -> DataFrame:
         return self._star["dim_account_ownership"].where("is_current").select("account_id", "region").dropna()

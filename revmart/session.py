@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -57,13 +57,31 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     return requested.rstrip("/") if requested else f"{shared_folder(spark)}/revmart-{uuid.uuid4().hex}"
 
 
+def is_scratch(path: str) -> bool:
+    """Whether ``path`` lies in a folder that :func:`output_folder` made up."""
+    return re.search(r"/revmart-[0-9a-f]{32}(/|$)", path) is not None
+
+
 def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    after: Mapping[Item, Iterable[Item]] | None = None,
 ) -> dict[Item, Result]:
     """Submit ``job(item)`` for all items at once, so that small jobs fill the slots large ones leave idle.
 
-    Every job runs to its end before the first failure, if any, is raised.
+    An item waits for the earlier items that ``after`` names for it, and fails if one of them does. Every other
+    job runs to its end before the first failure, if any, is raised.
     """
+
+    def run(item: Item, awaited: list[Future]) -> Result:
+        for future in awaited:
+            future.result()
+        return job(item)
+
+    futures: dict[Item, Future] = {}
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        for item in items:
+            awaited = [futures[other] for other in (after or {}).get(item, ()) if other in futures]
+            futures[item] = pool.submit(inheritable_thread_target(spark)(run), item, awaited)
     return {item: future.result() for item, future in futures.items()}

@@ -15,17 +15,13 @@ from revmart.operators.frames import aggregate, materialize
 from revmart.operators.skew import splittable_join
 from revmart.session import output_folder
 from revmart.sources.csv_files import null_if_token
+from revmart.sources.csv_records import fields_of
 from revmart.sources.raw import RAW_TABLES, read_input
 from revmart.sources.table import Table
 
 HEADER_LINE = 1
 MILESTONE_COLUMNS = tuple(RAW_TABLES["raw_services_milestones"])
 
-# A field is quoted, or has no comma and no leading quote. Possessive loops keep long lines off the stack.
-_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
-_IS_WELL_FORMED = rf"line RLIKE r'^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z'"
-_FIELDS = rf"regexp_extract_all(concat(line, ','), r'({_FIELD}),', 1)"
-
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each delivered file whether it may be loaded, and point to its first malformed line."""
@@ -56,7 +52,7 @@ def validate_files(lines: DataFrame) -> DataFrame:
     A data line is bad if its quoting is broken or it has another number of fields than the header. Without
     a well-formed header, every data line is bad. Values are not judged.
     """
-    field_count = f"IF({_IS_WELL_FORMED}, size({_FIELDS}), NULL)"
+    field_count = f"array_size({fields_of('line')})"
     headers = aggregate(lines.where(f"line_no = {HEADER_LINE}"), ["file_name"], line="min_by(line, line_id)")
     shapes = aggregate(
         lines.where(f"line_no != {HEADER_LINE}"),
@@ -81,7 +77,7 @@ def read_records(lines: DataFrame, accepted: DataFrame, columns: Sequence[str])
     Header names match regardless of case and outer spaces. A missing name gives null, and of repeated names
     the first counts.
     """
-    names = f"transform({_FIELDS}, name -> lower(trim({_unquoted('name')})))"
+    names = f"transform({fields_of('line')}, name -> lower(trim(name)))"
     layouts = (
         accepted.selectExpr("file_name", "header AS line")
         .selectExpr("file_name", f"{names} AS names")
@@ -91,14 +87,6 @@ def read_records(lines: DataFrame, accepted: DataFrame, columns: Sequence[str])
         )
     )
     data_lines = splittable_join(lines.where(f"line_no != {HEADER_LINE}"), layouts, "file_name", "inner")
-    split = data_lines.selectExpr("file_name", "line_no", "places", f"{_FIELDS} AS fields")
-    values = (
-        f"{null_if_token(_unquoted(f'get(fields, places[{index}])'))} AS {column}"
-        for index, column in enumerate(columns)
-    )
+    split = data_lines.selectExpr("file_name", "line_no", "places", f"{fields_of('line')} AS fields")
+    values = (f"{null_if_token(f'get(fields, places[{at}])')} AS {column}" for at, column in enumerate(columns))
     return split.selectExpr("file_name", "line_no", *values)
-
-
-def _unquoted(field: str) -> str:
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""

@@ -30,6 +30,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._locate(child)))
 
+    def size(self, child: str) -> int:
+        """The bytes of all files in the subfolder ``child``."""
+        return self._fs.getContentSummary(self._locate(child)).getLength()
+
     def read_text(self, child: str) -> str:
         """The content of the small file ``child``."""
         stream = self._fs.open(self._locate(child))

@@ -1,8 +1,12 @@
-"""Parquet tables that change all at once or not at all."""
+"""Parquet tables that change all at once or not at all.
+
+A table's folder also holds its earlier versions. Read it through ``Table`` or by its name in the catalog, never
+with ``spark.read.parquet``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -15,8 +19,8 @@ from revmart.sources.versions import VersionedFolder
 # Enough for some gigabytes of rows; choose about one bucket per gigabyte that a table will hold.
 DEFAULT_BUCKETS = 8
 
-# Looks at written rows before they are published, and raises to keep them out.
-Audit = Callable[[DataFrame], None]
+# Appends spread a partition over at most this many folders.
+MAX_FOLDERS = 8
 
 _ONLY_PARTITION = 0
 
@@ -88,6 +92,12 @@ class Table:
         """The latest batch number that was given with a change, if any."""
         return self.folder.manifest["batch"] if self.exists else None
 
+    @property
+    def batches(self) -> dict[int, int | None]:
+        """For each partition, the batch number that was given when it was last written, if any."""
+        stored = self.folder.manifest.get("batches", {}) if self.exists else {}
+        return {number: stored.get(str(number)) for number in self.partitions}
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or only those of some ``partitions``; the others are not even listed."""
         wanted = [
@@ -110,9 +120,9 @@ class Table:
             return {_ONLY_PARTITION}
         return {row[0] for row in rows.selectExpr(self.partitioning.expression).distinct().collect()}
 
-    def replace(self, rows: DataFrame, batch: int | None = None, audit: Audit | None = None) -> None:
-        """Make ``rows`` the whole table, unless ``audit`` objects to them as written."""
-        self._write(rows, self._requested_partitioning or self.partitioning, {}, batch, audit)
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows, self._requested_partitioning or self.partitioning, {}, batch)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[int], batch: int | None = None
@@ -122,19 +132,40 @@ class Table:
         self._write(rows, self.partitioning, kept, batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to the table.
+
+        A partition that gets more than ``MAX_FOLDERS`` has its newest ones gathered. An older folder joins them
+        only if they are of a like size together, so small appends do not keep rewriting a large table.
+        """
         self._write(rows, self.partitioning, self.partitions, batch)
+        crowded = {number: folders for number, folders in self.partitions.items() if len(folders) > MAX_FOLDERS}
+        self._gather({number: self._large_folders(folders) for number, folders in crowded.items()})
 
     def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders of small files."""
-        if scattered := [number for number, subfolders in self.partitions.items() if len(subfolders) > 1]:
-            self.replace_partitions(self.read(scattered), scattered)
+        """Rewrite every partition that appends have spread over several folders."""
+        self._gather({number: [] for number, subfolders in self.partitions.items() if len(subfolders) > 1})
 
     def superseded_folders(self) -> list[str]:
         """Earlier data folders that the current version does not use, for a retention policy to expire."""
         in_use = {name.split("/")[0] for subfolders in self.partitions.values() for name in subfolders}
         return [self._path(name) for name in self.folder.earlier_subfolders() if name not in in_use]
 
+    def _large_folders(self, subfolders: list[str]) -> list[str]:
+        sizes, count = [self.folder.size(name) for name in subfolders], len(subfolders) - 2
+        while count and sizes[count - 1] <= 2 * sum(sizes[count:]):
+            count -= 1
+        return subfolders[:count]
+
+    def _gather(self, spared: dict[int, list[str]]) -> None:
+        """In each of the given partitions, rewrite all folders as one, except the first ones, which are listed."""
+        partitions = self.partitions
+        if scattered := [name for number, first in spared.items() for name in partitions[number][len(first) :]]:
+            rows = self._compacted(self._scan(scattered, self.schema))
+            self._write(rows, self.partitioning, partitions | spared, None)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _path(self, subfolder: str) -> str:
         return f"{self.folder.path}/{subfolder}"
 
@@ -144,12 +175,7 @@ class Table:
         return self.spark.read.schema(schema).options(**options).parquet(*map(self._path, subfolders))
 
     def _write(
-        self,
-        rows: DataFrame,
-        partitioning: Partitioning | None,
-        kept: dict[int, list[str]],
-        batch: int | None,
-        audit: Audit | None = None,
+        self, rows: DataFrame, partitioning: Partitioning | None, kept: dict[int, list[str]], batch: int | None
     ) -> None:
         schema = rows.schema.toNullable()
         if kept and schema.simpleString() != self.schema.simpleString():
@@ -157,15 +183,15 @@ class Table:
                 f"{self.folder.path} holds {self.schema.simpleString()}, not {schema.simpleString()}"
             )
         written = self._write_files(rows, partitioning)
-        if audit:
-            audit(self._scan(written.values(), schema))
         partitions = kept | {number: [*kept.get(number, []), new] for number, new in written.items()}
+        batches = self.batches | dict.fromkeys(written, batch)
         self.folder.publish(
             {
                 "schema": schema.jsonValue(),
                 "partitioning": asdict(partitioning) if partitioning else None,
                 "partitions": partitions,
                 "batch": self.last_batch if batch is None else batch,
+                "batches": {str(number): batches[number] for number in partitions},
             }
         )
 

@@ -12,7 +12,8 @@ from revmart.sources.files import Folder
 
 MANIFESTS = "_manifests"
 # Named like a partition, so that Spark can read the partitions of several versions as one table.
-_DATA_PREFIX = "write_id="
+WRITE_ID = "write_id"
+_DATA_PREFIX = f"{WRITE_ID}="
 
 
 class VersionedFolder(Folder):
@@ -59,5 +60,10 @@ class VersionedFolder(Folder):
         self._manifest = manifest
 
 
+def write_id_of(subfolder: str) -> str:
+    """What names the write that made ``subfolder``: its version, a hyphen and a random part."""
+    return subfolder.split("/")[0].removeprefix(_DATA_PREFIX)
+
+
 def _manifest_name(version: int) -> str:
     return f"{MANIFESTS}/{version:08d}.json"

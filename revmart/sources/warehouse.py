@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revmart.functions.literals import text_literal
+from revmart.session import is_scratch
 from revmart.settings import Settings
 from revmart.sources.files import Folder
 from revmart.sources.raw import INPUT_SCHEMAS, input_path, read_input
 from revmart.sources.table import Partitioning, Table
+from revmart.sources.versions import WRITE_ID, write_id_of
 
 RAW = "raw"
 STAGING = "staging"
 MARTS = "marts"
 AUDIT = "audit"
+POLICY = "policy"
+VERSIONS = "versions"
 
 
 @dataclass(frozen=True)
@@ -40,7 +46,9 @@ class View:
 class Warehouse:
     """A folder with one subfolder per layer, mirrored in the catalog as one database per layer.
 
-    Catalog tables are external: they point at the stored files and never own them.
+    Each stored version of a table is an external table in the database ``VERSIONS``, which points at the files and
+    never owns them. The table's own name is a view of the latest. It is switched in one step once that is
+    complete, and every session follows it with its next query.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -54,8 +62,8 @@ class Warehouse:
         return Settings.of(self.spark)
 
     def database(self, layer: str) -> str:
-        """The catalog name of ``layer``."""
-        return f"{self.settings.namespace}_{layer}"
+        """The catalog name of ``layer``. Scratch output has its own, and leaves a built warehouse alone."""
+        return f"{self.settings.namespace}_{'scratch_' if is_scratch(self.root) else ''}{layer}"
 
     def table(self, layer: str, name: str, partitioning: Partitioning | None = None) -> Table:
         """The stored table ``name``, whether or not it has been written."""
@@ -84,42 +92,69 @@ class Warehouse:
         self.register(layer, name, table)
         return table
 
+    def store_partitions(
+        self, layer: str, name: str, rows: DataFrame, partitions: Collection[int], batch: int | None = None
+    ) -> None:
+        """Put ``rows`` in the place of some partitions of a stored table, and point the catalog at the result."""
+        table = self.table(layer, name)
+        if partitions:
+            table.replace_partitions(rows, partitions, batch)
+        self.register(layer, name, table)
+
     def register(self, layer: str, name: str, table: Table) -> None:
-        """Point the catalog at the current version of ``table``, which has one folder per partition."""
-        root, columns, layout = table.folder.uri(), table.schema.toDDL(), table.partitioning
-        locations = {number: f"{root}/{subfolder}" for number, (subfolder,) in table.partitions.items()}
-        if layout is None:
-            self._create_external(layer, name, columns, *locations.values())
-            return
-        self._create_external(layer, name, columns, root, f"PARTITIONED BY ({layout.column} int)")
-        if locations:
-            partitions = " ".join(
-                f"PARTITION ({layout.column} = {number}) LOCATION {text_literal(location)}"
-                for number, location in locations.items()
-            )
-            self.spark.sql(f"ALTER TABLE {self.database(layer)}.{name} ADD {partitions}")
+        """Point the catalog at the current version of ``table``."""
+        root, layout = table.folder.uri(), table.partitioning
+        keys = f"{WRITE_ID} string" + (f", {layout.column} int" if layout else "")
+        folders = [
+            f"PARTITION ({WRITE_ID} = '{write_id_of(subfolder)}'{f', {layout.column} = {number}' if layout else ''})"
+            f" LOCATION {text_literal(f'{root}/{subfolder}')}"
+            for number, subfolders in table.partitions.items()
+            for subfolder in subfolders
+        ]
+        definition = f"({table.schema.toDDL()}) USING parquet PARTITIONED BY ({keys}) LOCATION {text_literal(root)}"
+        self._switch(layer, name, definition, f"* EXCEPT ({WRITE_ID})", folders)
 
     def register_input(self, name: str) -> None:
         """Enter an input table in the raw database, wherever it is stored."""
         if loaded := self.find(RAW, name):
             self.register(RAW, name, loaded)
         else:
-            self._create_external(RAW, name, INPUT_SCHEMAS[name], input_path(self._folder.uri(), name))
+            location = text_literal(input_path(self._folder.uri(), name))
+            self._switch(RAW, name, f"({INPUT_SCHEMAS[name]}) USING parquet LOCATION {location}")
+
+    def input_table(self, name: str) -> Table:
+        """An input as a table of the raw layer. One that is still a bare Parquet export is first copied there."""
+        return self.find(RAW, name) or self.store(RAW, name, self.read_input(name))
+
+    def extend_input(self, name: str, rows: DataFrame, batch: int | None = None) -> None:
+        """Append ``rows`` to an input table."""
+        table = self.input_table(name)
+        table.append(rows.select(*table.schema.names), batch)
+        self.register(RAW, name, table)
 
     def publish_view(self, layer: str, name: str, view: View, source_layer: str) -> None:
         """Enter ``view`` in the catalog. No data is read or copied."""
-        query = view.sql(self.database(source_layer))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._ensure_database(layer)}.{name} AS {query}")
+        self.publish_query(layer, name, view.sql(self.database(source_layer)))
 
-    def _create_external(self, layer: str, name: str, columns: str, location: str, layout: str = "") -> None:
+    def publish_query(self, layer: str, name: str, query: str) -> None:
+        """Make ``name`` a view of ``query``. Replacing a view would drop it first, so an earlier one is altered."""
         qualified = f"{self._ensure_database(layer)}.{name}"
-        catalog = self.spark.catalog
-        # Dropping a managed table would delete its files, so such a namesake makes the CREATE fail instead.
-        if catalog.tableExists(qualified) and catalog.getTable(qualified).tableType == "EXTERNAL":
-            self.spark.sql(f"DROP TABLE {qualified}")
-        self.spark.sql(
-            f"CREATE TABLE {qualified} ({columns}) USING parquet {layout} LOCATION {text_literal(location)}"
-        )
+        command = "ALTER" if self.spark.catalog.tableExists(qualified) else "CREATE"
+        self.spark.sql(f"{command} VIEW {qualified} AS {query}")
+
+    def _switch(
+        self, layer: str, name: str, definition: str, columns: str = "*", partitions: Sequence[str] = ()
+    ) -> None:
+        database, prefix = self._ensure_database(VERSIONS), f"{layer}_{name}__"
+        earlier = sorted(row.tableName for row in self.spark.sql(f"SHOW TABLES IN {database} '{prefix}*'").collect())
+        version = f"{database}.{prefix}{time.time_ns()}"
+        self.spark.sql(f"CREATE TABLE {version} {definition}")
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {version} ADD {' '.join(partitions)}")
+        self.publish_query(layer, name, f"SELECT {columns} FROM {version}")
+        # The last entry stays for queries that are just being planned. Dropping the others touches no file.
+        for outdated in earlier[:-1]:
+            self.spark.sql(f"DROP TABLE IF EXISTS {database}.{outdated}")
 
     def _ensure_database(self, layer: str) -> str:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revmart.incremental.merge import upsert
+from revmart.incremental.merge import MergedTable
 from revmart.marts.dimensions import VERSION_ORDER
 from revmart.operators.ranking import latest_per_key
-from revmart.sources.table import DEFAULT_BUCKETS, Table, by_hash
+from revmart.sources.table import DEFAULT_BUCKETS, by_hash
 from revmart.streaming.runner import StreamJob
 
 
@@ -21,7 +21,7 @@ class AccountStateStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
         super().__init__(path)
-        self.state = Table(spark, f"{self.path}/state", by_hash("account_id", buckets))
+        self.state = MergedTable(spark, f"{self.path}/state", _latest_versions, by_hash("account_id", buckets))
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
         versions = batch.where("account_id IS NOT NULL").selectExpr(
@@ -36,5 +36,8 @@ class AccountStateStream(StreamJob):
             "valid_to",
             "is_current AS is_live",
         )
-        key = ["account_id"]
-        upsert(self.state, versions, key, lambda rows: latest_per_key(rows, key, VERSION_ORDER))
+        self.state.append(versions, batch_no)
+
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, ["account_id"], VERSION_ORDER)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from revmart.functions.money import BILLED_USD_SCALE, total
-from revmart.incremental.merge import add_to_totals, not_yet_stored
+from revmart.incremental.merge import MergedTable, not_yet_stored, summing
 from revmart.marts.star import StarSchema
 from revmart.operators.frames import aggregate, materialize, union_all
 from revmart.sources.table import Table, by_month
@@ -26,15 +26,15 @@ class MrrStream(StreamJob):
 
     def __init__(self, star: StarSchema, path: str) -> None:
         super().__init__(path)
-        self._star = star
-        self.totals = Table(star.spark, f"{self.path}/totals")
+        self._star = star.with_fixed("account_timelines")
+        self.totals = MergedTable(star.spark, f"{self.path}/totals", summing(_GROUP))
         self.members = Table(star.spark, f"{self.path}/members", by_month("billing_month"))
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
         charges = self._star.with_segment(self._star.subscription_fact(batch))
         billed = materialize(aggregate(charges, _MEMBER, mrr_usd="sum(mrr_amount_usd)", charges="count(*)"))
         accounts = billed.where("account_id IS NOT NULL").selectExpr(*_MEMBER)
-        newcomers = not_yet_stored(accounts, _MEMBER, self.members)
+        newcomers = not_yet_stored(accounts, _MEMBER, self.members, day="billing_month")
         increments = aggregate(
             union_all([billed.drop("account_id"), newcomers]),
             _GROUP,
@@ -43,5 +43,5 @@ class MrrStream(StreamJob):
             distinct_account_count="count(account_id)",
         )
         # Members are recorded last, so that a replay after a stop in between still finds them new.
-        add_to_totals(self.totals, increments, _GROUP, batch_no)
+        self.totals.append(increments, batch_no)
         self.members.append(newcomers)

@@ -1,7 +1,7 @@
 """Streams of meter readings: the usage fact, monthly bills and attribution alerts.
 
 Each job takes a ``usage_id`` once, however late it comes again. A redelivery is a copy and so has the same
-date, which means that only the stored ids of the batch's own months need to be searched.
+date, which means that only the stored ids of the batch's own dates need to be searched.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from revmart.functions.dates import month_start
 from revmart.functions.money import METERED_SCALE, METERED_USD_SCALE, UNITS_SCALE, total
-from revmart.incremental.merge import add_to_totals, not_yet_stored
+from revmart.incremental.merge import MergedTable, not_yet_stored, summing
 from revmart.marts.facts import priced_usage, without_redeliveries
 from revmart.marts.star import StarSchema
 from revmart.operators.frames import aggregate, materialize
@@ -31,11 +31,11 @@ class UsageFactStream(StreamJob):
 
     def __init__(self, star: StarSchema, path: str) -> None:
         super().__init__(path)
-        self._star = star
+        self._star = star.with_fixed("latest_versions", "key_history")
         self.fact = Table(star.spark, f"{self.path}/fact_usage_daily", _BY_USAGE_MONTH)
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self.fact.append(self._star.usage_fact(not_yet_stored(batch, ["usage_id"], self.fact)))
+        self.fact.append(self._star.usage_fact(_unseen(batch, self.fact)))
 
 
 class UsageBillingStream(StreamJob):
@@ -46,11 +46,12 @@ class UsageBillingStream(StreamJob):
     def __init__(self, star: StarSchema, path: str) -> None:
         super().__init__(path)
         self._star = star
-        self.bills = Table(star.spark, f"{self.path}/bills", by_month("month"))
+        per_bill = summing(["account_id", "month", "currency"])
+        self.bills = MergedTable(star.spark, f"{self.path}/bills", per_bill, by_month("month"))
         self.billed_ids = Table(star.spark, f"{self.path}/billed_ids", _BY_USAGE_MONTH)
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
-        fresh = materialize(without_redeliveries(not_yet_stored(batch, ["usage_id"], self.billed_ids)))
+        fresh = materialize(without_redeliveries(_unseen(batch, self.billed_ids)))
         increments = aggregate(
             priced_usage(fresh, self._star.with_spot_rate),
             ["account_id", f"{month_start('usage_date')} AS month", "currency"],
@@ -61,7 +62,7 @@ class UsageBillingStream(StreamJob):
             amount_usd=total("daily_amount_usd", METERED_USD_SCALE),
         )
         # Ids are recorded last, so that a replay after a stop in between still finds them fresh.
-        add_to_totals(self.bills, increments, ["account_id", "month", "currency"], batch_no)
+        self.bills.append(increments, batch_no)
         self.billed_ids.append(fresh.selectExpr("usage_id", "usage_date"))
 
 
@@ -81,7 +82,7 @@ class AttributionStream(StreamJob):
         self._star = star
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
-        fresh = without_redeliveries(not_yet_stored(batch, ["usage_id"], self.cleared, self.quarantine))
+        fresh = without_redeliveries(_unseen(batch, self.cleared, self.quarantine))
         checked = materialize(self._tenures.attach(fresh, "usage_date", "true AS is_cleared"))
         self.cleared.append(checked.where("is_cleared").drop("is_cleared"))
         self.quarantine.append(self._with_reason(checked.where("is_cleared IS NULL").drop("is_cleared")))
@@ -109,3 +110,7 @@ class AttributionStream(StreamJob):
                     WHEN is_assigned IS NULL THEN 'not_assigned'
                     ELSE 'other_holder' END AS reason""",
         )
+
+
+def _unseen(readings: DataFrame, *tables: Table) -> DataFrame:
+    return not_yet_stored(readings, ["usage_id"], *tables, day="usage_date")

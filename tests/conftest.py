@@ -67,6 +67,8 @@ def frame(spark) -> Callable[[str, list[tuple]], DataFrame]:
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder with the sample exports at three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -23,7 +23,7 @@ def test_a_metric_request_can_be_exported(spark, small_dir, tmp_path):
     request = ["total_mrr_usd", "--role", "EMEA_ROLE", "--by", "segment"]
     request += ["--where", "dim_date_billing.month", "2"]
     assert main(["metrics", small_dir, *request, "--csv", str(tmp_path)]) == 0
-    assert_rows(read_exported(spark, str(tmp_path)), [("Mid-Market", 52), ("SMB", 22)])
+    assert_rows(read_exported(spark, str(tmp_path / "metrics")), [("Mid-Market", "52.00000000"), ("SMB", "22.00000000")])
 
 
 def test_a_filter_can_name_a_boolean(small_dir, capsys):
@@ -38,6 +38,14 @@ def test_a_job_stores_where_it_is_told(small_dir, tmp_path, capsys):
     assert (tmp_path / "marts" / "dim_products").is_dir()
 
 
+def test_a_report_behind_the_row_policy_needs_a_role(small_dir, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", "services_metrics", small_dir])
+    assert main(["run", "services_metrics", small_dir, "--role", "EMEA_ROLE"]) == 0
+    printed = capsys.readouterr()
+    assert "needs --role" in printed.err and "Launch" in printed.out and "Audit" not in printed.out
+
+
 def test_a_stream_takes_each_delivery_once(spark, tmp_path):
     warehouse, inbox = write_tables(tmp_path / "warehouse", small_company.TABLES), tmp_path / "inbox"
     charges = small_company.TABLES["raw_subscriptions"]

@@ -5,11 +5,8 @@ from itertools import groupby
 import pytest
 
 from revmart.incremental.account_history import TRACKED_ATTRIBUTES, AccountHistory
-from revmart.incremental.month_close import SubscriptionMonths
-from revmart.incremental.restatement import RestatedFacts
 from revmart.incremental.usage_corrections import CorrectedUsage
-from revmart.marts.facts import REVENUE_LINES, SERVICES_LINE
-from tests.comparison import assert_rows, assert_same_rows
+from tests.comparison import assert_rows
 from tests.stops import Stop, stopping_before
 
 JAN, FEB, MAR = date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1)
@@ -55,11 +52,11 @@ def test_the_history_does_not_depend_on_how_events_are_split_into_loads(spark, m
     events = messy["stg_accounts"]
     loads = [events.where(f"account_key % 3 = {remainder}") for remainder in range(3)]
     AccountHistory(spark, str(tmp_path)).merge(loads[0])
-    with stopping_before("versions"), pytest.raises(Stop):
+    with stopping_before("events"), pytest.raises(Stop):
         AccountHistory(spark, str(tmp_path)).merge(loads[1])
     for load in (loads[1], loads[2], loads[0]):
         AccountHistory(spark, str(tmp_path)).merge(load)
-    assert_rows(AccountHistory(spark, str(tmp_path)).versions.read(), history_by_hand(events.collect()))
+    assert_rows(AccountHistory(spark, str(tmp_path)).versions(), history_by_hand(events.collect()))
 
 
 def test_a_late_event_turns_a_repeated_state_into_a_change(spark, frame, tmp_path):
@@ -70,58 +67,19 @@ def test_a_late_event_turns_a_repeated_state_into_a_change(spark, frame, tmp_pat
 
     history = AccountHistory(spark, str(tmp_path))
     history.merge(load((1, JAN, "SMB"), (2, MAR, "SMB")))
-    assert history.versions.read().count() == 1
+    assert history.versions().count() == 1
     history.merge(load((3, FEB, None)))
     assert_rows(
-        history.versions.read().select("valid_from", "valid_to", "segment"),
+        history.versions().select("valid_from", "valid_to", "segment"),
         [(JAN, date(2024, 1, 31), "SMB"), (FEB, date(2024, 2, 29), None), (MAR, None, "SMB")],
     )
 
 
-def test_closing_a_month_replaces_it_and_later_ones_only(spark, small, tmp_path):
-    fact = small["fact_subscriptions"]
-    withdrawn = fact.where("account_id = 'X'").withColumn("billing_month", fact.billing_month + 60)
-    months = SubscriptionMonths(spark, str(tmp_path / "months"))
-    months.load(fact.where("subscription_id != 'R-2024-02-01'").unionByName(withdrawn), 1)
-    january = months.table.partitions[202401]
-
-    with stopping_before("months"), pytest.raises(Stop):
-        months.refresh(small, FEB, 2)
-    assert_rows(months.summary(), [(JAN, 1, 6, 212), (FEB, 1, 4, 86), (MAR, 1, 1, 30)])
-    for _ in range(2):
-        months.refresh(small, date(2024, 2, 20), 2)
-        assert_rows(months.summary(), [(JAN, 1, 6, 212), (FEB, 2, 5, 196)])
-    assert_same_rows(months.table.read().drop("load_no"), fact)
-    assert months.table.partitions[202401] == january
-
-
-@pytest.fixture
-def before_late_rate(spark, small, tmp_path):
-    stored = RestatedFacts(spark, str(tmp_path))
-    on_time = small["stg_fx_rates"].where("rate_id != 'r2'")
-    stored.load({line: small[line.fact] for line in REVENUE_LINES}, on_time)
-    return stored
-
-
-def test_a_late_rate_restates_the_days_it_covers(before_late_rate, small):
-    december = before_late_rate.facts[SERVICES_LINE].partitions[202312]
-    report = before_late_rate.refresh(small["stg_fx_rates"])
-    assert_rows(
-        report.selectExpr("revenue_line", "currency", "month", "restated_rows", "double(usd_change)"),
-        [
-            ("subscription", "GBP", FEB, 1, 2.0),
-            ("usage", "GBP", FEB, 1, 0.05),
-            ("services", "GBP", JAN, 1, 50.0),
-        ],
-    )
-    assert before_late_rate.facts[SERVICES_LINE].partitions[202312] == december
-    assert before_late_rate.refresh(small["stg_fx_rates"]).isEmpty()
-
-
-def test_a_stopped_restatement_is_finished_by_the_next(spark, before_late_rate, small, tmp_path):
-    with stopping_before("fact_usage_daily"), pytest.raises(Stop):
-        before_late_rate.refresh(small["stg_fx_rates"])
-    restarted = RestatedFacts(spark, str(tmp_path))
-    restarted.refresh(small["stg_fx_rates"].limit(0))
-    for line, table in restarted.facts.items():
-        assert_same_rows(table.read(), small[line.fact])
+def test_an_event_rewrites_the_timeline_of_its_own_account_only(spark, small, tmp_path):
+    history = AccountHistory(spark, str(tmp_path))
+    history.merge(small["stg_accounts"].where("account_key != 3"))
+    earlier_files = set(history.events.read().inputFiles())
+    history.merge(small["stg_accounts"].where("account_key = 3"))
+    new_files = set(history.events.read().inputFiles()) - earlier_files
+    assert_rows(spark.read.parquet(*new_files).select("account_id"), [("C",), ("C",)])
+    assert history.versions().count() == 7

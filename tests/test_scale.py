@@ -1,11 +1,13 @@
 """The shape of the plans where nothing is small enough to broadcast and one account is very large."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from revmart.marts.star import StarSchema
-from revmart.reports import metrics, revenue
+from revmart.operators import trees
+from revmart.reports import access, metrics, revenue
 from tests.query_plans import final_plan
 
 ROWS, ACCOUNTS = 60_000, 2_000
@@ -31,8 +33,8 @@ def skewed_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("fact", ["fact_subscriptions", "fact_usage_daily"])
-def test_a_hot_key_is_split_in_every_join_of_a_fact(spark, configure, skewed_dir, fact):
+@pytest.fixture
+def without_broadcasts(configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -43,9 +45,29 @@ def test_a_hot_key_is_split_in_every_join_of_a_fact(spark, configure, skewed_dir
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
         }
     )
-    rows = StarSchema(spark, skewed_dir)[fact]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize(("fact", "joins"), [("fact_subscriptions", 1), ("fact_usage_daily", 2)])
+def test_a_hot_key_is_split_in_every_join_of_a_fact(spark, skewed_dir, fact, joins):
+    rows = StarSchema(spark, skewed_dir).with_fixed("account_timelines")[fact]
     assert len(rows.collect()) == ROWS
-    assert re.findall(r"SortMergeJoin\S*", final_plan(rows)) == ["SortMergeJoin(skew=true)"] * 2
+    assert re.findall(r"SortMergeJoin\S*", final_plan(rows)) == ["SortMergeJoin(skew=true)"] * joins
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_parent_of_a_third_of_all_nodes_is_split(spark):
+    parent = f"md5(string(CASE WHEN id = 0 THEN NULL WHEN id % 3 = 0 OR id < {ACCOUNTS} THEN 0 ELSE id % {ACCOUNTS} END))"
+    nodes = spark.range(0, 2 * ROWS, 1, 8).selectExpr("md5(string(id)) AS name", f"{parent} AS parent")
+    with mock.patch.object(trees, "materialize", wraps=trees.materialize) as stored:
+        assert trees.climb(nodes, "name", "parent").count() == 2 * ROWS
+    first_pass = stored.call_args_list[1].args[0]
+    assert re.findall(r"SortMergeJoin\S*", final_plan(first_pass)) == ["SortMergeJoin(skew=true)"]
+
+
+def test_hidden_readings_are_dropped_before_the_usage_fact_is_derived(spark, messy_dir):
+    plan = final_plan(access.rls_region_filter(spark, messy_dir, "EMEA_ROLE"))
+    assert re.search(r"HashAggregate\(keys=\[[^]]*usage_id.*Join \[account_id[^\n]*LeftSemi", plan, re.DOTALL)
 
 
 def scanned_columns(frame, configure) -> list[set[str]]:
@@ -55,20 +77,20 @@ def scanned_columns(frame, configure) -> list[set[str]]:
 
 
 def test_a_request_on_stored_marts_reads_only_the_columns_it_names(spark, configure, small_dir):
-    answer = metrics.metric_query(spark, small_dir, ["total_mrr"], ["segment"], {}, "SYSADMIN")
+    answer = metrics.metric_query(spark, small_dir, ["total_mrr"], ["segment"], role="SYSADMIN")
     assert scanned_columns(answer, configure) == [{"account_key", "mrr_amount"}, {"account_key", "segment"}]
 
 
 def test_a_calendar_filter_skips_the_other_months_of_a_stored_fact(spark, configure, small_dir):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     february = {"dim_date_billing.year_month": "2024-02"}
-    answer = metrics.metric_query(spark, small_dir, ["total_mrr_usd"], [], february, "SYSADMIN")
+    answer = metrics.metric_query(spark, small_dir, ["total_mrr_usd"], [], february, role="SYSADMIN")
     assert answer.collect()[0].total_mrr_usd == 196
     assert re.search(r"PartitionFilters: \[[^]]*dynamicpruningexpression\(month_key", final_plan(answer))
 
 
 def test_derived_usage_is_not_joined_to_accounts_unless_a_request_needs_them(spark, configure, messy_dir):
-    scans = scanned_columns(metrics.usage_metrics(spark, messy_dir), configure)
+    scans = scanned_columns(metrics.usage_metrics(spark, messy_dir, "SYSADMIN"), configure)
     assert scans and not any("account_key" in scan for scan in scans)
 
 

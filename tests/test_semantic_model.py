@@ -3,6 +3,7 @@ from datetime import date
 
 import pytest
 
+from revmart.reports.metrics import metric_query
 from revmart.semantic.model import DIMENSIONS, METRICS, RELATIONSHIPS, metrics_of, reaches
 from revmart.semantic.query import InvalidRequest, browse, query_metrics
 from tests.comparison import assert_rows
@@ -71,6 +72,12 @@ def test_facts_cannot_be_read_without_a_role(small):
         browse(small, ["project_name"])
 
 
+def test_a_request_by_names_has_neither_a_role_nor_a_filter_of_its_own(spark, small_dir):
+    assert_rows(metric_query(spark, small_dir, ["subscription_count"], role=EVERYTHING), [(11,)])
+    with pytest.raises(TypeError, match="role"):
+        metric_query(spark, small_dir, ["subscription_count"])
+
+
 @pytest.mark.parametrize(
     ("metrics", "by", "where", "complaint"),
     [

@@ -6,13 +6,19 @@ from pathlib import Path
 import pytest
 
 import revmart
+from revmart import standing_reports
 from revmart.jobs import available_jobs
 from revmart.marts.staging import STAGING_VIEWS
 from revmart.sql_definitions import sql_definition
 from tests.comparison import assert_matches_sql
 from tests.query_plans import final_plan
 
-JOBS = available_jobs()
+JOBS = {name: getattr(standing_reports, f"company_{name}", job) for name, job in available_jobs().items()} | {
+    "metric_query": standing_reports.americas_large_accounts,
+    "rls_region_filter": standing_reports.emea_usage,
+    "rls_strict_rollup": standing_reports.emea_rollup,
+    "secured_views_publish": standing_reports.access_review,
+}
 DEFINED = sorted(JOBS.keys() & {file.stem for file in Path(revmart.__file__).parent.rglob("*.sql")})
 
 # Operators that compare all pairs of rows, or leave the JVM for every row.

@@ -1,10 +1,15 @@
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 
-from revmart.sources.table import Table, by_month
+from revmart.incremental.merge import MergedTable, not_yet_stored, summing
+from revmart.sources.table import MAX_FOLDERS, Table, by_hash, by_month
+from revmart.sources.warehouse import MARTS, Warehouse
 from tests.comparison import assert_rows
+from tests.query_plans import final_plan
+from tests.stops import Stop
 
 SCHEMA = "id int, day date"
 JAN, FEB, UNDATED = (1, date(2024, 1, 5)), (2, date(2024, 2, 5)), (3, None)
@@ -58,6 +63,48 @@ def test_compaction_keeps_the_rows_and_the_batch_number(table, frame):
     assert_rows(table.read(), [JAN, JAN, FEB, UNDATED])
 
 
+def test_many_small_batches_keep_few_folders_and_leave_the_bulk_alone(spark, tmp_path):
+    def rows(count):
+        return spark.range(0, count, 1, 1).selectExpr("id", "1L AS amount")
+
+    totals = MergedTable(spark, str(tmp_path), summing(["id"]), by_hash("id", 2))
+    totals.append(rows(100_000), batch=0)
+    bulk = set(totals.read().inputFiles())
+    for batch in [*range(1, 21), 20]:
+        totals.append(rows(batch), batch)
+        assert max(map(len, totals.partitions.values())) <= MAX_FOLDERS
+    assert bulk < set(totals.read().inputFiles())
+    assert_rows(totals.read().where("amount > 1"), [(number, 21 - number) for number in range(20)])
+    totals.compact()
+    assert "Exchange" not in final_plan(totals.read()) and totals.read().count() == 100_000
+
+
+@pytest.mark.parametrize("max_broadcast", [100, 1], ids=["small batch", "large batch"])
+def test_stored_keys_are_sought_only_under_the_dates_of_the_batch(table, frame, max_broadcast):
+    fresh = [(4, JAN[1]), (5, None), (6, date(2025, 1, 1))]
+    with mock.patch("revmart.incremental.merge.MAX_BROADCAST_HASHES", max_broadcast):
+        found = not_yet_stored(frame(SCHEMA, [JAN, UNDATED, *fresh]), ["id"], table, day="day")
+    assert ("LeftSemi" in final_plan(found)) == (max_broadcast > 1)
+    assert_rows(found, fresh)
+    assert not set(found.inputFiles()) & set(table.read([202402]).inputFiles())
+
+
+@pytest.mark.parametrize("partitioning", [None, by_month("day")])
+def test_the_catalog_switches_in_one_step_and_follows_appends(spark, frame, configure, tmp_path, partitioning):
+    configure({"spark.revmart.namespace": "switching"})
+    warehouse, reader = Warehouse(spark, str(tmp_path)), spark.newSession()
+    warehouse.store(MARTS, "days", frame(SCHEMA, [JAN]), partitioning)
+    with mock.patch.object(Warehouse, "publish_query", side_effect=Stop), pytest.raises(Stop):
+        warehouse.store(MARTS, "days", frame(SCHEMA, [FEB]), partitioning)
+    assert_rows(reader.table("switching_marts.days").drop("month_key"), [JAN])
+
+    appended = warehouse.table(MARTS, "days")
+    appended.append(frame(SCHEMA, [FEB, UNDATED]))
+    warehouse.register(MARTS, "days", appended)
+    assert_rows(reader.table("switching_marts.days").drop("month_key"), [FEB, FEB, UNDATED])
+    assert spark.sql("SHOW TABLES IN switching_versions").where("NOT isTemporary").count() == 2
+
+
 def test_a_writer_that_was_overtaken_fails(table, frame):
     reopened(table).append(frame(SCHEMA, [JAN]))
     with pytest.raises(FileExistsError):
