@@ -59,7 +59,7 @@ _CLASSES = int(_CLASS_OF.max()) + 1
 
 
 def document_statistics(text: Column | str) -> Column:
-    """The ``STATISTICS`` of the whole ``text`` as an array: three lengths, then shares. All are 0 if it is null or empty."""
+    """The ``STATISTICS`` of the whole ``text``: three lengths, then shares. All are 0 if it is null or empty."""
 
     def measure(texts: pa.Array) -> pa.Array:
         return pa.array([_statistics(one) for one in texts.to_pylist()], pa.list_(pa.float64()))
@@ -142,14 +142,14 @@ class QualityClassifier:
         return cls(features, coefficients, calibration.boundaries.toArray(), calibration.predictions.toArray())
 
     def score(self, statistics: Column | str) -> Column:
-        """The probability, from 0 to 1, for each array of ``document_statistics``."""
+        """The probability, from 0 to 1, for each array of ``document_statistics``. Null stands for an empty text."""
         features, coefficients, line = self.features, self.coefficients, (self.knots, self.probabilities)
 
         @F.arrow_udf("double")
         def probability(arrays: pa.Array) -> pa.Array:
             return pa.array(np.interp(features.of(arrays) @ coefficients, *line).clip(0, 1))
 
-        return probability(statistics)
+        return probability(F.coalesce(statistics, F.array_repeat(F.lit(0.0), len(STATISTICS))))
 
 
 def _normal_equations(batches: Iterator[pa.RecordBatch], features: FourierFeatures) -> Iterator[pa.RecordBatch]:

@@ -34,7 +34,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """One column of ``labels`` as (doc_id, label), without the fifth of the documents that is held out."""
-    return read_table(spark, data_dir, "labels").where(~_label_held_out()).select("doc_id", F.col(column).alias("label"))
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where(~_label_held_out()).select("doc_id", F.col(column).alias("label"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
