@@ -55,7 +55,7 @@ def rebuild_rollup_months(star: StarSchema, months: Collection[int], pairs: Data
 
 
 def month_summary(warehouse: Warehouse) -> DataFrame:
-    """Per stored month of subscriptions: the load that last wrote it, or 1 if that had no number, its rows and USD MRR."""
+    """Per stored month of subscriptions: the load that last wrote it (1 for a build), its rows and its USD MRR."""
     fact = warehouse.table(MARTS, SUBSCRIPTIONS)
     loads = [{"month_key": month, "load_no": load_no or 1} for month, load_no in fact.batches.items()]
     months = aggregate(

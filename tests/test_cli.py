@@ -23,7 +23,8 @@ def test_a_metric_request_can_be_exported(spark, small_dir, tmp_path):
     request = ["total_mrr_usd", "--role", "EMEA_ROLE", "--by", "segment"]
     request += ["--where", "dim_date_billing.month", "2"]
     assert main(["metrics", small_dir, *request, "--csv", str(tmp_path)]) == 0
-    assert_rows(read_exported(spark, str(tmp_path / "metrics")), [("Mid-Market", "52.00000000"), ("SMB", "22.00000000")])
+    exported = read_exported(spark, str(tmp_path / "metrics"))
+    assert_rows(exported, [("Mid-Market", "52.00000000"), ("SMB", "22.00000000")])
 
 
 def test_a_filter_can_name_a_boolean(small_dir, capsys):

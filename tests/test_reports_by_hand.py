@@ -9,7 +9,17 @@ from decimal import Decimal
 import pytest
 
 from revmart.quality import assertions, listings
-from revmart.reports import accounts, additivity, exchange_rates, hierarchy, metrics, products, retention, revenue, usage
+from revmart.reports import (
+    accounts,
+    additivity,
+    exchange_rates,
+    hierarchy,
+    metrics,
+    products,
+    retention,
+    revenue,
+    usage,
+)
 from tests.comparison import assert_rows
 from tests.data import small_company
 from tests.data.files import records, write_tables

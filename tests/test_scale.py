@@ -57,7 +57,7 @@ def test_a_hot_key_is_split_in_every_join_of_a_fact(spark, skewed_dir, fact, joi
 
 @pytest.mark.usefixtures("without_broadcasts")
 def test_a_parent_of_a_third_of_all_nodes_is_split(spark):
-    parent = f"md5(string(CASE WHEN id = 0 THEN NULL WHEN id % 3 = 0 OR id < {ACCOUNTS} THEN 0 ELSE id % {ACCOUNTS} END))"
+    parent = f"md5(string(nullif(IF(id % 3 = 0 OR id < {ACCOUNTS}, 0, id % {ACCOUNTS}), id)))"
     nodes = spark.range(0, 2 * ROWS, 1, 8).selectExpr("md5(string(id)) AS name", f"{parent} AS parent")
     with mock.patch.object(trees, "materialize", wraps=trees.materialize) as stored:
         assert trees.climb(nodes, "name", "parent").count() == 2 * ROWS

@@ -68,9 +68,9 @@ def test_a_stopped_and_repeated_load_of_every_table_ends_in_a_fresh_build(spark,
 def test_a_late_account_version_changes_earlier_rows_and_is_reported(build, small):
     star = build(raw_accounts=without("raw_accounts", "account_key", "3"))
     earlier, load = stored_folders(star), {"raw_accounts": small["raw_accounts"].where("account_key = 3")}
-    changes = apply_load(star, load, load_no=1)
+    changes = apply_load(star, load, load_no=1).where("rows_removed + rows_added > 0")
     assert_rows(
-        changes.where("rows_removed + rows_added > 0").selectExpr("* EXCEPT (usd_before, usd_after)", "int(usd_after - usd_before)"),
+        changes.selectExpr("* EXCEPT (usd_before, usd_after)", "int(usd_after - usd_before)"),
         [
             ("fact_subscriptions", JAN, 6, 6, 1, 1, 0),
             ("fact_subscriptions", FEB, 5, 5, 1, 1, 0),
@@ -86,7 +86,11 @@ def test_a_late_account_version_changes_earlier_rows_and_is_reported(build, smal
 
 
 def test_loads_of_single_tables_each_reach_the_rows_they_concern(build, small, tmp_path):
-    late = {"raw_api_keys": ("account_id", "C"), "raw_fx_rates": ("rate_id", "r3"), "orphan_accounts": ("account_id", "O")}
+    late = {
+        "raw_api_keys": ("account_id", "C"),
+        "raw_fx_rates": ("rate_id", "r3"),
+        "orphan_accounts": ("account_id", "O"),
+    }
     first = {table: without(table, *row) for table, row in late.items()}
     star = build(**first)
     for number, table in enumerate(late):
