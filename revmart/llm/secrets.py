@@ -64,7 +64,7 @@ class SecretScanner:
     threshold: float
 
     @classmethod
-    def fit(cls, samples: DataFrame, threshold: float = 0.7) -> SecretScanner:
+    def fit(cls, samples: DataFrame, threshold: float = 0.5) -> SecretScanner:
         """Train both models on ``samples`` (value, is_random), such as those of ``labelled_samples``.
 
         Rows with a null are ignored. Without samples of both classes, only the rules find anything.
@@ -130,7 +130,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENT
     usual styles. Each has a random counterpart, which is its hash in one of the usual encodings.
     """
     sample = materialize(bounded_sample(docs.select("doc_id", "text"), "doc_id", max_documents))
-    plain_word = r"(?<![A-Za-z0-9])(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})(?![A-Za-z0-9])"
+    plain_word = r"(?<![A-Za-z0-9])(?:[A-Z]?[a-z]{1,40}|[A-Z]{1,40}|[0-9]{1,4})(?![A-Za-z0-9])"
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(plain_word), 0))
     triples = _let(words, lambda words: F.transform(words, lambda _, at: F.slice(words, at + 1, 3)))
     phrases = sample.select(F.explode(F.filter(triples, lambda _, at: at % 3 == 0)).alias("words")).distinct()
