@@ -15,9 +15,10 @@ from revmart.operators.skew import splittable_join
 Weights = Mapping[str | None, float] | Sequence[float]
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Copies are summed as decimals, which unlike doubles give one total however the rows are partitioned.
-_PLACES = 12
-_COPIES = f"decimal(18,{_PLACES})"
+# Copies are summed as decimals, which unlike doubles give one total however the rows are partitioned. With 15
+# digits, their sums stay within the 38 that Spark has before it rounds.
+_PLACES = 10
+_COPIES = f"decimal(15,{_PLACES})"
 
 
 def plan_mix(
