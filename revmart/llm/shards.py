@@ -59,6 +59,7 @@ class TokenShards:
     Attributes:
         dtype: The NumPy type of a token: little-endian, unsigned, and of 2 bytes if the vocabulary allows.
         end_id: The token that follows each document, and pads.
+        index_name: The subfolder with the ``index``.
     """
 
     folder: str
@@ -68,6 +69,7 @@ class TokenShards:
     dtype: str
     end_id: int
     key: int
+    index_name: str
 
     @classmethod
     def open(cls, folder: str) -> TokenShards:
@@ -105,7 +107,7 @@ class TokenShards:
         The columns are slot, sequence_id (its place before the shuffle), n_tokens (without padding), doc_ids,
         shard, byte_offset and sha256.
         """
-        return spark.read.parquet(f"{self.folder}/index")
+        return spark.read.parquet(f"{self.folder}/{self.index_name}")
 
 
 def write_shards(
@@ -142,8 +144,16 @@ def write_shards(
     _, tokens, checksums = np.array(sorted(counted.collect()), np.int64).reshape(-1, 3).T
     part_edges = edges_of(-(-tokens // sequence_length))
 
-    dtype, end_id = "<u2" if codec.size <= 2**16 else "<u4", codec.special_ids[END_OF_TEXT]
-    shards = TokenShards(target.uri(), int(part_edges[-1]), sequence_length, shard_sequences, dtype, end_id, key)
+    shards = TokenShards(
+        folder=target.uri(),
+        sequences=int(part_edges[-1]),
+        sequence_length=sequence_length,
+        shard_sequences=shard_sequences,
+        dtype="<u2" if codec.size <= 2**16 else "<u4",
+        end_id=codec.special_ids[END_OF_TEXT],
+        key=key,
+        index_name=f"index-{uuid.uuid4().hex}",
+    )
     pack = partial(_pack, codec=codec, shards=shards, part_edges=part_edges, checksums=checksums)
     packed = texts.sortWithinPartitions("doc_id", "checksum").mapInArrow(pack, f"{_SEQUENCE}, tokens binary")
     placed = packed.selectExpr(
@@ -153,7 +163,7 @@ def write_shards(
     index = in_order.mapInArrow(
         partial(_write, shards=shards), f"{_SEQUENCE}, shard int, byte_offset long, sha256 string"
     )
-    index.write.mode("overwrite").parquet(target.uri("index"))
+    index.write.parquet(target.uri(shards.index_name))
     target.create_text(_MANIFEST, json.dumps(asdict(shards)))
     return shards
 
@@ -162,7 +172,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch], codec: BytePairCodec) -> It
     tokens, checksum = 0, np.zeros(1, np.int64)
     for batch in batches:
         checksum += batch["checksum"].to_numpy().sum()
-        tokens += sum(len(codec.encode_block(texts).values) + len(texts) for texts in blocks(batch["text"], BATCH_BYTES))
+        for texts in blocks(batch["text"], BATCH_BYTES):
+            tokens += len(codec.encode_block(texts).values) + len(texts)
     yield pa.record_batch({"part": [TaskContext.get().partitionId()], "tokens": [tokens], "checksum": checksum})
 
 
@@ -206,7 +217,8 @@ def _pack(
             encoded = codec.encode_block(texts)
             text_ends = encoded.offsets.to_numpy()[1:]
             ends = np.append(ends, len(stream) + text_ends + np.arange(1, len(texts) + 1))
-            stream = np.append(stream, np.insert(encoded.values.to_numpy().astype(shards.dtype), text_ends, shards.end_id))
+            tokens = encoded.values.to_numpy().astype(shards.dtype)
+            stream = np.append(stream, np.insert(tokens, text_ends, shards.end_id))
             yield take_sequences(len(stream) // length)
     if checksum != checksums[part]:
         raise changed

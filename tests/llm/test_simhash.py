@@ -48,8 +48,8 @@ def test_bit_sliced_comparison_finds_exactly_the_close_pairs_of_each_bucket(radi
     values = draw.choices(clustered_values(draw, 3, 400), k=sizes.sum())
     buckets = np.repeat(range(len(sizes)), sizes).tolist()
     found = [pair for part in close_pairs(np.array(values, np.uint64), sizes, radius) for pair in zip(*part)]
-    everything = combinations(range(len(values)), 2)
-    assert found == [(a, b) for a, b in everything if buckets[a] == buckets[b] and distance(values[a], values[b]) <= radius]
+    mates = [(a, b) for a, b in combinations(range(len(values)), 2) if buckets[a] == buckets[b]]
+    assert found == [(a, b) for a, b in mates if distance(values[a], values[b]) <= radius]
 
 
 @pytest.mark.parametrize("max_bucket", [10_000, 12], ids=["whole buckets", "divided buckets"])
