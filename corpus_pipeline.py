@@ -7,6 +7,8 @@ like any other, but have no words, and an empty table stays empty. Of repeated r
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from revmart.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, read_table, training
 from revmart.llm.secrets import SecretScanner, labelled_samples
 from revmart.llm.simhash import drop_near_duplicates
 from revmart.llm.toxicity import ToxicityClassifier
-from revmart.session import output_folder
+from revmart.session import build_session, output_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output_dir)
