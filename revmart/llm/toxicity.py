@@ -5,6 +5,7 @@ The model is that of Wang and Manning, "Baselines and Bigrams" (2012), with a lo
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revmart.llm.batches import edges_of, map_texts
+from revmart.llm.batches import blocks, edges_of, limit_batches, map_texts, readable
 from revmart.llm.characters import folded, ngram_buckets
 from revmart.llm.selection import bounded_sample
 from revmart.operators.frames import materialize
@@ -24,6 +25,8 @@ HASH_BITS = 22
 MAX_EXAMPLES = 20_000
 
 _EXAMPLES_PER_TASK = 4000
+# About the strength of an n-gram that occurs once in a text of ordinary length.
+_SMOOTHING = 0.25
 
 
 class ScaledNgrams:
@@ -42,10 +45,9 @@ class ScaledNgrams:
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The features that are not 0, as the number of the text, that of the feature, and the value."""
-        owners, buckets, counts, lengths = _count_ngrams(texts, self._is_chosen)
+        owners, buckets, strengths = _ngram_strengths(texts, self._is_chosen)
         features = self.buckets.searchsorted(buckets)
-        half_strength_count = 2 + np.sqrt(lengths[owners] / 1000)
-        return owners, features, self.ratios[features] * counts / (counts + half_strength_count)
+        return owners, features, self.ratios[features] * strengths
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,7 @@ class ToxicityClassifier:
         drawn = F.broadcast(bounded_sample(usable, "doc_id", max_examples))
         examples = materialize(docs.select("doc_id", "text").join(drawn, "doc_id").drop("doc_id").distinct())
         clean, toxic = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-        features = _telling_ngrams(examples, clean, toxic, max_features)
+        features = _telling_ngrams(examples, max_features if clean and toxic else 0)
         if not len(features.buckets):
             return cls(features, np.empty(0), float(np.log((toxic + 0.5) / (clean + 1))))
 
@@ -105,45 +107,55 @@ class ToxicityClassifier:
         return map_texts(text, probabilities, "double")
 
 
-def _telling_ngrams(examples: DataFrame, clean: int, toxic: int, limit: int) -> ScaledNgrams:
-    """The ``limit`` n-grams whose presence has the most information about the label."""
-    if not (clean and toxic):
-        return ScaledNgrams(np.empty(0, int), np.empty(0))
-
-    def distinct_ngrams(texts: pa.Array) -> pa.Array:
-        owners, buckets, _, _ = _count_ngrams(texts)
-        return _per_text(texts, owners, pa.array(buckets, pa.int32()))
+def _telling_ngrams(examples: DataFrame, limit: int) -> ScaledNgrams:
+    """The ``limit`` n-grams with the most information about the label, by their summed strength in each class."""
+    limit_batches(examples.sparkSession)
+    labelled = examples.select(readable("text").alias("text"), (F.col("label") == 1).alias("is_toxic"))
+    by_bucket = labelled.mapInArrow(_sum_strengths, "bucket long, toxic double, clean double").groupBy("bucket")
+    sums = materialize(by_bucket.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    toxic, clean = F.col("toxic"), F.col("clean")
+    ngrams, all_toxic, all_clean = (total or 0 for total in sums.agg(F.count("*"), F.sum(toxic), F.sum(clean)).first())
 
     def log_likelihood(*parts: Column) -> Column:
         return sum(F.coalesce(part * F.log(F.try_divide(part, sum(parts))), F.lit(0)) for part in parts)
 
-    # A plain explode would have Spark list the n-grams twice, first only to see that there are some.
-    bucket = F.explode_outer(map_texts("text", distinct_ngrams, "array<int>")).alias("bucket")
-    by_bucket = examples.select("label", bucket).groupBy("bucket")
-    counts = materialize(by_bucket.agg(F.expr("sum(label) AS p"), F.expr("sum(1 - label) AS q")).dropna())
-    p, q = F.col("p"), F.col("q")
-    all_p, all_q = counts.agg(F.sum(p + 1), F.sum(q + 1)).first()
-    information = log_likelihood(p, q) + log_likelihood(toxic - p, clean - q)
-    ratio = F.log(((p + 1) / all_p) / ((q + 1) / all_q))
-    best = sorted(counts.orderBy(information.desc(), "bucket").select("bucket", ratio).take(limit))
+    def log_share(own: Column, total: float) -> Column:
+        return F.log(F.try_divide(own + _SMOOTHING, F.lit(total + _SMOOTHING * ngrams)))
+
+    information = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
+    ratio = log_share(toxic, all_toxic) - log_share(clean, all_clean)
+    best = sorted(sums.orderBy(information.desc(), "bucket").select("bucket", ratio).take(limit))
     return ScaledNgrams(np.array([bucket for bucket, _ in best], int), np.array([ratio for _, ratio in best]))
 
 
+def _sum_strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    clean, toxic = np.zeros((2, 1 << HASH_BITS))
+    for batch in batches:
+        for is_toxic, of_class in ((False, clean), (True, toxic)):
+            for texts in blocks(batch["text"].filter(np.array(batch["is_toxic"]) == is_toxic)):
+                _, buckets, strengths = _ngram_strengths(texts)
+                # Multiples of 1/1024 add up exactly, and so alike in any order.
+                np.add.at(of_class, buckets, np.ceil(strengths * 1024) / 1024)
+    seen = np.flatnonzero(clean + toxic)
+    yield pa.record_batch({"bucket": seen, "toxic": toxic[seen], "clean": clean[seen]})
+
+
 def _vector(features: ScaledNgrams) -> Column:
     """The features of the column ``text`` as a sparse vector."""
     size = len(features.buckets)
 
     def entries(texts: pa.Array) -> pa.Array:
         owners, *columns = features.of(texts)
-        lists = [_per_text(texts, owners, pa.array(column)) for column in columns]
+        edges = edges_of(np.bincount(owners, minlength=len(texts)))
+        lists = [pa.ListArray.from_arrays(edges, column) for column in columns]
         return pa.StructArray.from_arrays(lists, ["numbers", "values"])
 
     listed = map_texts("text", entries, "struct<numbers:array<long>,values:array<double>>")
     return F.udf(lambda row: SparseVector(size, *row), VectorUDT(), useArrow=False)(listed)
 
 
-def _count_ngrams(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Sorted triples of a text's number, an n-gram in it and its count; and the lengths of the texts."""
+def _ngram_strengths(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Sorted triples of a text's number, an n-gram in it and its strength there."""
     points, edges = folded(texts, max(ORDERS) - 1)
     pairs = []
     for buckets in ngram_buckets(points, ORDERS, HASH_BITS):
@@ -153,8 +165,6 @@ def _count_ngrams(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple
         owners = np.repeat(np.arange(len(texts)), np.diff(at.searchsorted(edges)))
         pairs.append(owners << HASH_BITS | buckets[at])
     pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
-    return *np.divmod(pairs, 1 << HASH_BITS), counts, np.diff(edges)
-
-
-def _per_text(texts: pa.Array, owners: np.ndarray, values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(edges_of(np.bincount(owners, minlength=len(texts))), values)
+    owners, buckets = pairs >> HASH_BITS, pairs & (1 << HASH_BITS) - 1
+    count_for_half_strength = 2 + np.sqrt(np.diff(edges) / 1000)
+    return owners, buckets, counts / (counts + count_for_half_strength[owners])
