@@ -57,9 +57,10 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     return requested.rstrip("/") if requested else f"{shared_folder(spark)}/revmart-{uuid.uuid4().hex}"
 
 
-def is_scratch(path: str) -> bool:
-    """Whether ``path`` lies in a folder that :func:`output_folder` made up."""
-    return re.search(r"/revmart-[0-9a-f]{32}(/|$)", path) is not None
+def scratch_id(path: str) -> str | None:
+    """A short name for the folder made up by :func:`output_folder` that ``path`` lies in, if it does."""
+    found = re.search(r"/revmart-([0-9a-f]{12})[0-9a-f]{20}(/|$)", path)
+    return found and found[1]
 
 
 def run_concurrently(

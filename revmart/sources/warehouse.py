@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from revmart.functions.literals import text_literal
-from revmart.session import is_scratch
+from revmart.session import scratch_id
 from revmart.settings import Settings
 from revmart.sources.files import Folder
 from revmart.sources.raw import INPUT_SCHEMAS, input_path, read_input
@@ -62,8 +62,9 @@ class Warehouse:
         return Settings.of(self.spark)
 
     def database(self, layer: str) -> str:
-        """The catalog name of ``layer``. Scratch output has its own, and leaves a built warehouse alone."""
-        return f"{self.settings.namespace}_{'scratch_' if is_scratch(self.root) else ''}{layer}"
+        """The catalog name of ``layer``. A scratch run has names of its own, and leaves a built warehouse alone."""
+        run = scratch_id(self.root)
+        return f"{self.settings.namespace}_scratch_{run}_{layer}" if run else f"{self.settings.namespace}_{layer}"
 
     def table(self, layer: str, name: str, partitioning: Partitioning | None = None) -> Table:
         """The stored table ``name``, whether or not it has been written."""
@@ -105,12 +106,12 @@ class Warehouse:
         """Point the catalog at the current version of ``table``."""
         root, layout = table.folder.uri(), table.partitioning
         keys = f"{WRITE_ID} string" + (f", {layout.column} int" if layout else "")
-        folders = [
-            f"PARTITION ({WRITE_ID} = '{write_id_of(subfolder)}'{f', {layout.column} = {number}' if layout else ''})"
-            f" LOCATION {text_literal(f'{root}/{subfolder}')}"
-            for number, subfolders in table.partitions.items()
-            for subfolder in subfolders
-        ]
+        folders = []
+        for number, subfolders in table.partitions.items():
+            numbered = f", {layout.column} = {number}" if layout else ""
+            for subfolder in subfolders:
+                values = f"{WRITE_ID} = '{write_id_of(subfolder)}'{numbered}"
+                folders.append(f"PARTITION ({values}) LOCATION {text_literal(f'{root}/{subfolder}')}")
         definition = f"({table.schema.toDDL()}) USING parquet PARTITIONED BY ({keys}) LOCATION {text_literal(root)}"
         self._switch(layer, name, definition, f"* EXCEPT ({WRITE_ID})", folders)
 
