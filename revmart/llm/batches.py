@@ -25,19 +25,26 @@ def readable(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result: str) -> Column:
-    """A column of the type ``result``, for which ``compute`` turns blocks of readable texts into values."""
-    return block_udf(compute, result)(readable(text))
-
-
-def block_udf(compute: Callable[[pa.Array], pa.Array], result: str, block_bytes: int = BLOCK_BYTES) -> Callable:
-    """A Spark function of a column of texts without nulls, that calls ``compute`` on one block at a time."""
+def map_texts(
+    text: Column | str,
+    compute: Callable[[pa.Array], pa.Array],
+    result: str,
+    block_bytes: int = BLOCK_BYTES,
+    feeds_python: bool = False,
+) -> Column:
+    """A column of the type ``result``, for which ``compute`` turns blocks of readable texts into values.
+
+    Args:
+        feeds_python: The column is likely to be both kept and passed to another Python function. Spark would then
+            compute it twice, unless it is marked as not deterministic.
+    """
 
+    @F.arrow_udf(result)
     def map_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(block) for block in blocks(texts, block_bytes)])
 
     limit_batches(SparkSession.active())
-    return F.arrow_udf(map_batch, result)
+    return (map_batch.asNondeterministic() if feeds_python else map_batch)(readable(text))
 
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:

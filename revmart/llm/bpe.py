@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from revmart.llm.batches import BATCH_BYTES, binary_array, block_udf, blocks, edges_of, readable, utf8_bytes
+from revmart.llm.batches import BATCH_BYTES, binary_array, blocks, edges_of, map_texts, utf8_bytes
 from revmart.llm.characters import BLANK, SPACE, byte_kinds
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -71,8 +71,7 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of ``text``, as an array of integers."""
-        # Without the mark, Spark would encode a second time for a Python function of the ids, like ``decode``.
-        return block_udf(self.encode_block, "array<int>", BATCH_BYTES).asNondeterministic()(readable(text))
+        return map_texts(text, self.encode_block, "array<int>", BATCH_BYTES, feeds_python=True)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of ``ids``. Null is empty, unknown ids are skipped, and a broken character is U+FFFD."""

@@ -77,7 +77,7 @@ class Fingerprinter:
         A text without a telling window, such as one under ``WINDOW_BYTES``, has itself as its only feature and
         so resembles just its copies. Null counts as empty.
         """
-        return map_texts(text, self._digest_block, "binary")
+        return map_texts(text, self._digest_block, "binary", feeds_python=True)
 
     def _digest_block(self, texts: pa.Array) -> pa.Array:
         data, edges = utf8_bytes(texts)

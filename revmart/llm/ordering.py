@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from revmart.operators.frames import materialize
 
-_ARCS_PER_PARTITION = 16
+_ARCS_PER_PARTITION = 32
 _LOWEST_ID = -(2**63)
 
 
@@ -38,46 +38,32 @@ def totals_before(
     return ranged.join(carried, "_part").withColumns(summed).drop("_range", "_part")
 
 
-class Ring:
-    """Documents by descending ``doc_id``, the first following the last, so that each can look at the next.
+def with_following(docs: DataFrame, *columns: str) -> DataFrame:
+    """``doc_id`` and ``columns``, and as the struct ``following`` the same of the document with the next lower id.
 
-    The ring is cut into arcs at a sample of the ids, about ``_ARCS_PER_PARTITION`` per shuffle partition, and
-    each arc borrows the first document of the following one. The texts are thus shuffled once and never
-    joined. Null ids come last, and rows with one id go by a hash of their text.
-
-    Attributes:
-        rows: ``doc_id`` and ``text`` with working columns, borrowed rows included. Add columns to it, using
-            ``following``, and pass the result to ``own_rows``.
+    The documents form a ring, in which the highest follows the lowest. Null ids come last, and rows with one id go
+    by a hash of their columns. The ring is cut into arcs at a sample of the ids, about ``_ARCS_PER_PARTITION`` per
+    shuffle partition, and each arc borrows the first row of the next. So the rows are shuffled once, and not joined.
     """
+    own = F.struct("doc_id", *columns).alias("own")
+    placed = docs.select(own, F.coalesce("doc_id", F.lit(_LOWEST_ID)).alias("place"), F.xxhash64(own).alias("tie"))
+    heads = _arc_heads(placed.select("place"))
 
-    def __init__(self, docs: DataFrame) -> None:
-        placed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(_LOWEST_ID)).alias("_place"))
-        heads = _arc_heads(placed.select("_place"))
-
-        @F.arrow_udf("array<long>")
-        def own_and_borrowing_arc(places: pa.Array) -> pa.Array:
-            own = np.searchsorted(heads, places.to_numpy())
-            lent = heads[own] == places.to_numpy()
-            return pa.array([[arc, (arc + 1) % len(heads)][: 1 + is_lent] for arc, is_lent in zip(own, lent)])
-
-        arcs = F.posexplode_outer(own_and_borrowing_arc("_place")).alias("_borrowed", "_arc")
-        self.rows = placed.select("*", F.xxhash64("text").alias("_tie"), arcs).repartition("_arc")
-
-    @staticmethod
-    def following(column: str) -> Column:
-        """The value of ``column`` in the next document."""
-        return F.lead(column).over(Window.partitionBy("_arc").orderBy("_borrowed", F.desc("_place"), "_tie"))
+    @F.arrow_udf("array<long>")
+    def own_and_borrowing_arc(places: pa.Array) -> pa.Array:
+        arcs = np.searchsorted(heads, places.to_numpy())
+        lent = heads[arcs] == places.to_numpy()
+        return pa.array([[arc, (arc + 1) % len(heads)][: 1 + is_lent] for arc, is_lent in zip(arcs, lent)])
 
-    @staticmethod
-    def own_rows(rows: DataFrame) -> DataFrame:
-        """One row per document again."""
-        return rows.where("_borrowed = 0").drop("_place", "_tie", "_borrowed", "_arc")
+    in_arcs = placed.select("*", F.posexplode_outer(own_and_borrowing_arc("place")).alias("borrowed", "arc"))
+    following = F.lead("own").over(Window.partitionBy("arc").orderBy("borrowed", F.desc("place"), "tie"))
+    return in_arcs.withColumn("following", following).where("borrowed = 0").select("own.*", "following")
 
 
 def _arc_heads(places: DataFrame) -> np.ndarray:
     """The greatest id of each arc, ascending."""
-    count, greatest = places.agg(F.count("*"), F.max("_place")).first()
+    count, greatest = places.agg(F.count("*"), F.max("place")).first()
     arcs = _ARCS_PER_PARTITION * int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    drawn = F.pmod(F.xxhash64("_place"), F.lit(max(_ARCS_PER_PARTITION, count // arcs))) == 0
-    heads = places.where(drawn | (F.col("_place") == greatest)).distinct().collect()
-    return np.sort(np.array([place for (place,) in heads], np.int64))
+    drawn = F.pmod(F.xxhash64("place"), F.lit(max(_ARCS_PER_PARTITION, count // arcs))) == 0
+    heads = places.where(drawn | (F.col("place") == greatest)).distinct()
+    return np.sort(heads.toArrow()["place"].to_numpy())

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from revmart.llm.batches import blocks, map_texts, whole_groups
 from revmart.llm.components import connected_components, least_in_component
-from revmart.llm.ordering import Ring, totals_before
+from revmart.llm.ordering import totals_before, with_following
 from revmart.llm.selection import bounded_sample
 from tests.comparison import assert_rows, rows_of
-from tests.llm.corpus import TEXTS, smallest_reachable
+from tests.llm.corpus import TEXTS, smallest_reachable, with_clashing_columns
 from tests.query_plans import final_plan
 
 
@@ -47,16 +47,13 @@ def test_totals_carry_on_across_ranges_and_start_anew_in_each_group(frame):
 @pytest.mark.parametrize("count", [0, 1, 2, 400])
 def test_each_document_in_a_ring_sees_the_next_lower_id(frame, count):
     ids = sorted(random.Random(count).sample(range(-(2**61), 2**61), count), reverse=True)
-    ring = Ring(frame(TEXTS, [(doc_id, "same") for doc_id in ids]))
-    found = ring.own_rows(ring.rows.withColumn("next_id", ring.following("doc_id")))
-    assert_rows(found.drop("text"), list(zip(ids, ids[1:] + ids[:1])))
+    ring = with_following(with_clashing_columns(frame(TEXTS, [(doc_id, "same") for doc_id in ids])), "text")
+    assert_rows(ring.select("doc_id", "following.doc_id"), list(zip(ids, ids[1:] + ids[:1])))
 
 
 def test_a_ring_with_repeated_and_null_ids_still_visits_every_row_once(frame):
     rows = [(number % 40 or None, f"text {number % 100}") for number in range(300)]
-    ring = Ring(frame(TEXTS, rows))
-    following = {f"next_{column}": ring.following(column) for column in ("doc_id", "text")}
-    assert_rows(ring.own_rows(ring.rows.withColumns(following)).select(*following), rows)
+    assert_rows(with_following(frame(TEXTS, rows), "text").select("following.*"), rows)
 
 
 def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
