@@ -19,17 +19,21 @@ from pyspark.sql import functions as F
 from revmart.llm.batches import edges_of, limit_batches, whole_groups
 from revmart.llm.components import least_in_component, unite
 from revmart.llm.hashing import scramble
-from revmart.operators.frames import materialize
-from revmart.operators.skew import splittable_join
+from revmart.llm.selection import bounded_sample
+from revmart.operators.frames import aggregate, materialize
+from revmart.operators.skew import MAX_BROADCAST_HASHES, splittable_join
 
 THRESHOLD = 0.95
 RECALL = 0.995
 SLICE_SIZE = 1024
+# A group of near copies is a crowd if a sample of this many distinct vectors has a few of its members.
+CROWD_SAMPLE = 2048
 
+_MIN_SAMPLED_MEMBERS = 8
+_NO_CROWD = -1
 _CELL_WIDTH_IN_RADII = 4
 _STRANGERS_PER_BUCKET = 128
 _MIN_PROJECTIONS = 4
-_MAX_BROADCAST_BUCKETS = 1_000_000
 # Vectors and directions are rounded to this grid, on which projections are exact and so alike in every task.
 _GRID = 2.0**-20
 
@@ -86,6 +90,10 @@ def near_duplicate_vectors(
     slices, and each two slices are compared in a task of their own. Tasks return counts and a spanning forest,
     never the pairs.
 
+    So that a very large group of near copies does not cost its size squared, each member's exact cosine with the
+    group's centre is taken. Those within half the threshold's angle form a crowd: by the triangle inequality they
+    are all linked, and the tables need only compare them with the vectors outside it.
+
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do
     vectors of different lengths link. Every row counts as a vector, even if it is repeated or has no id. An
     empty table gives no rows.
@@ -102,10 +110,12 @@ def near_duplicate_vectors(
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     family = StableHash.design(nodes.count(), threshold, recall, seed)
+    nodes = _with_crowds(nodes, threshold)
     tile = ["table", "key", "low_slice", "high_slice"]
     members = _tile_members(nodes, family, slice_size).repartition(*tile).sortWithinPartitions(*tile, "node")
     compare = partial(_compare_tiles, tile=tile, family=family, threshold=threshold)
-    found = materialize(members.mapInArrow(compare, "node long, root long, links long"))
+    in_tiles = members.mapInArrow(compare, "node long, root long, links long")
+    found = materialize(in_tiles.unionByName(_links_in_crowds(nodes)))
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     labels = least_in_component(nodes.select("node", "component_id"), found.where("root < node"), "component_id")
@@ -121,26 +131,78 @@ def _has_direction(embedding: Column) -> Column:
     return F.coalesce(finite & F.exists(embedding, lambda component: component != 0), F.lit(False))
 
 
+def _with_crowds(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Add the number of each node's ``crowd``, or ``_NO_CROWD``. The sample only saves work; it decides no link."""
+    sample = bounded_sample(nodes.select("embedding"), "embedding", CROWD_SAMPLE).toArrow()
+    centres = []
+    for _, units in _units_by_length(sample["embedding"].combine_chunks()):
+        linked = units @ units.T >= threshold
+        while (neighbours := linked.sum(axis=1)).max() >= _MIN_SAMPLED_MEMBERS:
+            group = np.flatnonzero(linked[neighbours.argmax()])
+            centres.extend(_units(units[group].sum(axis=0, keepdims=True)))
+            linked[group] = linked[:, group] = False
+    if not centres:
+        return nodes.withColumn("crowd", F.lit(_NO_CROWD))
+    cosine_of_half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    @F.arrow_udf("long")
+    def crowd(embeddings: pa.Array) -> pa.Array:
+        numbers = np.full(len(embeddings), _NO_CROWD)
+        for rows, units in _units_by_length(embeddings):
+            for number, centre in enumerate(centres):
+                if len(centre) == units.shape[1]:
+                    numbers[rows[units @ centre >= cosine_of_half_angle]] = number
+        return pa.array(numbers)
+
+    return materialize(nodes.withColumn("crowd", crowd("embedding")))
+
+
+def _links_in_crowds(nodes: DataFrame) -> DataFrame:
+    members = nodes.where(F.col("crowd") != _NO_CROWD)
+    crowds = aggregate(members, ["crowd"], root="min(node)", rows="sum(copies)")
+    # The size of the sample bounds the number of crowds.
+    return members.join(F.broadcast(crowds), "crowd").selectExpr("node", "root", "rows - copies AS links")
+
+
 def _tile_members(nodes: DataFrame, family: StableHash, slice_size: int) -> DataFrame:
-    """Each vector once per table, and in a crowded bucket once for every slice that its own must meet."""
+    """Each vector once per table, and in a large bucket once for every slice that its own must meet.
+
+    The bucket's largest crowd has slices of its own, which come after the others and need not meet each other.
+    """
 
     @F.arrow_udf("array<long>")
     def table_keys(embeddings: pa.Array) -> pa.Array:
-        lengths = embeddings.value_lengths().to_numpy()
         keys = np.empty((len(embeddings), family.tables), np.int64)
-        for length in np.unique(lengths):
-            alike = embeddings.filter(lengths == length).flatten().to_numpy().reshape(-1, length)
-            keys[lengths == length] = family.keys(_units(alike), family.planes(length))
+        for rows, units in _units_by_length(embeddings):
+            keys[rows] = family.keys(units, family.planes(units.shape[1]))
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * family.tables, keys.ravel())
 
     hashed = F.posexplode_outer(table_keys("embedding")).alias("table", "key")
-    members = nodes.select("node", "copies", "embedding", hashed)
-    sizes = members.groupBy("table", "key").agg(F.ceil(F.count("*") / slice_size).cast("int").alias("slices"))
-    crowded = materialize(sizes.where("slices > 1"))
-    if crowded.count() <= _MAX_BROADCAST_BUCKETS:
-        crowded = F.broadcast(crowded)
-    sliced = members.join(crowded, ["table", "key"], "left").fillna({"slices": 1})
-    paired = sliced.selectExpr("*", "pmod(hash(node), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
+    members = nodes.select("node", "copies", "crowd", "embedding", hashed)
+    buckets = aggregate(
+        aggregate(members, ["table", "key", "crowd"], size="count(*)"),
+        ["table", "key"],
+        size="sum(size)",
+        main=f"max(struct(size, crowd)) FILTER (WHERE crowd != {_NO_CROWD})",
+    )
+    large = materialize(
+        buckets.where(f"size > {slice_size}").selectExpr(
+            "table",
+            "key",
+            "main.crowd AS main_crowd",
+            f"int(ceil(main.size / {slice_size})) AS crowd_slices",
+            f"int(ceil((size - coalesce(main.size, 0)) / {slice_size})) AS slices",
+        )
+    )
+    if large.count() <= MAX_BROADCAST_HASHES:
+        large = F.broadcast(large)
+    sliced = members.join(large, ["table", "key"], "left").fillna({"slices": 1, "crowd_slices": 0})
+    # A bucket that is all one crowd has nothing left to compare.
+    paired = sliced.where("slices > 0").selectExpr(
+        "*",
+        "IF(crowd = main_crowd, slices + pmod(hash(node), crowd_slices), pmod(hash(node), slices)) AS own",
+        "explode(sequence(0, slices - 1 + IF(crowd = main_crowd, 0, crowd_slices))) AS other",
+    )
     return paired.selectExpr(
         *members.columns, "own", "least(own, other) AS low_slice", "greatest(own, other) AS high_slice"
     )
@@ -152,8 +214,8 @@ def _compare_tiles(
     """For each member with links in a tile: how many rows it links to there, and its root in their forest."""
     planes = cache(family.planes)
     for members, edges in whole_groups(batches, tile):
-        nodes, copies, tables, own, low, high = (
-            members[name].to_numpy() for name in ("node", "copies", "table", "own", "low_slice", "high_slice")
+        nodes, copies, crowds, own, tables, _, low, high = (
+            members[name].to_numpy() for name in ("node", "copies", "crowd", "own", *tile)
         )
         components = members["embedding"].flatten().to_numpy()
         vector_edges = edges_of(members["embedding"].value_lengths().to_numpy())
@@ -163,6 +225,8 @@ def _compare_tiles(
                 continue
             units = _units(components[vector_edges[start] : vector_edges[end]].reshape(end - start, -1))
             left, right = _close_pairs(units, own[start:end] == low[start], own[start:end] == high[start], threshold)
+            is_unknown = (crowds[start + left] != crowds[start + right]) | (crowds[start + left] == _NO_CROWD)
+            left, right = left[is_unknown], right[is_unknown]
             if not len(left):
                 continue
             # A pair belongs to the first table in which it meets, so it is counted once.
@@ -185,6 +249,14 @@ def _close_pairs(
     return left[once], right[once]
 
 
+def _units_by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the positions of its vectors and a matrix of their directions."""
+    lengths = embeddings.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, _units(embeddings.take(rows).flatten().to_numpy().reshape(-1, length))
+
+
 def _units(vectors: np.ndarray) -> np.ndarray:
     """The rows at length 1, first scaled by a power of two so that their squares neither overflow nor vanish."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))

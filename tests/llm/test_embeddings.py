@@ -1,8 +1,10 @@
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from revmart.llm import embeddings
 from revmart.llm.embeddings import StableHash, near_duplicate_vectors
 from tests.comparison import assert_rows
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
@@ -41,7 +43,7 @@ def test_tables_for_any_size_keep_their_recall_and_part_strangers(vectors):
 def test_copies_crowds_and_chains_equal_brute_force(frame, slice_size):
     random = np.random.default_rng(2)
     strangers = units(random.normal(size=(100, 24)))
-    crowd = turned(random, np.repeat(strangers[:1], 90, axis=0), 0.975)
+    crowd = np.vstack([turned(random, np.repeat(strangers[:1], 45, axis=0), cosine) for cosine in (0.97, 0.99)])
     chain = [math.cos(step / 5) * strangers[1] + math.sin(step / 5) * strangers[2] for step in range(8)]
     vectors = np.vstack([strangers, crowd, chain, [crowd[0]] * 40, 3 * strangers[3:9]])
     vectors = random.permutation(np.vstack([vectors, turned(random, strangers[10:40], 0.95 - 1e-9)]))
@@ -49,6 +51,17 @@ def test_copies_crowds_and_chains_equal_brute_force(frame, slice_size):
     assert_rows(near_duplicate_vectors(rows, recall=1 - 1e-7, slice_size=slice_size), brute_force(vectors))
 
 
+def test_a_third_of_all_rows_as_near_copies_is_counted_without_comparing_its_slices(frame):
+    random = np.random.default_rng(4)
+    strangers = units(random.normal(size=(6000, 64)))
+    vectors = np.vstack([strangers, turned(random, np.repeat(strangers[:1], 2999, axis=0), 0.997)]).tolist()
+    with mock.patch.object(embeddings, "_tile_members", wraps=embeddings._tile_members) as tiling:
+        found = near_duplicate_vectors(frame(SCHEMA, list(enumerate(vectors))), slice_size=256)
+    assert_rows(found.groupBy("n_links", "kept").count(), [(0, True, 5999), (2999, True, 1), (2999, False, 2999)])
+    _, family, _ = tiling.call_args.args
+    assert embeddings._tile_members(*tiling.call_args.args).count() < 1.2 * family.tables * len(vectors)
+
+
 def test_recall_just_above_the_threshold(frame):
     random = np.random.default_rng(3)
     originals = units(random.normal(size=(1000, 64)))
