@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revmart.functions.literals import date_literal
 from revmart.operators.frames import aggregate, join_groups
 from revmart.operators.skew import MAX_BROADCAST_HASHES
 from revmart.sources.table import Partitioning, Table
@@ -78,7 +79,8 @@ def not_yet_stored(rows: DataFrame, keys: Sequence[str], *tables: Table, day: st
     for table in existing:
         stored = table.read({row.partition for row in days} if day else None)
         if day:
-            stored = stored.where(F.col(day).isin([row.day for row in days if row.day]) | F.isnull(day))
+            dates = ", ".join(["NULL", *(date_literal(row.day) for row in days if row.day)])
+            stored = stored.where(f"{day} IN ({dates}) OR {day} IS NULL")
         if sum(row.size for row in days) <= MAX_BROADCAST_HASHES:
             stored = stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
         rows = join_groups(rows, stored.selectExpr(*keys), keys, "left_anti")

@@ -145,20 +145,25 @@ def account_timelines(versions: History, open_versions: DataFrame) -> History:
     return replace(versions, rows=union_all([flagged.select(*unversioned.columns, "account_key"), unversioned]))
 
 
-def subscription_fact(subscriptions: DataFrame, timelines: History, with_rate: RateLookup) -> DataFrame:
-    """Monthly recurring charges with their ARR, USD amounts and the account version at billing time.
+def versioned_charges(subscriptions: DataFrame, versions: History, with_rate: RateLookup, *columns: str) -> DataFrame:
+    """Monthly recurring charges with their ARR, USD amounts, and the key and ``columns`` of the account version.
 
     Every charge stays, repeats included. It has no version if none holds its billing date, and appears once
-    per version if several do. ``is_active_account`` is the account's status today, in all of its months.
+    per version if several do.
     """
-    placed = subscriptions.selectExpr("*", f"coalesce({SUBSCRIPTION_LINE.day}, {BEFORE_ALL_DAYS}) AS lookup_day")
-    charges = timelines.attach(placed, "lookup_day", "account_key", "is_live").selectExpr(
+    placed = subscriptions.selectExpr(
         "*",
         "mrr_amount * 12 AS arr_amount",
         "created_at AS created_date",
-        "coalesce(is_live, false) AS is_active_account",
+        f"coalesce({SUBSCRIPTION_LINE.day}, {BEFORE_ALL_DAYS}) AS lookup_day",
     )
-    return SUBSCRIPTION_LINE.in_usd(charges, with_rate).selectExpr(*SUBSCRIPTION_LINE.columns)
+    return SUBSCRIPTION_LINE.in_usd(versions.attach(placed, "lookup_day", "account_key", *columns), with_rate)
+
+
+def subscription_fact(subscriptions: DataFrame, timelines: History, with_rate: RateLookup) -> DataFrame:
+    """The versioned charges with ``is_active_account``, the account's status today, in all of its months."""
+    charges = versioned_charges(subscriptions, timelines, with_rate, "is_live")
+    return charges.withColumn("is_active_account", F.isnotnull("is_live")).selectExpr(*SUBSCRIPTION_LINE.columns)
 
 
 def without_redeliveries(rows: DataFrame, *columns: str) -> DataFrame:

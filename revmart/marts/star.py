@@ -60,16 +60,25 @@ class StarSchema:
         """Compute ``mart`` from the tables it depends on, even if a copy of it is stored."""
         return MART_TABLES[mart](self)
 
-    def fact(self, name: str, versioned: bool = True) -> DataFrame:
+    def fact(self, name: str, versioned: bool = True, with_status: bool = False) -> DataFrame:
         """A fact in the form that is cheapest to query.
 
         A stored fact has its partition number as an extra column. A derived one lacks ``account_key``, and
-        so saves a join, where it need not be ``versioned``.
+        so saves a join, where it need not be ``versioned``; and it has ``is_active_account`` only ``with_status``.
         """
         if stored := self.warehouse.find(MARTS, name):
             return self._once(f"numbered {name}", stored.read_numbered)
+        if name == "fact_subscriptions" and not with_status:
+            return self.charges
         return self[name] if versioned or name not in _UNVERSIONED_FACTS else _UNVERSIONED_FACTS[name](self)
 
+    @cached_property
+    def charges(self) -> DataFrame:
+        """``fact_subscriptions`` for queries that do not need ``is_active_account``, which is then not derived."""
+        if self.is_stored("fact_subscriptions"):
+            return self["fact_subscriptions"]
+        return facts.versioned_charges(self["stg_subscriptions"], self.account_history, self.with_spot_rate)
+
     @cached_property
     def account_history(self) -> History:
         """Account versions as ranges per ``account_id``."""
@@ -154,9 +163,7 @@ MART_TABLES: dict[str, Callable[[StarSchema], DataFrame]] = {
     "fact_subscriptions": lambda star: star.subscription_fact(star["stg_subscriptions"]),
     "fact_usage_daily": lambda star: star.usage_fact(star["stg_usage_daily"]),
     "fact_services_milestones": lambda star: star.services_fact(star["stg_services_milestones"]),
-    "fact_hierarchy_rollup": lambda star: hierarchy.revenue_rollup(
-        star["fact_subscriptions"], star["dim_account_hierarchy"]
-    ),
+    "fact_hierarchy_rollup": lambda star: hierarchy.revenue_rollup(star.charges, star["dim_account_hierarchy"]),
 }
 
 # The input tables and marts that each mart is made from. Every mart comes after those it reads.

@@ -60,7 +60,7 @@ def backdated_version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     star = StarSchema(spark, data_dir)
     backdated = star["dim_accounts"].where("is_backdated")
     billed = aggregate(
-        star["fact_subscriptions"],
+        star.charges,
         ["account_key", "billing_month"],
         charges="count(*)",
         mrr_usd="sum(mrr_amount_usd)",

@@ -19,7 +19,7 @@ def semi_additive_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     star = StarSchema(spark, data_dir)
     per_account = aggregate(
-        star["fact_subscriptions"].where("billing_month IS NOT NULL"),
+        star.charges.where("billing_month IS NOT NULL"),
         ["account_id", "account_key", f"{month_start('billing_month')} AS month"],
         mrr_usd="sum(mrr_amount_usd)",
     )
@@ -42,7 +42,7 @@ def semi_additive_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_vs_correct(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sum of account counts per month, product or segment overstates the count for the year."""
     star = StarSchema(spark, data_dir)
-    billed = star["fact_subscriptions"].where("account_id IS NOT NULL AND billing_month IS NOT NULL")
+    billed = star.charges.where("account_id IS NOT NULL AND billing_month IS NOT NULL")
     # A bit per month lets a whole year of charges travel through the join as one row.
     yearly = aggregate(
         billed,
@@ -81,7 +81,7 @@ def mrr_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     first_day, last_day = date_literal(star.settings.calendar_start), date_literal(star.settings.calendar_end)
     billing_year = f"IF(billing_month BETWEEN {first_day} AND {last_day}, year(billing_month), NULL)"
     per_account = aggregate(
-        star["fact_subscriptions"],
+        star.charges,
         [f"{billing_year} AS billing_year", "product_id", "account_id", "account_key"],
         mrr_usd="sum(mrr_amount_usd)",
         charges="count(*)",

@@ -29,7 +29,7 @@ def fx_contract_vs_spot(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = rates_into_usd(star["stg_fx_rates"], "CONTRACT").where("rate IS NOT NULL")
     contract_rates = latest_per_key(delivered, ["currency", "rate_date"], ["rate_id"])
     per_signing_day = aggregate(
-        star["fact_subscriptions"],
+        star.charges,
         ["billing_month", "currency", "created_date"],
         charges="count(*)",
         mrr="sum(mrr_amount)",

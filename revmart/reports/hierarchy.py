@@ -119,4 +119,4 @@ def hierarchy_as_reported_rollup(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _billed_per_account(star: StarSchema) -> DataFrame:
-    return aggregate(star["fact_subscriptions"], ["account_id", "billing_month"], usd="sum(mrr_amount_usd)")
+    return aggregate(star.charges, ["account_id", "billing_month"], usd="sum(mrr_amount_usd)")

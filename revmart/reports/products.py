@@ -58,7 +58,7 @@ def bundle_discount_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     in_force = holdings.resolved("bridge_id", "discount_pct", "is_bundled")
     # Exact sums per discount come first, so floating point only sees a few terms per product.
     per_discount = aggregate(
-        in_force.attach(star["fact_subscriptions"], "billing_month", "discount_pct", "is_bundled"),
+        in_force.attach(star.charges, "billing_month", "discount_pct", "is_bundled"),
         ["product_id", "is_bundled", "IF(discount_pct < 1, discount_pct, NULL) AS discount"],
         charges="count(*)",
         net_usd="sum(mrr_amount_usd)",

@@ -110,7 +110,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_months(star: StarSchema) -> DataFrame:
     """One row per account and calendar ``month`` in which it was billed, with its ``mrr_usd``."""
-    billed = _dated_charges(star["fact_subscriptions"])
+    billed = _dated_charges(star.charges)
     return _numbered(aggregate(billed, ["account_id", "month"], mrr_usd="coalesce(sum(mrr_amount_usd), 0)"))
 
 

@@ -79,7 +79,7 @@ def revenue_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     star = StarSchema(spark, data_dir)
     billed = aggregate(
-        star["fact_subscriptions"],
+        star.charges,
         ["account_id", "billing_month"],
         charges="count(*)",
         mrr_usd="sum(mrr_amount_usd)",

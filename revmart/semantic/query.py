@@ -157,7 +157,9 @@ def _aggregate_fact(star: StarSchema, fact: str, names: list[str], request: _Sli
     secure_early = policy.applies_to_readings(fact, role)
     secure_late = policy.restricts(role) and not secure_early
 
-    rows = policy.secured(fact, role, versioned) if secure_early else star.fact(fact, versioned)
+    partials = {name: METRICS[name].partial for name in names if METRICS[name].partial}
+    with_status = any("is_active_account" in partial for partial in partials.values())
+    rows = policy.secured(fact, role, versioned) if secure_early else star.fact(fact, versioned, with_status)
     rows = rows.selectExpr("*", *_aliased(request.used_from(fact)))
     for table in calendars:
         rows = _with_calendar(rows, fact, _lookup(star, table, links[table], request), links[table])
@@ -169,7 +171,6 @@ def _aggregate_fact(star: StarSchema, fact: str, names: list[str], request: _Sli
         *(column for name in names for column in METRICS[name].grain),
         *([SECURED_COLUMNS[fact]] if secure_late else []),
     ]
-    partials = {name: METRICS[name].partial for name in names if METRICS[name].partial}
     combined = aggregate(rows, list(dict.fromkeys(grain)), _rows="count(*)", **partials)
 
     if secure_late:
