@@ -10,7 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 17
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 22
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -41,7 +41,10 @@ def map_texts(
 
     @F.arrow_udf(result)
     def map_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(block) for block in blocks(texts, block_bytes)])
+        values = pa.concat_arrays([compute(block) for block in blocks(texts, block_bytes)])
+        # Workers outlive their task, and would otherwise hold on to their peak while idle.
+        pa.default_memory_pool().release_unused()
+        return values
 
     limit_batches(SparkSession.active())
     return (map_batch.asNondeterministic() if feeds_python else map_batch)(readable(text))

@@ -27,6 +27,8 @@ MAX_EXAMPLES = 20_000
 _EXAMPLES_PER_TASK = 4000
 # About the strength of an n-gram that occurs once in a text of ordinary length.
 _SMOOTHING = 0.25
+# Strengths are summed in whole steps, and so alike in any order.
+_STEPS = 1024
 
 
 class ScaledNgrams:
@@ -129,15 +131,14 @@ def _telling_ngrams(examples: DataFrame, limit: int) -> ScaledNgrams:
 
 
 def _sum_strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    clean, toxic = np.zeros((2, 1 << HASH_BITS))
+    sums = np.zeros((2, 1 << HASH_BITS), np.uint32)
     for batch in batches:
-        for is_toxic, of_class in ((False, clean), (True, toxic)):
+        for is_toxic, of_class in enumerate(sums):
             for texts in blocks(batch["text"].filter(np.array(batch["is_toxic"]) == is_toxic)):
                 _, buckets, strengths = _ngram_strengths(texts)
-                # Multiples of 1/1024 add up exactly, and so alike in any order.
-                np.add.at(of_class, buckets, np.ceil(strengths * 1024) / 1024)
-    seen = np.flatnonzero(clean + toxic)
-    yield pa.record_batch({"bucket": seen, "toxic": toxic[seen], "clean": clean[seen]})
+                np.add.at(of_class, buckets, np.ceil(strengths * _STEPS).astype(np.uint32))
+    for seen in np.array_split(np.flatnonzero(sums.any(axis=0)), 32):
+        yield pa.record_batch({"bucket": seen, "toxic": sums[1, seen] / _STEPS, "clean": sums[0, seen] / _STEPS})
 
 
 def _vector(features: ScaledNgrams) -> Column:
