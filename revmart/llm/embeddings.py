@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revmart.llm.batches import edges_of, limit_batches, whole_groups
+from revmart.llm.batches import binary_array, edges_of, limit_batches, utf8_bytes, whole_groups
 from revmart.llm.components import least_in_component, unite
 from revmart.llm.hashing import scramble
 from revmart.llm.selection import bounded_sample
@@ -36,6 +36,11 @@ _STRANGERS_PER_BUCKET = 128
 _MIN_PROJECTIONS = 4
 # Vectors and directions are rounded to this grid, on which projections are exact and so alike in every task.
 _GRID = 2.0**-20
+# An outline has one signed byte per axis, and a unit vector along that axis has this value.
+_OUTLINE_UNIT = 127
+# A tile is two slices of a bucket. A member's side has a bit for each of them that it belongs to.
+_TILE = ("table", "key", "low_slice", "high_slice")
+_LOW, _HIGH = 1, 2
 
 
 @dataclass(frozen=True)
@@ -90,6 +95,10 @@ def near_duplicate_vectors(
     slices, and each two slices are compared in a task of their own. Tasks return counts and a spanning forest,
     never the pairs.
 
+    The tables hold only a short outline of each vector, which proves most members of a bucket to be too far apart
+    and rules out no link. The others form shortlists. Whole vectors are shuffled just for these, and once for a
+    shortlist that many tables agree on.
+
     So that a very large group of near copies does not cost its size squared, each member's exact cosine with the
     group's centre is taken. Those within half the threshold's angle form a crowd: by the triangle inequality they
     are all linked, and the tables need only compare them with the vectors outside it.
@@ -110,12 +119,14 @@ def near_duplicate_vectors(
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     family = StableHash.design(nodes.count(), threshold, recall, seed)
-    nodes = _with_crowds(nodes, threshold)
-    tile = ["table", "key", "low_slice", "high_slice"]
-    members = _tile_members(nodes, family, slice_size).repartition(*tile).sortWithinPartitions(*tile, "node")
-    compare = partial(_compare_tiles, tile=tile, family=family, threshold=threshold)
-    in_tiles = members.mapInArrow(compare, "node long, root long, links long")
-    found = materialize(in_tiles.unionByName(_links_in_crowds(nodes)))
+    sampled = _sampled_units(nodes)
+    nodes = _with_crowds(nodes, sampled, threshold)
+    members = _tile_members(nodes.withColumn("outline", _outline(sampled)), family, slice_size)
+    listed = _shortlists(members, threshold).join(nodes.drop("component_id"), "node")
+    listed = listed.repartition("shortlist").sortWithinPartitions("shortlist", "table", "node")
+    compare = partial(_compare_shortlists, family=family, threshold=threshold)
+    checked = listed.mapInArrow(compare, "node long, root long, links long")
+    found = materialize(checked.unionByName(_links_in_crowds(nodes)))
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     labels = least_in_component(nodes.select("node", "component_id"), found.where("root < node"), "component_id")
@@ -131,11 +142,44 @@ def _has_direction(embedding: Column) -> Column:
     return F.coalesce(finite & F.exists(embedding, lambda component: component != 0), F.lit(False))
 
 
-def _with_crowds(nodes: DataFrame, threshold: float) -> DataFrame:
-    """Add the number of each node's ``crowd``, or ``_NO_CROWD``. The sample only saves work; it decides no link."""
+def _sampled_units(nodes: DataFrame) -> list[np.ndarray]:
+    """The directions of at most ``CROWD_SAMPLE`` nodes, by length. The sample only saves work; it decides no link."""
     sample = bounded_sample(nodes.select("embedding"), "embedding", CROWD_SAMPLE).toArrow()
+    return [units for _, units in _units_by_length(sample["embedding"].combine_chunks())]
+
+
+def _outline(sampled: list[np.ndarray]) -> Column:
+    """The rounded coordinates of ``embedding``'s direction on the few axes along which the sample varies most.
+
+    The axes are orthonormal, so apart from the rounding two outlines are never further apart than their vectors.
+    """
+
+    def width(length: int) -> int:
+        return min(length, 16 + length // 8)
+
+    axes = {}
+    for units in sampled:
+        principal = np.linalg.svd(units - units.mean(axis=0), full_matrices=False).Vh
+        axes[units.shape[1]] = principal[: width(units.shape[1])].T.copy()
+
+    @F.arrow_udf("binary")
+    def outline(embeddings: pa.Array) -> pa.Array:
+        positions, outlines = [], []
+        for rows, units in _units_by_length(embeddings):
+            length = units.shape[1]
+            coordinates = units @ axes[length] if length in axes else units[:, : width(length)]
+            rounded = np.rint(coordinates * _OUTLINE_UNIT).astype(np.int8)
+            positions.append(rows)
+            outlines.append(binary_array(rounded.ravel(), np.arange(len(rows) + 1) * rounded.shape[1]))
+        return pa.concat_arrays(outlines).take(np.concatenate(positions).argsort())
+
+    return outline("embedding")
+
+
+def _with_crowds(nodes: DataFrame, sampled: list[np.ndarray], threshold: float) -> DataFrame:
+    """Add the number of each node's ``crowd``, or ``_NO_CROWD``."""
     centres = []
-    for _, units in _units_by_length(sample["embedding"].combine_chunks()):
+    for units in sampled:
         linked = units @ units.T >= threshold
         while (neighbours := linked.sum(axis=1)).max() >= _MIN_SAMPLED_MEMBERS:
             group = np.flatnonzero(linked[neighbours.argmax()])
@@ -165,20 +209,18 @@ def _links_in_crowds(nodes: DataFrame) -> DataFrame:
 
 
 def _tile_members(nodes: DataFrame, family: StableHash, slice_size: int) -> DataFrame:
-    """Each vector once per table, and in a large bucket once for every slice that its own must meet.
+    """Each outline once per table, and in a large bucket once for every slice that its own must meet.
 
     The bucket's largest crowd has slices of its own, which come after the others and need not meet each other.
     """
 
     @F.arrow_udf("array<long>")
     def table_keys(embeddings: pa.Array) -> pa.Array:
-        keys = np.empty((len(embeddings), family.tables), np.int64)
-        for rows, units in _units_by_length(embeddings):
-            keys[rows] = family.keys(units, family.planes(units.shape[1]))
+        keys = _table_keys(embeddings, family)
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * family.tables, keys.ravel())
 
     hashed = F.posexplode_outer(table_keys("embedding")).alias("table", "key")
-    members = nodes.select("node", "copies", "crowd", "embedding", hashed)
+    members = nodes.select("node", "crowd", "outline", hashed)
     buckets = aggregate(
         aggregate(members, ["table", "key", "crowd"], size="count(*)"),
         ["table", "key"],
@@ -204,33 +246,63 @@ def _tile_members(nodes: DataFrame, family: StableHash, slice_size: int) -> Data
         "explode(sequence(0, slices - 1 + IF(crowd = main_crowd, 0, crowd_slices))) AS other",
     )
     return paired.selectExpr(
-        *members.columns, "own", "least(own, other) AS low_slice", "greatest(own, other) AS high_slice"
+        *members.columns,
+        f"IF(own <= other, {_LOW}, 0) + IF(own >= other, {_HIGH}, 0) AS side",
+        "least(own, other) AS low_slice",
+        "greatest(own, other) AS high_slice",
     )
 
 
-def _compare_tiles(
-    batches: Iterator[pa.RecordBatch], tile: list[str], family: StableHash, threshold: float
+def _shortlists(members: DataFrame, threshold: float) -> DataFrame:
+    """The members (shortlist, node, side) of each set in a tile that close outlines connect.
+
+    A shortlist is named by a hash of its members and their sides, and is kept for the first ``table`` that has it.
+    """
+    in_tiles = members.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    screen = partial(_screen_tiles, radius=math.sqrt(2 - 2 * threshold))
+    listed = in_tiles.mapInArrow(screen, "shortlist long, node long, side int, table int")
+    return aggregate(listed, ["shortlist", "node", "side"], table="min(table)")
+
+
+def _screen_tiles(batches: Iterator[pa.RecordBatch], radius: float) -> Iterator[pa.RecordBatch]:
+    for members, edges in whole_groups(batches, _TILE):
+        nodes, crowds, sides = (members[name].to_numpy() for name in ("node", "crowd", "side"))
+        coordinates, outline_edges = utf8_bytes(members["outline"])
+        roots = np.arange(len(nodes))
+        for start, end in pairwise(edges):
+            if end - start < 2:
+                continue
+            points = coordinates[outline_edges[start] : outline_edges[end]].view(np.int8).reshape(end - start, -1)
+            low, high = (points[on_side].astype(np.float32) for on_side in _on_sides(sides[start:end]))
+            squared_distances = (low * low).sum(axis=1, keepdims=True) + (high * high).sum(axis=1) - 2 * low @ high.T
+            # Rounding changes the difference of two outlines by at most 1 on each axis.
+            reach = _OUTLINE_UNIT * radius + math.sqrt(points.shape[1] + 1)
+            left, right = _open_pairs(squared_distances <= reach**2, sides[start:end], crowds[start:end])
+            roots[start:end] = start + unite(np.arange(end - start), left, right)
+        names = np.zeros(len(nodes), np.uint64)
+        np.add.at(names, roots, scramble(scramble(nodes.astype(np.uint64)) + sides.astype(np.uint64)))
+        named = {"shortlist": names[roots].view(np.int64), "node": nodes, "side": sides, "table": members["table"]}
+        yield pa.record_batch(named).filter(np.bincount(roots)[roots] > 1)
+
+
+def _compare_shortlists(
+    batches: Iterator[pa.RecordBatch], family: StableHash, threshold: float
 ) -> Iterator[pa.RecordBatch]:
-    """For each member with links in a tile: how many rows it links to there, and its root in their forest."""
-    planes = cache(family.planes)
-    for members, edges in whole_groups(batches, tile):
-        nodes, copies, crowds, own, tables, _, low, high = (
-            members[name].to_numpy() for name in ("node", "copies", "crowd", "own", *tile)
+    """For each member with links in a shortlist: how many rows it links to there, and its root in their forest."""
+    for members, edges in whole_groups(batches, ["shortlist", "table"]):
+        nodes, copies, crowds, sides, tables = (
+            members[name].to_numpy() for name in ("node", "copies", "crowd", "side", "table")
         )
         components = members["embedding"].flatten().to_numpy()
         vector_edges = edges_of(members["embedding"].value_lengths().to_numpy())
+        keys = _table_keys(members["embedding"], family)
         roots, links = nodes.copy(), np.zeros(len(nodes), np.int64)
         for start, end in pairwise(edges):
-            if end - start < 2:
-                continue
             units = _units(components[vector_edges[start] : vector_edges[end]].reshape(end - start, -1))
-            left, right = _close_pairs(units, own[start:end] == low[start], own[start:end] == high[start], threshold)
-            is_unknown = (crowds[start + left] != crowds[start + right]) | (crowds[start + left] == _NO_CROWD)
-            left, right = left[is_unknown], right[is_unknown]
-            if not len(left):
-                continue
+            low, high = (units[on_side] for on_side in _on_sides(sides[start:end]))
+            left, right = _open_pairs(low @ high.T >= threshold, sides[start:end], crowds[start:end])
             # A pair belongs to the first table in which it meets, so it is counted once.
-            for earlier_keys in family.keys(units, planes(units.shape[1])).T[: tables[start]]:
+            for earlier_keys in keys[start:end].T[: tables[start]]:
                 is_new = earlier_keys[left] != earlier_keys[right]
                 left, right = left[is_new], right[is_new]
             np.add.at(links, start + left, copies[start + right])
@@ -239,14 +311,25 @@ def _compare_tiles(
         yield pa.record_batch({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
 
-def _close_pairs(
-    units: np.ndarray, in_low: np.ndarray, in_high: np.ndarray, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the linked pairs between two slices, or within one if they are the same; each pair once."""
-    left, right = np.nonzero(units[in_low] @ units[in_high].T >= threshold)
-    left, right = np.flatnonzero(in_low)[left], np.flatnonzero(in_high)[right]
-    once = (left < right) | ~in_high[left]
-    return left[once], right[once]
+def _on_sides(sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the members of the low slice, and those of the high one."""
+    return np.flatnonzero(sides & _LOW), np.flatnonzero(sides & _HIGH)
+
+
+def _open_pairs(is_close: np.ndarray, sides: np.ndarray, crowds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From a matrix of low by high members, the positions of the close pairs that no crowd settles; each once."""
+    left, right = (on_side[close] for on_side, close in zip(_on_sides(sides), np.nonzero(is_close)))
+    once = (left < right) | (sides[left] == _LOW)
+    is_open = once & ((crowds[left] != crowds[right]) | (crowds[left] == _NO_CROWD))
+    return left[is_open], right[is_open]
+
+
+def _table_keys(embeddings: pa.Array, family: StableHash) -> np.ndarray:
+    """For each embedding, a row with its key in each table."""
+    keys = np.empty((len(embeddings), family.tables), np.int64)
+    for rows, units in _units_by_length(embeddings):
+        keys[rows] = family.keys(units, family.planes(units.shape[1]))
+    return keys
 
 
 def _units_by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

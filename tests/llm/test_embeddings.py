@@ -70,6 +70,33 @@ def test_recall_just_above_the_threshold(frame):
     assert 980 <= found.where("NOT kept AND n_links = 1 AND component_id = vec_id - 1000").count()
 
 
+@pytest.mark.parametrize("spanned", [2, 12], ids=["in a plane", "in twelve dimensions"])
+def test_outlines_rule_out_no_link_even_where_they_show_the_whole_distance(frame, spanned):
+    random = np.random.default_rng(5)
+    originals = units(random.normal(size=(200, spanned)))
+    flat = np.vstack([originals, turned(random, originals, 0.95 + 1e-9)])
+    vectors = flat @ np.linalg.qr(random.normal(size=(64, spanned))).Q.T
+    found = near_duplicate_vectors(frame(SCHEMA, list(enumerate(vectors.tolist()))), recall=1 - 1e-7)
+    assert_rows(found, brute_force(vectors))
+
+
+def test_only_vectors_with_a_close_neighbour_are_shortlisted_and_just_once(frame):
+    random = np.random.default_rng(6)
+    strangers = units(random.normal(size=(3000, 128)))
+    vectors = np.vstack([strangers, turned(random, strangers[:100], 0.99)]).tolist()
+    with mock.patch.object(embeddings, "_shortlists", wraps=embeddings._shortlists) as listing:
+        found = near_duplicate_vectors(frame(SCHEMA, list(enumerate(vectors))))
+    assert_rows(found.groupBy("n_links").count(), [(0, 2900), (1, 200)])
+    assert 200 <= embeddings._shortlists(*listing.call_args.args).count() <= 210
+
+
+def test_a_length_that_the_sample_lacks_is_searched_too(frame):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [1.0] * 40), (3, [1.0] * 39 + [1.5]), (4, [1.0] * 25 + [-1.0] * 15)]
+    with mock.patch.object(embeddings, "_sampled_units", return_value=[]):
+        found = near_duplicate_vectors(frame(SCHEMA, rows))
+    assert_rows(found, [(0, 1, 0, True), (1, 1, 0, False), (2, 1, 2, True), (3, 1, 2, False), (4, 0, 4, True)])
+
+
 def test_odd_vectors_link_with_nothing_and_odd_ids_are_kept_apart(frame):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0], [-math.inf, 1.0]] * 2
     rows = [(20, [1e300, 0.0]), (21, [1e-300, -0.0]), (21, [1e-300, 0.0]), (None, [1.0, 0.0]), (22, [1.0, 0.0, 0.0])]
