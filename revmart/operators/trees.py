@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revmart.operators.frames import materialize
 from revmart.operators.history import History
+from revmart.operators.skew import splittable_join
 
 # Why a climb ends: the last node has no parent, its parent is not a node, or its parent was already visited.
 TOP = "top"
@@ -65,18 +66,18 @@ def _complete(chains: DataFrame, dated: bool) -> DataFrame:
 
 def _extend(unfinished: DataFrame, chains: DataFrame, dated: bool) -> DataFrame:
     """Append to each unfinished chain the chain of its next node, splitting it where that one changes."""
-    above = chains.toDF(*(f"above_{column}" for column in chains.columns))
-    # Doubling sends most of a tree to a few nodes. As in ``splittable_join``, the hash lets Spark split those.
-    continues = "next_node = above_node AND xxhash64(next_node) = xxhash64(above_node)"
-    period = []
+    above = chains.selectExpr("node AS next_node", *(f"{column} AS above_{column}" for column in chains.columns))
     if dated:
-        continues += " AND above_first_day <= last_day AND first_day <= above_last_day"
+        continued = _overlapping_periods(unfinished, above)
         period = [
             "greatest(first_day, above_first_day) AS first_day",
             "least(last_day, above_last_day) AS last_day",
         ]
+    else:
+        # Doubling sends most of a tree to a few nodes.
+        continued, period = splittable_join(unfinished, above, "next_node"), []
     # A node has one parent, so all that follows a repeated node repeats too: the union stops at the loop.
-    return unfinished.join(above, F.expr(continues), "left").selectExpr(
+    return continued.selectExpr(
         "node",
         *period,
         "coalesce(array_union(path, above_path), path) AS path",
@@ -85,3 +86,16 @@ def _extend(unfinished: DataFrame, chains: DataFrame, dated: bool) -> DataFrame:
                  WHEN arrays_overlap(path, above_path) THEN '{CYCLE}'
                  ELSE above_ending END AS ending""",
     )
+
+
+def _overlapping_periods(unfinished: DataFrame, above: DataFrame) -> DataFrame:
+    """Pair each unfinished chain with those of its next node that share a day with it, or with nulls.
+
+    These are the one in force on its first day and all that begin later in its period. Both are lookups of a
+    day, so a node that changes often is not compared with every period of a parent that does too.
+    """
+    upper = History.of(above, ["next_node"], "above_first_day", "above_last_day")
+    lower = History.of(unfinished, ["next_node"], "date_add(first_day, 1)", "last_day")
+    in_force = upper.attach(unfinished, "first_day", *above.drop("next_node").columns)
+    later = lower.attach(above, "above_first_day", *unfinished.drop("next_node").columns, how="inner")
+    return in_force.unionByName(later)

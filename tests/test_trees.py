@@ -1,5 +1,5 @@
 import random
-from datetime import date
+from datetime import date, timedelta
 
 from revmart.operators.history import History
 from revmart.operators.trees import CYCLE, LOST, TOP, climb, climb_through_time
@@ -60,3 +60,16 @@ def test_paths_follow_the_trees_as_they_stood_on_each_day(frame):
         "leaf/middle/old",
         "leaf",
     ]
+
+
+def test_nodes_that_change_parents_daily_match_a_walk_on_each_day(frame):
+    draw, nodes = random.Random(12), [f"n{number}" for number in range(6)]
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(150)]
+    trees = {day: {node: draw.choice([*nodes, None, "missing"]) for node in draw.sample(nodes, 5)} for day in days}
+    rows = [(1, node, parent, day) for day, parents in trees.items() for node, parent in parents.items()]
+    versions = frame("version int, id string, parent string, day date", rows)
+
+    lineage = climb_through_time(History.of(versions, ["id"], "day", "day"), "parent", "version")
+
+    paths = lineage.attach(versions.select("id", "day"), "day", "array_join(path, '/') AS path")
+    assert_rows(paths, [(node, day, walk(trees[day], node)[0]) for _, node, _, day in rows])
