@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from revmart.llm.batches import binary_array, edges_of, limit_batches, utf8_bytes, whole_groups
 from revmart.llm.components import least_in_component, unite
 from revmart.llm.hashing import scramble
-from revmart.llm.selection import bounded_sample
 from revmart.operators.frames import aggregate, materialize
 from revmart.operators.skew import MAX_BROADCAST_HASHES, splittable_join
 
@@ -115,14 +114,14 @@ def near_duplicate_vectors(
     rows, usable = vectors.select("vec_id", "embedding"), _has_direction(F.col("embedding"))
     distinct = rows.where(usable).groupBy("embedding")
     distinct = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("component_id"))
+    sampled = _sampled_units(rows)
+    described = distinct.withColumns({"crowd": _crowd(sampled, threshold), "outline": _outline(sampled)})
     # A task's numbers come from a range of its own, and the checkpoint fixes them.
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    nodes = materialize(described.withColumn("node", F.monotonically_increasing_id()))
 
     family = StableHash.design(nodes.count(), threshold, recall, seed)
-    sampled = _sampled_units(nodes)
-    nodes = _with_crowds(nodes, sampled, threshold)
-    members = _tile_members(nodes.withColumn("outline", _outline(sampled)), family, slice_size)
-    listed = _shortlists(members, threshold).join(nodes.drop("component_id"), "node")
+    members = _tile_members(nodes, family, slice_size)
+    listed = _shortlists(members, threshold).join(nodes.select("node", "copies", "crowd", "embedding"), "node")
     listed = listed.repartition("shortlist").sortWithinPartitions("shortlist", "table", "node")
     compare = partial(_compare_shortlists, family=family, threshold=threshold)
     checked = listed.mapInArrow(compare, "node long, root long, links long")
@@ -130,8 +129,8 @@ def near_duplicate_vectors(
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     labels = least_in_component(nodes.select("node", "component_id"), found.where("root < node"), "component_id")
-    verdicts = nodes.drop("component_id").join(labels, "node").join(degrees, "node", "left")
-    linked = splittable_join(rows.where(usable), verdicts, "embedding")
+    verdicts = nodes.select("node", "copies", _digest()).join(labels, "node").join(degrees, "node", "left")
+    linked = splittable_join(rows.where(usable).select("vec_id", _digest()), verdicts, "digest")
     linked = linked.selectExpr("vec_id", "copies - 1 + coalesce(links, 0) AS n_links", "component_id")
     alone = rows.where(~usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linked.unionByName(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
@@ -142,9 +141,18 @@ def _has_direction(embedding: Column) -> Column:
     return F.coalesce(finite & F.exists(embedding, lambda component: component != 0), F.lit(False))
 
 
-def _sampled_units(nodes: DataFrame) -> list[np.ndarray]:
-    """The directions of at most ``CROWD_SAMPLE`` nodes, by length. The sample only saves work; it decides no link."""
-    sample = bounded_sample(nodes.select("embedding"), "embedding", CROWD_SAMPLE).toArrow()
+def _digest() -> Column:
+    """A 128-bit hash of ``embedding``, by which a row finds its node without taking the vector along."""
+    return F.array(*(F.xxhash64(F.lit(half), "embedding") for half in range(2))).alias("digest")
+
+
+def _sampled_units(rows: DataFrame) -> list[np.ndarray]:
+    """The directions of at most ``CROWD_SAMPLE`` distinct vectors, by length. They save work, but decide no link."""
+    draw = F.xxhash64("embedding")
+    (distinct,) = rows.agg(F.approx_count_distinct(draw)).first()
+    is_drawn = F.pmod(draw, F.lit(max(1, distinct // (2 * CROWD_SAMPLE)))) == 0
+    drawn = rows.select("embedding").where(is_drawn & _has_direction(F.col("embedding"))).distinct()
+    sample = drawn.orderBy(draw).limit(CROWD_SAMPLE).toArrow()
     return [units for _, units in _units_by_length(sample["embedding"].combine_chunks())]
 
 
@@ -176,8 +184,8 @@ def _outline(sampled: list[np.ndarray]) -> Column:
     return outline("embedding")
 
 
-def _with_crowds(nodes: DataFrame, sampled: list[np.ndarray], threshold: float) -> DataFrame:
-    """Add the number of each node's ``crowd``, or ``_NO_CROWD``."""
+def _crowd(sampled: list[np.ndarray], threshold: float) -> Column:
+    """The number of the crowd that ``embedding`` belongs to, or ``_NO_CROWD``."""
     centres = []
     for units in sampled:
         linked = units @ units.T >= threshold
@@ -186,7 +194,7 @@ def _with_crowds(nodes: DataFrame, sampled: list[np.ndarray], threshold: float)
             centres.extend(_units(units[group].sum(axis=0, keepdims=True)))
             linked[group] = linked[:, group] = False
     if not centres:
-        return nodes.withColumn("crowd", F.lit(_NO_CROWD))
+        return F.lit(_NO_CROWD)
     cosine_of_half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
 
     @F.arrow_udf("long")
@@ -198,7 +206,7 @@ def _with_crowds(nodes: DataFrame, sampled: list[np.ndarray], threshold: float)
                     numbers[rows[units @ centre >= cosine_of_half_angle]] = number
         return pa.array(numbers)
 
-    return materialize(nodes.withColumn("crowd", crowd("embedding")))
+    return crowd("embedding")
 
 
 def _links_in_crowds(nodes: DataFrame) -> DataFrame:

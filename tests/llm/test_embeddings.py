@@ -90,6 +90,13 @@ def test_only_vectors_with_a_close_neighbour_are_shortlisted_and_just_once(frame
     assert 200 <= embeddings._shortlists(*listing.call_args.args).count() <= 210
 
 
+def test_copies_do_not_push_other_vectors_out_of_the_sample(frame):
+    distinct = np.random.default_rng(7).normal(size=(50, 4)).tolist()
+    rows = list(enumerate([*distinct, *[distinct[0]] * 20_000, None, [0.0] * 4]))
+    (sampled,) = embeddings._sampled_units(frame(SCHEMA, rows))
+    assert len(np.unique(sampled, axis=0)) == len(sampled) == 50
+
+
 def test_a_length_that_the_sample_lacks_is_searched_too(frame):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [1.0] * 40), (3, [1.0] * 39 + [1.5]), (4, [1.0] * 25 + [-1.0] * 15)]
     with mock.patch.object(embeddings, "_sampled_units", return_value=[]):
