@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from urllib.parse import quote
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmart.llm.batches import BATCH_BYTES, binary_array, blocks, edges_of, limit_batches, readable
+from revmart.llm.batches import BATCH_BYTES, binary_array, blocks, edges_of, limit_batches, readable, run_edges
 from revmart.llm.bpe import BytePairCodec
 from revmart.llm.hashing import scramble
 from revmart.sources.files import Folder
@@ -128,6 +128,9 @@ def write_shards(
     the cluster a stored copy of the corpus, and the tokens are shuffled once. Both passes must see the same
     rows in each partition, as they do when reading files or a checkpoint; otherwise the job fails.
 
+    Each writing task takes a range of slots that is a run of whole shards. There are no more such tasks than
+    ``spark.sql.shuffle.partitions``, so a million small shards do not make a shuffle of a million partitions.
+
     A shard gets its name when it is whole, and has the same bytes whichever attempt wrote it. The manifest comes
     last, so a stopped job can simply be run again.
 
@@ -159,7 +162,10 @@ def write_shards(
     placed = packed.selectExpr(
         "*", f"int(slot div {shard_sequences}) AS shard", f"slot % {shard_sequences} * {shards.stride} AS byte_offset"
     )
-    in_order = placed.repartitionById(max(1, shards.shard_count), "shard").sortWithinPartitions("slot")
+    shard_count = max(1, shards.shard_count)
+    writers = min(shard_count, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    writer = F.expr(f"int(shard * {writers}L div {shard_count})")
+    in_order = placed.repartitionById(writers, writer).sortWithinPartitions("slot")
     index = in_order.mapInArrow(
         partial(_write, shards=shards), f"{_SEQUENCE}, shard int, byte_offset long, sha256 string"
     )
@@ -227,8 +233,9 @@ def _pack(
 
 
 def _write(batches: Iterator[pa.RecordBatch], shards: TokenShards) -> Iterator[pa.RecordBatch]:
-    """Write the one shard whose sequences arrive, and pass on their rows with a digest in place of the tokens."""
-    for shard, own_batches in groupby(batches, lambda batch: batch["shard"][0].as_py()):
+    """Write the shards whose sequences arrive in order, and pass on their rows with a digest for the tokens."""
+    pieces = (batch[start:end] for batch in batches for start, end in pairwise(run_edges(batch["shard"].to_numpy())))
+    for shard, own_batches in groupby(pieces, lambda piece: piece["shard"][0].as_py()):
         files, path = _locate(shards.shard_path(shard))
         parent, _, name = path.rpartition("/")
         draft = f"{parent}/.{name}.{uuid.uuid4().hex}.draft"

@@ -29,9 +29,9 @@ def codec():
 
 @pytest.fixture
 def write(frame, codec, many_tasks):
-    def run(folder, rows=DOCS, key=0):
+    def run(folder, rows=DOCS, key=0, per_shard=PER_SHARD):
         docs = with_clashing_columns(frame(TEXTS, rows).repartition(3, "doc_id"))
-        return write_shards(docs, str(folder), codec, LENGTH, PER_SHARD, key)
+        return write_shards(docs, str(folder), codec, LENGTH, per_shard, key)
 
     return run
 
@@ -79,6 +79,18 @@ def test_the_shards_hold_every_document_whole_where_the_index_says(spark, write,
         assert b"".join(map(bytes, reader.read(slot))) == b"".join(files)[slot * shards.stride :]
 
 
+def test_few_tasks_write_many_shards_as_runs_of_whole_ones(spark, write, tmp_path):
+    small = write(tmp_path / "small", per_shard=7)
+    sizes = [file.stat().st_size for file in sorted(tmp_path.glob("small/*.bin"))]
+    assert len(sizes) == small.shard_count > 50 and set(sizes[:-1]) == {7 * small.stride}
+    assert list(map(bytes, small.read())) == list(map(bytes, write(tmp_path / "large").read()))
+
+    by_task = small.index(spark).groupBy("_metadata.file_name").agg(F.array_sort(F.collect_set("shard")))
+    runs = sorted(shards for _, shards in by_task.collect())
+    assert len(runs) == 4
+    assert [shard for run in runs for shard in run] == list(range(small.shard_count))
+
+
 def test_a_stopped_job_is_run_again_and_a_finished_one_is_not(write, tmp_path):
     with mock.patch.object(Folder, "create_text", side_effect=Stop), pytest.raises(Stop):
         write(tmp_path / "first")
