@@ -101,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     metrics.add_argument("--role", required=True)
     metrics.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
     metrics.add_argument("--where", nargs="+", action="append", default=[], metavar=("DIMENSION", "VALUE"))
+    metrics.add_argument("--allow-double-counting", action="store_true", help="add up subtrees that overlap")
 
     stream = add("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
@@ -181,7 +182,8 @@ def _metrics(options: argparse.Namespace) -> int:
     """Ask the semantic model for metrics by dimensions, as a role."""
     star = StarSchema(build_session(), options.data_dir)
     filters = {name: [_KEYWORDS.get(value, value) for value in values] for name, *values in options.where}
-    answer = query_metrics(star, options.metric, options.by, filters, role=options.role)
+    request = options.metric, options.by, filters
+    answer = query_metrics(star, *request, role=options.role, allow_double_counting=options.allow_double_counting)
     return _deliver(answer, "metrics", options)
 
 

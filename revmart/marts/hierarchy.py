@@ -87,6 +87,12 @@ def revenue_rollup(subscriptions: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def roots_overlap(pairs: DataFrame) -> bool:
+    """Whether an account lies under two roots, as a listed orphan does whose parents lead to a real one."""
+    roots = aggregate(pairs.where("is_root"), ["account_id"], roots="count(*)")
+    return not roots.where("roots > 1").isEmpty()
+
+
 def listed_orphans(orphans: DataFrame) -> DataFrame:
     """Each ``account_id`` of the hand-kept list once, marked ``is_listed``."""
     return orphans.where("account_id IS NOT NULL").selectExpr("account_id", "true AS is_listed").distinct()

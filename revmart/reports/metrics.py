@@ -27,9 +27,11 @@ def metric_query(
     where: Mapping[str, Filter] | None = None,
     *,
     role: str,
+    allow_double_counting: bool = False,
 ) -> DataFrame:
     """Answer any request by the names of metrics and dimensions; see ``query_metrics``."""
-    return query_metrics(StarSchema(spark, data_dir), metrics, by, where, role=role)
+    star = StarSchema(spark, data_dir)
+    return query_metrics(star, metrics, by, where, role=role, allow_double_counting=allow_double_counting)
 
 
 def segment_migration(spark: SparkSession, data_dir: str, role: str) -> DataFrame:

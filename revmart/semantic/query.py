@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmart.marts.dimensions import DATE_ROLES
+from revmart.marts.hierarchy import roots_overlap
 from revmart.marts.star import MART_PARTITIONING, StarSchema
 from revmart.operators.frames import aggregate, union_all
 from revmart.operators.ranking import first_rows
@@ -76,9 +77,8 @@ def query_metrics(
         by: Dimensions, or a mapping from result column to dimension. A dimension is named ``table.column``,
             or just ``column`` where the requested facts leave no doubt.
         where: A filter per dimension; all must hold.
-        allow_double_counting: Add up subtree metrics even across ancestors whose subtrees overlap. Root
-            ancestors are taken to be apart. They are not if a listed orphan has a live parent, because it is then
-            under ``UNKNOWN`` as well; ``check_unknown_ancestor`` lists such accounts.
+        allow_double_counting: Add up subtree metrics even across ancestors whose subtrees overlap. Without it, a
+            total over root ancestors is given only once the hierarchy shows that no account is under two of them.
 
     Raises:
         InvalidRequest: A name is unknown or ambiguous, a fact cannot reach a dimension, or subtree metrics
@@ -95,7 +95,7 @@ def query_metrics(
     if len({*metrics, *request.groups}) < len(metrics) + len(request.groups):
         raise InvalidRequest(f"Result columns repeat among {[*request.groups, *metrics]}")
     if not allow_double_counting:
-        _reject_overlapping_subtrees(metrics, request)
+        _reject_overlapping_subtrees(star, metrics, request)
 
     per_fact = [
         _aggregate_fact(star, fact, [name for name in metrics if METRICS[name].fact == fact], request, role)
@@ -207,18 +207,23 @@ def _lookup(star: StarSchema, table: str, foreign_key: str, request: _Slice) ->
     return rows.selectExpr(f"{PRIMARY_KEYS[table]} AS {foreign_key}", *_aliased(used))
 
 
-def _reject_overlapping_subtrees(metrics: Sequence[str], request: _Slice) -> None:
+def _reject_overlapping_subtrees(star: StarSchema, metrics: Sequence[str], request: _Slice) -> None:
     subtree_metrics = [name for name in metrics if METRICS[name].additivity is Additivity.NON_ADDITIVE]
     if not subtree_metrics or _ANCESTOR in request.groups.values():
         return
-    for dimension, accepted in request.filters:
-        values = [] if callable(accepted) else _accepted_values(accepted)
-        if (dimension == _ANCESTOR and len(values) == 1) or (dimension == _IS_ROOT and values == [True]):
-            return
-    raise InvalidRequest(
-        f"{subtree_metrics} would count subsidiaries once per ancestor. Group by ancestor_id, filter to one"
-        " ancestor or to is_root_ancestor, or pass allow_double_counting=True."
-    )
+    listed = [(dimension, _accepted_values(values)) for dimension, values in request.filters if not callable(values)]
+    if any(dimension == _ANCESTOR and len(values) == 1 for dimension, values in listed):
+        return
+    if (_IS_ROOT, [True]) not in listed:
+        raise InvalidRequest(
+            f"{subtree_metrics} would count subsidiaries once per ancestor. Group by ancestor_id, filter to one"
+            " ancestor or to is_root_ancestor, or pass allow_double_counting=True."
+        )
+    if roots_overlap(star["dim_account_hierarchy"]):
+        raise InvalidRequest(
+            f"{subtree_metrics} would count listed orphans with a live parent under two roots. Correct those that"
+            " check_unknown_ancestor lists, group by ancestor_id, or pass allow_double_counting=True."
+        )
 
 
 def _result_columns(dimensions: Sequence[str] | Mapping[str, str]) -> Mapping[str, str]:

@@ -33,6 +33,12 @@ def test_a_filter_can_name_a_boolean(small_dir, capsys):
     assert "354.00000000" in capsys.readouterr().out
 
 
+def test_overlapping_subtrees_are_added_up_on_request(small_dir, capsys):
+    request = ["total_mrr_usd_with_subs", "--role", "SYSADMIN", "--where", "ancestor_id", "R", "C"]
+    assert main(["metrics", small_dir, *request, "--allow-double-counting"]) == 0
+    assert "414.00000000" in capsys.readouterr().out
+
+
 def test_a_job_stores_where_it_is_told(small_dir, tmp_path, capsys):
     assert main(["run", "dim_products", small_dir, "--output-dir", str(tmp_path)]) == 0
     assert "CORE" in capsys.readouterr().out

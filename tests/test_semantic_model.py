@@ -3,10 +3,13 @@ from datetime import date
 
 import pytest
 
+from revmart.marts.star import StarSchema
 from revmart.reports.metrics import metric_query
 from revmart.semantic.model import DIMENSIONS, METRICS, RELATIONSHIPS, metrics_of, reaches
 from revmart.semantic.query import InvalidRequest, browse, query_metrics
 from tests.comparison import assert_rows
+from tests.data import small_company
+from tests.data.files import write_tables
 
 EVERYTHING = "GLOBAL_ROLE"
 
@@ -103,6 +106,16 @@ def test_subtree_metrics_can_be_added_where_subtrees_are_apart(small, where, tot
     assert_rows(query_metrics(small, ["total_mrr_usd_with_subs"], where=where, role=EVERYTHING), [(total,)])
 
 
+def test_roots_are_not_added_up_while_an_account_lies_under_two(spark, tmp_path):
+    # C has the live parent R, and is wrongly listed as an orphan.
+    tables = small_company.TABLES | {"orphan_accounts": [{"account_id": "O"}, {"account_id": "C"}]}
+    star, metrics = StarSchema(spark, write_tables(tmp_path, tables)), ["total_mrr_usd_with_subs"]
+    request = {"where": {"is_root_ancestor": True}, "role": EVERYTHING}
+    with pytest.raises(InvalidRequest, match="under two roots"):
+        query_metrics(star, metrics, **request)
+    assert_rows(query_metrics(star, metrics, **request, allow_double_counting=True), [(354 + 102,)])
+
+
 def test_browsing_obeys_the_row_policy_on_facts_only(small):
     assert_rows(browse(small, ["project_name"], role="EMEA_ROLE"), [("Launch",)])
     assert_rows(browse(small, ["account_name"], role="NOROLE", limit=2), [(1, "Child"), (2, "Ex")])
