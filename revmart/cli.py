@@ -17,11 +17,14 @@ from revmart.jobs import available_jobs, required_arguments
 from revmart.marts.star import StarSchema
 from revmart.plans.export import export_csv, export_marts
 from revmart.plans.refresh import refresh_warehouse
+from revmart.plans.secured_views import replace_access, revoke
 from revmart.quality.suite import run_data_tests
+from revmart.reports.access import rls_visibility_matrix
 from revmart.semantic.model import DIMENSIONS, METRICS
 from revmart.semantic.query import InvalidRequest, query_metrics
 from revmart.session import build_session
 from revmart.sources.csv_files import find_exports, read_csv
+from revmart.sources.warehouse import Warehouse
 from revmart.streaming.accounts import AccountStateStream
 from revmart.streaming.runner import StreamJob, read_deliveries
 from revmart.streaming.subscriptions import MrrStream
@@ -83,6 +86,15 @@ def _parser() -> argparse.ArgumentParser:
     rates.add_argument("rates_csv")
     rates.add_argument("warehouse_dir")
 
+    roles = add("roles", _roles, result)
+    roles.add_argument("role_map_csv")
+    roles.add_argument("warehouse_dir")
+
+    revocation = add("revoke", _revoke, result)
+    revocation.add_argument("role")
+    revocation.add_argument("warehouse_dir")
+    revocation.add_argument("--regions", nargs="+", default=[], help="only these; by default all that the role has")
+
     export = add("export", _export)
     export.add_argument("warehouse_dir")
     export.add_argument("location")
@@ -152,6 +164,20 @@ def _restate(options: argparse.Namespace) -> int:
     return _deliver(restate(star, read_csv(star.spark, options.rates_csv)), "restatement", options)
 
 
+def _roles(options: argparse.Namespace) -> int:
+    """Replace the role map, and show what each role sees from now on."""
+    spark = build_session()
+    replace_access(Warehouse(spark, options.warehouse_dir), role_map=read_csv(spark, options.role_map_csv))
+    return _deliver(rls_visibility_matrix(spark, options.warehouse_dir), "visibility", options)
+
+
+def _revoke(options: argparse.Namespace) -> int:
+    """Take regions from a role, and show what each role sees from now on."""
+    spark = build_session()
+    revoke(Warehouse(spark, options.warehouse_dir), options.role, options.regions)
+    return _deliver(rls_visibility_matrix(spark, options.warehouse_dir, [options.role]), "visibility", options)
+
+
 def _export(options: argparse.Namespace) -> int:
     """Export the 13 mart tables as CSV to <location>/<mart>, in place of an earlier export."""
     star = StarSchema(build_session(), options.warehouse_dir)

@@ -35,12 +35,24 @@ def build_marts(
         needed.update(MART_SOURCES[name] if name in needed else ())
     star, in_order = StarSchema(spark, data_dir, output_dir), [name for name in MART_SOURCES if name in needed]
     run_concurrently(spark, lambda name: store_mart(star, name), in_order, after=MART_SOURCES)
-    for name, view in MART_VIEWS.items():
-        if view.source in needed:
-            star.warehouse.publish_view(MARTS, name, view, source_layer=MARTS)
+    _publish_views(star.warehouse, needed)
     return star
 
 
+def open_marts(spark: SparkSession, data_dir: str, marts: Collection[str], output_dir: str | None = None) -> StarSchema:
+    """The warehouse that has ``marts`` stored, with its catalog up to date.
+
+    That is ``data_dir`` if it has them all. Otherwise it is ``output_dir``, where just the missing ones are built.
+    """
+    star = StarSchema(spark, data_dir)
+    if not all(map(star.is_stored, marts)):
+        star = StarSchema(spark, data_dir, output_folder(spark, output_dir))
+    warehouse, stored = star.warehouse, set(filter(star.is_stored, marts))
+    run_concurrently(spark, lambda mart: warehouse.register(MARTS, mart, warehouse.table(MARTS, mart)), stored)
+    _publish_views(warehouse, stored)
+    return build_marts(spark, data_dir, warehouse.root, set(marts) - stored)
+
+
 def rebuild_mart(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one mart and return its rows. Marts it depends on are derived unless ``data_dir`` has them."""
     target = Warehouse(spark, output_folder(spark, output_dir))
@@ -123,6 +135,12 @@ def store_mart(star: StarSchema, name: str, target: Warehouse | None = None) ->
     return (target or star.warehouse).store(MARTS, name, star.derive(name), MART_PARTITIONING.get(name))
 
 
+def _publish_views(warehouse: Warehouse, marts: Collection[str]) -> None:
+    for name, view in MART_VIEWS.items():
+        if view.source in marts:
+            warehouse.publish_view(MARTS, name, view, source_layer=MARTS)
+
+
 def _measure(name: str, rows: DataFrame) -> DataFrame:
     revenue = FACT_REVENUE_USD.get(name)
     total_usd = total(revenue, METERED_USD_SCALE) if revenue else as_total("NULL", METERED_USD_SCALE)

@@ -14,10 +14,12 @@ from revmart.marts.dimensions import MART_VIEWS, VERSION_ORDER
 from revmart.marts.facts import REVENUE_LINES, SERVICES_LINE, USAGE_LINE
 from revmart.marts.staging import STAGING_VIEWS
 from revmart.operators.history import History
-from revmart.sources.raw import INPUT_SCHEMAS
+from revmart.sources.raw import INPUT_SCHEMAS, ROLE_MAP
 from revmart.sources.table import Partitioning, by_month
 from revmart.sources.warehouse import MARTS, Warehouse
 
+OWNERSHIP = "dim_account_ownership"
+
 
 class StarSchema:
     """Inputs, staging views and marts by name, as in ``star["fact_subscriptions"]``.
@@ -25,6 +27,9 @@ class StarSchema:
     A mart that has been stored is read as of its last build. Any other is derived from the inputs as part
     of the query that uses it, so the same report runs on a built warehouse and on bare exports.
 
+    The object keeps each table as it first saw it, except the two that decide access: the ownership and the role
+    map are looked up anew each time. A role map that is stored with the marts overrules that of the inputs.
+
     Args:
         data_dir: The folder with the input tables.
         marts_dir: The warehouse folder whose stored marts to use, if it is not ``data_dir`` itself.
@@ -39,10 +44,12 @@ class StarSchema:
         self._locks: dict[str, threading.Lock] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in (OWNERSHIP, ROLE_MAP):
+            return self._open(name)
         return self._once(name, lambda: self._open(name))
 
     def reopened(self) -> StarSchema:
-        """The same warehouse as it is stored now; this object keeps each table as it first saw it."""
+        """The same warehouse as it is stored now."""
         return StarSchema(self.spark, self.inputs.root, self.warehouse.root)
 
     def with_fixed(self, *lookups: str) -> StarSchema:
@@ -140,6 +147,8 @@ class StarSchema:
             return self._results[name]
 
     def _open(self, name: str) -> DataFrame:
+        if name == ROLE_MAP and (in_force := self.warehouse.find_input(name)):
+            return in_force.read()
         if name in INPUT_SCHEMAS:
             return self.inputs.read_input(name)
         if view := STAGING_VIEWS.get(name) or MART_VIEWS.get(name):

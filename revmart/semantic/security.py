@@ -2,6 +2,9 @@
 
 A role sees the whole history of the accounts that its regions own today. Bypass roles see everything, and
 any other role sees nothing. This is a filter, not a barrier: it cannot stop someone who can read the files.
+
+A warehouse has one role map. Every query here takes it and the ownership as they are stored when the query is made,
+just as the secured views do.
 """
 
 from __future__ import annotations
@@ -9,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revmart.marts.star import StarSchema
+from revmart.marts.star import OWNERSHIP, StarSchema
 from revmart.operators.skew import splittable_join
 from revmart.semantic.model import ROLLUP, SERVICES, SUBSCRIPTIONS, USAGE
+from revmart.sources.raw import ROLE_MAP
 
 # The column of each fact that names the account whose owner decides who sees the row.
 SECURED_COLUMNS = {
@@ -45,7 +49,7 @@ class RowPolicy:
 
     def grants(self) -> DataFrame:
         """Each distinct ``role_name`` and ``account_id`` that it may see by way of a region."""
-        mapped = self._open_ownership().join(self._star["role_region_map"], "region")
+        mapped = self._open_ownership().join(self._star[ROLE_MAP], "region")
         return mapped.selectExpr("role_name", "account_id").distinct()
 
     def apply(self, rows: DataFrame, role: str, column: str = "account_id") -> DataFrame:
@@ -53,7 +57,7 @@ class RowPolicy:
         if not self.restricts(role):
             return rows
         # Spark knows that a semi join adds no rows. Where ownership is small, it then filters at the scan.
-        regions = self._star["role_region_map"].where(F.col("role_name") == role)
+        regions = self._star[ROLE_MAP].where(F.col("role_name") == role)
         owned = self._open_ownership().join(regions, "region", "left_semi")
         visible = owned.selectExpr(f"account_id AS {column}").distinct()
         return splittable_join(rows, visible, column, "left_semi")
@@ -73,4 +77,4 @@ class RowPolicy:
         return self.restricts(role) and fact == USAGE and not self._star.is_stored(fact)
 
     def _open_ownership(self) -> DataFrame:
-        return self._star["dim_account_ownership"].where("is_current").select("account_id", "region").dropna()
+        return self._star[OWNERSHIP].where("is_current").select("account_id", "region").dropna()

@@ -110,10 +110,12 @@ RAW_TABLES: dict[str, dict[str, Conversion]] = {
     },
 }
 
+ROLE_MAP = "role_region_map"
+
 # Lists that people keep by hand: accounts whose parent was lost, and the regions each role may see.
 HAND_KEPT_TABLES = {
     "orphan_accounts": "account_id string",
-    "role_region_map": "role_name string, region string",
+    ROLE_MAP: "role_name string, region string",
 }
 
 INPUT_SCHEMAS = {

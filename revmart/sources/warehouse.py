@@ -13,7 +13,7 @@ from revmart.functions.literals import text_literal
 from revmart.session import scratch_id
 from revmart.settings import Settings
 from revmart.sources.files import Folder
-from revmart.sources.raw import INPUT_SCHEMAS, input_path, read_input
+from revmart.sources.raw import INPUT_SCHEMAS, ROLE_MAP, input_path, read_input
 from revmart.sources.table import Partitioning, Table
 from revmart.sources.versions import WRITE_ID, write_id_of
 
@@ -77,15 +77,25 @@ class Warehouse:
         table = self.table(layer, name)
         return table if table.exists else None
 
+    def find_input(self, name: str) -> Table | None:
+        """The input table ``name`` as it was last loaded, or None if it never was."""
+        return self.find(_input_layer(name), name)
+
     def has_input(self, name: str) -> bool:
         """Whether :meth:`read_input` would find the table."""
-        return self.find(RAW, name) is not None or self._folder.has(input_path(".", name))
+        return self.find_input(name) is not None or self._folder.has(input_path(".", name))
 
     def read_input(self, name: str) -> DataFrame:
-        """An input table: the one loaded into the raw layer, or else ``<name>.parquet`` in the root."""
-        loaded = self.find(RAW, name)
+        """An input table: the loaded one, or else ``<name>.parquet`` in the root."""
+        loaded = self.find_input(name)
         return loaded.read() if loaded else read_input(self.spark, self.root, name)
 
+    def store_input(self, name: str, rows: DataFrame) -> Table:
+        """Replace an input table in full. A role map without its two columns is refused."""
+        if name == ROLE_MAP:
+            rows = rows.selectExpr("string(role_name) AS role_name", "string(region) AS region")
+        return self.store(_input_layer(name), name, rows)
+
     def store(self, layer: str, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> Table:
         """Replace a table in full and point the catalog at the new version."""
         table = self.table(layer, name, partitioning)
@@ -116,22 +126,22 @@ class Warehouse:
         self._switch(layer, name, definition, f"* EXCEPT ({WRITE_ID})", folders)
 
     def register_input(self, name: str) -> None:
-        """Enter an input table in the raw database, wherever it is stored."""
-        if loaded := self.find(RAW, name):
-            self.register(RAW, name, loaded)
+        """Enter an input table in the catalog, wherever it is stored."""
+        if loaded := self.find_input(name):
+            self.register(_input_layer(name), name, loaded)
         else:
             location = text_literal(input_path(self._folder.uri(), name))
-            self._switch(RAW, name, f"({INPUT_SCHEMAS[name]}) USING parquet LOCATION {location}")
+            self._switch(_input_layer(name), name, f"({INPUT_SCHEMAS[name]}) USING parquet LOCATION {location}")
 
     def input_table(self, name: str) -> Table:
-        """An input as a table of the raw layer. One that is still a bare Parquet export is first copied there."""
-        return self.find(RAW, name) or self.store(RAW, name, self.read_input(name))
+        """An input as a stored table. One that is still a bare Parquet export is first loaded."""
+        return self.find_input(name) or self.store_input(name, self.read_input(name))
 
     def extend_input(self, name: str, rows: DataFrame, batch: int | None = None) -> None:
         """Append ``rows`` to an input table."""
         table = self.input_table(name)
         table.append(rows.select(*table.schema.names), batch)
-        self.register(RAW, name, table)
+        self.register(_input_layer(name), name, table)
 
     def publish_view(self, layer: str, name: str, view: View, source_layer: str) -> None:
         """Enter ``view`` in the catalog. No data is read or copied."""
@@ -160,3 +170,8 @@ class Warehouse:
     def _ensure_database(self, layer: str) -> str:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
         return self.database(layer)
+
+
+def _input_layer(name: str) -> str:
+    """The role map has no raw copy, so that no reader can come upon one that is out of date."""
+    return POLICY if name == ROLE_MAP else RAW
