@@ -46,6 +46,12 @@ def subtract(amount: str, deduction: str, *, scale: int) -> str:
     return _combine((amount, deduction), " - ", scale)
 
 
+def times(amount: str, count: str, scale: int) -> str:
+    """A total taken ``count`` times, with all ``scale`` places kept: its whole part and its fraction go apart."""
+    whole, fraction = f"floor({amount})", f"CAST(pmod({amount}, 1) AS decimal({scale}, {scale}))"
+    return add(f"{whole} * ({count})", f"{fraction} * ({count})", scale=scale)
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """A quotient as a double, null if the denominator is null or 0."""
     return f"try_divide(CAST({numerator} AS double), CAST({denominator} AS double))"

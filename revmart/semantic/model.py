@@ -39,6 +39,7 @@ class Metric:
         partial: The SQL aggregate over a fine group of fact rows; None if ``grain`` says it all.
         final: The SQL aggregate that merges fine groups, with ``{}`` for the partial result.
         grain: Fact columns that the fine groups must keep apart.
+        is_published: Whether the published model lists it. One that serves a single report is only answered.
     """
 
     fact: str
@@ -46,6 +47,12 @@ class Metric:
     final: str
     additivity: Additivity = Additivity.ADDITIVE
     grain: tuple[str, ...] = ()
+    is_published: bool = True
+
+    @property
+    def definition(self) -> str:
+        """The metric as one SQL aggregate over the rows of its fact."""
+        return self.partial or self.final
 
 
 @dataclass(frozen=True)
@@ -59,6 +66,16 @@ class Dimension:
         return f"{self.table}.{self.column}"
 
 
+@dataclass(frozen=True)
+class Relationship:
+    """A column of a fact that refers to the key of a dimension table."""
+
+    fact_name: str
+    fact_column: str
+    dimension_name: str
+    dimension_column: str
+
+
 def _sum(fact: str, amount: str, scale: int, additivity: Additivity = Additivity.ADDITIVE) -> Metric:
     return Metric(fact, f"sum({amount})", total("{}", scale), additivity)
 
@@ -93,7 +110,9 @@ METRICS: dict[str, Metric] = {
     "total_arr_usd_with_subs": _sum(
         ROLLUP, "arr_amount_usd_with_subs", BILLED_USD_SCALE, Additivity.NON_ADDITIVE
     ),
-    "peak_subsidiary_count": Metric(ROLLUP, "max(subsidiary_count)", "max({})", Additivity.SEMI_ADDITIVE),
+    "peak_subsidiary_count": Metric(
+        ROLLUP, "max(subsidiary_count)", "max({})", Additivity.SEMI_ADDITIVE, is_published=False
+    ),
 }
 
 _CALENDAR_COLUMNS = ("date_day", "year", "quarter", "month", "month_name", "year_month", "is_weekend")
@@ -136,6 +155,15 @@ RELATIONSHIPS: dict[str, dict[str, str]] = {
 PRIMARY_KEYS = {ACCOUNTS: "account_key", CURRENT_ACCOUNTS: "account_id"} | dict.fromkeys(DATE_ROLES, "date_day")
 
 
+def all_relationships() -> list[Relationship]:
+    """The ``RELATIONSHIPS``, each with the key that it refers to."""
+    return [
+        Relationship(fact, column, table, PRIMARY_KEYS[table])
+        for fact, links in RELATIONSHIPS.items()
+        for table, column in links.items()
+    ]
+
+
 def metrics_of(fact: str) -> list[str]:
     """The names of all metrics of ``fact``."""
     return [name for name, metric in METRICS.items() if metric.fact == fact]

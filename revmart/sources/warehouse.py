@@ -22,6 +22,7 @@ STAGING = "staging"
 MARTS = "marts"
 AUDIT = "audit"
 POLICY = "policy"
+SEMANTIC = "semantic"
 VERSIONS = "versions"
 
 

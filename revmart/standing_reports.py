@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revmart.plans import secured_views
+from revmart.plans import secured_views, semantic_model
 from revmart.reports import access, metrics
 
 FINANCE = "GLOBAL_ROLE"
@@ -85,3 +85,8 @@ def emea_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the secured views of a global, a regional and an unmapped role, and show what each gets."""
     return secured_views.secured_views_publish(spark, data_dir, FINANCE, [EMEA, "NOROLE"])
+
+
+def model_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the semantic model for finance and the regions, and show what its relationships miss or repeat."""
+    return semantic_model.semantic_model_publish(spark, data_dir, FINANCE, [AMERICAS, EMEA])

@@ -18,6 +18,7 @@ JOBS = {name: getattr(standing_reports, f"company_{name}", job) for name, job in
     "rls_region_filter": standing_reports.emea_usage,
     "rls_strict_rollup": standing_reports.emea_rollup,
     "secured_views_publish": standing_reports.access_review,
+    "semantic_model_publish": standing_reports.model_review,
 }
 DEFINED = sorted(JOBS.keys() & {file.stem for file in Path(revmart.__file__).parent.rglob("*.sql")})
 
