@@ -93,8 +93,8 @@ class History:
         ordinary = F.expr(f"IF({is_keyless}, {_MAX_SLOTS}, 1)")
         if (crowded := self.crowded_keys()) is None:
             return rows.withColumn("_slots", ordinary)
-        affordable = f"least({_COPIES_PER_RANGE * CYCLE_DAYS} * size div weight, {_MAX_SLOTS})"
-        labelled = crowded.label(rows, f"{_MAX_SLOTS if self.is_disjoint else affordable} AS _slots")
+        affordable = f"least({_COPIES_PER_RANGE * CYCLE_DAYS}L * {{size}} div {{weight}}, {_MAX_SLOTS})"
+        labelled = crowded.label(rows, "_slots", str(_MAX_SLOTS) if self.is_disjoint else affordable)
         return labelled.withColumn("_slots", F.coalesce("_slots", ordinary))
 
     def as_of(self, tiebreak: str, *columns: str) -> History:

@@ -57,7 +57,7 @@ def with_max_before(
     in_one_window = _max_of_preceding(value, keys, order)
     if heavy is None:
         return rows.withColumn(name, in_one_window)
-    labelled = heavy.label(rows, "true AS _is_heavy")
+    labelled = heavy.label(rows, "_is_heavy", "true")
     ordinary = labelled.where("_is_heavy IS NULL").withColumn(name, in_one_window)
     split = _max_before_in_parts(labelled.where("_is_heavy"), keys, order, value, name)
     return ordinary.unionByName(split).drop("_is_heavy")

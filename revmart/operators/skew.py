@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from revmart.operators.frames import aggregate, materialize
 
 # Up to this many rows of a key's hash and a few numbers are broadcast; more are joined by a shuffle.
 MAX_BROADCAST_HASHES = 1_000_000
+# Up to this many large keys are written into the plan, which then needs no table of them and no join.
+MAX_LISTED_KEYS = 64
 
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -33,17 +35,21 @@ class HeavyKeys:
 
     Attributes:
         key_hash: The SQL expression that hashes the key columns.
-        sizes: Per ``_key_hash``, its rows as ``size`` and the sum of the caller's measure as ``weight``.
+        sizes: Per ``_key_hash``, its rows as ``size`` and the sum of the caller's measure as ``weight``; as a list
+            if there are at most ``MAX_LISTED_KEYS``.
         count: The number of these keys.
     """
 
     key_hash: str
-    sizes: DataFrame
+    sizes: DataFrame | list[Row]
     count: int
 
-    def label(self, rows: DataFrame, label: str) -> DataFrame:
-        """Add ``label``, a named SQL expression over ``size`` and ``weight``; it is null for ordinary keys."""
-        labels = self.sizes.selectExpr("_key_hash", label)
+    def label(self, rows: DataFrame, name: str, value: str) -> DataFrame:
+        """Add ``name``: null for ordinary keys, else the SQL ``value``, which may use ``{size}`` and ``{weight}``."""
+        if isinstance(self.sizes, list):
+            entries = ", ".join(f"{key['_key_hash']}L, {value.format(**key.asDict())}" for key in self.sizes)
+            return rows.selectExpr("*", f"try_element_at(map({entries}), {self.key_hash}) AS {name}")
+        labels = self.sizes.selectExpr("_key_hash", f"{value.format(size='size', weight='weight')} AS {name}")
         if self.count <= MAX_BROADCAST_HASHES:
             labels = F.broadcast(labels)
         hashed = rows.selectExpr("*", f"{self.key_hash} AS _key_hash")
@@ -60,5 +66,8 @@ def find_heavy_keys(
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     sizes = aggregate(rows, [f"{key_hash} AS _key_hash"], size="count(*)", weight=f"sum({weight})")
-    heavy = materialize(sizes.where(f"size > {more_than}"))
-    return HeavyKeys(key_hash, heavy, count) if (count := heavy.count()) else None
+    heavy = sizes.where(f"size > {more_than}")
+    if len(listed := heavy.orderBy("_key_hash").take(MAX_LISTED_KEYS + 1)) <= MAX_LISTED_KEYS:
+        return HeavyKeys(key_hash, listed, len(listed)) if listed else None
+    stored = materialize(heavy)
+    return HeavyKeys(key_hash, stored, stored.count())
