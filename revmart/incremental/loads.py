@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revmart.functions.dates import closed_end, month_start
-from revmart.functions.money import METERED_USD_SCALE, total, total_or_zero
+from revmart.functions.money import METERED_USD_SCALE, total_or_zero
 from revmart.incremental.month_close import rebuild_months, rebuild_rollup_months
 from revmart.incremental.restatement import months_with_other_rates
 from revmart.marts.build import store_mart
@@ -21,7 +21,7 @@ from revmart.operators.skew import splittable_join
 from revmart.semantic.model import ROLLUP, SUBSCRIPTIONS
 from revmart.session import run_concurrently
 from revmart.sources.raw import RAW_TABLES
-from revmart.sources.table import Table
+from revmart.sources.table import Table, month_key
 from revmart.sources.warehouse import MARTS, RAW
 
 # New rows, as text, by the name of their input table.
@@ -36,15 +36,17 @@ _FACT_DAYS = {line.fact: line.day for line in REVENUE_LINES} | {ROLLUP: SUBSCRIP
 def apply_load(star: StarSchema, load: Load, load_no: int) -> DataFrame:
     """Add ``load`` to the inputs, and rebuild the dimensions and the fact months that it can affect.
 
-    Earlier fact rows get the account versions, active flags, key assignments and rates that the load brings. Every
-    mart stays readable and whole throughout. What to rebuild follows from the load itself, so after a stop,
-    apply the same load again before the next; that adds no row twice.
+    Earlier fact rows get the account versions, active flags, key assignments and rates that the load brings. Of the
+    raw revenue, only the months to rebuild are scanned. Every mart stays readable and whole throughout. What to
+    rebuild follows from the load itself, so after a stop, apply the same load again before the next; that adds no
+    row twice.
 
     Args:
         load_no: A number that rises from load to load.
 
     Returns:
         What this call changed, per fact and month: rows and USD before and after, and rows removed and added.
+        Months that were left alone are totalled in one pass, and not at all if a filter asks for changes only.
 
     Raises:
         FileNotFoundError: The marts have not been built.
@@ -72,7 +74,7 @@ def _bring_up_to_date(star: StarSchema, load: Load, load_no: int) -> None:
     revalued = _months_with_new_rates(star, load)
 
     def update(line: RevenueLine) -> set[int]:
-        months = revalued | _months_with_affected_rows(star, line, load)
+        months = _affected_months(star, line, load, revalued)
         rebuild_months(star, line, months, load_no)
         return months
 
@@ -84,7 +86,8 @@ def _bring_up_to_date(star: StarSchema, load: Load, load_no: int) -> None:
     pairs, charges = materialize(star.derive(_HIERARCHY)), star.warehouse.table(MARTS, SUBSCRIPTIONS)
     sightings = aggregate(pairs.unionByName(star[_HIERARCHY]), pairs.columns, tables="count(*)")
     moved = sightings.where("tables = 1").select("account_id").distinct()
-    billing_months |= charges.partitions_of(splittable_join(charges.read(), moved, "account_id", "left_semi"))
+    if others := charges.partitions.keys() - billing_months:
+        billing_months |= charges.partitions_of(splittable_join(charges.read(others), moved, "account_id", "left_semi"))
     rebuild_rollup_months(star, billing_months, pairs)
     star.warehouse.store(MARTS, _HIERARCHY, pairs)
 
@@ -96,55 +99,73 @@ def _months_with_new_rates(star: StarSchema, load: Load) -> set[int]:
     return months_with_other_rates(filled_spot_rates(earlier_rates, star.settings), star["dim_fx_rates_filled"])
 
 
-def _months_with_affected_rows(star: StarSchema, line: RevenueLine, load: Load) -> set[int]:
-    """The months of the load's own fact rows, and of stored rows that its versions or assignments may concern."""
-    fact = star.warehouse.table(MARTS, line.fact)
-    affected = [stage(line.source, load[line.source])] if line.source in load else []
+def _affected_months(star: StarSchema, line: RevenueLine, load: Load, revalued: set[int]) -> set[int]:
+    """The ``revalued`` months, those of the load's own rows, and those of stored rows that its ranges may concern."""
+    fact, months = star.warehouse.table(MARTS, line.fact), set(revalued)
+    if line.source in load:
+        months |= fact.partitions_of(stage(line.source, load[line.source]))
     if "raw_accounts" in load:
-        concerned = _beside_new_ranges(fact, load, "raw_accounts", "account_id", "valid_from", "valid_to")
-        if line is SUBSCRIPTION_LINE:
-            condition = f"{line.day} BETWEEN first_day AND last_day OR (is_open AND NOT is_active_account)"
-        else:
-            condition = f"{line.day} >= first_day"
-        affected.append(concerned.where(condition))
+        # A charge belongs to a version only while that holds, but an open one makes all its account's charges active.
+        end, activates = ("valid_to", "valid_to IS NULL") if line is SUBSCRIPTION_LINE else ("NULL", "false")
+        spans = _spans(stage("raw_accounts", load["raw_accounts"]), "account_id", "valid_from", end, activates)
+        months |= _months_in_spans(fact, line.day, spans, "account_id", months)
     if "raw_api_keys" in load and line is USAGE_LINE:
-        concerned = _beside_new_ranges(fact, load, "raw_api_keys", "api_key_id", "assigned_at", "revoked_at")
-        affected.append(concerned.where(f"{line.day} BETWEEN first_day AND last_day"))
-    return fact.partitions_of(union_all(rows.select(line.day) for rows in affected)) if affected else set()
-
-
-def _beside_new_ranges(fact: Table, load: Load, table: str, key: str, start: str, end: str) -> DataFrame:
-    """The stored rows whose ``key`` gets new ranges, with the period that those span and whether one is open."""
-    spans = aggregate(
-        stage(table, load[table]),
-        [key],
-        first_day=f"min({start})",
-        last_day=f"max({closed_end(end)})",
-        is_open=f"bool_or({end} IS NULL)",
+        spans = _spans(stage("raw_api_keys", load["raw_api_keys"]), "api_key_id", "assigned_at", "revoked_at")
+        months |= _months_in_spans(fact, line.day, spans, "api_key_id", months)
+    return months
+
+
+def _spans(ranges: DataFrame, key: str, start: str, end: str, activates: str = "false") -> DataFrame:
+    """Per ``key``, the period that its new ranges span, and whether one of them ``activates`` the account."""
+    return aggregate(
+        ranges, [key], first_day=f"min({start})", last_day=f"max({closed_end(end)})", activates=f"bool_or({activates})"
     )
-    return splittable_join(fact.read(), spans, key, "inner")
+
+
+def _months_in_spans(fact: Table, day: str, spans: DataFrame, key: str, known: Collection[int]) -> set[int]:
+    """The months with a stored row that its key's span concerns. Those ``known`` or out of reach are not read."""
+    first_day, last_day, activates = spans.selectExpr("min(first_day)", "max(last_day)", "bool_or(activates)").first()
+    reach = range(month_key(first_day), month_key(last_day) + 1) if first_day else ()
+    if not (doubtful := [month for month in fact.partitions.keys() - known if activates or month in reach]):
+        return set()
+    is_concerned = F.expr(f"{day} BETWEEN first_day AND last_day")
+    if activates:
+        is_concerned |= F.expr("activates AND NOT is_active_account")
+    return fact.partitions_of(splittable_join(fact.read(doubtful), spans, key, "inner").where(is_concerned))
 
 
 def _changes(fact: str, before: Table, after: Table) -> DataFrame:
-    """Compare two versions of a fact. Only the months whose files differ are compared row by row."""
-    month = f"{month_start(_FACT_DAYS[fact])} AS month"
+    """Compare two versions of a fact, reading each file once. Only rewritten months are compared row by row."""
+    by_month, usd = [f"'{fact}' AS fact_name", f"{month_start(_FACT_DAYS[fact])} AS month"], FACT_REVENUE_USD[fact]
     old, new = before.partitions, after.partitions
-    rewritten = [number for number in old | new if old.get(number) != new.get(number)]
-    signed = (table.read(rewritten).withColumn("sign", F.lit(sign)) for table, sign in ((before, -1), (after, 1)))
-    differing = aggregate(union_all(signed), after.schema.names, surplus="sum(sign)").where("surplus != 0")
-    usd = total(FACT_REVENUE_USD[fact], METERED_USD_SCALE)
-    parts = [
-        aggregate(before.read(), [month], rows_before="count(*)", usd_before=usd),
-        aggregate(after.read(), [month], rows_after="count(*)", usd_after=usd),
-        differing.selectExpr(month, "surplus"),
-    ]
-    return aggregate(
-        union_all(parts),
-        [f"'{fact}' AS fact_name", "month"],
-        rows_before="coalesce(sum(rows_before), 0)",
-        rows_after="coalesce(sum(rows_after), 0)",
-        rows_removed="sum(greatest(-surplus, 0))",
-        rows_added="sum(greatest(surplus, 0))",
-        usd_before=total_or_zero("usd_before", METERED_USD_SCALE),
-        usd_after=total_or_zero("usd_after", METERED_USD_SCALE),
+    rewritten = {number for number in old | new if old.get(number) != new.get(number)}
+    unchanged = aggregate(
+        after.read(new.keys() - rewritten),
+        by_month,
+        rows_before="count(*)",
+        rows_after="count(*)",
+        rows_removed="0L",
+        rows_added="0L",
+        usd_before=total_or_zero(usd, METERED_USD_SCALE),
+        usd_after=total_or_zero(usd, METERED_USD_SCALE),
+    )
+    sides = (table.read(rewritten).withColumn("is_new", F.lit(table is after)) for table in (before, after))
+    alike = aggregate(
+        union_all(sides),
+        after.schema.names,
+        old_rows="count_if(NOT is_new)",
+        new_rows="count_if(is_new)",
+        old_usd=f"sum({usd}) FILTER (WHERE NOT is_new)",
+        new_usd=f"sum({usd}) FILTER (WHERE is_new)",
+    )
+    compared = aggregate(
+        alike,
+        by_month,
+        rows_before="sum(old_rows)",
+        rows_after="sum(new_rows)",
+        rows_removed="sum(greatest(old_rows - new_rows, 0))",
+        rows_added="sum(greatest(new_rows - old_rows, 0))",
+        usd_before=total_or_zero("old_usd", METERED_USD_SCALE),
+        usd_after=total_or_zero("new_usd", METERED_USD_SCALE),
     )
+    return compared.unionByName(unchanged)

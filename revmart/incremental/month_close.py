@@ -6,14 +6,13 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from revmart.functions.dates import month_start
 from revmart.functions.money import BILLED_USD_SCALE, total
 from revmart.marts.facts import SERVICES_LINE, SUBSCRIPTION_LINE, USAGE_LINE, RevenueLine
 from revmart.marts.hierarchy import revenue_rollup
 from revmart.marts.staging import stage
-from revmart.marts.star import MART_PARTITIONING, StarSchema
+from revmart.marts.star import StarSchema
 from revmart.operators.frames import aggregate, literal_rows
 from revmart.semantic.model import ROLLUP, SUBSCRIPTIONS
 from revmart.sources.table import month_key
@@ -27,18 +26,15 @@ def close_months(star: StarSchema, since: date, load_no: int) -> None:
     empty. The months are marked with ``load_no``. After a stop, run it again.
     """
     star, first = star.reopened(), month_key(since)
-    fact = star.warehouse.table(MARTS, SUBSCRIPTIONS)
-    billed = fact.partitions_of(_staged_from(star, SUBSCRIPTION_LINE, first))
-    known = {*billed, *fact.partitions, *star.warehouse.table(MARTS, ROLLUP).partitions}
-    months = {month for month in known if month >= first}
+    stored = (month for fact in (SUBSCRIPTIONS, ROLLUP) for month in star.warehouse.table(MARTS, fact).partitions)
+    months = star.inputs.months_from(SUBSCRIPTION_LINE.source, first) | {month for month in stored if month >= first}
     rebuild_months(star, SUBSCRIPTION_LINE, months, load_no)
     rebuild_rollup_months(star, months)
 
 
 def rebuild_months(star: StarSchema, line: RevenueLine, months: Collection[int], load_no: int) -> None:
-    """Derive some ``months`` of a stored fact anew from the inputs, and swap them in together."""
-    in_months = F.expr(MART_PARTITIONING[line.fact].expression).isin(list(months))
-    staged = _staged_from(star, line, min(months, default=0)).where(in_months)
+    """Derive some ``months`` of a stored fact anew from the same months of its input, and swap them in together."""
+    staged = stage(line.source, star.inputs.read_months(line.source, months))
     derive = {SUBSCRIPTION_LINE: star.subscription_fact, USAGE_LINE: star.usage_fact, SERVICES_LINE: star.services_fact}
     star.warehouse.store_partitions(MARTS, line.fact, derive[line](staged), months, load_no)
 
@@ -66,10 +62,3 @@ def month_summary(warehouse: Warehouse) -> DataFrame:
     )
     numbered = months.join(literal_rows(warehouse.spark, loads, "month_key int, load_no int"), "month_key")
     return numbered.select("month", "load_no", "row_count", "total_mrr_usd")
-
-
-def _staged_from(star: StarSchema, line: RevenueLine, first_month: int) -> DataFrame:
-    """At least the staged rows from ``first_month`` on, which is 0 for all, the undated ones included."""
-    raw, (year, month) = star[line.source], divmod(first_month, 100)
-    # ISO dates sort as text, and only a filter on the raw text lets the scan skip older files.
-    return stage(line.source, raw.where(f"{line.day} >= '{year:04d}-{month:02d}'") if first_month else raw)

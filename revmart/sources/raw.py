@@ -110,6 +110,13 @@ RAW_TABLES: dict[str, dict[str, Conversion]] = {
     },
 }
 
+# The exports that grow with revenue, and the date on which each of their rows was earned.
+EARNING_DATES = {
+    "raw_subscriptions": "billing_month",
+    "raw_usage_daily": "usage_date",
+    "raw_services_milestones": "completed_date",
+}
+
 ROLE_MAP = "role_region_map"
 
 # Lists that people keep by hand: accounts whose parent was lost, and the regions each role may see.

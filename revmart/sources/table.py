@@ -22,6 +22,9 @@ DEFAULT_BUCKETS = 8
 # Appends spread a partition over at most this many folders.
 MAX_FOLDERS = 8
 
+# The monthly partition of rows without a date.
+UNDATED = 0
+
 _ONLY_PARTITION = 0
 
 
@@ -34,8 +37,8 @@ class Partitioning:
 
 
 def by_month(day: str) -> Partitioning:
-    """One partition per calendar month, numbered like 202411. Rows without a date go to partition 0."""
-    return Partitioning("month_key", f"coalesce(year({day}) * 100 + month({day}), 0)")
+    """One partition per calendar month, numbered like 202411, and one for the ``UNDATED``."""
+    return Partitioning("month_key", f"coalesce(year({day}) * 100 + month({day}), {UNDATED})")
 
 
 def month_key(day: date) -> int:

@@ -8,13 +8,15 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revmart.functions.literals import text_literal
+from revmart.functions.parsing import DATE
 from revmart.session import scratch_id
 from revmart.settings import Settings
 from revmart.sources.files import Folder
-from revmart.sources.raw import INPUT_SCHEMAS, ROLE_MAP, input_path, read_input
-from revmart.sources.table import Partitioning, Table
+from revmart.sources.raw import EARNING_DATES, INPUT_SCHEMAS, ROLE_MAP, input_path, read_input
+from revmart.sources.table import UNDATED, Partitioning, Table, by_month
 from revmart.sources.versions import WRITE_ID, write_id_of
 
 RAW = "raw"
@@ -25,6 +27,9 @@ POLICY = "policy"
 SEMANTIC = "semantic"
 VERSIONS = "versions"
 
+# Revenue is loaded into the months in which its fact will have it, so that a month can be rebuilt from its own files.
+INPUT_PARTITIONING = {name: by_month(DATE.of(day)) for name, day in EARNING_DATES.items()}
+
 
 @dataclass(frozen=True)
 class View:
@@ -91,11 +96,27 @@ class Warehouse:
         loaded = self.find_input(name)
         return loaded.read() if loaded else read_input(self.spark, self.root, name)
 
+    def read_months(self, name: str, months: Collection[int]) -> DataFrame:
+        """The rows of a revenue input that were earned in ``months``. Once it is loaded, no other month is scanned."""
+        if by_months := self._in_layout(name):
+            return by_months.read(months)
+        rows = self._earned_from(name, min(months, default=UNDATED))
+        return rows.where(F.expr(INPUT_PARTITIONING[name].expression).isin(list(months)))
+
+    def months_from(self, name: str, first_month: int) -> set[int]:
+        """The months, from ``first_month`` on, in which a revenue input has rows."""
+        if by_months := self._in_layout(name):
+            months = by_months.partitions
+        else:
+            numbers = self._earned_from(name, first_month).selectExpr(INPUT_PARTITIONING[name].expression)
+            months = [month for (month,) in numbers.distinct().collect()]
+        return {month for month in months if month >= first_month}
+
     def store_input(self, name: str, rows: DataFrame) -> Table:
         """Replace an input table in full. A role map without its two columns is refused."""
         if name == ROLE_MAP:
             rows = rows.selectExpr("string(role_name) AS role_name", "string(region) AS region")
-        return self.store(_input_layer(name), name, rows)
+        return self.store(_input_layer(name), name, rows, INPUT_PARTITIONING.get(name))
 
     def store(self, layer: str, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> Table:
         """Replace a table in full and point the catalog at the new version."""
@@ -135,8 +156,8 @@ class Warehouse:
             self._switch(_input_layer(name), name, f"({INPUT_SCHEMAS[name]}) USING parquet LOCATION {location}")
 
     def input_table(self, name: str) -> Table:
-        """An input as a stored table. One that is still a bare Parquet export is first loaded."""
-        return self.find_input(name) or self.store_input(name, self.read_input(name))
+        """An input as a stored table. A bare Parquet export, or revenue that is not by month yet, is first loaded."""
+        return self._in_layout(name) or self.store_input(name, self.read_input(name))
 
     def extend_input(self, name: str, rows: DataFrame, batch: int | None = None) -> None:
         """Append ``rows`` to an input table."""
@@ -154,6 +175,15 @@ class Warehouse:
         command = "ALTER" if self.spark.catalog.tableExists(qualified) else "CREATE"
         self.spark.sql(f"{command} VIEW {qualified} AS {query}")
 
+    def _in_layout(self, name: str) -> Table | None:
+        loaded = self.find_input(name)
+        return loaded if loaded and loaded.partitioning == INPUT_PARTITIONING.get(name) else None
+
+    def _earned_from(self, name: str, first_month: int) -> DataFrame:
+        """At least the rows from ``first_month`` on. ISO dates sort as text, by which a scan can skip older files."""
+        rows, (year, month) = self.read_input(name), divmod(first_month, 100)
+        return rows if first_month == UNDATED else rows.where(f"{EARNING_DATES[name]} >= '{year:04d}-{month:02d}'")
+
     def _switch(
         self, layer: str, name: str, definition: str, columns: str = "*", partitions: Sequence[str] = ()
     ) -> None:

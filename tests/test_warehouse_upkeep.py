@@ -1,6 +1,8 @@
 """Loads, month closes and restatements must leave a built warehouse as a fresh build would, stopped or not."""
 
+from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +12,10 @@ from revmart.incremental.month_close import close_months, month_summary
 from revmart.incremental.restatement import restate
 from revmart.marts.build import build_marts
 from revmart.marts.star import MART_TABLES, StarSchema
+from revmart.plans.load import load_tables
 from revmart.session import run_concurrently
+from revmart.sources.raw import EARNING_DATES
+from revmart.sources.table import UNDATED
 from revmart.sources.warehouse import MARTS, RAW
 from tests.comparison import assert_rows, assert_same_rows
 from tests.data import messy_company, small_company
@@ -52,6 +57,63 @@ def assert_catalog_equals(fresh):
     run_concurrently(fresh.spark, compare, MART_TABLES)
 
 
+@contextmanager
+def only_readable(star, months):
+    """Spoil the files of all other months, raw and built, so that any job that scans one of them fails."""
+    files = Path(star.warehouse.root).glob("*/*/*/month_key=*/*.parquet")
+    spoiled = {file: file.read_bytes() for file in files if int(file.parent.name.split("=")[1]) not in months}
+    assert {file.parents[3].name for file in spoiled} == {RAW, MARTS}
+    for file, content in spoiled.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in spoiled.items():
+        file.write_bytes(content)
+
+
+def test_a_load_of_an_undated_and_a_recent_row_scans_only_those_months(spark, build, tmp_path):
+    arrived = {
+        "raw_usage_daily": records(
+            "usage_id account_id usage_date units_consumed unit_rate",
+            ("u8", "C", "2024-01-32", "4", "1"),
+            ("u9", "C", "2024-02-29", "5", "1"),
+        ),
+        "raw_subscriptions": records(
+            "subscription_id account_id billing_month mrr_amount", ("s8", "R", None, "8"), ("s9", "R", str(FEB), "9")
+        ),
+        "raw_accounts": records("account_key account_id valid_from valid_to", ("8", "C", "2024-02-20", "2024-02-21")),
+        "raw_api_keys": records("api_key_id account_id assigned_at", ("new", "C", "2024-02-10")),
+    }
+    star, load = build(), StarSchema(spark, write_tables(tmp_path / "load", arrived))
+    load_tables(star.inputs, {name: star[name] for name in EARNING_DATES})
+    with only_readable(star, {UNDATED, 202402}):
+        changes = apply_load(star, {name: load[name] for name in arrived if name != "raw_accounts"}, load_no=1)
+        assert_rows(
+            changes.where("rows_added > 0").selectExpr("fact_name", "month", "int(usd_after - usd_before)"),
+            [
+                ("fact_usage_daily", None, 4),
+                ("fact_usage_daily", FEB, 5),
+                *((fact, None, 8) for fact in ("fact_subscriptions", "fact_hierarchy_rollup")),
+                *((fact, FEB, 9) for fact in ("fact_subscriptions", "fact_hierarchy_rollup")),
+            ],
+        )
+        close_months(star, FEB, load_no=2)
+    earlier = stored_folders(star)
+    apply_load(star, {"raw_accounts": load["raw_accounts"]}, load_no=3)
+    assert rewritten(star, earlier) == {("dim_accounts", 0), ("dim_account_hierarchy", 0), ("fact_usage_daily", 202402)}
+    whole = {name: rows + arrived.get(name, []) for name, rows in small_company.TABLES.items()}
+    assert_catalog_equals(StarSchema(spark, write_tables(tmp_path / "fresh", whole)))
+
+
+def test_months_of_an_export_and_of_a_loaded_table_hold_the_same_rows(spark, configure, messy, tmp_path):
+    configure({"spark.revmart.namespace": "upkeep"})
+    loaded, name = StarSchema(spark, str(tmp_path)).inputs, "raw_usage_daily"
+    loaded.store(RAW, name, messy[name])
+    assert len(loaded.input_table(name).partitions) > 12
+    assert loaded.months_from(name, 202406) == messy.inputs.months_from(name, 202406) != set()
+    for months in ([], [202301, 202411], [UNDATED, 202406]):
+        assert_same_rows(loaded.read_months(name, months), messy.inputs.read_months(name, months))
+
+
 def test_a_stopped_and_repeated_load_of_every_table_ends_in_a_fresh_build(spark, build, messy, tmp_path):
     tables = {name: messy_company.tables(seed=1)[name] for name in LOADABLE}
     star = build(**{name: [row for at, row in enumerate(rows) if at % 9] for name, rows in tables.items()})
