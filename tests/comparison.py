@@ -10,8 +10,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from revmart.sources.raw import INPUT_SCHEMAS
-
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
 
@@ -32,9 +30,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column types and rows that DuckDB gives for ``sql`` over the input tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            if (path := Path(data_dir) / f"{name}.parquet").exists():
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
         result = connection.execute(sql)
         types = [(column[0], str(column[1]).lower()) for column in result.description]
         return [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in types], result.fetchall()
