@@ -1,8 +1,9 @@
-"""The operators applied to a folder of Parquet tables, with one row of findings per document or vector.
+"""The operators applied to a folder of Parquet tables, mostly with one row of findings per row.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic) for some
-of them, and ``embeddings`` (vec_id, embedding). Long outputs are reported by their SHA-256, so that two runs can be
-compared cheaply. Models never see the labels of the documents marked ``held_out``.
+of them, ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text). Long
+outputs are reported by their SHA-256, so that two runs can be compared cheaply. Models never see the labels of the
+documents marked ``held_out``.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 
 from revmart.llm.bpe import BytePairCodec
 from revmart.llm.embeddings import near_duplicate_vectors
+from revmart.llm.extraction import extract_main_text
 from revmart.llm.language import LanguageIdentifier
 from revmart.llm.mixing import plan_mix
 from revmart.llm.quality import QualityClassifier, document_statistics
+from revmart.llm.search import ranked_search
 from revmart.llm.secrets import RULES, SecretScanner, labelled_samples
 from revmart.llm.shards import write_shards
 from revmart.llm.simhash import near_duplicate_groups
@@ -121,6 +124,17 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page and its length, with the container path at which it was found."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "path", "by_consensus")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that score highest for each benchmark item, and so are likeliest to give it away."""
+    return ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 

@@ -58,7 +58,7 @@ def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
 
 
 def write_corpus(folder: Path, documents: list[tuple], labels: list[tuple], embeddings: list[tuple] = ()) -> str:
-    """Write documents (doc_id, text, lang, source), labels (doc_id, quality, toxic) and embeddings as Parquet."""
+    """Write documents (doc_id, text, lang, source), labels (doc_id, quality, toxic) and embeddings; no pages or items."""
     number, text, flag = pa.int64(), pa.string(), pa.int32()
     tables = {
         "documents": (
@@ -67,6 +67,8 @@ def write_corpus(folder: Path, documents: list[tuple], labels: list[tuple], embe
         ),
         "labels": ({"doc_id": number, "quality": flag, "toxic": flag}, labels),
         "embeddings": ({"vec_id": number, "embedding": pa.list_(pa.float32())}, embeddings),
+        "pages": ({"page_id": number, "url": text, "html": text}, []),
+        "benchmark": ({"item_id": number, "text": text}, []),
     }
     for name, (columns, rows) in tables.items():
         table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))

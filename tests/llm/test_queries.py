@@ -1,7 +1,9 @@
 """The reports on the sample tables, against independent computations and held-out labels."""
 
 import hashlib
+import html
 import os
+import re
 import zlib
 from pathlib import Path
 
@@ -11,7 +13,8 @@ from tokenizers import Tokenizer
 
 from revmart.llm import queries
 from revmart.llm.bpe import DEFAULT_VOCABULARY
-from tests.comparison import assert_rows, rows_of
+from revmart.sql_definitions import sql_definition
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.llm.corpus import write_corpus
 from tests.llm.test_secrets import spans_by_hand
 from tests.llm.test_simhash import simhash_by_hand
@@ -26,6 +29,8 @@ FIRST_COLUMNS = {
     queries.document_languages: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double",
     queries.quality_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
     queries.embedding_groups: "vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean",
+    queries.page_texts: "page_id:bigint,url:string,text:string,n_chars:bigint",
+    queries.benchmark_search: "item_id:bigint,rank:int,doc_id:bigint,score:bigint",
 }
 
 
@@ -81,6 +86,19 @@ def test_secret_counts_and_digests(spark, data_dir, texts):
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_page_texts_are_the_blocks_of_each_sample_page_s_article(spark, data_dir):
+    expected = []
+    for page_id, url, source in table_rows(data_dir, "pages"):
+        blocks = map(html.unescape, re.split("<[^>]*>", re.search("(?s)<article>.*</article>", source)[0]))
+        text = "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
+        expected.append((page_id, url, text, len(text)))
+    assert_rows(queries.page_texts(spark, data_dir).drop("path", "by_consensus"), expected)
+
+
+def test_the_benchmark_search_equals_scoring_every_pair_in_sql(spark, data_dir):
+    assert assert_matches_sql(queries.benchmark_search(spark, data_dir), data_dir, sql_definition("benchmark_search"))
+
+
 def test_held_out_languages(spark, data_dir):
     languages = {doc_id: lang for doc_id, _, lang, *_ in table_rows(data_dir, "documents") if fold(doc_id, 3) == 1}
     found = rows_of(queries.document_languages(spark, data_dir).where("held_out"), "doc_id", "lang_pred")
