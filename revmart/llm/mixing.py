@@ -33,9 +33,10 @@ def plan_mix(
     one random offset, and a document is taken once for each whole number that its part of the sum crosses.
     Documents go by size, so a source misses its target by less than the size of its longest document.
 
-    A null source is a source like any other, and a null or blank text has size 0. Nothing is taken from a
-    source without words or weight. Every row counts as a document, even if it is repeated or has no id. An
-    empty table gives an empty plan, and equal input gives an equal plan however it is partitioned.
+    A null source is a source like any other. A null or blank text has size 0, and a very long one is counted and
+    taken whole. Nothing is taken from a source without words or weight. Every row counts as a document, even if it
+    is repeated or has no id. An empty table gives an empty plan, and equal input gives an equal plan however it is
+    partitioned.
 
     Args:
         weights: A mapping gives each source its weight, and 0 to those it leaves out. A sequence is dealt to the

@@ -48,7 +48,7 @@ def near_duplicate_groups(
     """Group ``docs`` (doc_id, text) whose fingerprints are connected by steps of at most ``radius`` bits.
 
     Every row counts as a document, even if it is repeated or has no id. Texts without words all have one
-    fingerprint, and so are one group. An empty table gives no rows.
+    fingerprint, and so are one group. All shingles of a very long text count. An empty table gives no rows.
 
     Returns:
         One row per document: doc_id, fingerprint and component_id, the smallest id in its group. That is null

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import struct
 from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,8 +59,34 @@ def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
+def spark_hash(*values: int | bool | str | None) -> int:
+    """Spark's ``xxhash64`` of long integers, texts and booleans. A boolean hashes as the 32-bit integer 0 or 1."""
+    state = 42
+    for value in values:
+        if isinstance(value, int):
+            state = xxhash.xxh64_intdigest(struct.pack("<i" if isinstance(value, bool) else "<q", value), state)
+        elif value is not None:
+            state = xxhash.xxh64_intdigest(value.encode(), state)
+    return state - (state >> 63 << 64)
+
+
+def split_mix(value: int) -> int:
+    """The SplitMix64 finaliser."""
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def ngram_hash(ngram: str, bits: int) -> int:
+    """The bucket of one n-gram, character by character."""
+    state = 1
+    for character in ngram:
+        state = ((state ^ state >> 15) + ord(character)) * 0x9E3779B9 % 2**32
+    return state >> 32 - bits
+
+
 def write_corpus(folder: Path, documents: list[tuple], labels: list[tuple], embeddings: list[tuple] = ()) -> str:
-    """Write documents (doc_id, text, lang, source), labels (doc_id, quality, toxic) and embeddings; no pages or items."""
+    """Write documents (doc_id, text, lang, source), labels (doc_id, quality, toxic) and embeddings; no more."""
     number, text, flag = pa.int64(), pa.string(), pa.int32()
     tables = {
         "documents": (

@@ -56,6 +56,26 @@ def test_unseen_documents_are_classified_alike_however_the_examples_were_partiti
     assert evaluate(fit(rows[::-1], partitions=3), texts) == pytest.approx(scores, abs=1e-6)
 
 
+def test_scores_equal_plain_ridge_fits_that_each_leave_one_example_out(frame, evaluate):
+    texts, labels = zip(*examples(6, 150, wrong_labels=0.25))
+    statistics, labels = evaluate(document_statistics("text"), texts), np.array(labels[:100])
+    rows = frame("statistics array<double>, label int", list(zip(statistics, labels.tolist())))
+    fitted = QualityClassifier.fit(rows, waves=32)
+    widths = 4 * np.maximum(np.std(statistics[:100], axis=0), 0.01)
+    waves = FourierFeatures.draw(widths, 32, seed=0).of(pa.array(statistics))
+
+    def ridge(used):
+        return np.linalg.solve(waves[used].T @ waves[used] + 0.1 * np.eye(33), waves[used].T @ labels[used])
+
+    left_out = np.array([waves[row] @ ridge(np.delete(np.arange(100), row)) for row in range(100)]).round(3)
+    knots = np.unique(left_out)
+    # The isotonic fit at a point is the greatest, over all starts, of the least mean of a stretch that holds it.
+    means = [[labels[(low <= left_out) & (left_out <= max(low, high))].mean() for high in knots] for low in knots]
+    rising = [np.array(means)[: at + 1, at:].min(axis=1).max() for at in range(len(knots))]
+    expected = np.interp(waves @ ridge(np.arange(100)), knots, rising)
+    assert evaluate(fitted.score(document_statistics("text")), texts) == pytest.approx(expected, abs=1e-6)
+
+
 def test_scores_are_probabilities_when_labels_are_noisy(fit, evaluate):
     texts, labels = map(np.array, zip(*examples(5, 400)))
     scores = np.array(evaluate(fit(examples(4, 2000, wrong_labels=0.2)), texts.tolist()))
