@@ -10,19 +10,21 @@ import operator
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revmart.llm.selection import bounded_sample
-from revmart.operators.frames import materialize
+from revmart.operators.frames import literal_rows
 
 REDACTION = "[SECRET]"
 MAX_TRAINING_DOCUMENTS = 1000
 
 # The characters that the models tell apart. Any other is one further symbol.
-ALPHABET = string.ascii_letters + string.digits + "+/_-"
+_SEPARATORS = "+/_-"
+ALPHABET = string.ascii_letters + string.digits + _SEPARATORS
 _SYMBOLS = len(ALPHABET) + 1
 # A model's share of trust in character pairs, in single characters, and in all symbols being alike.
 _INTERPOLATION = 0.85, 0.10, 0.05
@@ -126,38 +128,72 @@ class SecretScanner:
 def labelled_samples(docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> DataFrame:
     """Training rows (value, is_random) for a corpus (doc_id, text) in which nobody has marked secrets.
 
-    Identifiers are the plain words and small numbers of at most ``max_documents`` documents, joined in the
-    usual styles. Each has a random counterpart, which is its hash in one of the usual encodings.
+    Identifiers are the plain words and small numbers of the documents with at most ``max_documents`` ids, joined in
+    the usual styles. Each has a random counterpart, which is its hash in one of the usual encodings. Some also bring a
+    run, rule, table border or placeholder, which is ordinary too. Only the drawn ids meet in one place, not the texts.
     """
-    sample = materialize(bounded_sample(docs.select("doc_id", "text"), "doc_id", max_documents))
+    keyed = docs.select(F.xxhash64("doc_id").alias("id"), "text")
+    sample = keyed.join(F.broadcast(bounded_sample(keyed.select("id"), "id", max_documents)), "id", "left_semi")
     plain_word = r"(?<![A-Za-z0-9])(?:[A-Z]?[a-z]{1,40}|[A-Z]{1,40}|[0-9]{1,4})(?![A-Za-z0-9])"
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(plain_word), 0))
     triples = _let(words, lambda words: F.transform(words, lambda _, at: F.slice(words, at + 1, 3)))
     phrases = sample.select(F.explode(F.filter(triples, lambda _, at: at % 3 == 0)).alias("words")).distinct()
 
-    def draw(purpose: str, options: int) -> Column:
-        return F.pmod(F.hash(F.lit(purpose), "words"), F.lit(options))
-
-    def joined(separator: str) -> Column:
-        return F.array_join("words", separator)
-
-    camel_case = F.replace(F.initcap(joined(" ")), F.lit(" "))
-    numbered = F.concat_ws("_", "words", draw("number", 2100).cast("string"))
-    styles = [joined(""), joined("_"), joined("-"), joined("/"), F.upper(joined("_")), camel_case, numbered]
-    digest = F.md5(joined(" "))
+    camel_case = F.replace(F.initcap(_joined(" ")), F.lit(" "))
+    numbered = F.concat_ws("_", "words", _draw("number", 2100).cast("string"))
+    styles = [*map(_joined, ("", "_", "-", "/")), F.upper(_joined("_")), camel_case, numbered]
+    digest = F.md5(_joined(" "))
     base64 = F.base64(F.unhex(F.left(digest, F.lit(30))))
     base62 = F.translate(base64, "+/", "")
     encodings = [digest, F.upper(digest), base64, F.translate(base64, "+/", "-_"), F.upper(base62), F.lower(base62)]
-    pair = (
-        F.struct(F.elt(draw("form", len(forms)) + 1, *forms).alias("value"), F.lit(label).alias("is_random"))
-        for label, forms in ((False, styles), (True, encodings))
-    )
-    return phrases.select(F.inline(F.array(*pair)))
+
+    identifier = F.col("identifier")
+    values = (identifier, False), (_filler(identifier), False), (_one_of("encoding", encodings), True)
+    rows = (F.struct(value.alias("value"), F.lit(label).alias("is_random")) for value, label in values)
+    drawn = phrases.withColumn("identifier", _one_of("style", styles)).select(F.inline(F.array(*rows))).dropna()
+    # However small the corpus, every symbol is seen in a run, and every separator beside each other.
+    runs = [symbol * 32 for symbol in ALPHABET] + ["".join(pair) * 8 for pair in combinations(_SEPARATORS, 2)]
+    listed = [{"value": run, "is_random": False} for run in runs]
+    return drawn.unionByName(literal_rows(docs.sparkSession, listed, drawn.schema))
+
+
+def _filler(identifier: Column) -> Column:
+    """For every third phrase, a string that lays text out or stands in for a value; for the others null."""
+
+    def character(purpose: str, options: Column) -> Column:
+        return F.substr(options, _draw(purpose, F.length(options)) + 1, F.lit(1))
+
+    line, corner = (character(purpose, F.lit(_SEPARATORS)) for purpose in ("line", "corner"))
+    blank, width = character("blank", F.lit("xX0")), _draw("width", 8) + 1
+    fillers = [
+        # Letters that are common in identifiers need more runs than others before these count.
+        F.repeat(character("own", identifier), 24),
+        F.repeat(character("any", F.lit(ALPHABET)), 6),
+        F.concat(F.repeat(F.concat(corner, F.repeat(line, width)), 4), corner),
+        F.concat(F.repeat(line, 10), F.get("words", 0), F.repeat(line, 10)),
+        F.concat(F.get("words", 0), F.repeat(F.concat(line, F.repeat(blank, width + 1)), 4)),
+    ]
+    return F.when(_draw("has filler", 3) == 0, _one_of("filler", fillers))
+
+
+def _draw(purpose: str, options: Column | int) -> Column:
+    """A number below ``options`` that depends on the row's ``words``."""
+    return F.pmod(F.hash(F.lit(purpose), "words"), F.lit(options))
+
+
+def _one_of(purpose: str, options: list[Column]) -> Column:
+    return F.elt(_draw(purpose, len(options)) + 1, *options)
+
+
+def _joined(separator: str) -> Column:
+    return F.array_join("words", separator)
 
 
 def _log_likelihoods(counts: np.ndarray) -> np.ndarray:
     """From counts of symbol pairs, the smoothed log-probability of each symbol after each other."""
-    single = counts.sum(axis=0) / counts.sum()
+    # A run counts once, so that it does not make its symbol likely after all others too.
+    arrivals = counts.sum(axis=0) - counts.diagonal()
+    single = arrivals / max(arrivals.sum(), 1)
     paired = (counts + _SYMBOLS * single) / (counts.sum(axis=1, keepdims=True) + _SYMBOLS)
     return np.log(sum(map(operator.mul, _INTERPOLATION, (paired, single, 1 / _SYMBOLS))))
 

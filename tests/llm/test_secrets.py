@@ -1,18 +1,23 @@
 """All keys, tokens and passwords here are made up for the tests."""
 
+import math
 import random
 import re
 import string
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from revmart.llm.secrets import SecretScanner, labelled_samples
+from revmart.llm.secrets import ALPHABET, SecretScanner, labelled_samples
 from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, with_clashing_columns
 from tests.query_plans import final_plan
 
 HEX, ACCESS_KEY = "0123456789abcdef" * 2, "AKIA" + "MADEUP0" * 3
 PIECES = [*" =:\"'\né😀-", "token", "PassWd", "apikey", "API_KEY", "ſecret", "abcde", "AKIA", "f" * 12, HEX, ACCESS_KEY]
+LAYOUT = ["-" * 20, "_" * 20, "+--------+--------+", "/" * 30, "x" * 20, "+-" * 10, "_-" * 12, "-" * 20 + "=="]
+LAYOUT += ["/_" * 9, "-" * 10 + "kalo" + "-" * 10, "sk-" + "X" * 20, "xxxx-xxxx-xxxx-xxxx", "00000000-0000-0000-0000"]
 RULES_BY_HAND = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
@@ -31,10 +36,15 @@ def spans_by_hand(text):
 
 
 @pytest.fixture(scope="module")
-def scanner(frame):
+def samples(frame):
     draw = random.Random(1)
     texts = [*(prose(draw, 300) for _ in range(40)), *ODD_TEXTS]
-    return SecretScanner.fit(labelled_samples(with_clashing_columns(frame(TEXTS, list(enumerate(texts))))))
+    return labelled_samples(with_clashing_columns(frame(TEXTS, list(enumerate(texts)))))
+
+
+@pytest.fixture(scope="module")
+def scanner(samples):
+    return SecretScanner.fit(samples)
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +71,7 @@ def test_redaction_replaces_each_covered_stretch_once(evaluate, scanner, texts):
 def test_the_models_tell_unseen_random_strings_from_unseen_identifiers(evaluate, scanner):
     draw = random.Random(3)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + string.digits, "0123456789ABCDEF"]
+    alphabets += [alphabets[0] + "+/", alphabets[0] + "-_"]
     secrets = ["".join(draw.choices(alphabet, k=draw.randint(20, 40))) for alphabet in alphabets * 100]
     phrases = [re.findall(r"\w+", prose(draw, 6)) for _ in range(100)]
     names = [name for words in phrases for name in ("_".join(words).upper(), "".join(map(str.title, words)) + "2")]
@@ -71,6 +82,41 @@ def test_the_models_tell_unseen_random_strings_from_unseen_identifiers(evaluate,
     assert sum(map(len, found[len(secrets) :])) <= 0.01 * len(names)
 
 
+def test_runs_rules_borders_and_placeholders_survive_redaction(evaluate, scanner):
+    texts = [f"above\n{value}\nbelow" for value in (*LAYOUT, *(symbol * 20 for symbol in ALPHABET))]
+    assert evaluate(scanner.redact("text"), texts) == texts
+
+
+def test_scores_and_spans_equal_those_of_plain_markov_models(evaluate, samples, scanner, texts):
+    def steps(value):
+        return list(pairwise(symbol if symbol in ALPHABET else "?" for symbol in value))
+
+    def model(values):
+        pairs, symbols = Counter(step for value in values for step in steps(value)), len(ALPHABET) + 1
+        leaving = Counter(first for first, _ in pairs.elements())
+        arriving = Counter(second for first, second in pairs.elements() if first != second)
+
+        def likelihood(step):
+            single = arriving[step[1]] / arriving.total()
+            paired = (pairs[step] + symbols * single) / (leaving[step[0]] + symbols)
+            return 0.85 * paired + 0.1 * single + 0.05 / symbols
+
+        return likelihood
+
+    def randomness(value):
+        return sum(round(math.log(of_random(step) / of_ordinary(step)), 2) for step in steps(value)) / len(value[1:])
+
+    rows, draw = samples.collect(), random.Random(4)
+    of_ordinary, of_random = (model(value for value, label in rows if label == wanted) for wanted in (False, True))
+    values = [*LAYOUT, *(value + "=" for value, _ in draw.sample(rows, 300))]
+    assert evaluate(scanner.randomness(F.col("text")), values) == pytest.approx(list(map(randomness, values)))
+    texts = [" é ".join(values), *texts[:400]]
+    for text, spans in zip(texts, evaluate(scanner.spans("text"), texts)):
+        candidates = re.finditer(r"[A-Za-z0-9+/_-]{16,}={0,2}", text)
+        expected = [match.span() for match in candidates if randomness(match[0]) >= 0.5]
+        assert [(start, end) for kind, start, end in spans if kind == "random"] == expected
+
+
 def test_the_models_learn_whatever_the_labels_say(frame, evaluate):
     samples = [("abab" * 50, True), ("aabb" * 50, False), (None, True), ("", False), ("zzzz", None)]
     randomness = SecretScanner.fit(frame("value string, is_random boolean", samples)).randomness(F.col("text"))
