@@ -14,20 +14,36 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revmart.llm.batches import BATCH_BYTES, binary_array, blocks, edges_of, limit_batches, readable, run_edges
+from revmart.llm.batches import (
+    BATCH_BYTES,
+    binary_array,
+    blocks,
+    edges_of,
+    map_texts,
+    readable,
+    run_edges,
+    utf8_bytes,
+    whole_groups,
+)
 from revmart.llm.bpe import BytePairCodec
 from revmart.llm.hashing import scramble
+from revmart.llm.ordering import totals_before
+from revmart.operators.frames import aggregate, materialize
 from revmart.sources.files import Folder
 
 END_OF_TEXT = "<|endoftext|>"
 
 _MANIFEST = "manifest.json"
 _FEISTEL_PASSES = 6
-_SEQUENCE = "slot long, sequence_id long, n_tokens int, doc_ids array<long>"
+_PIECE = "slot long, sequence_id long, position int, doc_id long, tokens binary"
+_SEQUENCE = "slot long, sequence_id long, n_tokens int, doc_ids array<long>, shard int, byte_offset long, sha256 string"
+_LAYOUT = ("doc_id", "copy", "first_token", "n_tokens")
+_CHANGED = "The documents changed between the two passes. Checkpoint them first."
 
 
 def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -109,6 +125,16 @@ class TokenShards:
         """
         return spark.read.parquet(f"{self.folder}/{self.index_name}")
 
+    @property
+    def layout_path(self) -> str:
+        """Where the ``layout`` is."""
+        return f"{self.folder}/{self.index_name}-layout"
+
+    def layout(self, spark: SparkSession) -> DataFrame:
+        """One row per document: doc_id, copy (from 0), and its first_token and n_tokens before the shuffle."""
+        schema = ", ".join(f"{column} long" for column in _LAYOUT)
+        return spark.read.schema(schema).parquet(self.layout_path).select(*_LAYOUT)
+
 
 def write_shards(
     docs: DataFrame,
@@ -117,16 +143,19 @@ def write_shards(
     sequence_length: int = 2048,
     shard_sequences: int = 8192,
     key: int = 0,
+    seed: int = 0,
 ) -> TokenShards:
     """Tokenize ``docs`` (doc_id, text), pack them into sequences, and write these in the order that ``key`` gives.
 
-    Each partition of ``docs`` is packed by itself in order of id, with ``END_OF_TEXT`` after every document and
-    in the rest of its last sequence. A document goes on over as many sequences as it needs. A null or empty
-    text is just that token, repeated rows are all written, and an empty table gives a manifest without shards.
+    The documents form one stream, each followed by ``END_OF_TEXT``, which also pads the very last sequence. Repeated
+    rows are numbered, and all go by a hash of ``seed``, id, text and that number. So the bytes depend on the rows
+    alone, not on their order or partitioning, and copies lie as far apart as strangers. A document goes on over as
+    many sequences as it needs. A null or empty text is just the one token, and an empty table gives no shards.
 
-    The permutation needs the number of sequences, so a first pass only counts tokens. Tokenizing twice spares
-    the cluster a stored copy of the corpus, and the tokens are shuffled once. Both passes must see the same
-    rows in each partition, as they do when reading files or a checkpoint; otherwise the job fails.
+    A first pass only counts tokens, from which running totals give each document its offset. These go back to the
+    tasks as one small file per partition, because a join would shuffle all texts. The second pass tokenizes again,
+    which spares the cluster a stored copy, and the tokens are shuffled once. Both passes must see the same rows in
+    each partition, as they do when reading files or a checkpoint; otherwise the job fails.
 
     Each writing task takes a range of slots that is a run of whole shards. There are no more such tasks than
     ``spark.sql.shuffle.partitions``, so a million small shards do not make a shuffle of a million partitions.
@@ -140,16 +169,16 @@ def write_shards(
     spark, target = docs.sparkSession, Folder(docs.sparkSession, folder)
     if target.has(_MANIFEST):
         raise FileExistsError(f"{folder} already holds token shards")
-    limit_batches(spark)
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     texts = texts.withColumn("checksum", F.xxhash64("doc_id", "text"))
-    counted = texts.mapInArrow(partial(_count_tokens, codec=codec), "part long, tokens long, checksum long")
-    _, tokens, checksums = np.array(sorted(counted.collect()), np.int64).reshape(-1, 3).T
-    part_edges = edges_of(-(-tokens // sequence_length))
+    lengths = map_texts("text", lambda block: codec.encode_block(block).value_lengths(), "int", BATCH_BYTES)
+    counted = texts.withColumns({"part": F.spark_partition_id(), "n_tokens": lengths.cast("long") + 1})
+    counted = materialize(counted.drop("text"))
+    all_tokens = _total_tokens(counted)
 
     shards = TokenShards(
         folder=target.uri(),
-        sequences=int(part_edges[-1]),
+        sequences=-(-all_tokens // sequence_length),
         sequence_length=sequence_length,
         shard_sequences=shard_sequences,
         dtype="<u2" if codec.size <= 2**16 else "<u4",
@@ -157,79 +186,95 @@ def write_shards(
         key=key,
         index_name=f"index-{uuid.uuid4().hex}",
     )
-    pack = partial(_pack, codec=codec, shards=shards, part_edges=part_edges, checksums=checksums)
-    packed = texts.sortWithinPartitions("doc_id", "checksum").mapInArrow(pack, f"{_SEQUENCE}, tokens binary")
-    placed = packed.selectExpr(
-        "*", f"int(slot div {shard_sequences}) AS shard", f"slot % {shard_sequences} * {shards.stride} AS byte_offset"
-    )
+    _lay_out(counted, seed).repartition("part").write.partitionBy("part").parquet(shards.layout_path)
+
+    pieces = texts.sortWithinPartitions("checksum").mapInArrow(partial(_cut, codec=codec, shards=shards), _PIECE)
     shard_count = max(1, shards.shard_count)
     writers = min(shard_count, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    writer = F.expr(f"int(shard * {writers}L div {shard_count})")
-    in_order = placed.repartitionById(writers, writer).sortWithinPartitions("slot")
-    index = in_order.mapInArrow(
-        partial(_write, shards=shards), f"{_SEQUENCE}, shard int, byte_offset long, sha256 string"
-    )
+    writer = F.expr(f"int(slot div {shard_sequences} * {writers} div {shard_count})")
+    in_order = pieces.repartitionById(writers, writer).sortWithinPartitions("slot", "position")
+    index = in_order.mapInArrow(lambda batches: _write(_assemble(batches, shards), shards), _SEQUENCE)
     index.write.parquet(target.uri(shards.index_name))
+    if _total_tokens(shards.index(spark)) != all_tokens:
+        raise RuntimeError(_CHANGED)
     target.create_text(_MANIFEST, json.dumps(asdict(shards)))
     return shards
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch], codec: BytePairCodec) -> Iterator[pa.RecordBatch]:
-    tokens, checksum = 0, np.zeros(1, np.int64)
-    for batch in batches:
-        checksum += batch["checksum"].to_numpy().sum()
-        for texts in blocks(batch["text"], BATCH_BYTES):
-            tokens += len(codec.encode_block(texts).values) + len(texts)
-    yield pa.record_batch({"part": [TaskContext.get().partitionId()], "tokens": [tokens], "checksum": checksum})
+def _total_tokens(rows: DataFrame) -> int:
+    return rows.agg(F.sum("n_tokens")).first()[0] or 0
 
 
-def _pack(
-    batches: Iterator[pa.RecordBatch],
-    codec: BytePairCodec,
-    shards: TokenShards,
-    part_edges: np.ndarray,
-    checksums: np.ndarray,
-) -> Iterator[pa.RecordBatch]:
-    """Cut one partition into its sequences, and give each its number and slot."""
-    part, length = TaskContext.get().partitionId(), shards.sequence_length
-    changed = RuntimeError("The documents changed between the two passes. Checkpoint them first.")
-    next_id, checksum = part_edges[part], np.zeros(1, np.int64)
-    # The tokens that are in no sequence yet, their documents, and where in them each of those ends.
-    stream, doc_ids, ends = np.empty(0, shards.dtype), [], np.empty(0, int)
-
-    def take_sequences(count: int) -> pa.RecordBatch:
-        nonlocal next_id, stream, doc_ids, ends
-        if next_id + count > part_edges[part + 1]:
-            raise changed
-        ids, edges = next_id + np.arange(count), np.arange(count + 1) * length
-        padded = np.append(stream, np.full(length, shards.end_id, shards.dtype))
-        owners = zip(ends.searchsorted(edges[:-1], "right"), ends.searchsorted(edges[1:]))
-        sequences = {
-            "slot": permute(ids, shards.sequences, shards.key),
-            "sequence_id": ids,
-            "n_tokens": np.diff(np.minimum(edges, len(stream))).astype(np.int32),
-            "doc_ids": pa.array([doc_ids[first : last + 1] for first, last in owners], pa.list_(pa.int64())),
-            "tokens": binary_array(padded, edges * padded.itemsize),
-        }
-        finished = ends.searchsorted(edges[-1], "right")
-        next_id, stream = next_id + count, stream[edges[-1] :]
-        doc_ids, ends = doc_ids[finished:], ends[finished:] - edges[-1]
-        return pa.record_batch(sequences)
+def _lay_out(counted: DataFrame, seed: int) -> DataFrame:
+    """Give each row its number among its copies, and the offset of its first token in the stream.
+
+    Copies are interchangeable, so it does not matter which gets which number. They are counted per partition first,
+    and no window or array grows with the size of their group.
+    """
+    alike = aggregate(counted, ["doc_id", "checksum", "n_tokens", "part"], copies="count(*)")
+    so_far = alike.selectExpr("*", "sum(copies) OVER (PARTITION BY doc_id, checksum ORDER BY part) AS so_far")
+    numbered = so_far.repartition("checksum", "part").selectExpr(
+        "* EXCEPT (copies, so_far)", "explode(sequence(so_far - copies, so_far - 1)) AS copy"
+    )
+    drawn = numbered.withColumn("draw", F.xxhash64(F.lit(seed).cast("long"), "checksum", "copy"))
+    placed = totals_before(drawn, ["draw", "doc_id", "checksum", "copy"], first_token=F.col("n_tokens"))
+    return placed.select(*_LAYOUT, "checksum", "part")
+
 
+def _cut(batches: Iterator[pa.RecordBatch], codec: BytePairCodec, shards: TokenShards) -> Iterator[pa.RecordBatch]:
+    """Tokenize one partition, which is sorted by checksum, and cut each document wherever a sequence ends."""
+    layout, length = None, shards.sequence_length
     for batch in batches:
-        checksum += batch["checksum"].to_numpy().sum()
-        doc_ids += batch["doc_id"].to_pylist()
+        layout = _own_layout(shards) if layout is None else layout
+        if not np.array_equal(layout["checksum"][: len(batch)], batch["checksum"]):
+            raise RuntimeError(_CHANGED)
         for texts in blocks(batch["text"], BATCH_BYTES):
+            placed, layout = layout[: len(texts)], layout[len(texts) :]
             encoded = codec.encode_block(texts)
-            text_ends = encoded.offsets.to_numpy()[1:]
-            ends = np.append(ends, len(stream) + text_ends + np.arange(1, len(texts) + 1))
-            tokens = encoded.values.to_numpy().astype(shards.dtype)
-            stream = np.append(stream, np.insert(tokens, text_ends, shards.end_id))
-            yield take_sequences(len(stream) // length)
-    if checksum != checksums[part]:
-        raise changed
-    if len(stream):
-        yield take_sequences(1)
+            tokens = np.insert(encoded.values.to_numpy().astype(shards.dtype), encoded.offsets[1:], shards.end_id)
+
+            starts = placed["first_token"].to_numpy()
+            ends = starts + placed["n_tokens"].to_numpy()
+            touched = (ends - 1) // length - starts // length + 1
+            owners = np.repeat(np.arange(len(texts)), touched)
+            ids = starts[owners] // length + np.arange(len(owners)) - edges_of(touched)[owners]
+            begin, end = np.maximum(starts[owners], ids * length), np.minimum(ends[owners], (ids + 1) * length)
+            pieces = {
+                "slot": permute(ids, shards.sequences, shards.key),
+                "sequence_id": ids,
+                "position": (begin % length).astype(np.int32),
+                "doc_id": placed["doc_id"].take(owners).combine_chunks(),
+                "tokens": binary_array(tokens, edges_of(end - begin) * tokens.itemsize),
+            }
+            yield pa.record_batch(pieces)
+
+
+def _own_layout(shards: TokenShards) -> pa.Table:
+    files, path = _locate(shards.layout_path)
+    try:
+        return pq.read_table(f"{path}/part={TaskContext.get().partitionId()}", filesystem=files).sort_by("checksum")
+    except FileNotFoundError as error:
+        raise RuntimeError(_CHANGED) from error
+
+
+def _assemble(batches: Iterator[pa.RecordBatch], shards: TokenShards) -> Iterator[pa.RecordBatch]:
+    """Join the pieces of each sequence, which arrive in order."""
+    for pieces, edges in whole_groups(batches, ["slot"]):
+        data, piece_edges = utf8_bytes(pieces["tokens"])
+        tokens = data.view(shards.dtype)
+        token_edges = piece_edges[edges] // tokens.itemsize
+        gaps = np.repeat(token_edges[1:], shards.sequence_length - np.diff(token_edges))
+        slots = pieces["slot"].to_numpy()[edges[:-1]]
+        sequences = {
+            "slot": slots,
+            "sequence_id": pieces["sequence_id"].take(edges[:-1]),
+            "n_tokens": np.diff(token_edges).astype(np.int32),
+            "doc_ids": pa.ListArray.from_arrays(edges, pieces["doc_id"]),
+            "shard": (slots // shards.shard_sequences).astype(np.int32),
+            "byte_offset": slots % shards.shard_sequences * shards.stride,
+            "tokens": binary_array(np.insert(tokens, gaps, shards.end_id), np.arange(len(edges)) * shards.stride),
+        }
+        yield pa.record_batch(sequences)
 
 
 def _write(batches: Iterator[pa.RecordBatch], shards: TokenShards) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import struct
 from collections import Counter
 from unittest import mock
 
@@ -10,9 +11,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from revmart.llm.bpe import BytePairCodec
-from revmart.llm.shards import TokenShards, permute, write_shards
+from revmart.llm.shards import END_OF_TEXT, TokenShards, permute, write_shards
 from revmart.sources.files import Folder
-from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, with_clashing_columns
+from tests.comparison import assert_rows
+from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, spark_hash, split_mix, with_clashing_columns
 from tests.stops import Stop
 
 LENGTH, PER_SHARD = 32, 300
@@ -79,6 +81,42 @@ def test_the_shards_hold_every_document_whole_where_the_index_says(spark, write,
         assert b"".join(map(bytes, reader.read(slot))) == b"".join(files)[slot * shards.stride :]
 
 
+def slot_by_hand(number, size, key):
+    half = max(1, ((size - 1).bit_length() + 1) // 2)
+    while True:
+        left, right = divmod(number, 2**half)
+        for subkey in struct.unpack("<6Q", hashlib.shake_128(str(key).encode()).digest(48)):
+            left, right = right, left ^ split_mix(right ^ subkey) % 2**half
+        if (number := left * 2**half + right) < size:
+            return number
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_any_partitioning_gives_the_bytes_of_a_plain_packer(spark, frame, codec, tmp_path):
+    rows, stream, layout = DOCS + DOCS[:50] * 2 + [DOCS[0]] * 150, [], []
+    copies = Counter((doc_id, text or "") for doc_id, text in rows)
+    drawn = [(spark_hash(9, spark_hash(*row), copy), row, copy) for row in copies for copy in range(copies[row])]
+    for _, (doc_id, text), copy in sorted(drawn):
+        tokens = [*codec.encode_block(pa.array([text]))[0].as_py(), codec.special_ids[END_OF_TEXT]]
+        layout.append((doc_id, copy, len(stream), len(tokens)))
+        stream += tokens
+    sequences = np.reshape(stream + stream[-1:] * (-len(stream) % LENGTH), (-1, LENGTH))
+    in_training_order = sequences[np.argsort([slot_by_hand(n, len(sequences), 5) for n in range(len(sequences))])]
+
+    docs = frame(TEXTS, rows)
+    for number, split in enumerate([docs.coalesce(1), docs.repartition(2, "text"), docs.repartition(7)]):
+        shards = write_shards(split, str(tmp_path / str(number)), codec, LENGTH, PER_SHARD, key=5, seed=9)
+        assert np.array_equal(list(shards.read()), in_training_order)
+        assert_rows(shards.layout(spark), layout)
+
+
+def test_copies_share_a_sequence_no_more_often_than_by_chance(spark, write, tmp_path):
+    index = write(tmp_path, [(doc_id, "one two three") for doc_id in range(1000)] * 3).index(spark)
+    # Each of 3,000 pairs of copies meets among the 8 documents of a sequence with a chance of 7 in 2,999.
+    assert index.count() == 3000 / 8
+    assert index.where("size(array_distinct(doc_ids)) < 8").count() <= 7 + 3 * 7**0.5
+
+
 def test_few_tasks_write_many_shards_as_runs_of_whole_ones(spark, write, tmp_path):
     small = write(tmp_path / "small", per_shard=7)
     sizes = [file.stat().st_size for file in sorted(tmp_path.glob("small/*.bin"))]
@@ -114,4 +152,4 @@ def test_documents_that_change_between_the_passes_fail_the_job(spark, codec, tmp
 
 def test_an_empty_table_gives_no_shards(spark, write, tmp_path):
     shards = write(tmp_path, [])
-    assert (list(shards.read()), shards.index(spark).count()) == ([], 0)
+    assert (list(shards.read()), shards.index(spark).count(), shards.layout(spark).count()) == ([], 0, 0)
