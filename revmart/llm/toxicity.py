@@ -7,13 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from revmart.llm.batches import blocks, edges_of, limit_batches, map_texts, readable
 from revmart.llm.characters import folded, ngram_buckets
@@ -23,6 +25,8 @@ from revmart.operators.frames import materialize
 ORDERS = (4, 5, 6)
 HASH_BITS = 22
 MAX_EXAMPLES = 20_000
+# Texts are read in windows of this many characters, so that stray matches cannot add up however long they are.
+WINDOW = 4096
 
 _EXAMPLES_PER_TASK = 4000
 # About the strength of an n-gram that occurs once in a text of ordinary length.
@@ -32,9 +36,9 @@ _STEPS = 1024
 
 
 class ScaledNgrams:
-    """The features of a text: how strongly it shows each chosen n-gram, times that n-gram's log-count ratio.
+    """The features of a window: how strongly it shows each chosen n-gram, times that n-gram's log-count ratio.
 
-    The strength rises with the count towards 1, and more slowly in a long text, which has more stray matches.
+    The strength rises with the count towards 1, and more slowly in a long window, which has more stray matches.
 
     Args:
         buckets: The hashes of the n-grams, sorted. Case is ignored.
@@ -45,9 +49,9 @@ class ScaledNgrams:
         self._is_chosen = np.zeros(1 << HASH_BITS, bool)
         self._is_chosen[buckets] = True
 
-    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The features that are not 0, as the number of the text, that of the feature, and the value."""
-        owners, buckets, strengths = _ngram_strengths(texts, self._is_chosen)
+    def of(self, windows: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The features that are not 0, as the number of the window, that of the feature, and the value."""
+        owners, buckets, strengths = map(np.concatenate, zip(*_ngram_strengths(windows, self._is_chosen)))
         features = self.buckets.searchsorted(buckets)
         return owners, features, self.ratios[features] * strengths
 
@@ -71,8 +75,9 @@ class ToxicityClassifier:
     ) -> ToxicityClassifier:
         """Train on the ``docs`` (doc_id, text) that have ``labels`` (doc_id, label): 1 for toxic, 0 for clean.
 
-        Other labels and null ids are ignored, and copies of a text count once per label. Without examples of
-        both classes, all texts get one score, which is under a half unless all examples are toxic.
+        An example is the mean of its windows. Other labels and null ids are ignored, and copies of a text count once
+        per label. Without examples of both classes, all texts get one score, which is under a half unless all
+        examples are toxic.
 
         Args:
             max_examples: How many labels are used at most, drawn by a hash of the id. Being bounded, they are
@@ -82,13 +87,16 @@ class ToxicityClassifier:
         """
         usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", "label")
         drawn = F.broadcast(bounded_sample(usable, "doc_id", max_examples))
-        examples = materialize(docs.select("doc_id", "text").join(drawn, "doc_id").drop("doc_id").distinct())
+        labelled = docs.select("doc_id", "text").join(drawn, "doc_id")
+        examples = materialize(labelled.select(readable("text").alias("text"), F.col("label").cast("int")).distinct())
         clean, toxic = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
         features = _telling_ngrams(examples, max_features if clean and toxic else 0)
         if not len(features.buckets):
             return cls(features, np.empty(0), float(np.log((toxic + 0.5) / (clean + 1))))
 
-        vectors = examples.select("label", _vector(features).alias("features"))
+        vectors = examples.mapInArrow(
+            partial(_as_vectors, features=features), StructType().add("label", "integer").add("features", VectorUDT())
+        )
         # Standardizing the features would undo their scaling.
         regression = LogisticRegression(
             regParam=penalty / (clean + toxic), elasticNetParam=0.5, standardization=False, maxIter=50, tol=1e-4
@@ -98,13 +106,18 @@ class ToxicityClassifier:
         return cls(ScaledNgrams(features.buckets[used], features.ratios[used]), coefficients[used], model.intercept)
 
     def score(self, text: Column | str) -> Column:
-        """The probability that ``text``, read whole, is toxic. Null counts as empty, which has no features."""
+        """The probability that ``text`` is toxic, which is that of its worst window.
+
+        A book is thus no more suspect than its worst pages, and the rest of it does not dilute these. Null counts as
+        empty, which has no features.
+        """
         features, coefficients, intercept = self.features, self.coefficients, self.intercept
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            owners, numbers, values = features.of(texts)
-            margins = intercept + np.bincount(owners, coefficients[numbers] * values, len(texts))
-            return pa.array((1 + np.tanh(margins / 2)) / 2)
+            windows, edges = _windows(texts)
+            owners, numbers, values = features.of(windows)
+            margins = intercept + np.bincount(owners, coefficients[numbers] * values, len(windows))
+            return pa.array((1 + np.tanh(np.maximum.reduceat(margins, edges[:-1]) / 2)) / 2)
 
         return map_texts(text, probabilities, "double")
 
@@ -112,8 +125,7 @@ class ToxicityClassifier:
 def _telling_ngrams(examples: DataFrame, limit: int) -> ScaledNgrams:
     """The ``limit`` n-grams with the most information about the label, by their summed strength in each class."""
     limit_batches(examples.sparkSession)
-    labelled = examples.select(readable("text").alias("text"), (F.col("label") == 1).alias("is_toxic"))
-    by_bucket = labelled.mapInArrow(_sum_strengths, "bucket long, toxic double, clean double").groupBy("bucket")
+    by_bucket = examples.mapInArrow(_sum_strengths, "bucket long, toxic double, clean double").groupBy("bucket")
     sums = materialize(by_bucket.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     toxic, clean = F.col("toxic"), F.col("clean")
     ngrams, all_toxic, all_clean = (total or 0 for total in sums.agg(F.count("*"), F.sum(toxic), F.sum(clean)).first())
@@ -133,39 +145,58 @@ def _telling_ngrams(examples: DataFrame, limit: int) -> ScaledNgrams:
 def _sum_strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = np.zeros((2, 1 << HASH_BITS), np.uint32)
     for batch in batches:
-        for is_toxic, of_class in enumerate(sums):
-            for texts in blocks(batch["text"].filter(np.array(batch["is_toxic"]) == is_toxic)):
-                _, buckets, strengths = _ngram_strengths(texts)
-                np.add.at(of_class, buckets, np.ceil(strengths * _STEPS).astype(np.uint32))
+        for label, of_class in enumerate(sums):
+            windows, edges = _windows(batch["text"].filter(batch["label"].to_numpy() == label))
+            steps = np.repeat(_STEPS / np.diff(edges), np.diff(edges))
+            for owners, buckets, strengths in _ngram_strengths(windows):
+                np.add.at(of_class, buckets, np.ceil(strengths * steps[owners]).astype(np.uint32))
     for seen in np.array_split(np.flatnonzero(sums.any(axis=0)), 32):
         yield pa.record_batch({"bucket": seen, "toxic": sums[1, seen] / _STEPS, "clean": sums[0, seen] / _STEPS})
 
 
-def _vector(features: ScaledNgrams) -> Column:
-    """The features of the column ``text`` as a sparse vector."""
+def _as_vectors(batches: Iterator[pa.RecordBatch], features: ScaledNgrams) -> Iterator[pa.RecordBatch]:
+    """Each example's label and features, in the columns in which Spark stores a sparse vector."""
     size = len(features.buckets)
-
-    def entries(texts: pa.Array) -> pa.Array:
-        owners, *columns = features.of(texts)
-        edges = edges_of(np.bincount(owners, minlength=len(texts)))
-        lists = [pa.ListArray.from_arrays(edges, column) for column in columns]
-        return pa.StructArray.from_arrays(lists, ["numbers", "values"])
-
-    listed = map_texts("text", entries, "struct<numbers:array<long>,values:array<double>>")
-    return F.udf(lambda row: SparseVector(size, *row), VectorUDT(), useArrow=False)(listed)
-
-
-def _ngram_strengths(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Sorted triples of a text's number, an n-gram in it and its strength there."""
-    points, edges = folded(texts, max(ORDERS) - 1)
-    pairs = []
-    for buckets in ngram_buckets(points, ORDERS, HASH_BITS):
-        # The last n-gram is all margin, and says nothing about any text.
-        counted = buckets != buckets[-1] if is_wanted is None else is_wanted.take(buckets)
-        at = np.flatnonzero(counted)
-        owners = np.repeat(np.arange(len(texts)), np.diff(at.searchsorted(edges)))
-        pairs.append(owners << HASH_BITS | buckets[at])
-    pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
-    owners, buckets = pairs >> HASH_BITS, pairs & (1 << HASH_BITS) - 1
-    count_for_half_strength = 2 + np.sqrt(np.diff(edges) / 1000)
-    return owners, buckets, counts / (counts + count_for_half_strength[owners])
+    for batch in batches:
+        windows, edges = _windows(batch["text"])
+        owners, numbers, values = features.of(windows)
+        texts = edges.searchsorted(owners, "right") - 1
+        entries, places = np.unique(texts * size + numbers, return_inverse=True)
+        entry_edges = entries.searchsorted(np.arange(len(batch) + 1) * size)
+        means = np.bincount(places, values / np.diff(edges)[texts]).astype(float)
+        vectors = {
+            "type": np.zeros(len(batch), np.int8),
+            "size": np.full(len(batch), size, np.int32),
+            "indices": pa.ListArray.from_arrays(entry_edges, (entries % size).astype(np.int32)),
+            "values": pa.ListArray.from_arrays(entry_edges, means),
+        }
+        yield pa.record_batch({"label": batch["label"], "features": pa.record_batch(vectors).to_struct_array()})
+
+
+def _windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Windows that cover each text and overlap by half or more, and the edges of the texts among them."""
+    covers = [
+        [text[start : start + WINDOW] for start in range(0, len(text) - WINDOW, WINDOW // 2)] + [text[-WINDOW:]]
+        for text in texts.to_pylist()
+    ]
+    windows = pa.array([window for cover in covers for window in cover], pa.large_string())
+    return windows, edges_of(np.array([len(cover) for cover in covers], int))
+
+
+def _ngram_strengths(windows: pa.Array, is_wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Block by block, sorted triples of a window's number, an n-gram in it and its strength there."""
+    first = 0
+    for block in blocks(windows):
+        points, edges = folded(block, max(ORDERS) - 1)
+        pairs = []
+        for buckets in ngram_buckets(points, ORDERS, HASH_BITS):
+            # The last n-gram is all margin, and says nothing about any text.
+            counted = buckets != buckets[-1] if is_wanted is None else is_wanted.take(buckets)
+            at = np.flatnonzero(counted)
+            owners = np.repeat(np.arange(len(block)), np.diff(at.searchsorted(edges)))
+            pairs.append(owners << HASH_BITS | buckets[at])
+        pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+        owners, buckets = pairs >> HASH_BITS, pairs & (1 << HASH_BITS) - 1
+        count_for_half_strength = 2 + np.sqrt(np.diff(edges) / 1000)
+        yield first + owners, buckets, counts / (counts + count_for_half_strength[owners])
+        first += len(block)

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from revmart.llm import queries
 from revmart.llm.bpe import DEFAULT_VOCABULARY
+from revmart.llm.toxicity import ToxicityClassifier
 from revmart.sql_definitions import sql_definition
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.llm.corpus import write_corpus
@@ -99,6 +100,15 @@ def test_the_benchmark_search_equals_scoring_every_pair_in_sql(spark, data_dir):
     assert assert_matches_sql(queries.benchmark_search(spark, data_dir), data_dir, sql_definition("benchmark_search"))
 
 
+def test_two_million_characters_of_clean_sample_documents_stay_clean(spark, evaluate, sample_data):
+    folder = str(sample_data / "sf0.1")
+    docs, labels = queries.read_table(spark, folder, "documents"), queries.training_labels(spark, folder, "toxic")
+    score = ToxicityClassifier.fit(docs, labels).score("text")
+    unseen = [doc_id for doc_id, _, toxic in table_rows(folder, "labels") if fold(doc_id, 5) == 0 and not toxic]
+    book = "\n".join(row.text for row in docs.where(docs.doc_id.isin(unseen) & (score < 0.5)).collect())
+    assert len(book) > 1_700_000 and evaluate(score, [(book * 2)[:2_000_000]])[0] < 0.5
+
+
 def test_held_out_languages(spark, data_dir):
     languages = {doc_id: lang for doc_id, _, lang, *_ in table_rows(data_dir, "documents") if fold(doc_id, 3) == 1}
     found = rows_of(queries.document_languages(spark, data_dir).where("held_out"), "doc_id", "lang_pred")

@@ -1,13 +1,18 @@
 """The insults in these tests are nonsense words, made up for them."""
 
+import math
 import random
+from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from revmart.llm.toxicity import ToxicityClassifier
-from tests.llm.corpus import INSULTS, ODD_TEXTS, SYLLABLES, TEXTS, insulting, prose, with_clashing_columns
+from revmart.llm import toxicity
+from revmart.llm.toxicity import HASH_BITS, ORDERS, WINDOW, ToxicityClassifier
+from tests.llm.corpus import INSULTS, ODD_TEXTS, SYLLABLES, TEXTS, insulting, ngram_hash, prose, with_clashing_columns
+from tests.query_plans import final_plan
 
 LABELS = "doc_id long, label int"
 
@@ -18,6 +23,17 @@ def examples(seed, count):
     return [(insulting(draw, text), 1) if number % 5 == 0 else (text, 0) for number, text in enumerate(texts)]
 
 
+def strengths_by_hand(text):
+    """For each window, the strength of each n-gram's bucket."""
+    starts = [*range(0, len(text) - WINDOW, WINDOW // 2), max(len(text) - WINDOW, 0)]
+    for padded in (f"     {text[start : start + WINDOW].lower()}     " for start in starts):
+        ngrams = Counter(padded[at : at + order] for order in ORDERS for at in range(len(padded) - order + 1))
+        counts = Counter()
+        for ngram in filter(str.strip, ngrams):
+            counts[ngram_hash(ngram, HASH_BITS)] += ngrams[ngram]
+        yield Counter({bucket: n / (n + 2 + math.sqrt(len(padded) / 1000)) for bucket, n in counts.items()})
+
+
 @pytest.fixture(scope="module")
 def classifier(frame):
     texts, labels = zip(*examples(1, 300), *((text, 0) for text in ODD_TEXTS))
@@ -43,6 +59,31 @@ def test_a_long_text_is_read_to_its_end_in_any_case(evaluate, classifier):
     assert clean < 0.5 < toxic
 
 
+def test_the_model_is_the_optimum_over_plain_features_and_scores_the_worst_window(frame, evaluate):
+    draw = random.Random(4)
+    texts, labels = zip(*examples(4, 60), (prose(draw, 7000), 0), (prose(draw, 4000) + insulting(draw, "a b"), 1))
+    with mock.patch.object(toxicity, "materialize", wraps=toxicity.materialize) as stored:
+        fitted = ToxicityClassifier.fit(frame(TEXTS, list(enumerate(texts))), frame(LABELS, list(enumerate(labels))))
+    assert not any("BatchEvalPython" in final_plan(call.args[0]) for call in stored.call_args_list)
+
+    windows, sums = [list(strengths_by_hand(text)) for text in texts], (Counter(), Counter())
+    for own, label in zip(windows, labels):
+        for window in own:
+            sums[label].update({bucket: strength / len(own) for bucket, strength in window.items()})
+    buckets, smoothing = fitted.features.buckets.tolist(), 0.25 * len(sums[0] | sums[1])
+    clean, toxic = (np.array([summed[b] + 0.25 for b in buckets]) / (summed.total() + smoothing) for summed in sums)
+    assert fitted.features.ratios == pytest.approx(np.log(toxic / clean), abs=0.01)
+
+    features = [np.array([[window[b] for b in buckets] for window in own]) * fitted.features.ratios for own in windows]
+    weights, means = fitted.coefficients, np.array([own.mean(axis=0) for own in features])
+    errors = 1 / (1 + np.exp(-means @ weights - fitted.intercept)) - labels
+    slopes = errors @ means + 0.25 * (np.sign(weights) + weights)
+    assert abs(errors.sum()) < 0.05 and np.abs(slopes).mean() < 0.05
+
+    worst = np.array([(own @ weights).max() for own in features]) + fitted.intercept
+    assert evaluate(fitted.score("text"), texts) == pytest.approx(1 / (1 + np.exp(-worst)))
+
+
 def test_odd_texts_are_clean_whatever_their_neighbours(evaluate, classifier):
     texts = [*ODD_TEXTS, "zor", "blax"]
     scores = evaluate(classifier.score("text"), texts + texts[::-1])
