@@ -17,21 +17,59 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revmart.llm.batches import blocks, limit_batches, map_texts, readable
+from revmart.llm.batches import blocks, edges_of, limit_batches, map_texts, readable
 from revmart.llm.characters import BLANK, KIND_OF, LETTER, folded, ngram_buckets
 
 UNDETERMINED = "und"
 ORDERS = (1, 3)
 HASH_BITS = 16
-MAX_LANGUAGES = 256
 
 _BUCKETS = 1 << HASH_BITS
 _SMOOTHING = 0.01
+# An even floor, unlike added counts, does not favour the languages with little text on unseen n-grams.
+_FLOOR = _SMOOTHING / _BUCKETS
+# A task passes its counts on whenever it has those of this many languages.
+_HISTOGRAMS_PER_TASK = 64
 _MAX_STEPS = 100
 _LEAST_GAIN = 0.2
 _VERDICT = "struct<lang:string,score:double,shares:map<string,double>>"
 
 
+class SparseLikelihoods:
+    """A matrix of n-grams by languages that holds, row by row, only by how much some entries exceed ``_FLOOR``.
+
+    It grows with the n-grams that each language was seen to use, so there can be any number of languages.
+    """
+
+    # Makes NumPy leave ``vector @ matrix`` to this class.
+    __array_ufunc__ = None
+
+    def __init__(self, row_sizes: np.ndarray, columns: np.ndarray, excess: np.ndarray, width: int) -> None:
+        self.shape = len(row_sizes), width
+        self._sizes, self._edges, self._columns, self._excess = row_sizes, edges_of(row_sizes), columns, excess
+        self._rows = np.repeat(np.arange(len(row_sizes), dtype=columns.dtype), row_sizes)
+
+    def rows(self, numbers: np.ndarray) -> SparseLikelihoods:
+        """The matrix of just these rows."""
+        sizes = self._sizes.take(numbers)
+        entries = np.repeat(self._edges.take(numbers + 1) - sizes.cumsum(), sizes)
+        entries += np.arange(len(entries))
+        columns, excess = self._columns.take(entries).astype(int), self._excess.take(entries).astype(float)
+        return SparseLikelihoods(sizes, columns, excess, self.shape[1])
+
+    def column(self, number: int) -> np.ndarray:
+        """All entries of one language."""
+        values, listed = np.full(self.shape[0], _FLOOR), np.flatnonzero(self._columns == number)
+        values[self._rows.take(listed)] += self._excess.take(listed)
+        return values
+
+    def __matmul__(self, shares: np.ndarray) -> np.ndarray:
+        return _FLOOR * shares.sum() + np.bincount(self._rows, self._excess * shares.take(self._columns), self.shape[0])
+
+    def __rmatmul__(self, counts: np.ndarray) -> np.ndarray:
+        return _FLOOR * counts.sum() + np.bincount(self._columns, self._excess * counts.take(self._rows), self.shape[1])
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """Finds which languages a text is written in, and in what proportions.
@@ -42,30 +80,28 @@ class LanguageIdentifier:
     """
 
     languages: tuple[str, ...]
-    likelihoods: np.ndarray
+    likelihoods: SparseLikelihoods
     penalty: float
 
     @classmethod
     def fit(cls, examples: DataFrame, penalty: float = 3.0) -> LanguageIdentifier:
-        """Count the n-grams of all ``examples`` (text, lang) that have a language. Repeated rows count again.
+        """Count the n-grams of all ``examples`` (text, lang) that have a language, however many there are.
 
-        Raises:
-            ValueError: There are more than ``MAX_LANGUAGES``, which bounds the size of the model.
+        Texts are read whole, and repeated rows count again. A language whose examples have no letter is known by name
+        only, and an empty table gives none.
         """
-        labelled = examples.where("lang IS NOT NULL").select(readable("text").alias("text"), "lang")
-        languages = sorted(lang for (lang,) in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"The examples have more than {MAX_LANGUAGES} languages")
-
         limit_batches(examples.sparkSession)
+        labelled = examples.where("lang IS NOT NULL").select(readable("text").alias("text"), "lang")
+        languages = sorted(lang for (lang,) in labelled.select("lang").distinct().collect())
         partial_counts = labelled.mapInArrow(_count_ngrams, "lang string, bucket long, count long")
-        totals = partial_counts.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
-        counts = np.zeros((_BUCKETS, len(languages)))
-        columns = pc.index_in(totals["lang"], pa.array(languages, totals["lang"].type))
-        counts[totals["bucket"].to_numpy(), columns.to_numpy()] = totals["count"].to_numpy()
-        # An even floor, unlike added counts, does not favour the languages with little text on unseen n-grams.
-        likelihoods = (1 - _SMOOTHING) * counts / np.maximum(counts.sum(axis=0), 1) + _SMOOTHING / _BUCKETS
-        return cls(tuple(languages), likelihoods.astype(np.float32), penalty)
+        totals = partial_counts.groupBy("bucket", "lang").agg(F.sum("count").alias("count")).toArrow()
+
+        columns = pc.index_in(totals["lang"], pa.array(languages, totals["lang"].type)).to_numpy()
+        buckets, counts = totals["bucket"].to_numpy(), totals["count"].to_numpy()
+        excess = ((1 - _SMOOTHING) * counts / np.bincount(columns, counts)[columns]).astype(np.float32)
+        order, row_sizes = np.lexsort([columns, buckets]), np.bincount(buckets, minlength=_BUCKETS)
+        likelihoods = SparseLikelihoods(row_sizes, columns[order], excess[order], len(languages))
+        return cls(tuple(languages), likelihoods, penalty)
 
     def identify(self, text: Column | str) -> Column:
         """The verdict on the whole of ``text``, as a struct.
@@ -87,23 +123,24 @@ class LanguageIdentifier:
         if not (len(ngrams) and self.languages):
             return UNDETERMINED, 0.0, []
         buckets, counts = np.unique(ngrams, return_counts=True)
-        likelihoods, counts = self.likelihoods.take(buckets, axis=0).astype(float), counts.astype(float)
+        likelihoods, counts = self.likelihoods.rows(buckets), counts.astype(float)
         free_shares, ceiling = estimate_mixture(likelihoods, counts)
         price = self.penalty * np.log(ngrams.size)
 
-        chosen, shares, fit = [], None, -np.inf
+        chosen, shares, fit = {}, None, -np.inf
         for candidate in np.argsort(-free_shares, kind="stable"):
             if ceiling - fit <= price:
                 break
-            new_shares, new_fit = estimate_mixture(likelihoods[:, [*chosen, candidate]], counts)
+            tried = chosen | {candidate: likelihoods.column(candidate)}
+            new_shares, new_fit = estimate_mixture(np.array(list(tried.values())).T, counts)
             if new_fit - fit > price:
-                chosen, shares, fit = [*chosen, candidate], new_shares, new_fit
-        main = chosen[shares.argmax()]
+                chosen, shares, fit = tried, new_shares, new_fit
+        main = list(chosen)[shares.argmax()]
         found = [(self.languages[language], share) for language, share in zip(chosen, shares)]
         return self.languages[main], free_shares[main], found
 
 
-def estimate_mixture(likelihoods: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
+def estimate_mixture(likelihoods: np.ndarray | SparseLikelihoods, counts: np.ndarray) -> tuple[np.ndarray, float]:
     """By expectation-maximisation, the likeliest proportions of the columns, and the log-likelihood they give."""
     shares, fit = np.full(likelihoods.shape[1], 1 / likelihoods.shape[1]), -np.inf
     for _ in range(_MAX_STEPS):
@@ -132,6 +169,13 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for lang in batch["lang"].unique():
             for texts in blocks(batch["text"].filter(pc.equal(batch["lang"], lang))):
                 counts[lang.as_py()] += np.bincount(_ngrams(texts)[0].ravel(), minlength=_BUCKETS)
-    for lang, histogram in counts.items():
+            if len(counts) == _HISTOGRAMS_PER_TASK:
+                yield from _drain(counts)
+    yield from _drain(counts)
+
+
+def _drain(counts: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    while counts:
+        lang, histogram = counts.popitem()
         seen = np.flatnonzero(histogram)
         yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "count": histogram[seen]})

@@ -1,20 +1,62 @@
+import math
 import random
+import string
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from revmart.llm.language import MAX_LANGUAGES, LanguageIdentifier, estimate_mixture
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, prose, with_clashing_columns
+from revmart.llm.language import HASH_BITS, LanguageIdentifier, estimate_mixture
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, ngram_hash, prose, with_clashing_columns
 
 SCHEMA = "text string, lang string"
 
+_draw = random.Random(1)
+EXAMPLES = [(prose(_draw, 200, lang), lang) for lang in ["aa"] * 60 + ["bb", "cc"] * 10]
+EXAMPLES += [*((text, "aa") for text in ODD_TEXTS), (prose(_draw, 50), None), EXAMPLES[0]]
+
+
+def ngrams_by_hand(text):
+    letters = " " + "".join(letter if letter.isalpha() else " " for letter in (text or "").lower()) + " "
+    around = ((letters[at], letters[at - 1 : at + 2]) for at in range(len(letters)) if letters[at] != " ")
+    return Counter(ngram_hash(ngram, HASH_BITS) for ngrams in around for ngram in ngrams)
+
+
+def verdict_by_hand(text, models):
+    ngrams, floor = ngrams_by_hand(text), 0.01 / 2**HASH_BITS
+
+    def mixture(languages):
+        shares, fit = dict.fromkeys(languages, 1 / len(languages)), -math.inf
+        while True:
+            parts = {(g, lang): shares[lang] * (models[lang][g] + floor) for lang in shares for g in ngrams}
+            mixed = {g: sum(parts[g, lang] for lang in shares) for g in ngrams}
+            earlier, fit = fit, sum(n * math.log(mixed[g]) for g, n in ngrams.items())
+            if fit - earlier < 0.2:
+                return shares, fit
+            for lang in shares:
+                shares[lang] = sum(n * parts[g, lang] / mixed[g] for g, n in ngrams.items()) / ngrams.total()
+
+    (free, _), chosen, best = mixture(models), {}, -math.inf
+    for candidate in sorted(free, key=free.get, reverse=True):
+        shares, fit = mixture([*chosen, candidate])
+        if fit - best > 3 * math.log(ngrams.total()):
+            chosen, best = shares, fit
+    main = max(chosen, key=chosen.get)
+    return main, pytest.approx(free[main]), pytest.approx(chosen)
+
 
 @pytest.fixture(scope="module")
 def verdict(frame):
-    draw = random.Random(1)
-    rows = [(prose(draw, 200, lang), lang) for lang in ["aa"] * 60 + ["bb", "cc"] * 10]
-    rows += [*((text, "aa") for text in ODD_TEXTS), (prose(draw, 50), None), rows[0]]
-    return LanguageIdentifier.fit(with_clashing_columns(frame(SCHEMA, rows))).identify("text")
+    return LanguageIdentifier.fit(with_clashing_columns(frame(SCHEMA, EXAMPLES))).identify("text")
+
+
+def test_verdicts_equal_those_of_plain_counting_and_expectation_maximisation(evaluate, verdict):
+    models, draw = {}, random.Random(4)
+    for lang in SYLLABLES:
+        counts = ngrams_by_hand(" ".join(text for text, label in EXAMPLES if text and label == lang))
+        models[lang] = Counter({ngram: 0.99 * count / counts.total() for ngram, count in counts.items()})
+    texts = ["".join(prose(draw, draw.choice([0, 1, 4, 60]), lang) for lang in SYLLABLES) + " É" for _ in range(40)]
+    assert [tuple(found) for found in evaluate(verdict, texts)] == [verdict_by_hand(text, models) for text in texts]
 
 
 def test_the_mixture_is_the_likeliest_one():
@@ -57,6 +99,15 @@ def test_nothing_is_identified_without_examples(frame, evaluate):
     assert evaluate(LanguageIdentifier.fit(frame(SCHEMA, [])).identify("text"), ["words"]) == [("und", 0, {})]
 
 
-def test_too_many_languages_are_refused(frame):
-    with pytest.raises(ValueError, match="more than"):
-        LanguageIdentifier.fit(frame(SCHEMA, [("a", str(number)) for number in range(MAX_LANGUAGES + 1)]))
+def test_three_hundred_languages_are_told_apart_also_in_pairs(frame, evaluate):
+    draw = random.Random(5)
+    syllables = {str(n): ["".join(draw.choices(string.ascii_lowercase, k=3)) for _ in range(12)] for n in range(300)}
+
+    def text_in(*languages, words=40):
+        return " ".join("".join(draw.choices(syllables[lang], k=2)) for lang in languages for _ in range(words))
+
+    examples = frame(SCHEMA, [(text_in(lang, words=400), lang) for lang in syllables]).coalesce(2)
+    cases = [{lang} for lang in syllables] + [set(draw.sample(sorted(syllables), 2)) for _ in range(20)]
+    verdicts = evaluate(LanguageIdentifier.fit(examples).identify("text"), [text_in(*sorted(case)) for case in cases])
+    assert all(found.lang in case for found, case in zip(verdicts, cases))
+    assert [{lang for lang, share in found.shares.items() if share > 0.2} for found in verdicts] == cases
