@@ -1,12 +1,14 @@
 """Similarity digests made of a text's statistically improbable features.
 
 The method is that of Roussev, "Data Fingerprinting with Similarity Digests" (2010), and so are its sizes.
+It leaves a short text with few features or none, so narrower windows are added here.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,13 @@ from revmart.llm.batches import (
 )
 from revmart.llm.hashing import scramble
 
-WINDOW_BYTES = 64
+# A text gets all its features of the first width. Each narrower one makes up what it still lacks of MIN_FEATURES.
+WINDOW_BYTES = (64, 32, 16, 8, 4)
+MIN_FEATURES = 32
 MAX_ENTROPY = 1000
-# Windows outside this range are runs and tables, which unrelated texts have in common.
-TELLING_ENTROPIES = range(101, 991)
-MIN_VOTES = 16
+# Windows with less are runs, which unrelated texts have in common.
+TELLING_ENTROPIES = range(101, MAX_ENTROPY + 1)
+MIN_VOTE_SHARE = 1 / 4
 FILTER_BYTES = 256
 FEATURES_PER_FILTER = 160
 BITS_PER_FEATURE = 5
@@ -40,72 +44,71 @@ _NEVER = MAX_ENTROPY + 1
 _FRACTION_BITS = 10
 
 
-def _entropy_steps() -> np.ndarray:
-    """The entropy a window loses by one more copy of a byte, by the copies it has, in fixed point."""
-    copies = np.arange(WINDOW_BYTES + 1)
-    lost = copies * np.log2(np.maximum(copies, 1))
-    return np.diff(np.rint(lost / lost[-1] * (MAX_ENTROPY << _FRACTION_BITS))).astype(np.int32)
-
-
-_ENTROPY_STEPS = _entropy_steps()
-
-
 @dataclass(frozen=True)
 class Fingerprinter:
     """Digests texts. Only digests made with the same ``ranks`` can be compared, so keep them with the digests.
 
     Attributes:
-        ranks: For each entropy from 0 to ``MAX_ENTROPY``, its place when the rarest comes first.
+        ranks: For each width of window and each entropy from 0 to ``MAX_ENTROPY``, its place with the rarest first.
     """
 
-    ranks: np.ndarray
+    ranks: dict[int, np.ndarray]
 
     @classmethod
     def fit(cls, docs: DataFrame) -> Fingerprinter:
-        """Learn how rare each entropy is from all windows of every ``text``. Of equals, the lower is rarer."""
+        """Learn how rare each entropy is from all windows of every ``text``, however long.
+
+        A null text has none, and a repeated row counts again. Of equals, the lower entropy is rarer; so it goes
+        throughout if the table is empty.
+        """
         limit_batches(docs.sparkSession)
-        counted = docs.select(readable("text")).mapInArrow(_count_entropies, "entropy long, windows long")
-        windows = dict(counted.groupBy("entropy").sum("windows").collect())
-        rarest_first = sorted(TELLING_ENTROPIES, key=lambda entropy: windows.get(entropy, 0))
-        ranks = np.full(MAX_ENTROPY + 1, _NEVER)
-        ranks[rarest_first] = range(len(rarest_first))
+        counted = docs.select(readable("text")).mapInArrow(_count_entropies, "width long, entropy long, windows long")
+        windows = dict(counted.groupBy(F.struct("width", "entropy")).sum("windows").collect())
+        ranks = {width: np.full(MAX_ENTROPY + 1, _NEVER) for width in WINDOW_BYTES}
+        for width in WINDOW_BYTES:
+            rarest_first = sorted(TELLING_ENTROPIES, key=lambda entropy: windows.get((width, entropy), 0))
+            ranks[width][rarest_first] = range(len(rarest_first))
         return cls(ranks)
 
     def digest(self, text: Column | str) -> Column:
         """The binary digest of ``text``: a chain of Bloom filters, about 3% as long as a long text.
 
-        A text without a telling window, such as one under ``WINDOW_BYTES``, has itself as its only feature and
-        so resembles just its copies. Null counts as empty.
+        The features are the whole text, which tells it from its near copies, and its improbable windows. The shorter
+        or more repetitive it is, the narrower are these. Null counts as empty, which resembles only itself.
         """
         return map_texts(text, self._digest_block, "binary", feeds_python=True)
 
     def _digest_block(self, texts: pa.Array) -> pa.Array:
         data, edges = utf8_bytes(texts)
-        starts = self.feature_starts(data, edges)
-        features = np.zeros(len(starts), np.uint64)
-        for word in data[starts[:, None] + np.arange(WINDOW_BYTES)].view("<u8").T:
-            features = scramble(features ^ word)
-
-        feature_edges = starts.searchsorted(edges)
-        bare = np.flatnonzero(np.diff(feature_edges) == 0)
-        wholes = [xxhash.xxh64_intdigest(data[edges[text] : edges[text + 1]]) for text in bare]
-        features = np.insert(features, feature_edges[bare], np.array(wholes, np.uint64))
-        return _filter_chains(features, np.maximum(np.diff(feature_edges), 1))
-
-    def feature_starts(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """Every run of ``WINDOW_BYTES`` windows votes for its first rarest; ``MIN_VOTES`` make a feature."""
-        if len(data) < WINDOW_BYTES:
-            return np.empty(0, int)
-        ballots = (self.ranks << 32).take(window_entropies(data, edges)) | np.arange(len(data))
+        owners = np.arange(len(texts))
+        features = np.array([xxhash.xxh64_intdigest(data[start:end]) for start, end in pairwise(edges)], np.uint64)
+        for width in WINDOW_BYTES:
+            lacking = MIN_FEATURES - np.bincount(owners)
+            wanting = np.flatnonzero(lacking > 0)
+            numbers, ranks, hashes = self._elect(*utf8_bytes(texts.take(wanting)), width)
+            taken = slice(None) if width == WINDOW_BYTES[0] else _rarest(numbers, ranks, hashes, lacking[wanting])
+            owners, features = np.append(owners, wanting[numbers[taken]]), np.append(features, hashes[taken])
+        return _filter_chains(features[owners.argsort(kind="stable")], np.bincount(owners))
+
+    def _elect(self, data: np.ndarray, edges: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every run of ``width`` windows votes for its first rarest. The elected, as text, rank and hash."""
+        if len(data) < width:
+            return np.empty(0, int), np.empty(0, int), np.empty(0, np.uint64)
+        ballots = (self.ranks[width] << 32).take(window_entropies(data, edges, width)) | np.arange(len(data))
         # Each text ends in this many places where no window fits. The first gets as many before it.
-        ballots = np.concatenate([np.full(WINDOW_BYTES - 1, _NEVER << 32), ballots])
+        ballots = np.concatenate([np.full(width - 1, _NEVER << 32), ballots])
         reach = 1
-        while reach < WINDOW_BYTES:
+        while reach < width:
             ballots = np.minimum(ballots[:-reach], ballots[reach:])
             reach *= 2
         runs = run_edges(ballots)
-        elected = ballots[runs[:-1][np.diff(runs) >= MIN_VOTES]]
-        return elected[elected >> 32 != _NEVER] & 0xFFFFFFFF
+        elected = ballots[runs[:-1][np.diff(runs) >= MIN_VOTE_SHARE * width]]
+        ranks, starts = np.divmod(elected[elected >> 32 != _NEVER], 1 << 32)
+
+        hashes = np.full(len(starts), width, np.uint64)
+        for word in data[starts[:, None] + np.arange(width)].view(f"<u{min(width, 8)}").T:
+            hashes = scramble(hashes ^ word)
+        return edges.searchsorted(starts, "right") - 1, ranks, hashes
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -123,29 +126,44 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return compare(left, right)
 
 
-def window_entropies(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+def window_entropies(data: np.ndarray, edges: np.ndarray, width: int) -> np.ndarray:
     """The entropy of the window at each byte, from 0 to ``MAX_ENTROPY``; 0 if it runs past its text's end."""
-    padded = np.concatenate([data, np.zeros(WINDOW_BYTES, np.uint8)])
+    # The entropy that a window loses by one more copy of a byte, by the copies it has, in fixed point.
+    copies = np.arange(width + 1)
+    lost = copies * np.log2(np.maximum(copies, 1))
+    steps = np.diff(np.rint(lost / lost[-1] * (MAX_ENTROPY << _FRACTION_BITS))).astype(np.int32)
+
+    padded = np.concatenate([data, np.zeros(width, np.uint8)])
     copies_behind, copies_ahead = np.zeros((2, len(padded)), np.uint8)
-    for gap in range(1, WINDOW_BYTES):
+    for gap in range(1, width):
         same = (padded[gap:] == padded[:-gap]).view(np.uint8)
         copies_behind[gap:] += same
         copies_ahead[:-gap] += same
     # As the window slides, one byte joins the copies behind it and another leaves the copies ahead of it.
-    changes = _ENTROPY_STEPS.take(copies_behind)
-    changes[WINDOW_BYTES:] -= _ENTROPY_STEPS.take(copies_ahead[:-WINDOW_BYTES])
-    entropies = MAX_ENTROPY - (changes.cumsum(dtype=np.int32)[WINDOW_BYTES - 1 : -1] >> _FRACTION_BITS)
-    overhanging = edges[1:, None] - np.arange(1, WINDOW_BYTES)
+    changes = steps.take(copies_behind)
+    changes[width:] -= steps.take(copies_ahead[:-width])
+    entropies = MAX_ENTROPY - (changes.cumsum(dtype=np.int32)[width - 1 : -1] >> _FRACTION_BITS)
+    overhanging = edges[1:, None] - np.arange(1, width)
     entropies[overhanging[overhanging >= 0]] = 0
     return entropies
 
 
 def _count_entropies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    windows = np.zeros(MAX_ENTROPY + 1, np.int64)
+    windows = np.zeros((len(WINDOW_BYTES), MAX_ENTROPY + 1), np.int64)
     for batch in batches:
         for texts in blocks(batch[0]):
-            windows += np.bincount(window_entropies(*utf8_bytes(texts)), minlength=len(windows))
-    yield pa.record_batch({"entropy": np.arange(len(windows)), "windows": windows}).filter(windows > 0)
+            for width, histogram in zip(WINDOW_BYTES, windows):
+                histogram += np.bincount(window_entropies(*utf8_bytes(texts), width), minlength=len(histogram))
+    rows, entropies = seen = np.nonzero(windows)
+    yield pa.record_batch({"width": np.take(WINDOW_BYTES, rows), "entropy": entropies, "windows": windows[seen]})
+
+
+def _rarest(texts: np.ndarray, ranks: np.ndarray, hashes: np.ndarray, quotas: np.ndarray) -> np.ndarray:
+    """The positions of each text's quota of distinct features, by rank and then by hash."""
+    order = np.lexsort([hashes, ranks, texts])
+    order = order[run_edges(texts[order], hashes[order])[:-1]] if len(order) else order
+    owners = texts[order]
+    return order[np.arange(len(order)) - owners.searchsorted(owners) < quotas[owners]]
 
 
 def _filter_chains(features: np.ndarray, counts: np.ndarray) -> pa.Array:

@@ -4,25 +4,54 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from revmart.llm.fingerprints import (
     FILTER_BYTES,
-    MIN_VOTES,
     TELLING_ENTROPIES,
     WINDOW_BYTES,
     Fingerprinter,
     likeness,
     window_entropies,
 )
-from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, split_mix, with_clashing_columns
 
 _draw = random.Random(1)
 PROSE = [prose(_draw, words) for words in (12, 300, 300, 4000, 40_000)]
 
 
-def entropies_of(text):
+def entropies_of(text, width):
     data = np.frombuffer(text.encode(), np.uint8)
-    return window_entropies(data, np.array([0, len(data)]))
+    return window_entropies(data, np.array([0, len(data)]), width)
+
+
+def filters_by_hand(text, ranks):
+    """The set bits of each filter of the text's chain."""
+    data = text.encode()
+    features = [xxhash.xxh64_intdigest(data)]
+    for width in WINDOW_BYTES:
+        entropies, elected = entropies_of(text, width)[: max(len(data) - width + 1, 0)].tolist(), []
+        runs = (range(max(at, 0), min(at + width, len(entropies))) for at in range(1 - width, len(entropies)))
+        votes = Counter(min(run, key=lambda at: ranks[width][entropies[at]]) for run in runs if run)
+        for start in (at for at in votes if 4 * votes[at] >= width and entropies[at] in TELLING_ENTROPIES):
+            feature, window = width, data[start : start + width]
+            for first in range(0, width, 8):
+                feature = split_mix(feature ^ int.from_bytes(window[first : first + 8], "little"))
+            elected.append((ranks[width][entropies[start]], feature))
+        wanted = elected if width == 64 else sorted(set(elected))[: max(32 - len(features), 0)]
+        features += [feature for _, feature in wanted]
+    chain = (features[first : first + 160] for first in range(0, len(features), 160))
+    return [{feature >> 11 * probe & 2047 for feature in members for probe in range(5)} for members in chain]
+
+
+def likeness_by_hand(left, right):
+    def beyond_chance(ours, theirs):
+        by_chance, at_most = len(ours) * len(theirs) / 2048, min(len(ours), len(theirs))
+        return max(0, (len(ours & theirs) - by_chance) / (at_most - by_chance) * at_most)
+
+    sides = (left, right), (right, left)
+    matched = sum(max(beyond_chance(ours, theirs) for theirs in other) for own, other in sides for ours in own)
+    return matched / sum(map(len, left + right))
 
 
 @pytest.fixture(scope="module")
@@ -40,26 +69,40 @@ def compare(frame, fingerprinter):
     return run
 
 
-def test_sliding_entropies_equal_those_counted_window_by_window():
+@pytest.mark.parametrize("width", WINDOW_BYTES)
+def test_sliding_entropies_equal_those_counted_window_by_window(width):
     text = PROSE[1] + "x" * 100 + "".join(map(chr, range(32, 127)))
-    windows = (Counter(text[start : start + WINDOW_BYTES]) for start in range(len(text) - WINDOW_BYTES + 1))
-    expected = [-sum(n / 64 * math.log2(n / 64) for n in window.values()) / 6 * 1000 for window in windows]
-    assert entropies_of(text).tolist() == pytest.approx(expected + [0] * (WINDOW_BYTES - 1), abs=1.1)
+    windows = (Counter(text[start : start + width]) for start in range(len(text) - width + 1))
+    expected = [-1000 * sum(n / width * math.log(n / width, width) for n in window.values()) for window in windows]
+    assert entropies_of(text, width).tolist() == pytest.approx(expected + [0] * (width - 1), abs=1.1)
 
 
-def test_entropies_that_are_rarer_in_the_corpus_rank_first(fingerprinter):
-    windows = Counter(np.concatenate([entropies_of(text or "") for text in PROSE + ODD_TEXTS]).tolist())
-    by_rank = [windows[entropy] for entropy in sorted(TELLING_ENTROPIES, key=fingerprinter.ranks.item)]
+@pytest.mark.parametrize("width", WINDOW_BYTES)
+def test_entropies_that_are_rarer_in_the_corpus_rank_first(fingerprinter, width):
+    windows = Counter(np.concatenate([entropies_of(text or "", width) for text in PROSE + ODD_TEXTS]).tolist())
+    by_rank = [windows[entropy] for entropy in sorted(TELLING_ENTROPIES, key=fingerprinter.ranks[width].item)]
     assert by_rank == sorted(by_rank)
 
 
-def test_features_are_the_windows_with_enough_votes(fingerprinter):
-    text = PROSE[1]
-    ranks = fingerprinter.ranks[entropies_of(text)[: 1 - WINDOW_BYTES]]
-    runs = (range(max(start, 0), min(start + WINDOW_BYTES, len(ranks))) for start in range(-63, len(ranks)))
-    votes = Counter(min(run, key=ranks.item) for run in runs)
-    found = fingerprinter.feature_starts(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
-    assert found.tolist() == [start for start, count in votes.items() if count >= MIN_VOTES]
+def test_digests_and_likeness_equal_those_of_plain_votes_and_sets(evaluate, fingerprinter, compare):
+    texts = [*ODD_TEXTS[1:], "ab" * 300, *(PROSE[3][:length] for length in (5, 9, 40, 64, 150, 900, 2500, 14_000))]
+    texts.append(PROSE[3][3000:])
+    chains = [filters_by_hand(text, fingerprinter.ranks) for text in texts]
+    for digest, chain in zip(evaluate(fingerprinter.digest("text"), texts), chains):
+        filters = np.unpackbits(np.frombuffer(digest, np.uint8)).reshape(-1, 8 * FILTER_BYTES)
+        assert [set(np.flatnonzero(bits)) for bits in filters] == chain
+    assert compare(*zip(texts, texts[1:])) == pytest.approx(list(map(likeness_by_hand, chains, chains[1:])))
+
+
+def test_a_short_text_is_like_itself_edited_anywhere_and_unlike_another(compare):
+    draw, pairs = random.Random(3), []
+    for length in range(40, 151):
+        text, other = (prose(draw, 60, "bb")[:length] for _ in range(2))
+        at = draw.randrange(length - length // 3 + 1)
+        pairs += [(text, text[:at] + other[: length // 3] + text[at + length // 3 :]), (text, other)]
+    edited, unrelated = np.reshape(compare(*pairs), (-1, 2)).T
+    assert (edited > unrelated + 0.1).all()
+    assert edited.mean() > 0.45 and unrelated.mean() < 0.05
 
 
 def test_a_digest_does_not_depend_on_the_texts_around_it(evaluate, fingerprinter):
@@ -82,8 +125,8 @@ def test_likeness_is_symmetric_and_sees_the_end_of_a_long_text(compare):
     assert there == back > 0.2 > 0.05 > unrelated
 
 
-def test_texts_without_features_resemble_only_their_copies(compare):
-    pairs = [(None, ""), ("short", "short"), ("a" * 500, "a" * 500), ("short", "shore"), ("", PROSE[1])]
+def test_texts_without_a_telling_window_resemble_only_their_copies(compare):
+    pairs = [(None, ""), ("yes", "yes"), ("a" * 500, "a" * 500), ("a" * 500, "a" * 501), ("", PROSE[1])]
     assert compare(*pairs) == pytest.approx([1, 1, 1, 0, 0], abs=0.03)
 
 
