@@ -1,85 +1,43 @@
-"""Near-duplicate embeddings: p-stable hashing proposes neighbours, and exact cosines decide.
-
-The hash family is that of Datar et al., "Locality-Sensitive Hashing Scheme Based on p-Stable Distributions" (2004).
-"""
+"""Near-duplicate embeddings: p-stable hashing proposes neighbours, and exact cosines decide."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revmart.llm.batches import binary_array, edges_of, limit_batches, utf8_bytes, whole_groups
-from revmart.llm.components import least_in_component, unite
+from revmart.llm.batches import binary_array, limit_batches, run_edges, utf8_bytes, whole_groups
+from revmart.llm.components import connected_components, least_in_component, unite
 from revmart.llm.hashing import scramble
+from revmart.llm.selection import bounded_sample
+from revmart.llm.stable_hash import OUTLINE_BYTES, StableHash, close_pairs, outlines_of
 from revmart.operators.frames import aggregate, materialize
 from revmart.operators.skew import MAX_BROADCAST_HASHES, splittable_join
 
 THRESHOLD = 0.95
 RECALL = 0.995
-SLICE_SIZE = 1024
-# A group of near copies is a crowd if a sample of this many distinct vectors has a few of its members.
-CROWD_SAMPLE = 2048
-
-_MIN_SAMPLED_MEMBERS = 8
-_NO_CROWD = -1
-_CELL_WIDTH_IN_RADII = 4
-_STRANGERS_PER_BUCKET = 128
-_MIN_PROJECTIONS = 4
-# Vectors and directions are rounded to this grid, on which projections are exact and so alike in every task.
-_GRID = 2.0**-20
-# An outline has one signed byte per axis, and a unit vector along that axis has this value.
-_OUTLINE_UNIT = 127
+SLICE_SIZE = 16384
+# The distances among this many distinct vectors size the tables. They decide no link.
+DESIGN_SAMPLE = 2048
+# This many near copies in one bucket are worth making a crowd of.
+MIN_CROWD = 16
+
+# Crowds are looked for in so many bands, with so many tables of so many further projections.
+_CROWD_BANDS, _CROWD_TABLES, _CROWD_PROJECTIONS = 3, 8, 16
 # A tile is two slices of a bucket. A member's side has a bit for each of them that it belongs to.
-_TILE = ("table", "key", "low_slice", "high_slice")
+_TILE = ("band", "key", "low_slice", "high_slice")
 _LOW, _HIGH = 1, 2
 
 
-@dataclass(frozen=True)
-class StableHash:
-    """Hash tables for directions. In each, the key is the cells that some Gaussian projections fall into."""
-
-    tables: int
-    projections: int
-    cell_width: float
-    seed: int = 0
-
-    @classmethod
-    def design(cls, vectors: int, threshold: float, recall: float, seed: int = 0) -> StableHash:
-        """Tables in which a pair at the cosine ``threshold`` meets with probability ``recall``, and a closer one more.
-
-        More vectors get more projections, so that buckets stay small, and then more tables for the same recall.
-        """
-        if not (0 < threshold < 1 and 0 < recall < 1):
-            raise ValueError("The threshold and the recall must lie between 0 and 1")
-        radius = math.sqrt(2 - 2 * threshold)
-        width = _CELL_WIDTH_IN_RADII * radius
-        near, orthogonal = _same_cell(width / radius), _same_cell(width / math.sqrt(2))
-        projections = max(_MIN_PROJECTIONS, math.ceil(math.log(_STRANGERS_PER_BUCKET / max(vectors, 1), orthogonal)))
-        return cls(math.ceil(math.log(1 - recall, 1 - near**projections)), projections, width, seed)
-
-    def planes(self, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-        """The random directions and offsets for vectors of that length."""
-        random, count = np.random.default_rng([self.seed, dimensions]), self.tables * self.projections
-        return _on_grid(random.normal(size=(dimensions, count))), random.uniform(0, self.cell_width, count)
-
-    def keys(self, units: np.ndarray, planes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """For each unit vector, a row with its key in each table. Vectors of different lengths share none."""
-        directions, offsets = planes
-        cells = np.floor((_on_grid(units) @ directions + offsets) / self.cell_width).astype(np.int64)
-        keys = scramble(np.full((len(units), self.tables), units.shape[1], np.uint64))
-        for cell in np.split(cells.view(np.uint64), self.projections, axis=1):
-            keys = scramble(keys + cell)
-        return keys.view(np.int64)
-
-
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = THRESHOLD,
@@ -90,17 +48,16 @@ def near_duplicate_vectors(
     """Link ``vectors`` (vec_id, embedding) whose cosine, in double precision, is at least ``threshold``.
 
     No pair below the threshold is linked. Equal vectors always are, and are hashed only once. Another pair is
-    found with a probability of at least ``recall``. A bucket with more than ``slice_size`` members is cut into
-    slices, and each two slices are compared in a task of their own. Tasks return counts and a spanning forest,
+    found with a probability of at least ``recall``. A band's bucket with more than ``slice_size`` members is cut into
+    slices, and each two slices are searched in a task of their own. Tasks return counts and a spanning forest,
     never the pairs.
 
-    The tables hold only a short outline of each vector, which proves most members of a bucket to be too far apart
-    and rules out no link. The others form shortlists. Whole vectors are shuffled just for these, and once for a
-    shortlist that many tables agree on.
+    The tables hold only a short outline of each vector. Those that meet and have close outlines form shortlists.
+    Whole vectors are compared just for these, and once for a shortlist that many bands agree on.
 
-    So that a very large group of near copies does not cost its size squared, each member's exact cosine with the
-    group's centre is taken. Those within half the threshold's angle form a crowd: by the triangle inequality they
-    are all linked, and the tables need only compare them with the vectors outside it.
+    A group of near copies must not cost its size squared. So first the members of some buckets gather around the
+    bucket's representative, and each one's exact cosine with the centre of its gathering is taken. Those within half
+    the threshold's angle form a crowd: they are all linked, and need only be compared with the vectors outside it.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do
     vectors of different lengths link. Every row counts as a vector, even if it is repeated or has no id. An
@@ -112,20 +69,20 @@ def near_duplicate_vectors(
     """
     limit_batches(vectors.sparkSession)
     rows, usable = vectors.select("vec_id", "embedding"), _has_direction(F.col("embedding"))
-    distinct = rows.where(usable).groupBy("embedding")
-    distinct = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("component_id"))
-    sampled = _sampled_units(rows)
-    described = distinct.withColumns({"crowd": _crowd(sampled, threshold), "outline": _outline(sampled)})
+    distinct = aggregate(rows.where(usable), ["embedding"], copies="count(*)", component_id="min(vec_id)")
     # A task's numbers come from a range of its own, and the checkpoint fixes them.
-    nodes = materialize(described.withColumn("node", F.monotonically_increasing_id()))
-
-    family = StableHash.design(nodes.count(), threshold, recall, seed)
-    members = _tile_members(nodes, family, slice_size)
-    listed = _shortlists(members, threshold).join(nodes.select("node", "copies", "crowd", "embedding"), "node")
-    listed = listed.repartition("shortlist").sortWithinPartitions("shortlist", "table", "node")
+    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    family = StableHash.design(nodes.count(), _sampled_units(nodes), threshold, recall, slice_size, seed)
+    hashed = nodes.select("node", F.hash("embedding").alias("draw"), _hashes(family).alias("hashes"))
+    hashed = materialize(hashed.select("node", "draw", "hashes.*"))
+
+    crowds = _crowds(nodes, hashed, family, threshold, slice_size)
+    members = _tile_members(hashed.join(crowds.select("node", "crowd"), "node", "left"), slice_size)
+    listed = _shortlists(members, family).join(nodes.select("node", "copies", "embedding"), "node")
+    listed = listed.repartition("shortlist").sortWithinPartitions("shortlist", "crowd")
     compare = partial(_compare_shortlists, family=family, threshold=threshold)
     checked = listed.mapInArrow(compare, "node long, root long, links long")
-    found = materialize(checked.unionByName(_links_in_crowds(nodes)))
+    found = materialize(checked.unionByName(_links_in_crowds(crowds)))
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     labels = least_in_component(nodes.select("node", "component_id"), found.where("root < node"), "component_id")
@@ -146,198 +103,210 @@ def _digest() -> Column:
     return F.array(*(F.xxhash64(F.lit(half), "embedding") for half in range(2))).alias("digest")
 
 
-def _sampled_units(rows: DataFrame) -> list[np.ndarray]:
-    """The directions of at most ``CROWD_SAMPLE`` distinct vectors, by length. They save work, but decide no link."""
-    draw = F.xxhash64("embedding")
-    (distinct,) = rows.agg(F.approx_count_distinct(draw)).first()
-    is_drawn = F.pmod(draw, F.lit(max(1, distinct // (2 * CROWD_SAMPLE)))) == 0
-    drawn = rows.select("embedding").where(is_drawn & _has_direction(F.col("embedding"))).distinct()
-    sample = drawn.orderBy(draw).limit(CROWD_SAMPLE).toArrow()
+def _sampled_units(nodes: DataFrame) -> list[np.ndarray]:
+    sample = bounded_sample(nodes.select("embedding"), "embedding", DESIGN_SAMPLE).toArrow()
     return [units for _, units in _units_by_length(sample["embedding"].combine_chunks())]
 
 
-def _outline(sampled: list[np.ndarray]) -> Column:
-    """The rounded coordinates of ``embedding``'s direction on the few axes along which the sample varies most.
+def _hashes(family: StableHash) -> Column:
+    """The ``outline`` of ``embedding``, and its ``keys`` in all bands."""
 
-    The axes are orthonormal, so apart from the rounding two outlines are never further apart than their vectors.
-    """
+    @F.arrow_udf("struct<outline:binary,keys:array<long>>")
+    def hashes(embeddings: pa.Array) -> pa.Array:
+        outlines = np.empty((len(embeddings), OUTLINE_BYTES), np.int8)
+        keys, edges = np.empty((len(embeddings), family.bands), np.int64), np.arange(len(embeddings) + 1)
+        for rows, units in _units_by_length(embeddings):
+            outlines[rows], keys[rows] = outlines_of(units, family.seed), family.band_keys(units)
+        columns = binary_array(outlines.ravel(), edges * OUTLINE_BYTES), _as_lists(keys)
+        return pa.StructArray.from_arrays(columns, ["outline", "keys"])
 
-    def width(length: int) -> int:
-        return min(length, 16 + length // 8)
+    return hashes("embedding")
 
-    axes = {}
-    for units in sampled:
-        principal = np.linalg.svd(units - units.mean(axis=0), full_matrices=False).Vh
-        axes[units.shape[1]] = principal[: width(units.shape[1])].T.copy()
 
-    @F.arrow_udf("binary")
-    def outline(embeddings: pa.Array) -> pa.Array:
-        positions, outlines = [], []
-        for rows, units in _units_by_length(embeddings):
-            length = units.shape[1]
-            coordinates = units @ axes[length] if length in axes else units[:, : width(length)]
-            rounded = np.rint(coordinates * _OUTLINE_UNIT).astype(np.int8)
-            positions.append(rows)
-            outlines.append(binary_array(rounded.ravel(), np.arange(len(rows) + 1) * rounded.shape[1]))
-        return pa.concat_arrays(outlines).take(np.concatenate(positions).argsort())
-
-    return outline("embedding")
-
-
-def _crowd(sampled: list[np.ndarray], threshold: float) -> Column:
-    """The number of the crowd that ``embedding`` belongs to, or ``_NO_CROWD``."""
-    centres = []
-    for units in sampled:
-        linked = units @ units.T >= threshold
-        while (neighbours := linked.sum(axis=1)).max() >= _MIN_SAMPLED_MEMBERS:
-            group = np.flatnonzero(linked[neighbours.argmax()])
-            centres.extend(_units(units[group].sum(axis=0, keepdims=True)))
-            linked[group] = linked[:, group] = False
-    if not centres:
-        return F.lit(_NO_CROWD)
+def _crowds(nodes: DataFrame, hashed: DataFrame, family: StableHash, threshold: float, slice_size: int) -> DataFrame:
+    """The members (node, copies, crowd) of all crowds. Each band cuts a large one up differently, which joins it."""
+    in_few_bands = hashed.withColumns({"keys": F.slice("keys", 1, _CROWD_BANDS), "crowd": F.lit(None).cast("long")})
+    in_slices = _sliced(in_few_bands, slice_size).select("band", "key", "slice", "draw", "node", "outline")
+    gather = partial(
+        _gather,
+        family=replace(family, tables=_CROWD_TABLES, own=_CROWD_PROJECTIONS),
+        min_size=min(MIN_CROWD, slice_size // 4),
+    )
+    in_order = in_slices.repartition("band", "key", "slice").sortWithinPartitions("band", "key", "slice", "draw")
+    gathered = connected_components(materialize(in_order.mapInArrow(gather, "node long, root long")))
+    gathered = gathered.unionByName(gathered.selectExpr("root AS node", "root").distinct())
+
+    @F.arrow_udf("array<double>")
+    def direction(embeddings: pa.Array) -> pa.Array:
+        positions, units = zip(*_units_by_length(embeddings))
+        return pa.concat_arrays(map(_as_lists, units)).take(np.concatenate(positions).argsort())
+
+    members = nodes.join(_as_lookup(gathered.withColumnRenamed("root", "crowd")), "node")
+    members = materialize(members.select("node", "copies", "crowd", direction("embedding").alias("unit")))
+    centres = members.groupBy("crowd").agg(vector_to_array(Summarizer.sum(array_to_vector("unit"))).alias("centre"))
     cosine_of_half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
+    centres = centres.withColumn("least", cosine_of_half_angle * F.sqrt(_dot("centre", "centre")))
+    inside = splittable_join(members, centres, "crowd", "inner").where(_dot("unit", "centre") > F.col("least"))
+    return materialize(inside.select("node", "copies", "crowd"))
 
-    @F.arrow_udf("long")
-    def crowd(embeddings: pa.Array) -> pa.Array:
-        numbers = np.full(len(embeddings), _NO_CROWD)
-        for rows, units in _units_by_length(embeddings):
-            for number, centre in enumerate(centres):
-                if len(centre) == units.shape[1]:
-                    numbers[rows[units @ centre >= cosine_of_half_angle]] = number
-        return pa.array(numbers)
 
-    return crowd("embedding")
+def _gather(batches: Iterator[pa.RecordBatch], family: StableHash, min_size: int) -> Iterator[pa.RecordBatch]:
+    """Compare each outline with just the first of its bucket, and give out the large gatherings as forests."""
+    for members, outlines, buckets_by_table in _in_tables(batches, ("band", "key", "slice"), family):
+        roots, points = np.arange(len(members)), outlines.astype(np.int32)
+        for buckets in buckets_by_table:
+            _, firsts, places = np.unique(buckets, return_index=True, return_inverse=True)
+            offsets = points - points[firsts[places]]
+            close = np.flatnonzero(np.einsum("ij,ij->i", offsets, offsets) <= family.reach**2 / 3)
+            roots = unite(roots, close, firsts[places[close]])
+        nodes, least = members["node"].to_numpy(), _least_nodes(members, roots)
+        yield pa.record_batch({"node": nodes, "root": least}).filter((_sizes(roots) >= min_size) & (least < nodes))
 
 
-def _links_in_crowds(nodes: DataFrame) -> DataFrame:
-    members = nodes.where(F.col("crowd") != _NO_CROWD)
-    crowds = aggregate(members, ["crowd"], root="min(node)", rows="sum(copies)")
-    # The size of the sample bounds the number of crowds.
-    return members.join(F.broadcast(crowds), "crowd").selectExpr("node", "root", "rows - copies AS links")
+def _links_in_crowds(crowds: DataFrame) -> DataFrame:
+    totals = aggregate(crowds, ["crowd"], root="min(node)", rows="sum(copies)")
+    return splittable_join(crowds, totals, "crowd", "inner").selectExpr("node", "root", "rows - copies AS links")
 
 
-def _tile_members(nodes: DataFrame, family: StableHash, slice_size: int) -> DataFrame:
-    """Each outline once per table, and in a large bucket once for every slice that its own must meet.
+def _sliced(hashed: DataFrame, slice_size: int) -> DataFrame:
+    """Each vector once per band, with its ``slice`` of the bucket.
 
-    The bucket's largest crowd has slices of its own, which come after the others and need not meet each other.
+    A large bucket's largest crowd has ``crowd_slices`` of its own, which come after the other ``slices``.
     """
-
-    @F.arrow_udf("array<long>")
-    def table_keys(embeddings: pa.Array) -> pa.Array:
-        keys = _table_keys(embeddings, family)
-        return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * family.tables, keys.ravel())
-
-    hashed = F.posexplode_outer(table_keys("embedding")).alias("table", "key")
-    members = nodes.select("node", "crowd", "outline", hashed)
+    members = hashed.selectExpr("* EXCEPT (keys)", "posexplode_outer(keys) AS (band, key)")
     buckets = aggregate(
-        aggregate(members, ["table", "key", "crowd"], size="count(*)"),
-        ["table", "key"],
+        aggregate(members, ["band", "key", "crowd"], size="count(*)"),
+        ["band", "key"],
         size="sum(size)",
-        main=f"max(struct(size, crowd)) FILTER (WHERE crowd != {_NO_CROWD})",
+        main="max(struct(size, crowd)) FILTER (WHERE crowd IS NOT NULL)",
     )
-    large = materialize(
-        buckets.where(f"size > {slice_size}").selectExpr(
-            "table",
-            "key",
-            "main.crowd AS main_crowd",
-            f"int(ceil(main.size / {slice_size})) AS crowd_slices",
-            f"int(ceil((size - coalesce(main.size, 0)) / {slice_size})) AS slices",
-        )
+    large = buckets.where(f"size > {slice_size}").selectExpr(
+        "band",
+        "key",
+        f"IF(2 * main.size > {slice_size}, main, NULL) AS apart",
+        f"int(ceil(apart.size / {slice_size})) AS crowd_slices",
+        f"int(ceil((size - coalesce(apart.size, 0)) / {slice_size})) AS slices",
     )
-    if large.count() <= MAX_BROADCAST_HASHES:
-        large = F.broadcast(large)
-    sliced = members.join(large, ["table", "key"], "left").fillna({"slices": 1, "crowd_slices": 0})
-    # A bucket that is all one crowd has nothing left to compare.
-    paired = sliced.where("slices > 0").selectExpr(
-        "*",
-        "IF(crowd = main_crowd, slices + pmod(hash(node), crowd_slices), pmod(hash(node), slices)) AS own",
-        "explode(sequence(0, slices - 1 + IF(crowd = main_crowd, 0, crowd_slices))) AS other",
-    )
-    return paired.selectExpr(
-        *members.columns,
-        f"IF(own <= other, {_LOW}, 0) + IF(own >= other, {_HIGH}, 0) AS side",
-        "least(own, other) AS low_slice",
-        "greatest(own, other) AS high_slice",
+    sized = members.join(_as_lookup(large), ["band", "key"], "left").fillna({"slices": 1, "crowd_slices": 0})
+    own = "IF(crowd = apart.crowd, slices + pmod(hash(draw, band), crowd_slices), pmod(hash(draw, band), slices))"
+    return sized.selectExpr("* EXCEPT (apart)", f"{own} AS slice")
+
+
+def _tile_members(hashed: DataFrame, slice_size: int) -> DataFrame:
+    """Each outline once for every slice that its own must meet. The slices of a crowd need not meet each other."""
+    others = "explode(sequence(0, slices - 1 + IF(slice < slices, crowd_slices, 0))) AS other"
+    return (
+        _sliced(hashed, slice_size)
+        .where("slices > 0")
+        .selectExpr("*", others)
+        .selectExpr(
+            *("node", "crowd", "outline", "band", "key"),
+            f"IF(slice <= other, {_LOW}, 0) + IF(slice >= other, {_HIGH}, 0) AS side",
+            "least(slice, other) AS low_slice",
+            "greatest(slice, other) AS high_slice",
+        )
     )
 
 
-def _shortlists(members: DataFrame, threshold: float) -> DataFrame:
-    """The members (shortlist, node, side) of each set in a tile that close outlines connect.
+def _shortlists(members: DataFrame, family: StableHash) -> DataFrame:
+    """The members (shortlist, node, crowd, side) of each set in a tile that close outlines connect.
 
-    A shortlist is named by a hash of its members and their sides, and is kept for the first ``table`` that has it.
+    A shortlist is named by a hash of its members and their sides, and lists the ``bands`` that have it.
     """
-    in_tiles = members.repartition(*_TILE).sortWithinPartitions(*_TILE)
-    screen = partial(_screen_tiles, radius=math.sqrt(2 - 2 * threshold))
-    listed = in_tiles.mapInArrow(screen, "shortlist long, node long, side int, table int")
-    return aggregate(listed, ["shortlist", "node", "side"], table="min(table)")
-
-
-def _screen_tiles(batches: Iterator[pa.RecordBatch], radius: float) -> Iterator[pa.RecordBatch]:
-    for members, edges in whole_groups(batches, _TILE):
-        nodes, crowds, sides = (members[name].to_numpy() for name in ("node", "crowd", "side"))
-        coordinates, outline_edges = utf8_bytes(members["outline"])
-        roots = np.arange(len(nodes))
-        for start, end in pairwise(edges):
-            if end - start < 2:
-                continue
-            points = coordinates[outline_edges[start] : outline_edges[end]].view(np.int8).reshape(end - start, -1)
-            low, high = (points[on_side].astype(np.float32) for on_side in _on_sides(sides[start:end]))
-            squared_distances = (low * low).sum(axis=1, keepdims=True) + (high * high).sum(axis=1) - 2 * low @ high.T
-            # Rounding changes the difference of two outlines by at most 1 on each axis.
-            reach = _OUTLINE_UNIT * radius + math.sqrt(points.shape[1] + 1)
-            left, right = _open_pairs(squared_distances <= reach**2, sides[start:end], crowds[start:end])
-            roots[start:end] = start + unite(np.arange(end - start), left, right)
-        names = np.zeros(len(nodes), np.uint64)
-        np.add.at(names, roots, scramble(scramble(nodes.astype(np.uint64)) + sides.astype(np.uint64)))
-        named = {"shortlist": names[roots].view(np.int64), "node": nodes, "side": sides, "table": members["table"]}
-        yield pa.record_batch(named).filter(np.bincount(roots)[roots] > 1)
+    in_tiles = members.repartition(*_TILE).sortWithinPartitions(*_TILE, "crowd")
+    screen = partial(_screen_tiles, family=family)
+    listed = in_tiles.mapInArrow(screen, "node long, crowd long, side int, band int, shortlist long")
+    return aggregate(listed, ["shortlist", "node", "crowd", "side"], bands="collect_set(band)")
+
+
+def _screen_tiles(batches: Iterator[pa.RecordBatch], family: StableHash) -> Iterator[pa.RecordBatch]:
+    for members, outlines, buckets_by_table in _in_tables(batches, _TILE, family):
+        roots, points = np.arange(len(members)), outlines.astype(np.float32)
+        sides, parties = members["side"].to_numpy(), _parties(members)
+        bars = (points * points).sum(axis=1) / 2 - family.reach**2 / 4
+        for buckets in buckets_by_table:
+            order = buckets.argsort(kind="stable")
+            for left, right in close_pairs(points[order], bars[order], buckets[order], parties[order]):
+                roots = unite(roots, *_across(sides, order[left], order[right]))
+        names = np.zeros(len(members), np.uint64)
+        nodes = members["node"].to_numpy().astype(np.uint64)
+        np.add.at(names, roots, scramble(scramble(nodes) + sides.astype(np.uint64)))
+        listed = members.select(["node", "crowd", "side", "band"])
+        yield listed.append_column("shortlist", pa.array(names[roots].view(np.int64))).filter(_sizes(roots) > 1)
 
 
 def _compare_shortlists(
     batches: Iterator[pa.RecordBatch], family: StableHash, threshold: float
 ) -> Iterator[pa.RecordBatch]:
     """For each member with links in a shortlist: how many rows it links to there, and its root in their forest."""
-    for members, edges in whole_groups(batches, ["shortlist", "table"]):
-        nodes, copies, crowds, sides, tables = (
-            members[name].to_numpy() for name in ("node", "copies", "crowd", "side", "table")
-        )
-        components = members["embedding"].flatten().to_numpy()
-        vector_edges = edges_of(members["embedding"].value_lengths().to_numpy())
-        keys = _table_keys(members["embedding"], family)
-        roots, links = nodes.copy(), np.zeros(len(nodes), np.int64)
-        for start, end in pairwise(edges):
-            units = _units(components[vector_edges[start] : vector_edges[end]].reshape(end - start, -1))
-            low, high = (units[on_side] for on_side in _on_sides(sides[start:end]))
-            left, right = _open_pairs(low @ high.T >= threshold, sides[start:end], crowds[start:end])
-            # A pair belongs to the first table in which it meets, so it is counted once.
-            for earlier_keys in keys[start:end].T[: tables[start]]:
-                is_new = earlier_keys[left] != earlier_keys[right]
-                left, right = left[is_new], right[is_new]
-            np.add.at(links, start + left, copies[start + right])
-            np.add.at(links, start + right, copies[start + left])
-            roots[start:end] = nodes[start + unite(np.arange(end - start), left, right)]
-        yield pa.record_batch({"node": nodes, "root": roots, "links": links}).filter(links > 0)
-
-
-def _on_sides(sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the members of the low slice, and those of the high one."""
-    return np.flatnonzero(sides & _LOW), np.flatnonzero(sides & _HIGH)
-
-
-def _open_pairs(is_close: np.ndarray, sides: np.ndarray, crowds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From a matrix of low by high members, the positions of the close pairs that no crowd settles; each once."""
-    left, right = (on_side[close] for on_side, close in zip(_on_sides(sides), np.nonzero(is_close)))
-    once = (left < right) | (sides[left] == _LOW)
-    is_open = once & ((crowds[left] != crowds[right]) | (crowds[left] == _NO_CROWD))
-    return left[is_open], right[is_open]
-
-
-def _table_keys(embeddings: pa.Array, family: StableHash) -> np.ndarray:
-    """For each embedding, a row with its key in each table."""
-    keys = np.empty((len(embeddings), family.tables), np.int64)
-    for rows, units in _units_by_length(embeddings):
-        keys[rows] = family.keys(units, family.planes(units.shape[1]))
-    return keys
+    for shortlists, _ in whole_groups(batches, ["shortlist"]):
+        for rows, units in _units_by_length(shortlists["embedding"]):
+            members = shortlists.drop_columns("embedding").take(rows)
+            names, copies, sides = (members[name].to_numpy() for name in ("shortlist", "copies", "side"))
+            keys, outlines = family.band_keys(units), outlines_of(units, family.seed)
+            is_listed = np.zeros((len(rows), family.bands + 1), bool)
+            is_listed[members["bands"].value_parent_indices().to_numpy(), members["bands"].flatten().to_numpy()] = True
+
+            roots, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+            for pairs in close_pairs(units, np.full(len(rows), threshold / 2), names, _parties(members)):
+                left, right = _across(sides, *pairs)
+                # A pair belongs to the first band in which it meets, so it is counted once.
+                is_ours = is_listed[left, family.first_bands(keys, outlines, left, right)]
+                left, right = left[is_ours], right[is_ours]
+                np.add.at(links, left, copies[right])
+                np.add.at(links, right, copies[left])
+                roots = unite(roots, left, right)
+            forest = {"node": members["node"], "root": _least_nodes(members, roots), "links": links}
+            yield pa.record_batch(forest).filter(links > 0)
+
+
+def _in_tables(
+    batches: Iterator[pa.RecordBatch], keys: tuple[str, ...], family: StableHash
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Iterator[np.ndarray]]]:
+    """Whole groups of members of one band, their outlines, and table by table the bucket that each is in."""
+    for groups, edges in whole_groups(batches, keys):
+        numbers = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+        for start, end in pairwise(run_edges(groups["band"].to_numpy())):
+            members = groups[start:end]
+            outlines = utf8_bytes(members["outline"])[0].view(np.int8).reshape(-1, OUTLINE_BYTES)
+            table_keys = family.table_keys(outlines, members["band"][0].as_py())
+            yield members, outlines, (numbers[start:end] << 32 | own_keys for own_keys in table_keys.T)
+
+
+def _as_lookup(rows: DataFrame) -> DataFrame:
+    """Short ``rows`` as the side of a join that is broadcast, if a count shows that they are few enough."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_HASHES else stored
+
+
+def _dot(left: str, right: str) -> Column:
+    return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, product) -> total + product)")
+
+
+def _parties(members: pa.RecordBatch) -> np.ndarray:
+    """A number that the members of a crowd share, and that any other member has to itself."""
+    crowds = members["crowd"].fill_null(-1).to_numpy()
+    return np.where(crowds < 0, ~np.arange(len(crowds)), crowds)
+
+
+def _across(sides: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs with one member in each of their tile's two slices."""
+    is_across = sides[left] | sides[right] == _LOW | _HIGH
+    return left[is_across], right[is_across]
+
+
+def _sizes(roots: np.ndarray) -> np.ndarray:
+    return np.bincount(roots)[roots]
+
+
+def _least_nodes(members: pa.RecordBatch, roots: np.ndarray) -> np.ndarray:
+    nodes = members["node"].to_numpy()
+    np.minimum.at(least := nodes.copy(), roots, nodes)
+    return least[roots]
+
+
+def _as_lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
 
 
 def _units_by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -353,13 +322,3 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
     scaled = np.ldexp(vectors.astype(float), -exponents)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
-def _on_grid(values: np.ndarray) -> np.ndarray:
-    return np.rint(values / _GRID) * _GRID
-
-
-def _same_cell(width_in_distances: float) -> float:
-    """The probability that one projection puts two points in the same cell."""
-    t = width_in_distances
-    return math.erf(t / math.sqrt(2)) - math.sqrt(2 / math.pi) / t * (1 - math.exp(-t * t / 2))

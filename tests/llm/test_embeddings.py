@@ -3,11 +3,14 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from revmart.llm import embeddings
-from revmart.llm.embeddings import StableHash, near_duplicate_vectors
+from revmart.llm.embeddings import DESIGN_SAMPLE, RECALL, SLICE_SIZE, near_duplicate_vectors
+from revmart.llm.stable_hash import STRANGERS_PER_VECTOR, StableHash, close_pairs, outlines_of
 from tests.comparison import assert_rows
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
+from tests.stops import Stop
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -29,17 +32,53 @@ def brute_force(vectors):
     return [(vec_id, linked[vec_id].sum(), first, vec_id == first) for vec_id, first in firsts.items()]
 
 
-@pytest.mark.parametrize("vectors", [100, 10**6, 10**9])
-def test_tables_for_any_size_keep_their_recall_and_part_strangers(vectors):
-    random = np.random.default_rng(1)
-    family, ours = StableHash.design(vectors, 0.95, 0.99), units(random.normal(size=(3000, 64)))
-    keys, near, far = (family.keys(turned(random, ours, cosine), family.planes(64)) for cosine in (1, 0.95, 0))
-    assert (keys == near).any(axis=1).mean() >= 0.975
-    assert (keys == far).mean() <= max(0.02 if vectors == 100 else 0, 400 / vectors, 1e-5)
+def sharing_a_direction(random, count, mean_cosine):
+    own = units(random.normal(size=(count, 64)))
+    return units(math.sqrt(mean_cosine) * units(np.ones(64)) + math.sqrt(1 - mean_cosine) * own)
+
+
+def designed_for(count, sample, recall=RECALL):
+    return StableHash.design(count, [sample[:DESIGN_SAMPLE]], 0.95, recall, SLICE_SIZE)
+
+
+@pytest.mark.parametrize(("count", "mean_cosine"), [(100, 0), (10**6, 0), (10**9, 0), (10**4, 0.7), (10**7, 0.7)])
+def test_tables_for_any_size_keep_their_recall_and_part_strangers(count, mean_cosine):
+    random, pairs = np.random.default_rng(1), np.arange(3000)
+    ours, strangers = (sharing_a_direction(random, len(pairs), mean_cosine) for _ in range(2))
+    family, vectors = designed_for(count, ours, 0.99), np.vstack([ours, turned(random, ours, 0.95), strangers])
+    keys, outlines = family.band_keys(vectors), outlines_of(vectors, family.seed)
+    near, far = (family.first_bands(keys, outlines, pairs, pairs + shift) < family.bands for shift in (3000, 6000))
+    is_in_reach = np.linalg.norm(outlines[pairs].astype(int) - outlines[pairs + 3000], axis=1) <= family.reach
+    assert (near & is_in_reach).mean() >= 0.975
+    assert far.sum() <= 2 + 1.5 * len(pairs) * STRANGERS_PER_VECTOR / count
+
+
+def test_comparisons_grow_in_proportion_where_all_vectors_share_a_direction():
+    def partners_per_vector(count):
+        vectors = sharing_a_direction(np.random.default_rng(8), count, 0.7)
+        family, partners = designed_for(count, vectors), 0
+        outlines = outlines_of(vectors, family.seed)
+        for band, band_keys in enumerate(family.band_keys(vectors).T):
+            for table_keys in family.table_keys(outlines, band).T:
+                _, sizes = np.unique(band_keys ^ table_keys, return_counts=True)
+                partners += sizes @ (sizes - 1)
+        return partners / count
+
+    assert partners_per_vector(160_000) < 1.3 * min(partners_per_vector(10_000), STRANGERS_PER_VECTOR)
+
+
+def test_pairs_in_buckets_of_all_sizes_equal_brute_force():
+    random = np.random.default_rng(9)
+    buckets, parties = np.transpose(sorted(zip(random.zipf(1.3, 1999), random.zipf(1.5, 1999))))
+    points, bars = random.normal(size=(1999, 5)), random.random(1999)
+    are_partners = (buckets[:, None] == buckets) & (parties[:, None] != parties)
+    expected = np.argwhere(np.triu(are_partners & (points @ points.T >= bars[:, None] + bars)))
+    found = np.hstack(list(close_pairs(points, bars, buckets, parties))).T
+    assert sorted(found.tolist()) == expected.tolist()
 
 
 @pytest.mark.usefixtures("many_tasks")
-@pytest.mark.parametrize("slice_size", [1024, 16], ids=["whole buckets", "sliced buckets"])
+@pytest.mark.parametrize("slice_size", [SLICE_SIZE, 16], ids=["whole buckets", "sliced buckets"])
 def test_copies_crowds_and_chains_equal_brute_force(frame, slice_size):
     random = np.random.default_rng(2)
     strangers = units(random.normal(size=(100, 24)))
@@ -58,8 +97,24 @@ def test_a_third_of_all_rows_as_near_copies_is_counted_without_comparing_its_sli
     with mock.patch.object(embeddings, "_tile_members", wraps=embeddings._tile_members) as tiling:
         found = near_duplicate_vectors(frame(SCHEMA, list(enumerate(vectors))), slice_size=256)
     assert_rows(found.groupBy("n_links", "kept").count(), [(0, True, 5999), (2999, True, 1), (2999, False, 2999)])
-    _, family, _ = tiling.call_args.args
-    assert embeddings._tile_members(*tiling.call_args.args).count() < 1.2 * family.tables * len(vectors)
+    hashed, _ = tiling.call_args.args
+    assert_rows(hashed.where("crowd IS NOT NULL").groupBy("crowd").count().select("count"), [(3000,)])
+    tiles = embeddings._tile_members(*tiling.call_args.args).groupBy("band", "key", "low_slice", "high_slice")
+    assert tiles.agg(F.count("crowd")).agg(F.max("count(crowd)")).first()[0] < 1.25 * 256
+
+
+def test_small_groups_of_near_copies_become_crowds_without_being_sampled(frame):
+    random = np.random.default_rng(10)
+    strangers = sharing_a_direction(random, 20_000, 0.7)
+    groups = turned(random, np.repeat(strangers[:20], 59, axis=0), 0.993)
+    with (
+        mock.patch.object(embeddings, "_sampled_units", return_value=[strangers[-DESIGN_SAMPLE:]]),
+        mock.patch.object(embeddings, "_shortlists", wraps=embeddings._shortlists) as listing,
+    ):
+        found = near_duplicate_vectors(frame(SCHEMA, list(enumerate(np.vstack([strangers, groups]).tolist()))))
+    assert_rows(found.groupBy("n_links", "kept").count(), [(0, True, 19_980), (59, True, 20), (59, False, 20 * 59)])
+    members, _ = listing.call_args.args
+    assert members.where("crowd IS NOT NULL").select("node").distinct().count() >= 0.97 * 20 * 60
 
 
 def test_recall_just_above_the_threshold(frame):
@@ -71,7 +126,7 @@ def test_recall_just_above_the_threshold(frame):
 
 
 @pytest.mark.parametrize("spanned", [2, 12], ids=["in a plane", "in twelve dimensions"])
-def test_outlines_rule_out_no_link_even_where_they_show_the_whole_distance(frame, spanned):
+def test_vectors_that_span_few_dimensions_lose_no_link(frame, spanned):
     random = np.random.default_rng(5)
     originals = units(random.normal(size=(200, spanned)))
     flat = np.vstack([originals, turned(random, originals, 0.95 + 1e-9)])
@@ -93,8 +148,10 @@ def test_only_vectors_with_a_close_neighbour_are_shortlisted_and_just_once(frame
 def test_copies_do_not_push_other_vectors_out_of_the_sample(frame):
     distinct = np.random.default_rng(7).normal(size=(50, 4)).tolist()
     rows = list(enumerate([*distinct, *[distinct[0]] * 20_000, None, [0.0] * 4]))
-    (sampled,) = embeddings._sampled_units(frame(SCHEMA, rows))
-    assert len(np.unique(sampled, axis=0)) == len(sampled) == 50
+    with mock.patch.object(StableHash, "design", side_effect=Stop) as design, pytest.raises(Stop):
+        near_duplicate_vectors(frame(SCHEMA, rows))
+    count, (sampled,), *_ = design.call_args.args
+    assert len(np.unique(sampled, axis=0)) == len(sampled) == count == 50
 
 
 def test_a_length_that_the_sample_lacks_is_searched_too(frame):
