@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables ``documents`` and
 ``labels``. All but the last return the columns they were given. Null and empty texts pass through the filters
-like any other, but have no words, and an empty table stays empty. Of repeated rows, one survives.
+like any other, but have no words. A very long text goes through every stage whole. Of repeated rows one survives,
+and of near duplicates the one with the smallest id. An empty table stays empty.
 """
 
 from __future__ import annotations

@@ -4,8 +4,10 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from revmart.llm.bpe import BytePairCodec
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, insulting, prose, with_clashing_columns, write_corpus
+from tests.llm.test_secrets import LAYOUT
 
 _draw = random.Random(1)
 CLEAN = {number: prose(_draw, 200) for number in range(120)}
@@ -36,6 +38,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(tokens, "doc_id", "lossless") == Counter((row.doc_id, True) for row in mixed)
 
 
+def test_a_clean_book_with_rules_and_borders_comes_through_whole(spark, tmp_path):
+    book = "".join(f"{prose(_draw, 12_000)}\n{line}\n" for line in LAYOUT)
+    docs = [(doc_id, text, "aa", "a") for doc_id, text in (CLEAN | TOXIC | {600: book}).items()]
+    tokens = corpus_pipeline.run(spark, write_corpus(tmp_path, docs, LABELS)).where("doc_id = 600")
+    assert len(book) > 900_000
+    assert [text for (text,) in tokens.select(BytePairCodec().decode("token_ids")).collect()] == [book]
+
+
 def test_other_columns_pass_through_the_stages(spark, tmp_path):
     data_dir = write_corpus(tmp_path, [*DOCS[:9], (None, "no id", None, None)], [])
     docs = first = with_clashing_columns(spark.read.parquet(f"{data_dir}/documents.parquet"))

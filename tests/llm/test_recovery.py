@@ -1,9 +1,12 @@
 """Results must not rest on anything that only an executor holds."""
 
+import numpy as np
 import pytest
 
 from revmart.llm import queries
+from revmart.llm.manifest import Manifest
 from tests.comparison import rows_of
+from tests.llm.corpus import write_corpus
 
 
 def lose_executors(spark):
@@ -15,11 +18,35 @@ def lose_executors(spark):
         cached.unpersist(True)
 
 
-@pytest.mark.usefixtures("many_tasks")
-@pytest.mark.parametrize("query", [queries.source_mix, queries.simhash_groups, queries.embedding_groups])
-def test_stages_that_are_computed_again_give_the_same_rows(spark, configure, sample_data, query):
+def verified_documents(spark, data_dir):
+    docs = queries.read_table(spark, data_dir, "documents")
+    return Manifest.build(docs).verify(docs).drop("proof")
+
+
+@pytest.fixture
+def rows_after_a_loss(spark, configure, many_tasks):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    result = query(spark, str(sample_data / "sf0.001"))
-    undisturbed = rows_of(result)
-    lose_executors(spark)
-    assert undisturbed and rows_of(result) == undisturbed
+
+    def run(query, data_dir):
+        result = query(spark, data_dir)
+        undisturbed = rows_of(result)
+        lose_executors(spark)
+        assert rows_of(result) == undisturbed
+        return undisturbed
+
+    return run
+
+
+@pytest.mark.parametrize(
+    "query", [queries.source_mix, queries.simhash_groups, queries.benchmark_search, verified_documents]
+)
+def test_stages_that_are_computed_again_give_the_same_rows(rows_after_a_loss, sample_data, query):
+    assert rows_after_a_loss(query, str(sample_data / "sf0.001"))
+
+
+def test_links_of_a_crowd_and_of_pairs_survive(rows_after_a_loss, tmp_path):
+    random, sizes = np.random.default_rng(1), [60] + [2] * 20 + [1] * 50
+    vectors = np.repeat(random.normal(size=(len(sizes), 32)), sizes, axis=0) + random.normal(0, 0.05, (150, 32))
+    data_dir = write_corpus(tmp_path, [], [], list(enumerate(vectors.tolist())))
+    rows = rows_after_a_loss(queries.embedding_groups, data_dir)
+    assert [n_links for _, n_links, *_ in sorted(rows)] == (np.repeat(sizes, sizes) - 1).tolist()
