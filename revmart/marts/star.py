@@ -15,7 +15,7 @@ from revmart.marts.facts import REVENUE_LINES, SERVICES_LINE, USAGE_LINE
 from revmart.marts.staging import STAGING_VIEWS
 from revmart.operators.history import History
 from revmart.sources.raw import INPUT_SCHEMAS, ROLE_MAP
-from revmart.sources.table import Partitioning, by_month
+from revmart.sources.table import Partitioning, Table, by_month
 from revmart.sources.warehouse import MARTS, Warehouse
 
 OWNERSHIP = "dim_account_ownership"
@@ -28,7 +28,7 @@ class StarSchema:
     of the query that uses it, so the same report runs on a built warehouse and on bare exports.
 
     The object keeps each table as it first saw it, except the two that decide access: the ownership and the role
-    map are looked up anew each time. A role map that is stored with the marts overrules that of the inputs.
+    map are looked up anew each time. Should both folders have been given a role map, the later one holds.
 
     Args:
         data_dir: The folder with the input tables.
@@ -63,6 +63,11 @@ class StarSchema:
         """Whether ``mart`` has been built."""
         return self.warehouse.find(MARTS, mart) is not None
 
+    def stored_role_map(self) -> Table | None:
+        """The role map that was delivered last, or None while there is only an export of it."""
+        stored = (folder.find_input(ROLE_MAP) for folder in dict.fromkeys([self.warehouse, self.inputs]))
+        return max(filter(None, stored), key=lambda table: table.last_batch or 0, default=None)
+
     def derive(self, mart: str) -> DataFrame:
         """Compute ``mart`` from the tables it depends on, even if a copy of it is stored."""
         return MART_TABLES[mart](self)
@@ -147,7 +152,7 @@ class StarSchema:
             return self._results[name]
 
     def _open(self, name: str) -> DataFrame:
-        if name == ROLE_MAP and (in_force := self.warehouse.find_input(name)):
+        if name == ROLE_MAP and (in_force := self.stored_role_map()):
             return in_force.read()
         if name in INPUT_SCHEMAS:
             return self.inputs.read_input(name)

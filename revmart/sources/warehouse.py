@@ -113,10 +113,13 @@ class Warehouse:
         return {month for month in months if month >= first_month}
 
     def store_input(self, name: str, rows: DataFrame) -> Table:
-        """Replace an input table in full. A role map without its two columns is refused."""
-        if name == ROLE_MAP:
-            rows = rows.selectExpr("string(role_name) AS role_name", "string(region) AS region")
-        return self.store(_input_layer(name), name, rows, INPUT_PARTITIONING.get(name))
+        """Replace an input table in full. A role map needs its two columns, and is numbered by its time of delivery."""
+        if name != ROLE_MAP:
+            return self.store(RAW, name, rows, INPUT_PARTITIONING.get(name))
+        table = self.table(POLICY, name)
+        table.replace(rows.selectExpr("string(role_name) AS role_name", "string(region) AS region"), time.time_ns())
+        self.register(POLICY, name, table)
+        return table
 
     def store(self, layer: str, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> Table:
         """Replace a table in full and point the catalog at the new version."""
