@@ -12,13 +12,14 @@ from revmart.llm.markup import CONTAINERS, Box, Page
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORD = re.compile(
-    r"ads?|adv|advert\w*|banners?|breadcrumbs?|comments?|commentlist|consent|cookies?|copyright|discussion|footer"
-    r"|header|masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promos?|related"
-    r"|repl(?:y|ies)|share|sharing|sidebars?|signup|social|sponsor\w*|subscribe|toolbar|topbar|widgets?"
+    r"ads?|adv|advert\w*|aside|banners?|breadcrumbs?|comments?|commentlist|consent|cookies?|copyright|discussion"
+    r"|footer|gdpr|header|masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promos?"
+    r"|recommend\w*|related|repl(?:y|ies)|respon(?:d|ses)|share|sharing|sidebars?|signup|social|sponsor\w*|subscribe"
+    r"|toolbar|topbar|trending|widgets?"
 )
-# The words by which they announce the article, and the beginnings of classes that give a state or topic, not a part.
+# The words by which they announce the article, and the ends of names that give a state or topic, not a part.
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-_STATE_PREFIXES = ("author-", "category-", "format-", "has-", "is-", "no-", "tag-", "with-")
+_STATE = re.compile(r"(?:^(?:author|category|format|tag)|(?:^|[-_]+)(?:has|is|no|with|without))[-_].*")
 
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Numbers that count pages or posts, unlike the width of a grid's column.
@@ -36,9 +37,10 @@ def outline(source: str) -> tuple[list[str], list[tuple]]:
     """A page's blocks without its furniture, and its container paths as (path, score, parts), the best first.
 
     A container scores the characters of its own blocks that are not in links, and half of what the containers in it
-    score; an ``article`` scores all that it holds. The score triples within an element that announces the article.
-    A path scores as its best container. Its parts are the blocks (first, count) of all its containers, or of just the
-    best if they have no name to tell what they are. A main heading right before a part belongs to it.
+    score; an ``article`` scores all that it holds. The score triples within an element that announces the article
+    by its name or by having the main heading. A path scores as its best container. Its parts are the blocks (first,
+    count) of all its containers, or of just the best if they have no name to tell what they are. A main heading
+    right before a part belongs to it.
     """
     page = Page(source)
     dropped = _furniture(page)
@@ -54,12 +56,13 @@ def outline(source: str) -> tuple[list[str], list[tuple]]:
         scores[box.parent] += scores[box] / 2 if _is_container(box) else scores[box]
         prose[box.parent] += prose[box]
 
-    trails, announced, on_path = {None: (0, ())}, set(), defaultdict(list)
+    announced = {box.parent for box in page.boxes if box.tag == "h1"} - {page.boxes[0]}
+    trails, on_path = {None: (0, ())}, defaultdict(list)
     for box in page.boxes:
         if box.parent not in trails or box in dropped:
             continue
         depth, steps = trails[box] = trails[box.parent]
-        if box.parent in announced or _announces_article(box):
+        if box in announced or box.parent in announced or _announces_article(box):
             announced.add(box)
             scores[box] *= _CONTENT_BONUS
         if _is_container(box):
@@ -129,7 +132,7 @@ def _furniture(page: Page) -> set[Box]:
 def _names(box: Box) -> list[str]:
     """The id and classes of a box that say which part it is."""
     listed = f"{box.attributes.get('id', '')} {box.attributes.get('class', '')}".split() if box.attributes else ()
-    return [name for name in listed if not name.startswith(_STATE_PREFIXES)]
+    return [part for name in listed if (part := _STATE.sub("", name[:_STEP_LENGTH]))]
 
 
 def _words(box: Box) -> list[str]:

@@ -31,6 +31,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ADVERT = re.compile(r"(?:^|\s)(?:ads?|advert\w*|sponsor\w*)(?![^\s_-])", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -66,9 +67,9 @@ class _Open(NamedTuple):
 class Page:
     """The ``blocks`` and ``boxes`` of a page, both in page order. The first box is the body.
 
-    Character references are decoded, and white space is trimmed and made single. Scripts, styles, comments, controls
-    and hidden elements give no text. A missing end tag is implied by that of an element around it, and a stray one
-    is ignored.
+    Character references are decoded, and white space is trimmed and made single. Scripts, styles, comments, controls,
+    inline adverts and hidden elements give no text. A missing end tag is implied by that of an element around it, and
+    a stray one is ignored.
     """
 
     def __init__(self, source: str) -> None:
@@ -116,6 +117,7 @@ class Page:
         box.links += is_link
         self._places[tag].append(len(self._open))
         is_unread = is_unread or tag in _UNREAD or bool(attributes and _is_hidden(attributes))
+        is_unread |= not is_box and "class" in attributes and _ADVERT.search(attributes["class"]) is not None
         self._open.append(_Open(tag, box, box_place, in_link or is_link, is_unread))
 
     def _end(self, tag: str) -> None:

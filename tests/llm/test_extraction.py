@@ -106,12 +106,14 @@ def test_paths_of_an_earlier_crawl_serve_a_single_new_page_however_its_host_is_s
         ("<ul><li>one<li class=promo>two<li>three</ul><table><tr><td>4<td>5</table>", "one\nthree\n4\n5"),
         ("<main><section><p>one</section><section id=how-to-share><p>two two two</section>", "one\ntwo two two"),
         ("<div><h1>A</h1><div class=t>long part</div><nav>x</nav><div class=t>b</div></div>", "A\nlong part\nb"),
+        ("<div class=page-with-sidebar><p>a <span class='x ad-link'>b</span><i class=added>c</i>", "a c"),
+        ("<div><h1>Title</h1><p>brief</div><div>a notice that is longer</div>", "Title\nbrief"),
         ("<nav>never closed<main>article", "article"),
         ("<nav>menu</nav><footer><div>only furniture</div></footer>", ""),
         ("cut off<a href='", "cut off"),
         ("\ufeffa&#" + "9" * 5000 + ";", "a\ufffd"),
     ],
-    ids=range(13),
+    ids=range(15),
 )
 def test_a_page_by_itself(source, text):
     assert own_choice(source) == text
