@@ -49,17 +49,21 @@ class SparseLikelihoods:
         self._sizes, self._edges, self._columns, self._excess = row_sizes, edges_of(row_sizes), columns, excess
         self._rows = np.repeat(np.arange(len(row_sizes), dtype=columns.dtype), row_sizes)
 
-    def rows(self, numbers: np.ndarray) -> SparseLikelihoods:
-        """The matrix of just these rows."""
+    def rows(self, numbers: np.ndarray) -> np.ndarray | SparseLikelihoods:
+        """The matrix of just these rows; as a plain array, which is faster, where that is not much larger."""
         sizes = self._sizes.take(numbers)
         entries = np.repeat(self._edges.take(numbers + 1) - sizes.cumsum(), sizes)
         entries += np.arange(len(entries))
         columns, excess = self._columns.take(entries).astype(int), self._excess.take(entries).astype(float)
-        return SparseLikelihoods(sizes, columns, excess, self.shape[1])
-
-    def column(self, number: int) -> np.ndarray:
-        """All entries of one language."""
-        values, listed = np.full(self.shape[0], _FLOOR), np.flatnonzero(self._columns == number)
+        if len(numbers) * self.shape[1] > 8 * len(entries):
+            return SparseLikelihoods(sizes, columns, excess, self.shape[1])
+        dense = np.full((self.shape[1], len(numbers)), _FLOOR)
+        dense.put(columns * len(numbers) + np.repeat(np.arange(len(numbers)), sizes), excess + _FLOOR)
+        return dense.T
+
+    def __getitem__(self, place: tuple[slice, int]) -> np.ndarray:
+        """All entries of one language, asked for as ``matrix[:, language]``."""
+        values, listed = np.full(self.shape[0], _FLOOR), np.flatnonzero(self._columns == place[1])
         values[self._rows.take(listed)] += self._excess.take(listed)
         return values
 
@@ -131,7 +135,7 @@ class LanguageIdentifier:
         for candidate in np.argsort(-free_shares, kind="stable"):
             if ceiling - fit <= price:
                 break
-            tried = chosen | {candidate: likelihoods.column(candidate)}
+            tried = chosen | {candidate: likelihoods[:, candidate]}
             new_shares, new_fit = estimate_mixture(np.array(list(tried.values())).T, counts)
             if new_fit - fit > price:
                 chosen, shares, fit = tried, new_shares, new_fit
