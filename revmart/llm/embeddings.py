@@ -31,6 +31,7 @@ DESIGN_SAMPLE = 2048
 # This many near copies in one bucket are worth making a crowd of.
 MIN_CROWD = 16
 
+_LEAST_SLICE = 256
 # Crowds are looked for in so many bands, with so many tables of so many further projections.
 _CROWD_BANDS, _CROWD_TABLES, _CROWD_PROJECTIONS = 3, 8, 16
 # A tile is two slices of a bucket. A member's side has a bit for each of them that it belongs to.
@@ -48,9 +49,9 @@ def near_duplicate_vectors(
     """Link ``vectors`` (vec_id, embedding) whose cosine, in double precision, is at least ``threshold``.
 
     No pair below the threshold is linked. Equal vectors always are, and are hashed only once. Another pair is
-    found with a probability of at least ``recall``. A band's bucket with more than ``slice_size`` members is cut into
-    slices, and each two slices are searched in a task of their own. Tasks return counts and a spanning forest,
-    never the pairs.
+    found with a probability of at least ``recall``. A band's bucket is cut into slices of ``slice_size`` members, or
+    of fewer if shuffle partitions would otherwise stand idle, and each two slices are searched by themselves. Tasks
+    return counts and a spanning forest, never the pairs.
 
     The tables hold only a short outline of each vector. Those that meet and have close outlines form shortlists.
     Whole vectors are compared just for these, and once for a shortlist that many bands agree on.
@@ -72,7 +73,10 @@ def near_duplicate_vectors(
     distinct = aggregate(rows.where(usable), ["embedding"], copies="count(*)", component_id="min(vec_id)")
     # A task's numbers come from a range of its own, and the checkpoint fixes them.
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    family = StableHash.design(nodes.count(), _sampled_units(nodes), threshold, recall, slice_size, seed)
+    family = StableHash.design(count := nodes.count(), _sampled_units(nodes), threshold, recall, slice_size, seed)
+    per_partition = count * family.bands // int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Finer slices make smaller tiles but more copies. At this size a tile is about what an average task gets.
+    slice_size = min(slice_size, max(int(math.sqrt(per_partition * family.bucket_size)), _LEAST_SLICE))
     hashed = nodes.select("node", F.hash("embedding").alias("draw"), _hashes(family).alias("hashes"))
     hashed = materialize(hashed.select("node", "draw", "hashes.*"))
 

@@ -44,6 +44,7 @@ class StableHash:
     Attributes:
         radius: The distance of two unit vectors at the threshold.
         reach: The distance within which their outlines all but surely lie.
+        bucket_size: How many others a vector can expect in its bucket of a band.
     """
 
     radius: float
@@ -52,6 +53,7 @@ class StableHash:
     shared: int
     tables: int
     own: int
+    bucket_size: float
     seed: int = 0
 
     @classmethod
@@ -88,7 +90,7 @@ class StableHash:
         tail = -math.log(0.1 * (1 - recall))
         stretch = math.sqrt(OUTLINE_BYTES + 2 * math.sqrt(OUTLINE_BYTES * tail) + 2 * tail)
         reach = _OUTLINE_UNIT * radius * stretch + math.sqrt(OUTLINE_BYTES + 1)
-        return cls(radius, reach, bands, shared, tables, own, seed)
+        return cls(radius, reach, bands, shared, tables, own, strangers(shared), seed)
 
     def band_keys(self, units: np.ndarray) -> np.ndarray:
         """For each unit vector, a row with its key in each band. Vectors of different lengths share none."""
