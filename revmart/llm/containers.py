@@ -21,6 +21,7 @@ _FURNITURE_WORD = re.compile(
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _STATE = re.compile(r"(?:^(?:author|category|format|tag)|(?:^|[-_]+)(?:has|is|no|with|without))[-_].*")
 
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Numbers that count pages or posts, unlike the width of a grid's column.
 _SERIAL = re.compile(r"(?<=[-_])\d+|\d{3,}")
@@ -86,7 +87,7 @@ def _furniture(page: Page) -> set[Box]:
     """The boxes that are, or lie in, menus, headers, footers, sidebars, notices, adverts, forms and comments.
 
     A form or a telltale name is let off if it merely wraps the page: it then has the main heading, and an article
-    or most of the text. The main heading in an article's own header stays as well.
+    or most of the text. The headings in an article's own header stay as well.
     """
     prose, length, linked, links = Counter(), Counter(), Counter(), Counter()
     for text, in_links, box in page.blocks:
@@ -125,22 +126,23 @@ def _furniture(page: Page) -> set[Box]:
     return {
         box
         for box, part in outermost.items()
-        if not (box.tag == "h1" and part in in_article and "header" in (part.tag, *_words(part)))
+        if not (box.tag in _HEADINGS and part in in_article and "header" in (part.tag, *_words(part)))
     }
 
 
-def _names(box: Box) -> list[str]:
-    """The id and classes of a box that say which part it is."""
-    listed = f"{box.attributes.get('id', '')} {box.attributes.get('class', '')}".split() if box.attributes else ()
+def _names(box: Box, *attributes: str) -> list[str]:
+    """What the ``attributes`` of a box say about which part it is."""
+    listed = [name for attribute in attributes for name in box.attributes.get(attribute, "").split()]
     return [part for name in listed if (part := _STATE.sub("", name[:_STEP_LENGTH]))]
 
 
 def _words(box: Box) -> list[str]:
-    names = [box.tag, *_names(box)] if "-" in box.tag else _names(box)
+    names = _names(box, "id", "class") + ([box.tag] if "-" in box.tag else [])
     # The id of a heading or section is often made from its own words, which may be any.
-    if box.tag in ("h1", "h2", "h3", "h4", "h5", "h6", "section") and box.attributes.get("id", "").count("-") > 1:
-        names = names[1:]
-    return [word.lower() for name in names for word in _WORD.findall(name)]
+    if box.tag in (*_HEADINGS, "section") and box.attributes.get("id", "").count("-") > 1:
+        names = _names(box, "class")
+    words = [word.lower() for name in names for word in _WORD.findall(name)]
+    return [word for word in words if word != "header"] if box.tag in _HEADINGS else words
 
 
 def _is_container(box: Box) -> bool:
@@ -156,5 +158,6 @@ def _announces_article(box: Box) -> bool:
 
 def _step(box: Box) -> str:
     """The tag and sorted names, with ``#`` for the numbers that differ from page to page."""
-    general = {name if name.startswith(_GRID_PREFIXES) else _SERIAL.sub("#", name) for name in _names(box)}
+    names = _names(box, "id", "class")
+    general = {name if name.startswith(_GRID_PREFIXES) else _SERIAL.sub("#", name) for name in names}
     return ".".join([box.tag, *sorted(general)])[:_STEP_LENGTH].replace(">", "")

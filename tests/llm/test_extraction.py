@@ -108,12 +108,13 @@ def test_paths_of_an_earlier_crawl_serve_a_single_new_page_however_its_host_is_s
         ("<div><h1>A</h1><div class=t>long part</div><nav>x</nav><div class=t>b</div></div>", "A\nlong part\nb"),
         ("<div class=page-with-sidebar><p>a <span class='x ad-link'>b</span><i class=added>c</i>", "a c"),
         ("<div><h1>Title</h1><p>brief</div><div>a notice that is longer</div>", "Title\nbrief"),
+        ("<article><header><h2>A</h2>today</header>b<h3 class=section-header>C</h3>d", "A\nb\nC\nd"),
         ("<nav>never closed<main>article", "article"),
         ("<nav>menu</nav><footer><div>only furniture</div></footer>", ""),
         ("cut off<a href='", "cut off"),
         ("\ufeffa&#" + "9" * 5000 + ";", "a\ufffd"),
     ],
-    ids=range(15),
+    ids=range(16),
 )
 def test_a_page_by_itself(source, text):
     assert own_choice(source) == text
