@@ -144,7 +144,7 @@ def _telling_ngrams(examples: DataFrame, limit: int) -> ScaledNgrams:
 
 def _sum_strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = np.zeros((2, 1 << HASH_BITS), np.uint32)
-    for batch in batches:
+    for batch in _small(batches):
         for label, of_class in enumerate(sums):
             windows, edges = _windows(batch["text"].filter(batch["label"].to_numpy() == label))
             steps = np.repeat(_STEPS / np.diff(edges), np.diff(edges))
@@ -157,7 +157,7 @@ def _sum_strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _as_vectors(batches: Iterator[pa.RecordBatch], features: ScaledNgrams) -> Iterator[pa.RecordBatch]:
     """Each example's label and features, in the columns in which Spark stores a sparse vector."""
     size = len(features.buckets)
-    for batch in batches:
+    for batch in _small(batches):
         windows, edges = _windows(batch["text"])
         owners, numbers, values = features.of(windows)
         texts = edges.searchsorted(owners, "right") - 1
@@ -173,6 +173,14 @@ def _as_vectors(batches: Iterator[pa.RecordBatch], features: ScaledNgrams) -> It
         yield pa.record_batch({"label": batch["label"], "features": pa.record_batch(vectors).to_struct_array()})
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The examples block by block, since their windows take several times their room."""
+    for batch in batches:
+        for texts in blocks(batch["text"]):
+            yield batch[: len(texts)]
+            batch = batch[len(texts) :]
+
+
 def _windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Windows that cover each text and overlap by half or more, and the edges of the texts among them."""
     covers = [
