@@ -17,7 +17,7 @@ from revmart.jobs import available_jobs, required_arguments
 from revmart.marts.star import StarSchema
 from revmart.plans.export import export_csv, export_marts
 from revmart.plans.refresh import refresh_warehouse
-from revmart.plans.secured_views import replace_access, revoke
+from revmart.plans.secured_views import grant, replace_access, revoke
 from revmart.quality.suite import run_data_tests
 from revmart.reports.access import rls_visibility_matrix
 from revmart.semantic.model import DIMENSIONS, METRICS
@@ -90,6 +90,11 @@ def _parser() -> argparse.ArgumentParser:
     roles.add_argument("role_map_csv")
     roles.add_argument("warehouse_dir")
 
+    granting = add("grant", _grant, result)
+    granting.add_argument("role")
+    granting.add_argument("warehouse_dir")
+    granting.add_argument("--regions", nargs="+", required=True)
+
     revocation = add("revoke", _revoke, result)
     revocation.add_argument("role")
     revocation.add_argument("warehouse_dir")
@@ -171,6 +176,13 @@ def _roles(options: argparse.Namespace) -> int:
     return _deliver(rls_visibility_matrix(spark, options.warehouse_dir), "visibility", options)
 
 
+def _grant(options: argparse.Namespace) -> int:
+    """Give a role further regions, and show what each role sees from now on."""
+    spark = build_session()
+    grant(Warehouse(spark, options.warehouse_dir), options.role, options.regions)
+    return _deliver(rls_visibility_matrix(spark, options.warehouse_dir, [options.role]), "visibility", options)
+
+
 def _revoke(options: argparse.Namespace) -> int:
     """Take regions from a role, and show what each role sees from now on."""
     spark = build_session()

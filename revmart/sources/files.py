@@ -54,10 +54,11 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+        if not self._fs.exists(target) and self._fs.rename(draft, target):
+            return
         if self._fs.exists(target):
             raise FileExistsError(f"{self.path}/{child} was written by another job")
-        if not self._fs.rename(draft, target):
-            raise OSError(f"Could not create {self.path}/{child}")
+        raise OSError(f"Could not create {self.path}/{child}")
 
     def _locate(self, child: str):
         return self._hadoop_path(f"{self.path}/{child}")

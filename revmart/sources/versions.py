@@ -33,6 +33,11 @@ class VersionedFolder(Folder):
         self._version = max((int(number) for number in numbers if number.isdigit()), default=0)
         self._manifest = json.loads(self.read_text(_manifest_name(self._version))) if self._version else None
 
+    @property
+    def version(self) -> int:
+        """The number of the current version, from 1; or 0 before the first."""
+        return self._version
+
     @property
     def is_published(self) -> bool:
         """Whether any version is complete."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -113,13 +113,26 @@ class Warehouse:
         return {month for month in months if month >= first_month}
 
     def store_input(self, name: str, rows: DataFrame) -> Table:
-        """Replace an input table in full. A role map needs its two columns, and is numbered by its time of delivery."""
-        if name != ROLE_MAP:
-            return self.store(RAW, name, rows, INPUT_PARTITIONING.get(name))
-        table = self.table(POLICY, name)
-        table.replace(rows.selectExpr("string(role_name) AS role_name", "string(region) AS region"), time.time_ns())
-        self.register(POLICY, name, table)
-        return table
+        """Replace an input table in full."""
+        if name == ROLE_MAP:
+            return self.store_role_map(lambda: rows)
+        return self.store(RAW, name, rows, INPUT_PARTITIONING.get(name))
+
+    def store_role_map(self, draft: Callable[[], DataFrame]) -> Table:
+        """Replace the role map by ``draft()``, which needs its two columns, and number it by its time of delivery.
+
+        If another job delivers a map in the meantime, the draft is made again. One that is derived from the map in
+        force thus never undoes the other job's change.
+        """
+        while True:
+            table = self.table(POLICY, ROLE_MAP)
+            rows = draft().selectExpr("string(role_name) AS role_name", "string(region) AS region")
+            try:
+                table.replace(rows, time.time_ns())
+            except FileExistsError:
+                continue
+            self.register(POLICY, ROLE_MAP, table)
+            return table
 
     def store(self, layer: str, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> Table:
         """Replace a table in full and point the catalog at the new version."""
@@ -138,17 +151,14 @@ class Warehouse:
         self.register(layer, name, table)
 
     def register(self, layer: str, name: str, table: Table) -> None:
-        """Point the catalog at the current version of ``table``."""
-        root, layout = table.folder.uri(), table.partitioning
-        keys = f"{WRITE_ID} string" + (f", {layout.column} int" if layout else "")
-        folders = []
-        for number, subfolders in table.partitions.items():
-            numbered = f", {layout.column} = {number}" if layout else ""
-            for subfolder in subfolders:
-                values = f"{WRITE_ID} = '{write_id_of(subfolder)}'{numbered}"
-                folders.append(f"PARTITION ({values}) LOCATION {text_literal(f'{root}/{subfolder}')}")
-        definition = f"({table.schema.toDDL()}) USING parquet PARTITIONED BY ({keys}) LOCATION {text_literal(root)}"
-        self._switch(layer, name, definition, f"* EXCEPT ({WRITE_ID})", folders)
+        """Point the catalog at the latest version of ``table``.
+
+        Another job may store and enter a later one meanwhile, such as a revocation during a publication. So the
+        folder is looked at again after each switch, and the catalog is never left on an earlier version.
+        """
+        self._enter(layer, name, table)
+        while (latest := Table(self.spark, table.folder.path)).folder.version > table.folder.version:
+            self._enter(layer, name, table := latest)
 
     def register_input(self, name: str) -> None:
         """Enter an input table in the catalog, wherever it is stored."""
@@ -187,6 +197,18 @@ class Warehouse:
         rows, (year, month) = self.read_input(name), divmod(first_month, 100)
         return rows if first_month == UNDATED else rows.where(f"{EARNING_DATES[name]} >= '{year:04d}-{month:02d}'")
 
+    def _enter(self, layer: str, name: str, table: Table) -> None:
+        root, layout = table.folder.uri(), table.partitioning
+        keys = f"{WRITE_ID} string" + (f", {layout.column} int" if layout else "")
+        folders = []
+        for number, subfolders in table.partitions.items():
+            numbered = f", {layout.column} = {number}" if layout else ""
+            for subfolder in subfolders:
+                values = f"{WRITE_ID} = '{write_id_of(subfolder)}'{numbered}"
+                folders.append(f"PARTITION ({values}) LOCATION {text_literal(f'{root}/{subfolder}')}")
+        definition = f"({table.schema.toDDL()}) USING parquet PARTITIONED BY ({keys}) LOCATION {text_literal(root)}"
+        self._switch(layer, name, definition, f"* EXCEPT ({WRITE_ID})", folders)
+
     def _switch(
         self, layer: str, name: str, definition: str, columns: str = "*", partitions: Sequence[str] = ()
     ) -> None:

@@ -1,8 +1,8 @@
-"""Stopping a job at its worst moment: with a table's new files written but not yet published."""
+"""Stopping or overtaking a job at its worst moment, such as with a table's new files written but not yet published."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 from unittest import mock
@@ -26,3 +26,18 @@ def stopping_before(table: str, write_no: int = 1) -> Iterator[None]:
 
     with mock.patch.object(VersionedFolder, "publish", publish_or_stop):
         yield
+
+
+@contextmanager
+def overtaken_before(owner: type, method: str, other_job: Callable[[], None], *arguments: str) -> Iterator[None]:
+    """Run all of ``other_job`` just before the first call of ``method`` that begins with ``arguments``."""
+    original, waiting = getattr(owner, method), [other_job]
+
+    def call_late(instance, *given):
+        if waiting and given[: len(arguments)] == arguments:
+            waiting.pop()()
+        return original(instance, *given)
+
+    with mock.patch.object(owner, method, call_late):
+        yield
+    assert not waiting, f"{method} was never called"
