@@ -86,8 +86,7 @@ def _bring_up_to_date(star: StarSchema, load: Load, load_no: int) -> None:
     pairs, charges = materialize(star.derive(_HIERARCHY)), star.warehouse.table(MARTS, SUBSCRIPTIONS)
     sightings = aggregate(pairs.unionByName(star[_HIERARCHY]), pairs.columns, tables="count(*)")
     moved = sightings.where("tables = 1").select("account_id").distinct()
-    if others := charges.partitions.keys() - billing_months:
-        billing_months |= charges.partitions_of(splittable_join(charges.read(others), moved, "account_id", "left_semi"))
+    billing_months |= _months_of_accounts(charges, moved, billing_months)
     rebuild_rollup_months(star, billing_months, pairs)
     star.warehouse.store(MARTS, _HIERARCHY, pairs)
 
@@ -105,32 +104,47 @@ def _affected_months(star: StarSchema, line: RevenueLine, load: Load, revalued:
     if line.source in load:
         months |= fact.partitions_of(stage(line.source, load[line.source]))
     if "raw_accounts" in load:
-        # A charge belongs to a version only while that holds, but an open one makes all its account's charges active.
-        end, activates = ("valid_to", "valid_to IS NULL") if line is SUBSCRIPTION_LINE else ("NULL", "false")
-        spans = _spans(stage("raw_accounts", load["raw_accounts"]), "account_id", "valid_from", end, activates)
+        # A charge belongs to a version only while that holds; other revenue does until the next version begins.
+        versions, end = stage("raw_accounts", load["raw_accounts"]), "valid_to" if line is SUBSCRIPTION_LINE else "NULL"
+        spans = _spans(versions, "account_id", "valid_from", end)
         months |= _months_in_spans(fact, line.day, spans, "account_id", months)
+        if line is SUBSCRIPTION_LINE:
+            months |= _months_of_accounts(fact, _newly_live(star, versions), months, "NOT is_active_account")
     if "raw_api_keys" in load and line is USAGE_LINE:
         spans = _spans(stage("raw_api_keys", load["raw_api_keys"]), "api_key_id", "assigned_at", "revoked_at")
         months |= _months_in_spans(fact, line.day, spans, "api_key_id", months)
     return months
 
 
-def _spans(ranges: DataFrame, key: str, start: str, end: str, activates: str = "false") -> DataFrame:
-    """Per ``key``, the period that its new ranges span, and whether one of them ``activates`` the account."""
-    return aggregate(
-        ranges, [key], first_day=f"min({start})", last_day=f"max({closed_end(end)})", activates=f"bool_or({activates})"
-    )
+def _newly_live(star: StarSchema, versions: DataFrame) -> DataFrame:
+    """The accounts whose only open versions are among the loaded ``versions``. All their charges become active."""
+    loaded = versions.where("is_current").select("account_id", "account_key")
+    earlier = star["stg_accounts"].where("is_current").select(loaded.columns).subtract(loaded)
+    return loaded.select("account_id").subtract(earlier.select("account_id"))
+
+
+def _months_of_accounts(fact: Table, accounts: DataFrame, known: Collection[int], condition: str = "true") -> set[int]:
+    """The months, besides those ``known``, in which a row of ``accounts`` meets ``condition``.
+
+    Without such accounts, nothing is read.
+    """
+    if not (others := fact.partitions.keys() - known) or accounts.isEmpty():
+        return set()
+    return fact.partitions_of(splittable_join(fact.read(others).where(condition), accounts, "account_id", "left_semi"))
+
+
+def _spans(ranges: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """Per ``key``, the period that its new ranges span."""
+    return aggregate(ranges, [key], first_day=f"min({start})", last_day=f"max({closed_end(end)})")
 
 
 def _months_in_spans(fact: Table, day: str, spans: DataFrame, key: str, known: Collection[int]) -> set[int]:
     """The months with a stored row that its key's span concerns. Those ``known`` or out of reach are not read."""
-    first_day, last_day, activates = spans.selectExpr("min(first_day)", "max(last_day)", "bool_or(activates)").first()
+    first_day, last_day = spans.selectExpr("min(first_day)", "max(last_day)").first()
     reach = range(month_key(first_day), month_key(last_day) + 1) if first_day else ()
-    if not (doubtful := [month for month in fact.partitions.keys() - known if activates or month in reach]):
+    if not (doubtful := [month for month in fact.partitions.keys() - known if month in reach]):
         return set()
     is_concerned = F.expr(f"{day} BETWEEN first_day AND last_day")
-    if activates:
-        is_concerned |= F.expr("activates AND NOT is_active_account")
     return fact.partitions_of(splittable_join(fact.read(doubtful), spans, key, "inner").where(is_concerned))
 
 

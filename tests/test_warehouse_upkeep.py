@@ -104,6 +104,16 @@ def test_a_load_of_an_undated_and_a_recent_row_scans_only_those_months(spark, bu
     assert_catalog_equals(StarSchema(spark, write_tables(tmp_path / "fresh", whole)))
 
 
+def test_a_new_version_of_a_live_account_scans_no_month_before_it(spark, build, tmp_path):
+    version = records("account_key account_id segment valid_from", ("80", "R", "SMB", str(FEB)))
+    star, load = build(), StarSchema(spark, write_tables(tmp_path / "load", {"raw_accounts": version}))
+    load_tables(star.inputs, {name: star[name] for name in EARNING_DATES})
+    with only_readable(star, {202402}):
+        apply_load(star, {"raw_accounts": load["raw_accounts"]}, load_no=1)
+    whole = small_company.TABLES | {"raw_accounts": small_company.TABLES["raw_accounts"] + version}
+    assert_catalog_equals(StarSchema(spark, write_tables(tmp_path / "fresh", whole)))
+
+
 def test_months_of_an_export_and_of_a_loaded_table_hold_the_same_rows(spark, configure, messy, tmp_path):
     configure({"spark.revmart.namespace": "upkeep"})
     loaded, name = StarSchema(spark, str(tmp_path)).inputs, "raw_usage_daily"
