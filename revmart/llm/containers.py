@@ -2,147 +2,133 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+from revmart.llm.furniture import furniture_of
 from revmart.llm.markup import CONTAINERS, Box, Page
+from revmart.llm.naming import ARTICLE_WORDS, CONTENT_WORDS, HEADINGS, step_of, words_of
 
-# The tags and roles of what surrounds an article, and the words by which classes and ids give such a part away.
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_WORD = re.compile(
-    r"ads?|adv|advert\w*|aside|banners?|breadcrumbs?|comments?|commentlist|consent|cookies?|copyright|discussion"
-    r"|footer|gdpr|header|masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promos?"
-    r"|recommend\w*|related|repl(?:y|ies)|respon(?:d|ses)|share|sharing|sidebars?|signup|social|sponsor\w*|subscribe"
-    r"|toolbar|topbar|trending|widgets?"
-)
-# The words by which they announce the article, and the ends of names that give a state or topic, not a part.
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-_STATE = re.compile(r"(?:^(?:author|category|format|tag)|(?:^|[-_]+)(?:has|is|no|with|without))[-_].*")
-
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Numbers that count pages or posts, unlike the width of a grid's column.
-_SERIAL = re.compile(r"(?<=[-_])\d+|\d{3,}")
-_GRID_PREFIXES = ("col", "grid", "span")
-
-_MENU_LINK_SHARE = 0.7
 _CONTENT_BONUS = 3
-# However deep the page and long its classes, a path has a bounded length.
+# However deep the page, a path has a bounded length.
 _PATH_STEPS = 6
-_STEP_LENGTH = 80
+# Steps that say nothing of their container, which may be no more than a paragraph or a table cell.
+_NAMELESS = ("div", "td")
 
 
 def outline(source: str) -> tuple[list[str], list[tuple]]:
     """A page's blocks without its furniture, and its container paths as (path, score, parts), the best first.
 
     A container scores the characters of its own blocks that are not in links, and half of what the containers in it
-    score; an ``article`` scores all that it holds. The score triples within an element that announces the article
-    by its name or by having the main heading. A path scores as its best container. Its parts are the blocks (first,
-    count) of all its containers, or of just the best if they have no name to tell what they are. A main heading
-    right before a part belongs to it.
+    score; an article scores all that it holds. The score triples within an element that announces the article by its
+    name or by having the main heading. A page that marks its article, as ``main`` or as an ``article`` with the main
+    heading, lists no path around it and no unannounced one beside it.
+
+    A path scores as its best container. Its parts are the blocks (first, count) of all its containers, or of just the
+    best if they have no name to tell what they are. A main heading right before a part belongs to it.
     """
-    page = Page(source)
-    dropped = _furniture(page)
-    blocks = [block for block in page.blocks if block.box not in dropped]
-    kept_before = list(accumulate((block.box not in dropped for block in page.blocks), initial=0))
-
-    scores, prose = Counter(), Counter()
-    for text, linked, box in blocks:
-        scores[box] = prose[box] = prose[box] + len(text) - linked
-    for box in reversed(page.boxes):
-        if box.tag == "article":
-            scores[box] = prose[box]
-        scores[box.parent] += scores[box] / 2 if _is_container(box) else scores[box]
-        prose[box.parent] += prose[box]
-
-    announced = {box.parent for box in page.boxes if box.tag == "h1"} - {page.boxes[0]}
-    trails, on_path = {None: (0, ())}, defaultdict(list)
-    for box in page.boxes:
-        if box.parent not in trails or box in dropped:
-            continue
-        depth, steps = trails[box] = trails[box.parent]
-        if box in announced or box.parent in announced or _announces_article(box):
-            announced.add(box)
+    layout = _Layout(Page(source))
+    scores, offered, paths = layout.scores(), layout.offered(), []
+    for path, boxes in layout.paths().items():
+        if candidates := [box for box in boxes if box in offered]:
+            best = max(candidates, key=scores.__getitem__)
+            parts = layout.parts([best] if layout.steps[best] in _NAMELESS else candidates)
+            paths.append((path, float(scores[best]), parts))
+    return [block.text for block in layout.blocks], sorted(paths, key=lambda entry: -entry[1])
+
+
+class _Layout:
+    """The ``blocks`` of a page that are not furniture, and the ``steps`` that name its containers."""
+
+    def __init__(self, page: Page) -> None:
+        words = {box: words_of(box) for box in page.boxes}
+        dropped = furniture_of(page, words)
+        self.blocks = [block for block in page.blocks if block.box not in dropped]
+        self.steps = {box: step_of(box) for box in page.boxes if box not in dropped and _is_container(box)}
+        self._kept_before = list(accumulate((block.box not in dropped for block in page.blocks), initial=0))
+        self._hints = {box: CONTENT_WORDS & {box.tag, box.attributes.get("role"), *words[box]} for box in self.steps}
+
+        # The nearest container of each box, which may be the box itself.
+        holders = {}
+        for box in page.boxes:
+            holders[box] = box if box in self.steps else holders[box.parent]
+        self._parents = {box: holders.get(box.parent) for box in self.steps}
+        self._own, self._with_paragraphs, self._with_title = Counter(), set(), set()
+        for text, linked, box in self.blocks:
+            self._own[holders[box]] += len(text) - linked
+            if box.tag == "h1":
+                self._with_title.add(holders[box])
+            elif box.tag not in HEADINGS:
+                self._with_paragraphs.add(holders[box])
+
+    def scores(self) -> Counter[Box]:
+        """How likely each container is to be that of the article."""
+        scores, prose, articles = self._own.copy(), self._own.copy(), self._articles()
+        for box, parent in reversed(self._parents.items()):
+            if box in articles:
+                scores[box] = prose[box]
+            scores[parent] += scores[box] / 2
+            prose[parent] += prose[box]
+        titled = {box for box in self._with_title if box.parent}
+        for box in self._within(titled | {box for box, hints in self._hints.items() if hints}):
             scores[box] *= _CONTENT_BONUS
-        if _is_container(box):
-            depth, steps = trails[box] = depth + 1, (*steps, _step(box))[-_PATH_STEPS:]
+        return scores
+
+    def offered(self) -> set[Box]:
+        """The containers in which the article can be, going by the page's own marks."""
+        with_text = self._around(self._with_paragraphs)
+        marks = {box for box in with_text & self._around(self._with_title) if box.tag == "article"}
+        marks = marks or {box for box in with_text if "main" in (box.tag, box.attributes.get("role"))}
+        if not marks:
+            return set(self.steps)
+        return self._within(marks | ({box for box, hints in self._hints.items() if hints} - self._around(marks)))
+
+    def paths(self) -> dict[str, list[Box]]:
+        """The containers on each path. A deep path gives the number of its first steps in their place."""
+        trails, on_path = {None: (0, ())}, defaultdict(list)
+        for box, parent in self._parents.items():
+            depth, steps = trails[parent]
+            depth, steps = trails[box] = depth + 1, (*steps, self.steps[box])[-_PATH_STEPS:]
             on_path[(f"{depth - _PATH_STEPS}>" if depth > _PATH_STEPS else "") + ">".join(steps)].append(box)
-
-    paths = []
-    for path, boxes in on_path.items():
-        best, parts, taken_to = max(boxes, key=scores.__getitem__), [], 0
-        for box in [best] if _step(best) in ("div", "td") else boxes:
-            first, end = kept_before[box.first], kept_before[box.end]
-            if taken_to < first < end and blocks[first - 1].box.tag == "h1" != blocks[first].box.tag:
-                first -= blocks[first - 1].box.parent is not page.boxes[0]
+        return on_path
+
+    def parts(self, boxes: list[Box]) -> list[tuple[int, int]]:
+        """The first block and the number of blocks of each of ``boxes``, with a main heading right before it."""
+        parts, taken_to = [], 0
+        for box in boxes:
+            first, end = self._kept_before[box.first], self._kept_before[box.end]
+            if taken_to < first < end and self.blocks[first - 1].box.tag == "h1" != self.blocks[first].box.tag:
+                first -= self.blocks[first - 1].box.parent.parent is not None
             parts.append((first, end - first))
             taken_to = end
-        paths.append((path, float(scores[best]), parts))
-    return [block.text for block in blocks], sorted(paths, key=lambda entry: -entry[1])
-
-
-def _furniture(page: Page) -> set[Box]:
-    """The boxes that are, or lie in, menus, headers, footers, sidebars, notices, adverts, forms and comments.
-
-    A form or a telltale name is let off if it merely wraps the page: it then has the main heading, and an article
-    or most of the text. The headings in an article's own header stay as well.
-    """
-    prose, length, linked, links = Counter(), Counter(), Counter(), Counter()
-    for text, in_links, box in page.blocks:
-        prose[box] += 0 if box.tag == "h1" else len(text) - in_links
-        length[box] += len(text)
-        linked[box] += in_links
-
-    all_prose, landmarks, found = prose.total(), defaultdict(set), set()
-    for box in reversed(page.boxes[1:]):
-        held = landmarks[box]
-        held.update({box.tag, box.attributes.get("role")} & {"article", "h1", "main"})
-        links[box] += box.links
-        if "main" in held:
-            is_furniture = False
-        elif box.tag in _FURNITURE_TAGS or box.attributes.get("role") in _FURNITURE_ROLES:
-            is_furniture = True
-        elif box.tag == "form" or any(map(_FURNITURE_WORD.fullmatch, _words(box))):
-            is_furniture = not ("h1" in held and ("article" in held or 2 * prose[box] > all_prose))
-        else:
-            can_be_menu = links[box] > 1 and not held and (box.tag in ("ol", "ul") or _is_container(box))
-            is_furniture = can_be_menu and linked[box] > _MENU_LINK_SHARE * length[box]
-        prose[box.parent] += prose[box]
-        landmarks[box.parent] |= held
-        if is_furniture:
-            found.add(box)
-        else:
-            for total in (length, linked, links):
-                total[box.parent] += total[box]
-
-    outermost, in_article = {}, set()
-    for box in page.boxes:
-        if box in found or box.parent in outermost:
-            outermost[box] = outermost.get(box.parent, box)
-        if box.tag in ("article", "main") or box.parent in in_article:
-            in_article.add(box)
-    return {
-        box
-        for box, part in outermost.items()
-        if not (box.tag in _HEADINGS and part in in_article and "header" in (part.tag, *_words(part)))
-    }
-
-
-def _names(box: Box, *attributes: str) -> list[str]:
-    """What the ``attributes`` of a box say about which part it is."""
-    listed = [name for attribute in attributes for name in box.attributes.get(attribute, "").split()]
-    return [part for name in listed if (part := _STATE.sub("", name[:_STEP_LENGTH]))]
-
-
-def _words(box: Box) -> list[str]:
-    names = _names(box, "id", "class") + ([box.tag] if "-" in box.tag else [])
-    # The id of a heading or section is often made from its own words, which may be any.
-    if box.tag in (*_HEADINGS, "section") and box.attributes.get("id", "").count("-") > 1:
-        names = _names(box, "class")
-    words = [word.lower() for name in names for word in _WORD.findall(name)]
-    return [word for word in words if word != "header"] if box.tag in _HEADINGS else words
+        return parts
+
+    def _articles(self) -> set[Box]:
+        """The containers that are an article as a whole, so that no long paragraph or table in them counts for more.
+
+        Besides ``article`` elements, these are the least ones with the main heading and other text, if they are named
+        as an article, or as content and have paragraphs of their own.
+        """
+        tagged = {box for box in self.steps if box.tag == "article"}
+        titled = self._around(self._with_title) & self._around(self._with_paragraphs)
+        least = titled - {self._parents[box] for box in titled} - self._around(tagged)
+        loose = {self._parents[box] for box in self._with_paragraphs if self.steps[box] in _NAMELESS}
+        in_prose = {box for box in least & (self._with_paragraphs | loose) if self._hints[box]}
+        return tagged | in_prose | {box for box in least if self._hints[box] & ARTICLE_WORDS}
+
+    def _within(self, boxes: set[Box]) -> set[Box]:
+        found = set(boxes)
+        for box, parent in self._parents.items():
+            if parent in found:
+                found.add(box)
+        return found
+
+    def _around(self, boxes: set[Box]) -> set[Box]:
+        found = set(boxes)
+        for box, parent in reversed(self._parents.items()):
+            if parent and box in found:
+                found.add(parent)
+        return found
 
 
 def _is_container(box: Box) -> bool:
@@ -150,14 +136,3 @@ def _is_container(box: Box) -> bool:
     if box.tag == "section":
         return "class" in box.attributes or box.parent.parent is None
     return box.tag in CONTAINERS or box.parent is None or "-" in box.tag
-
-
-def _announces_article(box: Box) -> bool:
-    return not _CONTENT_WORDS.isdisjoint([box.tag, box.attributes.get("role"), *_words(box)])
-
-
-def _step(box: Box) -> str:
-    """The tag and sorted names, with ``#`` for the numbers that differ from page to page."""
-    names = _names(box, "id", "class")
-    general = {name if name.startswith(_GRID_PREFIXES) else _SERIAL.sub("#", name) for name in names}
-    return ".".join([box.tag, *sorted(general)])[:_STEP_LENGTH].replace(">", "")

@@ -16,7 +16,7 @@ _BLOCKS = CONTAINERS.union(
 )
 # Elements without content or that only frame the page, and those whose content is not text to read.
 _IGNORED = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
-_UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
+_UNREAD = frozenset("audio button canvas datalist label object select svg template video".split())
 # Besides a paragraph, the open elements that a start tag ends.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"tr", "td", "th"}

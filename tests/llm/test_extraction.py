@@ -2,10 +2,13 @@
 
 import html
 import random
+import re
 import time
 from unittest import mock
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from revmart.llm.containers import outline
 from revmart.llm.extraction import extract_main_text, host_paths
@@ -120,6 +123,67 @@ def test_a_page_by_itself(source, text):
     assert own_choice(source) == text
 
 
+ARTICLE, REMARK = "<h1>Title</h1><p>The text of the article.</p>", "<p>" + "A reader goes on and on. " * 9
+UNTITLED = ARTICLE.replace("h1", "h2")
+SURROUNDINGS = {
+    "a form around the page": f"<form><div id=menu>a</div><div id=content>{UNTITLED}</div></form>",
+    "a frame named after its sidebar": f"<div class=content-sidebar-wrap><article>{UNTITLED}</article><aside>a</aside>",
+    "a menu without an end": f"<nav>{MENU}<article>{ARTICLE}</article><footer>a</footer>",
+    "a state among the classes": f"<article class='post comments-open'>{UNTITLED}</article>",
+    "a named article's header": "<div class=post><header><h1>Title</h1>today</header>The text of the article.",
+    "comments by a service": f"<main>{ARTICLE}<div id=disqus_thread>{REMARK}",
+    "comments by microdata": f"<article>{ARTICLE}<div itemprop=comment>{REMARK}",
+    "comments by heading": f"<article>{ARTICLE}<section><h2>2 Comments</h2><article>{REMARK}",
+    "labelled parts": f"<article>{ARTICLE}<div aria-label=Advertisement>Buy</div><section aria-label=Comments>{REMARK}",
+    "names without gaps": f"<article>{ARTICLE}<div class=adbox>Buy</div><div class=cookiebar>Agree</div>",
+    "controls without a form": f"<article>{ARTICLE}<label>Name</label><fieldset><legend>Poll",
+    "nameless text beside main": f"<div role=main>{UNTITLED}</div><div class=x>{REMARK}",
+    "nameless text beside an article": f"<main><article>{ARTICLE}</article><div class=x>{REMARK}",
+    "a sidebar with content": f"<div class=x>{ARTICLE}</div><div class=sidebar-left><div class=content>{REMARK}",
+    "a teaser with a title": f"<div class=x>{ARTICLE}</div><aside><article><h1>Other</h1>{REMARK}",
+    "a form with content": f"<div class=x>{ARTICLE}</div><form><div class=content>{REMARK}",
+    "a site's title and motto": f"<div id=main><h1>Site</h1><p>Motto<article>{UNTITLED}</article><div class=x>a",
+}
+
+
+@pytest.mark.parametrize("source", SURROUNDINGS.values(), ids=SURROUNDINGS)
+def test_an_article_is_told_from_its_surroundings(source):
+    assert own_choice(source) == "Title\nThe text of the article."
+
+
+@pytest.mark.parametrize(
+    "template",
+    [
+        "<div class=story><h1>a</h1><div class=lead>b</div><div class=text>{}</div><div class=end>c</div></div>",
+        "<main><h1>a</h1><p>b<div class=text>{}</div><p>c</main>",
+        "<div id=content><h1>a</h1><div>b</div><div>{}</div><div>c</div></div>",
+        "<div class=post><h1>a</h1><table><tr class=header><th>b<tr><td>{}<td>c</table></div>",
+        "<article><h1>a</h1><h2 id=discussion>b</h2><p>{}<h2 id=related-work>c</h2></article>",
+    ],
+)
+def test_an_article_keeps_its_short_parts_beside_a_long_one(template):
+    long = " ".join(["long"] * 99)
+    assert own_choice(template.format(long)) == f"a\nb\n{long}\nc"
+
+
+def test_one_templates_winner_does_not_take_the_surroundings_of_anothers_article(frame):
+    bare, framed = f"<main>{ARTICLE}</main>", f"<main><article>{ARTICLE}</article><div class=x>{REMARK}</div></main>"
+    pages = frame(SCHEMA, [(number, "//a.test", page) for number, page in enumerate([bare] * 5 + [framed] * 2)])
+    assert_rows(
+        extract_main_text(pages).select("text", "path", "by_consensus").distinct(),
+        [("Title\nThe text of the article.", path, True) for path in ("body>main", "body>main>article")],
+    )
+
+
+@given(st.lists(st.sampled_from(sorted({*re.findall("<[^>]*>|[^<]+", "".join(SURROUNDINGS.values()))})), max_size=40))
+def test_any_jumble_of_tags_has_a_path_whose_parts_ascend_within_the_blocks(pieces):
+    blocks, paths = outline("".join(pieces))
+    assert paths
+    for _, _, parts in paths:
+        edges = [0, *(edge for first, size in parts for edge in (first, first + size)), len(blocks)]
+        assert edges == sorted(edges)
+
+
 @pytest.mark.parametrize("piece", ["<div class=a>x", "</b><p><b>", "<a href='", "<!--", "<script>", "<a b=", "<", "&#"])
 def test_the_work_on_a_hostile_page_is_linear(piece):
     started = time.process_time()
