@@ -6,7 +6,8 @@ coordinate maxima of the vectors below it, so the product of two nodes bounds ev
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,19 @@ class SparseVectors(NamedTuple):
     terms: np.ndarray
     values: np.ndarray
 
+    def along(self, terms: np.ndarray) -> SparseVectors:
+        """Only the coordinates ``terms``, each numbered by its place among them."""
+        places = np.full(max(self.terms.max(initial=0), terms.max(initial=0)) + 1, -1, np.int32)
+        places[terms] = np.arange(len(terms))
+        kept = np.flatnonzero((renumbered := places[self.terms]) >= 0)
+        return SparseVectors(self.count, self.owners[kept], renumbered[kept], self.values[kept])
+
+    def stretch(self, first: int, count: int) -> SparseVectors:
+        """Up to ``count`` vectors from the ``first`` on."""
+        entries = slice(*self.owners.searchsorted([first, first + count]))
+        count = min(count, self.count - first)
+        return SparseVectors(count, self.owners[entries] - first, self.terms[entries], self.values[entries])
+
 
 @dataclass(frozen=True)
 class ItemNode:
@@ -47,6 +61,19 @@ class ItemNode:
             nodes = [cls._parent_of(nodes[first : first + FANOUT]) for first in range(0, len(nodes), FANOUT)]
         return nodes[0]
 
+    def branches(self, max_terms: int) -> Iterator[tuple[np.ndarray, ItemNode]]:
+        """The terms of each highest node with at most ``max_terms`` or with one item, and its tree ``along`` these."""
+        if len(self.terms) > max_terms and self.children:
+            for child in self.children:
+                yield from child.branches(max_terms)
+        elif len(self.terms):
+            terms = np.sort(self.terms)
+            yield terms, self._along(terms)
+
+    def _along(self, terms: np.ndarray) -> ItemNode:
+        children = tuple(child._along(terms) for child in self.children)
+        return replace(self, terms=terms.searchsorted(self.terms), children=children)
+
     @classmethod
     def _parent_of(cls, children: list[ItemNode]) -> ItemNode:
         terms, places = np.unique(np.concatenate([child.terms for child in children]), return_inverse=True)

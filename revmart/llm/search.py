@@ -27,6 +27,8 @@ _ROW_BYTES = 64
 _TEXT_BYTES = 1 << 20
 # A document tree takes as many documents as fit in this many cells of terms by documents.
 _TREE_CELLS = 1 << 22
+# Each branch of the item tree with up to this many terms gets document trees of its own, which thus stay tall.
+_BRANCH_TERMS = 1 << 13
 # One partition in this many is searched first, to give the others scores to beat.
 _SCOUT_EVERY = 16
 _MERGE_GROUPS = 256
@@ -119,10 +121,11 @@ def _search_block(docs: DataFrame, block: list[Row], k: int, scoring: Bm25) -> D
     holders[frequencies["col"].to_numpy()] = frequencies["count"].to_numpy()
     owners, terms = _entries(_count_terms(item_texts, vocabulary).field("terms"))
     tree = ItemNode.over(SparseVectors(len(block), owners, terms, scoring.weights(holders, documents)[terms]))
+    branches = list(tree.branches(_BRANCH_TERMS))
     impacts = partial(scoring.impacts, documents=documents, all_terms=all_terms)
 
     def hits(rows: DataFrame, floors: np.ndarray) -> DataFrame:
-        search = partial(_search_partition, items=tree, floors=floors, k=k, impacts=impacts)
+        search = partial(_search_partition, branches=branches, floors=floors, k=k, impacts=impacts)
         return rows.where("size(terms) > 0").mapInArrow(search, "item long, doc_id long, score long")
 
     floors = np.ones(len(block), np.int64)
@@ -144,19 +147,25 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
 
 
 def _search_partition(
-    batches: Iterator[pa.RecordBatch], items: ItemNode, floors: np.ndarray, k: int, impacts: partial
+    batches: Iterator[pa.RecordBatch],
+    branches: list[tuple[np.ndarray, ItemNode]],
+    floors: np.ndarray,
+    k: int,
+    impacts: partial,
 ) -> Iterator[pa.RecordBatch]:
-    matches, vocabulary_size = BestMatches(items, floors, k), len(items.terms)
-    for batch in batches:
-        step = max(1, _TREE_CELLS // vocabulary_size)
-        for rows in (batch[first : first + step] for first in range(0, len(batch), step)):
-            owners, terms = _entries(rows["terms"])
-            values = impacts(rows["counts"].flatten().to_numpy().astype(np.int64), rows["length"].to_numpy()[owners])
-            labels = np.column_stack([rows["doc_id"].is_null(), rows["doc_id"].fill_null(0)])
-            matches.search(DocumentTree(SparseVectors(len(rows), owners, terms, values), vocabulary_size), labels)
-    if matches.best:
-        scores, is_unnamed, doc_ids = np.concatenate(list(matches.best.values())).T
-        numbers = np.repeat(list(matches.best), list(map(len, matches.best.values())))
+    searches = [(terms, BestMatches(items, floors, k)) for terms, items in branches]
+    for rows in batches:
+        owners, terms = _entries(rows["terms"])
+        values = impacts(rows["counts"].flatten().to_numpy().astype(np.int64), rows["length"].to_numpy()[owners])
+        documents = SparseVectors(len(rows), owners, terms, values)
+        labels = np.column_stack([rows["doc_id"].is_null(), rows["doc_id"].fill_null(0)])
+        for wanted, matches in searches:
+            narrowed, step = documents.along(wanted), max(1, _TREE_CELLS // len(wanted))
+            for first in range(0, len(rows), step):
+                matches.search(DocumentTree(narrowed.stretch(first, step), len(wanted)), labels[first : first + step])
+    if best := {item: hits for _, matches in searches for item, hits in matches.best.items()}:
+        scores, is_unnamed, doc_ids = np.concatenate(list(best.values())).T
+        numbers = np.repeat(list(best), list(map(len, best.values())))
         yield pa.record_batch({"item": numbers, "doc_id": pa.array(doc_ids, mask=is_unnamed == 1), "score": scores})
 
 

@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -57,6 +58,12 @@ def test_items_in_several_blocks_with_another_scoring(frame):
     assert_rows(found, brute_force(DOCS, ASKED, 3, 12, 75))
 
 
+def test_many_branches_of_items_with_small_trees_of_their_own_equal_brute_force(frame):
+    with mock.patch.multiple("revmart.llm.search", _BRANCH_TERMS=100, _TREE_CELLS=5000):
+        found = ranked_search(frame(TEXTS, DOCS).repartition(2), frame(ITEMS, ASKED), 7)
+        assert_rows(found, brute_force(DOCS, ASKED, 7))
+
+
 @pytest.mark.parametrize(("docs", "items"), [([], ["a"]), (["a"], []), ([None, "?"], ["a"]), (["a"], [None, "?"])])
 def test_without_terms_on_both_sides_there_are_no_hits(frame, docs, items):
     assert_rows(ranked_search(frame(TEXTS, list(enumerate(docs))), frame(ITEMS, list(enumerate(items)))), [])
