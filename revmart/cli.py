@@ -24,6 +24,7 @@ from revmart.semantic.model import DIMENSIONS, METRICS
 from revmart.semantic.query import InvalidRequest, query_metrics
 from revmart.session import build_session
 from revmart.sources.csv_files import find_exports, read_csv
+from revmart.sources.raw import ROLE_MAP
 from revmart.sources.warehouse import Warehouse
 from revmart.streaming.accounts import AccountStateStream
 from revmart.streaming.runner import StreamJob, read_deliveries
@@ -148,12 +149,11 @@ def _refresh(options: argparse.Namespace) -> int:
 
 def _load(options: argparse.Namespace) -> int:
     """Add newly arrived rows of any tables to a built warehouse, and update the marts that they affect."""
-    spark = build_session()
-    if not (files := find_exports(spark, options.csv_dir, LOADABLE)):
+    star = StarSchema(build_session(), options.warehouse_dir)
+    if not (files := find_exports(star.spark, options.csv_dir, [*LOADABLE, ROLE_MAP])):
         raise FileNotFoundError(f"{options.csv_dir} holds no export")
-    load = {name: read_csv(spark, path) for name, path in files.items()}
-    changes = apply_load(StarSchema(spark, options.warehouse_dir), load, options.number)
-    return _deliver(changes, "fact_changes", options)
+    load = {name: read_csv(star.spark, path) for name, path in files.items()}
+    return _deliver(apply_load(star, load, options.number), "fact_changes", options)
 
 
 def _close(options: argparse.Namespace) -> int:

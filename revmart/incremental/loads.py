@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revmart.functions.dates import closed_end, month_start
 from revmart.functions.money import METERED_USD_SCALE, total_or_zero
+from revmart.incremental.ledger import LoadLedger, Receipt
 from revmart.incremental.month_close import rebuild_months, rebuild_rollup_months
 from revmart.incremental.restatement import months_with_other_rates
 from revmart.marts.build import store_mart
@@ -20,7 +21,7 @@ from revmart.operators.frames import aggregate, materialize, union_all
 from revmart.operators.skew import splittable_join
 from revmart.semantic.model import ROLLUP, SUBSCRIPTIONS
 from revmart.session import run_concurrently
-from revmart.sources.raw import RAW_TABLES
+from revmart.sources.raw import RAW_TABLES, ROLE_MAP
 from revmart.sources.table import Table, month_key
 from revmart.sources.warehouse import MARTS, RAW
 
@@ -38,8 +39,8 @@ def apply_load(star: StarSchema, load: Load, load_no: int) -> DataFrame:
 
     Earlier fact rows get the account versions, active flags, key assignments and rates that the load brings. Of the
     raw revenue, only the months to rebuild are scanned. Every mart stays readable and whole throughout. What to
-    rebuild follows from the load itself, so after a stop, apply the same load again before the next; that adds no
-    row twice.
+    rebuild follows from the load itself, so after a stop, the same load must come again before the next; that adds
+    no row twice. A load that lacks a column, or has an unreadable key or flag, fails before any of it is stored.
 
     Args:
         load_no: A number that rises from load to load.
@@ -50,10 +51,13 @@ def apply_load(star: StarSchema, load: Load, load_no: int) -> DataFrame:
 
     Raises:
         FileNotFoundError: The marts have not been built.
-        ValueError: The load names an unknown table, or a later load has been applied.
+        ValueError: The load has the role map or an unknown table, its number was given to other rows, a later load
+            has been applied, or an earlier one is unfinished.
     """
     if not all(map(star.is_stored, MART_SOURCES)):
         raise FileNotFoundError(f"Build the marts in {star.warehouse.root} before applying a load")
+    if ROLE_MAP in load:
+        raise ValueError("A load only adds rows; deliver the role map with replace_access or the command roles")
     if unknown := load.keys() - LOADABLE:
         raise ValueError(f"A load cannot hold {sorted(unknown)}")
     last_loads = {name: star.inputs.table(RAW, name).last_batch for name in LOADABLE}
@@ -61,9 +65,13 @@ def apply_load(star: StarSchema, load: Load, load_no: int) -> DataFrame:
         raise ValueError(f"A load after number {load_no} has already been applied")
 
     spark, before = star.spark, {fact: star.warehouse.table(MARTS, fact) for fact in _FACT_DAYS}
+    receipts = run_concurrently(spark, lambda name: Receipt.of(name, load[name]), load)
+    ledger = LoadLedger(star.warehouse)
+    ledger.begin(load_no, receipts)
     missing = [name for name in load if last_loads[name] != load_no]
     run_concurrently(spark, lambda name: star.inputs.extend_input(name, load[name], load_no), missing)
-    _bring_up_to_date(star.reopened(), {name: rows for name, rows in load.items() if not rows.isEmpty()}, load_no)
+    _bring_up_to_date(star.reopened(), {name: rows for name, rows in load.items() if receipts[name].rows}, load_no)
+    ledger.finish()
     return union_all(_changes(fact, earlier, star.warehouse.table(MARTS, fact)) for fact, earlier in before.items())
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from revmart.cli import main
 from revmart.incremental.loads import LOADABLE, apply_load
@@ -13,6 +14,7 @@ from revmart.incremental.restatement import restate
 from revmart.marts.build import build_marts
 from revmart.marts.star import MART_TABLES, StarSchema
 from revmart.plans.load import load_tables
+from revmart.plans.refresh import rebuild_warehouse
 from revmart.session import run_concurrently
 from revmart.sources.raw import EARNING_DATES
 from revmart.sources.table import UNDATED
@@ -137,6 +139,32 @@ def test_a_stopped_and_repeated_load_of_every_table_ends_in_a_fresh_build(spark,
         apply_load(star, load, load_no=4)
 
 
+def test_a_load_that_would_fail_the_marts_or_lose_rows_is_refused_and_leaves_no_trace(build, small):
+    star = build(raw_accounts=without("raw_accounts", "account_key", "3"))
+    version, earlier = small["raw_accounts"].where("account_key = 3"), stored_folders(star)
+    for faulty in (version.replace("3", "three", "account_key"), version.drop("segment")):
+        with pytest.raises(PySparkException):
+            apply_load(star, {"raw_accounts": faulty, "raw_subscriptions": small["raw_subscriptions"]}, load_no=1)
+    assert not any(map(star.inputs.find_input, LOADABLE)) and not rewritten(star, earlier)
+
+    with stopping_before("fact_subscriptions"), pytest.raises(Stop):
+        apply_load(star, {"raw_accounts": version}, load_no=1)
+    for load_no, reason in ((2, "Load 1 was stopped"), (1, "Load 1 had other rows")):
+        with pytest.raises(ValueError, match=reason):
+            apply_load(star, {"raw_accounts": version.replace("3", "33", "account_key")}, load_no)
+    apply_load(star, {"raw_accounts": version}, load_no=1)
+    assert_catalog_equals(small)
+
+
+def test_a_refresh_makes_up_for_a_stopped_load(build, small):
+    star = build(orphan_accounts=[], raw_fx_rates=without("raw_fx_rates", "rate_id", "r3"))
+    with stopping_before("dim_account_hierarchy"), pytest.raises(Stop):
+        apply_load(star, {"orphan_accounts": small["orphan_accounts"]}, load_no=1)
+    rebuild_warehouse(star.warehouse, ["GLOBAL_ROLE"])
+    apply_load(star, {"raw_fx_rates": small["raw_fx_rates"].where("rate_id = 'r3'")}, load_no=2)
+    assert_catalog_equals(small)
+
+
 def test_a_late_account_version_changes_earlier_rows_and_is_reported(build, small):
     star = build(raw_accounts=without("raw_accounts", "account_key", "3"))
     earlier, load = stored_folders(star), {"raw_accounts": small["raw_accounts"].where("account_key = 3")}
