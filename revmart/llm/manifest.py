@@ -123,9 +123,11 @@ class Manifest:
 
     def missing(self, docs: DataFrame) -> DataFrame:
         """The leaves that ``docs`` has less often than the manifest: doc_id, leaf, and how many ``rows`` it lacks."""
-        listed = self.leaves.select("doc_id", "leaf", F.lit(1).alias("rows"))
-        shown = docs.select("doc_id", leaf_digest(self.fields).alias("leaf"), F.lit(-1).alias("rows"))
-        return aggregate(listed.unionByName(shown), ["doc_id", "leaf"], rows="sum(rows)").where("rows > 0")
+        return _excess(self.leaves, docs.withColumn("leaf", leaf_digest(self.fields)))
+
+    def surplus(self, docs: DataFrame) -> DataFrame:
+        """Likewise the leaves that ``docs`` has more often. Only this finds a doubled row, as each copy verifies."""
+        return _excess(docs.withColumn("leaf", leaf_digest(self.fields)), self.leaves)
 
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         own = [column for column in leaves.columns if column != "node"]
@@ -133,6 +135,11 @@ class Manifest:
         return in_runs.selectExpr(*own, "subroot", f"{_proof_of_slot(self.fanout)} AS proof")
 
 
+def _excess(leaves: DataFrame, others: DataFrame) -> DataFrame:
+    signed = leaves.selectExpr("doc_id", "leaf", "1 AS rows").union(others.selectExpr("doc_id", "leaf", "-1 AS rows"))
+    return aggregate(signed, ["doc_id", "leaf"], rows="sum(rows)").where("rows > 0")
+
+
 def _numbered(rows: DataFrame, order: str) -> DataFrame:
     """From (source, ``order``, digest), the leaves of one tree per source."""
     # The number keeps even equal rows apart, so that ranges can be cut among them.

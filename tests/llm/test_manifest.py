@@ -95,3 +95,12 @@ def test_a_stored_manifest_finds_changed_moved_added_and_lost_rows(spark, frame,
         [*((row[0], leaf_of(row), False) for row in (changed, moved, DOCS[-1])), (9000, None, None)],
     )
     assert_rows(stored.missing(shown), [*((row[0], leaf_of(row), 1) for row in DOCS[:3]), (3000, leaf_of(DOCS[-1]), 2)])
+
+
+def test_a_doubled_row_verifies_but_is_surplus(frame):
+    docs = frame("doc_id long, source string, leaf string", [(1, "a", "one"), (None, None, "two"), (None, None, "two")])
+    manifest = Manifest.build(docs, docs.columns)
+    copy = docs.union(docs)
+    assert manifest.verify(copy).where("NOT verified").isEmpty() and manifest.missing(copy).isEmpty()
+    assert_rows(manifest.surplus(copy).drop("leaf"), [(1, 1), (None, 2)])
+    assert manifest.surplus(docs).isEmpty()
