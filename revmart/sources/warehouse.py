@@ -17,7 +17,7 @@ from revmart.settings import Settings
 from revmart.sources.files import Folder
 from revmart.sources.raw import EARNING_DATES, INPUT_SCHEMAS, ROLE_MAP, input_path, read_input
 from revmart.sources.table import UNDATED, Partitioning, Table, by_month
-from revmart.sources.versions import WRITE_ID, write_id_of
+from revmart.sources.versions import MANIFESTS, WRITE_ID, write_id_of
 
 RAW = "raw"
 STAGING = "staging"
@@ -54,7 +54,7 @@ class Warehouse:
 
     Each stored version of a table is an external table in the database ``VERSIONS``, which points at the files and
     never owns them. The table's own name is a view of the latest. It is switched in one step once that is
-    complete, and every session follows it with its next query.
+    complete, and every session follows it with its next query. The views of ``POLICY`` need no such switch.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -131,7 +131,7 @@ class Warehouse:
                 table.replace(rows, time.time_ns())
             except FileExistsError:
                 continue
-            self.register(POLICY, ROLE_MAP, table)
+            self.register_input(ROLE_MAP)
             return table
 
     def store(self, layer: str, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> Table:
@@ -153,8 +153,8 @@ class Warehouse:
     def register(self, layer: str, name: str, table: Table) -> None:
         """Point the catalog at the latest version of ``table``.
 
-        Another job may store and enter a later one meanwhile, such as a revocation during a publication. So the
-        folder is looked at again after each switch, and the catalog is never left on an earlier version.
+        Another job may store and enter a later one meanwhile, such as a load during a publication. So the folder
+        is looked at again after each switch, and the catalog is never left on an earlier version.
         """
         self._enter(layer, name, table)
         while (latest := Table(self.spark, table.folder.path)).folder.version > table.folder.version:
@@ -162,8 +162,11 @@ class Warehouse:
 
     def register_input(self, name: str) -> None:
         """Enter an input table in the catalog, wherever it is stored."""
-        if loaded := self.find_input(name):
-            self.register(_input_layer(name), name, loaded)
+        loaded = self.find_input(name)
+        if loaded and name == ROLE_MAP:
+            self.publish_policy(name, loaded, loaded.schema.names)
+        elif loaded:
+            self.register(RAW, name, loaded)
         else:
             location = text_literal(input_path(self._folder.uri(), name))
             self._switch(_input_layer(name), name, f"({INPUT_SCHEMAS[name]}) USING parquet LOCATION {location}")
@@ -176,7 +179,24 @@ class Warehouse:
         """Append ``rows`` to an input table."""
         table = self.input_table(name)
         table.append(rows.select(*table.schema.names), batch)
-        self.register(_input_layer(name), name, table)
+        self.register_input(name)
+
+    def publish_policy(self, name: str, table: Table, columns: Sequence[str]) -> None:
+        """Enter ``columns`` of an unpartitioned table in ``POLICY``, as a view that finds the latest version itself.
+
+        A change thus holds from the moment it is stored, even if its job stops there or uses another catalog. The
+        view names folders, because Spark would remember the files of a table. It lists the manifests before the
+        data, so the version that it picks is complete, and it scans no other.
+        """
+        root = table.folder.uri().replace("`", "``")
+        query = f"""
+            WITH latest AS (
+                SELECT max_by(value, _metadata.file_name) AS manifest FROM text.`{root}/{MANIFESTS}`
+                WHERE endswith(_metadata.file_name, '.json')
+            )
+            SELECT {', '.join(columns)} FROM parquet.`{root}`
+            WHERE contains((SELECT manifest FROM latest), {WRITE_ID})"""
+        self.publish_query(POLICY, name, query)
 
     def publish_view(self, layer: str, name: str, view: View, source_layer: str) -> None:
         """Enter ``view`` in the catalog. No data is read or copied."""
