@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Collection
+from functools import cached_property
 from itertools import accumulate
+from zlib import crc32
 
 from revmart.llm.furniture import furniture_of
 from revmart.llm.markup import CONTAINERS, Box, Page
@@ -16,7 +19,7 @@ _PATH_STEPS = 6
 _NAMELESS = ("div", "td")
 
 
-def outline(source: str) -> tuple[list[str], list[tuple]]:
+def outline(source: str, fixed: Collection[int] = ()) -> tuple[list[str], list[tuple]]:
     """A page's blocks without its furniture, and its container paths as (path, score, parts), the best first.
 
     A container scores the characters of its own blocks that are not in links, and half of what the containers in it
@@ -26,23 +29,35 @@ def outline(source: str) -> tuple[list[str], list[tuple]]:
 
     A path scores as its best container. Its parts are the blocks (first, count) of all its containers, or of just the
     best if they have no name to tell what they are. A main heading right before a part belongs to it.
+
+    Args:
+        fixed: The CRC-32 of each further path whose containers are furniture.
+    """
+    layout = _Layout.of(source, fixed)
+    return [block.text for block in layout.blocks], layout.ranking()
+
+
+def ballot(source: str, fixed: Collection[int] = ()) -> tuple[int, list[tuple]]:
+    """The ``outline`` without its text: a checksum that tells articles apart, and (path, score, length, checksum).
+
+    Pages with the same first heading count as one article, so that its copies agree whatever surrounds them. A path's
+    length and checksum are those of the text in all its containers.
     """
-    layout = _Layout(Page(source))
-    scores, offered, paths = layout.scores(), layout.offered(), []
-    for path, boxes in layout.paths().items():
-        if candidates := [box for box in boxes if box in offered]:
-            best = max(candidates, key=scores.__getitem__)
-            parts = layout.parts([best] if layout.steps[best] in _NAMELESS else candidates)
-            paths.append((path, float(scores[best]), parts))
-    return [block.text for block in layout.blocks], sorted(paths, key=lambda entry: -entry[1])
+    layout = _Layout.of(source, fixed)
+    checksums = [crc32(block.text.encode()) for block in layout.blocks]
+    of_headings = (checksum for checksum, block in zip(checksums, layout.blocks) if block.box.tag in HEADINGS)
+    totals = [list(accumulate(each, initial=0)) for each in ([len(block.text) for block in layout.blocks], checksums)]
+    spans = {path: list(map(layout.span, boxes)) for path, boxes in layout.paths.items()}
+    return next(of_headings, sum(checksums)), [
+        (path, score, *(sum(total[end] - total[first] for first, end in spans[path]) for total in totals))
+        for path, score, _ in layout.ranking()
+    ]
 
 
 class _Layout:
     """The ``blocks`` of a page that are not furniture, and the ``steps`` that name its containers."""
 
-    def __init__(self, page: Page) -> None:
-        words = {box: words_of(box) for box in page.boxes}
-        dropped = furniture_of(page, words)
+    def __init__(self, page: Page, words: dict[Box, set[str]], dropped: set[Box]) -> None:
         self.blocks = [block for block in page.blocks if block.box not in dropped]
         self.steps = {box: step_of(box) for box in page.boxes if box not in dropped and _is_container(box)}
         self._kept_before = list(accumulate((block.box not in dropped for block in page.blocks), initial=0))
@@ -61,6 +76,31 @@ class _Layout:
             elif box.tag not in HEADINGS:
                 self._with_paragraphs.add(holders[box])
 
+    @classmethod
+    def of(cls, source: str, fixed: Collection[int]) -> _Layout:
+        """The layout of a page without its furniture, and without all that lies on or below a ``fixed`` path."""
+        page = Page(source)
+        words = {box: words_of(box) for box in page.boxes}
+        layout = cls(page, words, dropped := furniture_of(page, words))
+        if not fixed:
+            return layout
+        repeated = {box for path, boxes in layout.paths.items() if crc32(path.encode()) in fixed for box in boxes}
+        repeated.discard(page.boxes[0])
+        for box in page.boxes:
+            if box.parent in repeated:
+                repeated.add(box)
+        return cls(page, words, dropped | repeated)
+
+    def ranking(self) -> list[tuple]:
+        """The paths on which the article can be, as (path, score, parts), the best first."""
+        scores, offered, paths = self.scores(), self.offered(), []
+        for path, boxes in self.paths.items():
+            if candidates := [box for box in boxes if box in offered]:
+                best = max(candidates, key=scores.__getitem__)
+                parts = self.parts([best] if self.steps[best] in _NAMELESS else candidates)
+                paths.append((path, float(scores[best]), parts))
+        return sorted(paths, key=lambda entry: -entry[1])
+
     def scores(self) -> Counter[Box]:
         """How likely each container is to be that of the article."""
         scores, prose, articles = self._own.copy(), self._own.copy(), self._articles()
@@ -83,6 +123,7 @@ class _Layout:
             return set(self.steps)
         return self._within(marks | ({box for box, hints in self._hints.items() if hints} - self._around(marks)))
 
+    @cached_property
     def paths(self) -> dict[str, list[Box]]:
         """The containers on each path. A deep path gives the number of its first steps in their place."""
         trails, on_path = {None: (0, ())}, defaultdict(list)
@@ -92,11 +133,15 @@ class _Layout:
             on_path[(f"{depth - _PATH_STEPS}>" if depth > _PATH_STEPS else "") + ">".join(steps)].append(box)
         return on_path
 
+    def span(self, box: Box) -> tuple[int, int]:
+        """Where the blocks of ``box`` begin and end."""
+        return self._kept_before[box.first], self._kept_before[box.end]
+
     def parts(self, boxes: list[Box]) -> list[tuple[int, int]]:
         """The first block and the number of blocks of each of ``boxes``, with a main heading right before it."""
         parts, taken_to = [], 0
         for box in boxes:
-            first, end = self._kept_before[box.first], self._kept_before[box.end]
+            first, end = self.span(box)
             if taken_to < first < end and self.blocks[first - 1].box.tag == "h1" != self.blocks[first].box.tag:
                 first -= self.blocks[first - 1].box.parent.parent is not None
             parts.append((first, end - first))

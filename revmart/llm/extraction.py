@@ -1,19 +1,22 @@
 """The main text of web pages, found where the pages of their host agree that it is.
 
 By itself, a page with a short article and long comments points at the comments. But the pages of a host share
-templates, and most of them point at the right place.
+templates, and most of them point at the right place. They also show which text belongs to the template, whatever its
+language and name: it is the same with every article.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from revmart.llm.batches import map_texts
-from revmart.llm.containers import outline
+from revmart.llm.batches import blocks, limit_batches, readable
+from revmart.llm.containers import ballot, outline
 from revmart.operators.frames import aggregate, materialize
 from revmart.operators.ranking import top_per_group
 from revmart.operators.skew import MAX_BROADCAST_HASHES, splittable_join
@@ -21,41 +24,54 @@ from revmart.operators.skew import MAX_BROADCAST_HASHES, splittable_join
 MIN_VOTES = 2
 MIN_SHARE = 1 / 3
 TEMPLATES_PER_HOST = 16
+# Text is fixed if it comes unchanged with this many articles, and is too long to be a label within them.
+MIN_ARTICLES = 8
+MIN_FIXED_LENGTH = 40
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
+_BALLOT = "struct<article: long, paths: array<struct<path: string, score: double, length: long, checksum: long>>>"
 _OUTLINE = """struct<
     blocks: array<string>,
     paths: array<struct<path: string, score: double, parts: array<struct<first: int, size: int>>>>
 >"""
+# Each article sets one of 64 bits. Tasks can merge these, and no more are set than there are distinct articles.
+_IS_FIXED = f"""min(col.checksum) = max(col.checksum) AND min(col.length) >= {MIN_FIXED_LENGTH}
+    AND bit_count(bit_or(shiftleft(1L, pmod(hash(article), 64)))) >= {MIN_ARTICLES}"""
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """Let all ``pages`` (url, html) vote on where their host keeps its articles.
+    """Let all ``pages`` (url, html) vote on where their host keeps its articles, and find its fixed text.
 
     A page votes for its best-scoring container path. A path wins with ``MIN_VOTES`` votes that are at least
-    ``MIN_SHARE`` of the host's pages with text there, so each template of a host can have a winner of its own. The
-    ``TEMPLATES_PER_HOST`` with most votes are kept, of equals the first by name.
+    ``MIN_SHARE`` of the host's pages with text there, so each template of a host can have a winner of its own.
+
+    A path is fixed if all these pages have the same text there, although their articles differ. It cannot win, and a
+    host in which it drew votes, as a long disclaimer does, votes again without it. Of the winning paths and of the
+    fixed ones, the first ``TEMPLATES_PER_HOST`` by votes, pages and name are kept.
 
     Tasks add up their votes before the shuffle, so a large host is no large group. A repeated row votes again, and a
     page without a host or without text does not vote.
 
     Returns:
-        One row per winning path: host, path, votes, pages, and position, from 1 within the host.
+        One row per path: host, path, votes, pages, is_fixed, and position, from 1 within the host and kind.
     """
-    scored = pages.where(_host().isNotNull()).select(_host().alias("host"), _outline().alias("outline"))
-    ballots = scored.selectExpr("host", "posexplode_outer(outline.paths)").where("col.score > 0")
-    tally = aggregate(ballots, ["host", "col.path AS path"], votes="count_if(pos = 0)", pages="count(*)")
-    winners = tally.where((tally.votes >= MIN_VOTES) & (tally.votes / tally.pages >= MIN_SHARE))
-    return top_per_group(winners, ["host"], [F.desc("votes"), F.asc("path")], TEMPLATES_PER_HOST)
+    voters = pages.select(_host().alias("host"), "html").dropna(subset="host")
+    elected = materialize(_elect(voters.withColumn("fixed", F.lit(None).cast("array<long>"))))
+    misled = elected.where("is_fixed AND votes > 0").select("host")
+    if misled.isEmpty():
+        return elected
+    again = _elect(_with_host_paths(voters, elected.join(misled, "host", "left_semi"), "inner"))
+    winners = elected.join(misled, "host", "left_anti").unionByName(again).where("NOT is_fixed")
+    return winners.unionByName(elected.where("is_fixed"))
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """The article of each of ``pages`` (page_id, url, html), as its blocks in page order with one per line.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, comments and markup are left out. A page is read at
-    the first of its host's winning paths that it has. One that has none of them, or no host, is read at its own best
-    path. Pages are parsed again for this, which spares the cluster a stored copy, and are shuffled only if there
-    are too many winners to broadcast.
+    Menus, headers, footers, sidebars, notices, adverts, forms, comments, markup and the host's fixed text are left
+    out. A page is read at the first of its host's winning paths that it has. One that has none of them, or no host, is
+    read at its own best path. Pages are parsed again for this, which spares the cluster a stored copy, and are
+    shuffled only if there are too many winners to broadcast.
 
     A page of any length is read whole. Null or empty html, or a page without an article, gives an empty text. Every
     row gives one row, even if it is repeated or has no id, and an empty table gives none.
@@ -67,34 +83,64 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
         page_id, url, text, the path that was read, and by_consensus: whether the host chose it.
     """
     winners = host_paths(pages) if winners is None else winners
-    in_order = "sort_array(collect_list(struct(position, xxhash64(path) AS path))).path"
-    by_host = materialize(aggregate(winners, ["xxhash64(host) AS host"], winners=in_order))
-    if (by_host.selectExpr("sum(size(winners))").first()[0] or 0) <= MAX_BROADCAST_HASHES:
-        by_host = F.broadcast(by_host)
-
-    hosted = pages.select("page_id", "url", "html", F.xxhash64(_host()).alias("host"))
-    read = splittable_join(hosted, by_host, "host").select("page_id", "url", "winners", _outline().alias("outline"))
+    hosted = _with_host_paths(pages.select("page_id", "url", "html", _host().alias("host")), winners)
+    read = hosted.select("page_id", "url", "winners", _parsed(outline, _OUTLINE).alias("outline"))
     matched = read.selectExpr(
         "*", "flatten(transform(winners, winner -> filter(outline.paths, own -> xxhash64(own.path) = winner))) AS won"
     )
-    blocks = "flatten(transform(chosen.parts, part -> slice(outline.blocks, part.first + 1, part.size)))"
+    lines = "flatten(transform(chosen.parts, part -> slice(outline.blocks, part.first + 1, part.size)))"
     return matched.selectExpr("*", "coalesce(get(won, 0), outline.paths[0]) AS chosen").selectExpr(
         "page_id",
         "url",
-        f"array_join({blocks}, chr(10)) AS text",
+        f"array_join({lines}, chr(10)) AS text",
         "chosen.path",
         "get(won, 0) IS NOT NULL AS by_consensus",
     )
 
 
+def _elect(voters: DataFrame) -> DataFrame:
+    """The winning and the fixed paths by one vote of (host, html, fixed)."""
+    cast = voters.select("host", _parsed(ballot, _BALLOT).alias("ballot"))
+    tally = aggregate(
+        cast.selectExpr("host", "ballot.article", "posexplode_outer(ballot.paths)").where("col.score > 0"),
+        ["host", "col.path AS path"],
+        votes="count_if(pos = 0)",
+        pages="count(*)",
+        is_fixed=_IS_FIXED,
+    )
+    found = tally.where(tally.is_fixed | ((tally.votes >= MIN_VOTES) & (tally.votes / tally.pages >= MIN_SHARE)))
+    order = [F.desc("votes"), F.desc("pages"), F.asc("path")]
+    return top_per_group(found, ["host", "is_fixed"], order, TEMPLATES_PER_HOST)
+
+
+def _with_host_paths(pages: DataFrame, paths: DataFrame, how: str = "left") -> DataFrame:
+    """Add the hashes of the host's ``winners``, in order, and of its ``fixed`` paths."""
+    by_host = aggregate(
+        paths,
+        ["xxhash64(host) AS host_hash"],
+        winners="sort_array(collect_list(IF(is_fixed, NULL, struct(position, xxhash64(path) AS path)))).path",
+        fixed="collect_list(IF(is_fixed, crc32(binary(path)), NULL))",
+    )
+    by_host = materialize(by_host)
+    if (by_host.selectExpr("sum(size(winners) + size(fixed))").first()[0] or 0) <= MAX_BROADCAST_HASHES:
+        by_host = F.broadcast(by_host)
+    return splittable_join(pages.withColumn("host_hash", F.xxhash64("host")), by_host, "host_hash", how)
+
+
 def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
 
 
-def _outline() -> Column:
-    arrow_type = to_arrow_type(DataType.fromDDL(_OUTLINE))
+def _parsed(read: Callable[[str, set[int]], tuple], result: str) -> Column:
+    """A column of the type ``result``, with what ``read`` makes of each row's ``html`` and ``fixed``."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result))
 
-    def outline_block(sources: pa.Array) -> pa.Array:
-        return pa.array([outline(source) for source in sources.to_pylist()], arrow_type)
+    @F.arrow_udf(result)
+    def parse(sources: pa.Array, fixed: pa.Array) -> pa.Array:
+        fixed_paths = (set(paths or ()) for paths in fixed.to_pylist())
+        parsed = (list(map(read, block.to_pylist(), fixed_paths)) for block in blocks(sources))
+        return pa.concat_arrays([pa.array(pages, arrow_type) for pages in parsed])
 
-    return map_texts("html", outline_block, _OUTLINE, feeds_python=True)
+    limit_batches(SparkSession.active())
+    # Spark would otherwise parse a page again for each filter that it pushes down.
+    return parse.asNondeterministic()(readable("html"), "fixed")

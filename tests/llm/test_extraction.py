@@ -82,7 +82,7 @@ def test_the_tally_equals_one_made_page_by_page(frame, crawl):
         for place, (path, score, _) in enumerate(outline(page)[1]):
             key = url.split("/")[2], path
             votes[key], seen[key] = votes.get(key, 0) + (place == 0), seen.get(key, 0) + (score > 0)
-    winners = rows_of(host_paths(frame(SCHEMA, [row[:3] for row in crawl])).drop("position"))
+    winners = rows_of(host_paths(frame(SCHEMA, [row[:3] for row in crawl])).drop("is_fixed", "position"))
     assert winners.keys() == {(*key, n, seen[key]) for key, n in votes.items() if n >= 2 and 3 * n >= seen[key]}
     assert {("named.test", "body>div.page>div.post.post-#", 12, 12), ("both.test", "body>div.c1", 9, 12)} < set(winners)
 
@@ -175,6 +175,45 @@ def test_one_templates_winner_does_not_take_the_surroundings_of_anothers_article
     )
 
 
+NOTICE = "Alle Angaben sind ohne Gewähr, und der Nachdruck ist untersagt. "
+WITH_FIXED_TEXT = {
+    "inside.test": f"<article>{{title}}<div class=hinweis>{NOTICE}</div>{{text}}</article>",
+    "beside.test": f"<div class=c1>{{title}}{{text}}</div><div class=c2>{{comments}}</div><div class=c3>{NOTICE * 400}",
+    "nested.test": f"<div class=c1>{{title}}{{text}}<div class=c3><h3>Hinweis</h3><div class=c4>{NOTICE * 400}",
+}
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("max_broadcast", [1000, 0], ids=["broadcast", "shuffled"])
+def test_text_that_a_host_repeats_with_every_article_is_dropped_and_wins_no_vote(frame, crawl, max_broadcast):
+    draw, visits = random.Random(3), enumerate([*WITH_FIXED_TEXT.items()] * 13, 1000)
+    rows = crawl + [(n, f"https://{host}/{n}", *made_up_page(draw, template, n)) for n, (host, template) in visits]
+    with mock.patch("revmart.llm.extraction.MAX_BROADCAST_HASHES", max_broadcast):
+        extracted = extract_main_text(with_clashing_columns(frame(SCHEMA, [row[:3] for row in rows])))
+    assert_rows(extracted.drop("path"), [(number, url, text, True) for number, url, _, text in rows])
+
+
+def test_copies_of_an_article_short_labels_and_text_that_only_some_articles_share_are_kept(frame):
+    notice, numbers = NOTICE.strip(), range(20)
+    articles = {
+        "copies.test": [("Title", notice, "text") for _ in numbers],
+        "labels.test": [(f"Title {n}", "Ingredients", f"text {n}") for n in numbers],
+        "mostly.test": [(f"Title {n}", notice if n else notice.upper(), f"text {n}") for n in numbers],
+        "few.test": [(f"Title {n}", notice, f"text {n}") for n in range(3)],
+    }
+    page = "<article><h1>{}</h1><div class=lead>{}</div><p>{}</article><div class=x>visitor {}</div>"
+    visits = enumerate((host, blocks) for host, own in articles.items() for blocks in own)
+    rows = [(n, f"//{host}", page.format(*blocks, n), "\n".join(blocks)) for n, (host, blocks) in visits]
+    extracted = extract_main_text(frame(SCHEMA, [row[:3] for row in rows]))
+    assert_rows(extracted.select("page_id", "text"), [(number, text) for number, _, _, text in rows])
+
+
+def test_a_repeated_paragraph_does_not_take_the_others_on_its_path_along(frame):
+    rows = [(n, "//a.test", f"<article><h1>Title {n}</h1><div>text {n}</div><div>{NOTICE}") for n in range(20)]
+    extracted = extract_main_text(frame(SCHEMA, rows)).select("page_id", "text")
+    assert_rows(extracted, [(n, f"Title {n}\ntext {n}\n{NOTICE.strip()}") for n in range(20)])
+
+
 @given(st.lists(st.sampled_from(sorted({*re.findall("<[^>]*>|[^<]+", "".join(SURROUNDINGS.values()))})), max_size=40))
 def test_any_jumble_of_tags_has_a_path_whose_parts_ascend_within_the_blocks(pieces):
     blocks, paths = outline("".join(pieces))
