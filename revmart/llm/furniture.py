@@ -23,6 +23,8 @@ _TELLTALE = re.compile(
 _COMMENTS_TITLE = re.compile(r"(?:\d+ |reader )?comments(?: \(\d+\))?|\d+ (?:replies|responses)|leave a reply", re.I)
 
 _LANDMARKS = frozenset("article h1 main th".split())
+# Most boxes are of these kinds, and need no judging if they have no attribute.
+_PLAIN_TAGS = ("li", "p")
 _MENU_TAGS = CONTAINERS | {"ol", "ul"}
 _MENU_LINK_SHARE = 0.7
 
@@ -80,14 +82,16 @@ def _parts(page: Page, words: Mapping[Box, set[str]]) -> set[Box]:
 
     all_prose = sum(held.prose for held in contents.values())
     for box in reversed(page.boxes[1:]):
-        held, own = contents[box], {box.tag, box.attributes.get("role")}
+        held = contents[box]
         held.links += box.links
-        held.landmarks |= own & _LANDMARKS
-        held.has_content |= not CONTENT_WORDS.isdisjoint(own | words[box])
-        if "main" not in held.landmarks and _is_furniture(page, box, words[box], held, all_prose):
-            found.add(box)
-            if box.tag == "aside" or "sidebar" in words[box]:
-                held.landmarks.add("sidebar")
+        if box.attributes or box.tag not in _PLAIN_TAGS:
+            own = {box.tag, box.attributes.get("role")}
+            held.landmarks |= own & _LANDMARKS
+            held.has_content |= not CONTENT_WORDS.isdisjoint(own | words[box])
+            if "main" not in held.landmarks and _is_furniture(page, box, words[box], held, all_prose):
+                found.add(box)
+                if box.tag == "aside" or "sidebar" in words[box]:
+                    held.landmarks.add("sidebar")
         contents[box.parent].add(held, box in found)
     return found
 

@@ -95,7 +95,7 @@ class Page:
     def _add_text(self, text: str) -> None:
         if not self._open[-1].is_unread:
             self._pieces.append(text := html.unescape(text))
-            self._linked += len(" ".join(text.split())) if self._open[-1].in_link else 0
+            self._linked += len(_single_spaced(text)) if self._open[-1].in_link else 0
 
     def _start(self, tag: str, source: str) -> None:
         is_box = is_block_level(tag)
@@ -135,7 +135,7 @@ class Page:
 
     def _end_block(self) -> None:
         if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
+            if text := _single_spaced("".join(self._pieces)):
                 self.blocks.append(Block(text, min(self._linked, len(text)), self._open[-1].box))
             self._pieces, self._linked = [], 0
 
@@ -145,6 +145,12 @@ def is_block_level(tag: str) -> bool:
     return tag in _BLOCKS or "-" in tag
 
 
+def _single_spaced(text: str) -> str:
+    """Most text need not be split into words: the only white space that counts as printable is the plain space."""
+    text = text.strip()
+    return text if "  " not in text and text.isprintable() else " ".join(text.split())
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     is_invisible = "style" in attributes and _INVISIBLE.search(attributes["style"]) is not None
     return is_invisible or "hidden" in attributes or attributes.get("aria-hidden") == "true"
