@@ -88,14 +88,15 @@ class SecretScanner:
         total = F.aggregate(_steps(value), F.lit(0.0), lambda so_far, step: so_far + F.get(ratios, step))
         return F.when(F.length(value) > 1, total / (F.length(value) - 1))
 
-    def spans(self, text: Column | str) -> Column:
+    def spans(self, text: Column | str, whole_matches: bool = False) -> Column:
         """The secrets in ``text``, as an array of (kind, start, end), in code points from 0, the end excluded.
 
         They go by start, then by kind in the order of ``RULES``, the models' last. Different kinds may overlap.
-        Of an assignment, the span is the value. A null or empty text has none, and a long one is read whole.
+        Of an assignment, the span is the value, or with ``whole_matches`` all from the keyword on. A null or empty
+        text has none, and a long one is read whole.
         """
         text = F.coalesce(text, F.lit(""))
-        found = [_find(text, number, rule, _is_long_enough(rule)) for number, rule in enumerate(RULES)]
+        found = [_find(text, number, rule, _is_long_enough(rule), whole_matches) for number, rule in enumerate(RULES)]
         found.append(_find(text, len(RULES), CANDIDATE, lambda value: self.randomness(value) >= self.threshold))
         return F.transform(
             F.sort_array(F.concat(*found)),
@@ -211,17 +212,19 @@ def _is_long_enough(rule: Rule) -> Callable[[Column], Column]:
     return lambda value: F.length(value) >= rule.min_length
 
 
-def _find(text: Column, number: int, rule: Rule, is_secret: Callable[[Column], Column]) -> Column:
+def _find(text: Column, number: int, rule: Rule, is_secret: Callable[[Column], Column], whole: bool = False) -> Column:
     """The spans of one rule. A match ends where the matches and gaps up to it do, which is summed only if needed."""
 
-    def span(value: Column, end: Column) -> Column:
-        return F.when(is_secret(value), F.struct(end - F.length(value), F.lit(number), end, F.lit(rule.kind)))
+    def span(covered: Column, end: Column) -> Column:
+        return F.struct(end - F.length(covered), F.lit(number), end, F.lit(rule.kind))
 
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(values))
         matches = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
         ends = _scan(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
-        spans = F.array_compact(F.zip_with(values, ends, span)).cast(_SPANS)
+        located = F.zip_with(matches if whole else values, ends, span)
+        secrets = F.zip_with(values, located, lambda value, place: F.when(is_secret(value), place))
+        spans = F.array_compact(secrets).cast(_SPANS)
         return F.when(F.exists(values, is_secret), spans).otherwise(F.array().cast(_SPANS))
 
     return _let(F.regexp_extract_all(text, F.lit(rule.pattern), rule.group), locate)

@@ -80,7 +80,7 @@ def test_secret_counts_and_digests(spark, data_dir, texts):
     report = queries.secret_scan(spark, data_dir).collect()
     assert len(report) == len(texts) and any("random" in row.spans for row in report)
     for row in report:
-        spans = spans_by_hand(texts[row.doc_id])
+        spans = spans_by_hand(texts[row.doc_id], whole_matches=True)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert list(row[1:5]) == [*counts, sha256(",".join(listed))]

@@ -25,9 +25,9 @@ RULES_BY_HAND = {
 }
 
 
-def spans_by_hand(text):
+def spans_by_hand(text, whole_matches=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, length) in RULES_BY_HAND.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -59,6 +59,14 @@ def test_rules_find_what_plain_regular_expressions_find(evaluate, scanner, texts
     assert [[tuple(s) for s in spans if s.kind != "random"] for spans in found] == list(map(spans_by_hand, texts))
 
 
+def test_a_whole_match_begins_at_its_keyword_and_is_judged_by_its_value(evaluate, scanner, texts):
+    texts = [f"😀 Token = '{HEX}' password=short", *texts]
+    found = evaluate(scanner.spans("text", whole_matches=True), texts)
+    by_rules = [[tuple(span) for span in spans if span.kind != "random"] for spans in found]
+    assert by_rules[0] == [("assign", 2, 43), ("hex", 11, 43)]
+    assert by_rules == [spans_by_hand(text, whole_matches=True) for text in texts]
+
+
 def test_redaction_replaces_each_covered_stretch_once(evaluate, scanner, texts):
     def by_hand(text, spans):
         covered = {place for span in spans for place in range(span.start, span.end)}
