@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revmart.marts import dimensions, facts, hierarchy
 from revmart.marts.dimensions import MART_VIEWS, VERSION_ORDER
-from revmart.marts.facts import REVENUE_LINES, SERVICES_LINE, USAGE_LINE
+from revmart.marts.facts import REVENUE_LINES, SERVICES_LINE, SUBSCRIPTION_LINE, USAGE_LINE, RevenueLine
 from revmart.marts.staging import STAGING_VIEWS
 from revmart.operators.history import History
+from revmart.operators.placement import Placement
 from revmart.sources.raw import INPUT_SCHEMAS, ROLE_MAP
 from revmart.sources.table import Partitioning, Table, by_month
 from revmart.sources.warehouse import MARTS, Warehouse
@@ -144,6 +145,24 @@ class StarSchema:
         priced = facts.unversioned_services_fact(milestones, self.with_spot_rate)
         return facts.with_account_version(SERVICES_LINE, priced, self.latest_versions)
 
+    def fact_to_store(self, line: RevenueLine, staged: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """The fact rows for some ``staged`` rows, gathered and numbered by month, for one shuffle of them in all.
+
+        Where a key has too many ranges for that, the same rows come from one join per history, and are not gathered.
+
+        Args:
+            among: Rows that include the staged ones and are cheaper to read, by which to plan that shuffle.
+        """
+        derive, lookups = _REVENUE_FACTS[line]
+        histories = {name: getattr(self, name) for name in lookups}
+        if not all(map(Placement.suits, histories.values())):
+            return derive(self, staged)
+        keys = [key for history in histories.values() for key in history.keys]
+        placement, local = Placement.of(staged if among is None else among, keys, line.day), copy.copy(self)
+        for name, history in histories.items():
+            setattr(local, name, placement.localized(history))
+        return MART_PARTITIONING[line.fact].numbered(derive(local, placement.place(staged)))
+
     def _once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         """Share one result per name, also between jobs that run side by side."""
         with self._locks.setdefault(name, threading.Lock()):
@@ -197,6 +216,13 @@ MART_SOURCES = {
     "fact_hierarchy_rollup": ("fact_subscriptions", "dim_account_hierarchy"),
 }
 
+# How each revenue fact is made from staged rows, and the histories that it looks up.
+_REVENUE_FACTS = {
+    SUBSCRIPTION_LINE: (StarSchema.subscription_fact, ("account_timelines",)),
+    USAGE_LINE: (StarSchema.usage_fact, ("key_history", "latest_versions")),
+    SERVICES_LINE: (StarSchema.services_fact, ("latest_versions",)),
+}
+
 _UNVERSIONED_FACTS: dict[str, Callable[[StarSchema], DataFrame]] = {
     USAGE_LINE.fact: lambda star: star.usage_fact(star["stg_usage_daily"], versioned=False),
     SERVICES_LINE.fact: lambda star: facts.unversioned_services_fact(

@@ -14,6 +14,8 @@ from revmart.operators.frames import aggregate, materialize
 MAX_BROADCAST_HASHES = 1_000_000
 # Up to this many large keys are written into the plan, which then needs no table of them and no join.
 MAX_LISTED_KEYS = 64
+# A step that holds its rows in memory gets one task for about this many.
+ROWS_PER_TASK = 1_000_000
 
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -44,6 +46,12 @@ class HeavyKeys:
     sizes: DataFrame | list[Row]
     count: int
 
+    def largest(self) -> int:
+        """The number of rows of the largest key."""
+        if isinstance(self.sizes, list):
+            return max(key.size for key in self.sizes)
+        return self.sizes.selectExpr("max(size)").first()[0]
+
     def label(self, rows: DataFrame, name: str, value: str) -> DataFrame:
         """Add ``name``: null for ordinary keys, else the SQL ``value``, which may use ``{size}`` and ``{weight}``."""
         if isinstance(self.sizes, list):

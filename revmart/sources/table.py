@@ -26,6 +26,7 @@ MAX_FOLDERS = 8
 UNDATED = 0
 
 _ONLY_PARTITION = 0
+_COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,10 @@ class Partitioning:
     column: str
     expression: str
 
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their partition number."""
+        return rows.selectExpr("*", f"{self.expression} AS {self.column}")
+
 
 def by_month(day: str) -> Partitioning:
     """One partition per calendar month, numbered like 202411, and one for the ``UNDATED``."""
@@ -57,6 +62,9 @@ class Table:
     Every write takes an optional ``batch`` number, which is published in the same step as the rows. A job
     that restarts can tell from ``last_batch`` how far the table had got.
 
+    Rows are shuffled into their partitions, unless they come with their partition number. They then count as
+    gathered already, and each task writes a file for every partition of which it has rows.
+
     Args:
         partitioning: The layout for a new or fully replaced table. Partial changes keep the stored layout.
     """
@@ -180,7 +188,7 @@ class Table:
     def _write(
         self, rows: DataFrame, partitioning: Partitioning | None, kept: dict[int, list[str]], batch: int | None
     ) -> None:
-        schema = rows.schema.toNullable()
+        schema = (rows.drop(partitioning.column) if partitioning else rows).schema.toNullable()
         if kept and schema.simpleString() != self.schema.simpleString():
             raise ValueError(
                 f"{self.folder.path} holds {self.schema.simpleString()}, not {schema.simpleString()}"
@@ -202,11 +210,12 @@ class Table:
         subfolder = self.folder.new_subfolder()
         path = self._path(subfolder)
         if partitioning is None:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=_COMPRESSION)
             return {_ONLY_PARTITION: subfolder}
-        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        numbered = rows.selectExpr("*", f"{partitioning.expression} AS {partitioning.column}")
-        numbered.hint("rebalance", partitioning.column).write.partitionBy(partitioning.column).parquet(path)
+        if partitioning.column not in rows.columns:
+            # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
+            rows = partitioning.numbered(rows).hint("rebalance", partitioning.column)
+        rows.write.partitionBy(partitioning.column).parquet(path, compression=_COMPRESSION)
         prefix = f"{partitioning.column}="
         written = (name for name in self.folder.names(subfolder) if name.startswith(prefix))
         return {int(name.removeprefix(prefix)): f"{subfolder}/{name}" for name in written}
