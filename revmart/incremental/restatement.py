@@ -55,9 +55,13 @@ def months_with_other_rates(before: DataFrame, after: DataFrame) -> set[int]:
 
 
 def _convert_again(star: StarSchema, line: RevenueLine, months: Collection[int]) -> DataFrame:
-    stored = star.warehouse.table(MARTS, line.fact).read(months).selectExpr("*", f"{line.revenue_usd} AS usd_before")
-    converted = line.in_usd(stored.drop(*(f"{amount}_usd" for amount in line.amounts)), star.with_spot_rate)
-    star.warehouse.store_partitions(MARTS, line.fact, converted.select(*line.columns), months)
+    def convert(rows: DataFrame) -> DataFrame:
+        return line.in_usd(rows.drop(*(f"{amount}_usd" for amount in line.amounts)), star.with_spot_rate)
+
+    fact = star.warehouse.table(MARTS, line.fact)
+    converted = convert(fact.read(months).selectExpr("*", f"{line.revenue_usd} AS usd_before"))
+    fact.rewrite_partitions(lambda rows: convert(rows).select(*line.columns), months)
+    star.warehouse.register(MARTS, line.fact, fact)
     restated = aggregate(
         converted.where(f"{line.revenue_usd} IS DISTINCT FROM usd_before"),
         [f"'{line.name}' AS revenue_line", "currency", f"{month_start(line.day)} AS month"],

@@ -6,7 +6,7 @@ with ``spark.read.parquet``.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from revmart.operators.frames import literal_rows
+from revmart.session import run_concurrently
 from revmart.sources.versions import VersionedFolder
 
 # Enough for some gigabytes of rows; choose about one bucket per gigabyte that a table will hold.
@@ -142,6 +143,24 @@ class Table:
         kept = {number: files for number, files in self.partitions.items() if number not in partitions}
         self._write(rows, self.partitioning, kept, batch)
 
+    def rewrite_partitions(self, change: Callable[[DataFrame], DataFrame], partitions: Collection[int]) -> None:
+        """Pass each of ``partitions`` through ``change``, which must keep the columns and each row's partition.
+
+        Each is written straight from its own files, so no row is shuffled or sorted. All are published together.
+        """
+        subfolder, layout, schema = self.folder.new_subfolder(), self.partitioning, self.schema
+        kept = {number: files for number, files in self.partitions.items() if number not in partitions}
+        written = {number: f"{subfolder}/{layout.column}={number}" for number in self.partitions if number not in kept}
+
+        def rewrite(number: int) -> None:
+            rows = change(self.read([number]))
+            self._require_stored(rows.schema)
+            rows.write.parquet(self._path(written[number]), compression=_COMPRESSION)
+
+        if written:
+            run_concurrently(self.spark, rewrite, written)
+            self._publish(schema, layout, kept, written, None)
+
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` to the table.
 
@@ -189,11 +208,24 @@ class Table:
         self, rows: DataFrame, partitioning: Partitioning | None, kept: dict[int, list[str]], batch: int | None
     ) -> None:
         schema = (rows.drop(partitioning.column) if partitioning else rows).schema.toNullable()
-        if kept and schema.simpleString() != self.schema.simpleString():
+        if kept:
+            self._require_stored(schema)
+        self._publish(schema, partitioning, kept, self._write_files(rows, partitioning), batch)
+
+    def _require_stored(self, schema: StructType) -> None:
+        if schema.simpleString() != self.schema.simpleString():
             raise ValueError(
                 f"{self.folder.path} holds {self.schema.simpleString()}, not {schema.simpleString()}"
             )
-        written = self._write_files(rows, partitioning)
+
+    def _publish(
+        self,
+        schema: StructType,
+        partitioning: Partitioning | None,
+        kept: dict[int, list[str]],
+        written: dict[int, str],
+        batch: int | None,
+    ) -> None:
         partitions = kept | {number: [*kept.get(number, []), new] for number, new in written.items()}
         batches = self.batches | dict.fromkeys(written, batch)
         self.folder.publish(

@@ -2,8 +2,12 @@
 
 import pytest
 
+from revmart.incremental.restatement import restate
 from revmart.marts.build import build_marts
+from revmart.marts.facts import REVENUE_LINES, USAGE_LINE
 from revmart.marts.star import StarSchema
+from revmart.sources.raw import INPUT_SCHEMAS
+from tests.comparison import rows_of
 from tests.data.busy_company import ROWS, write_exports
 from tests.shuffles import shuffled_rows
 
@@ -18,3 +22,10 @@ def folder(spark, configure, tmp_path):
 def test_a_build_shuffles_each_row_once(spark, folder, fact):
     assert ROWS <= shuffled_rows(spark, lambda: build_marts(spark, folder, folder, [fact])) < 1.1 * ROWS
     assert StarSchema(spark, folder)[fact].where("account_key = bigint(account_id)").count() == ROWS
+
+
+def test_a_restatement_shuffles_no_fact_rows(spark, frame, folder):
+    star = build_marts(spark, folder, folder, [line.fact for line in REVENUE_LINES])
+    rate = frame(INPUT_SCHEMAS["raw_fx_rates"], [("late", "2023-01-01", "EUR", "USD", "SPOT", "2", "2024-01-01")])
+    assert shuffled_rows(spark, lambda: restate(star, rate)) < ROWS / 5
+    assert rows_of(star.reopened()[USAGE_LINE.fact], "daily_amount_usd") == {(6,): ROWS}
