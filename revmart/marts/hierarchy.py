@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from revmart.functions.money import BILLED_SCALE, BILLED_USD_SCALE, total
+from revmart.functions.money import BILLED_SCALE, BILLED_USD_SCALE, as_total, total
 from revmart.operators.frames import aggregate
 from revmart.operators.skew import splittable_join
 from revmart.operators.trees import climb
@@ -16,12 +16,7 @@ UNKNOWN = "UNKNOWN"
 ROOT = "root"
 ORPHAN = "orphan"
 
-ROLLED_UP_AMOUNTS = {
-    "mrr_amount": BILLED_SCALE,
-    "mrr_amount_usd": BILLED_USD_SCALE,
-    "arr_amount": BILLED_SCALE,
-    "arr_amount_usd": BILLED_USD_SCALE,
-}
+ROLLED_UP_AMOUNTS = {"mrr_amount": BILLED_SCALE, "mrr_amount_usd": BILLED_USD_SCALE}
 
 
 def account_chains(current_accounts: DataFrame, orphans: DataFrame) -> DataFrame:
@@ -62,7 +57,8 @@ def revenue_rollup(subscriptions: DataFrame, pairs: DataFrame) -> DataFrame:
 
     Charges are totalled per account before they fan out to its ancestors. That shrinks the join, and turns
     the distinct count of subsidiaries into a plain count that tasks can combine before the shuffle, however
-    large a tree is. Accounts outside the hierarchy drop out.
+    large a tree is. Accounts outside the hierarchy drop out. ARR is exactly twelve times MRR, so only MRR
+    goes through the shuffles.
 
     ``ancestor_depth`` is the depth of the ancestor's pair with itself, so always 0. ``ancestor_level`` is
     its distance from the top of its tree. Both are null for ``UNKNOWN``.
@@ -76,7 +72,7 @@ def revenue_rollup(subscriptions: DataFrame, pairs: DataFrame) -> DataFrame:
         pairs.where(f"ancestor_id != '{UNKNOWN}'"), ["account_id AS ancestor_id"], ancestor_level="max(depth)"
     )
     ancestors = splittable_join(pairs, levels, "ancestor_id")
-    return aggregate(
+    subtrees = aggregate(
         own_revenue.join(ancestors, "account_id"),
         ["ancestor_id", "billing_month"],
         **{f"{amount}_with_subs": total(amount, scale) for amount, scale in ROLLED_UP_AMOUNTS.items()},
@@ -85,6 +81,18 @@ def revenue_rollup(subscriptions: DataFrame, pairs: DataFrame) -> DataFrame:
         is_root_ancestor="bool_or(is_root)",
         ancestor_level="max(ancestor_level)",
     )
+    return subtrees.selectExpr(
+        "ancestor_id",
+        "billing_month",
+        "mrr_amount_with_subs",
+        "mrr_amount_usd_with_subs",
+        f"{_per_year('mrr_amount_with_subs', BILLED_SCALE)} AS arr_amount_with_subs",
+        f"{_per_year('mrr_amount_usd_with_subs', BILLED_USD_SCALE)} AS arr_amount_usd_with_subs",
+        "subsidiary_count",
+        "ancestor_depth",
+        "is_root_ancestor",
+        "ancestor_level",
+    )
 
 
 def roots_overlap(pairs: DataFrame) -> bool:
@@ -98,5 +106,10 @@ def listed_orphans(orphans: DataFrame) -> DataFrame:
     return orphans.where("account_id IS NOT NULL").selectExpr("account_id", "true AS is_listed").distinct()
 
 
+def _per_year(monthly: str, scale: int) -> str:
+    """Three digits are left free, so that the product keeps all ``scale`` places."""
+    return as_total(f"CAST({monthly} AS decimal(35, {scale})) * 12BD", scale)
+
+
 def _top_down(path: str) -> str:
     return f"array_join(reverse({path}), '/')"

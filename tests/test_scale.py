@@ -97,3 +97,8 @@ def test_derived_usage_is_not_joined_to_accounts_unless_a_request_needs_them(spa
 def test_a_top_list_is_cut_before_the_shuffle(spark, small_dir):
     plan = final_plan(revenue.top_accounts_by_region(spark, small_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_the_rollup_reads_only_monthly_amounts(spark, configure, small_dir):
+    rollup = StarSchema(spark, small_dir).derive("fact_hierarchy_rollup")
+    assert {"account_id", "billing_month", "mrr_amount", "mrr_amount_usd"} in scanned_columns(rollup, configure)
