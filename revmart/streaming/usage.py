@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from revmart.functions.dates import month_start
 from revmart.functions.money import METERED_SCALE, METERED_USD_SCALE, UNITS_SCALE, total
 from revmart.incremental.merge import MergedTable, not_yet_stored, summing
-from revmart.marts.facts import priced_usage, without_redeliveries
+from revmart.marts.facts import USAGE_LINE, priced_usage, without_redeliveries
 from revmart.marts.star import StarSchema
 from revmart.operators.frames import aggregate, materialize
 from revmart.operators.history import History
@@ -35,7 +35,7 @@ class UsageFactStream(StreamJob):
         self.fact = Table(star.spark, f"{self.path}/fact_usage_daily", _BY_USAGE_MONTH)
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self.fact.append(self._star.usage_fact(_unseen(batch, self.fact)))
+        self.fact.append(self._star.fact_to_store(USAGE_LINE, _unseen(batch, self.fact), among=batch))
 
 
 class UsageBillingStream(StreamJob):

@@ -7,6 +7,7 @@ from revmart.marts.build import build_marts
 from revmart.marts.facts import REVENUE_LINES, USAGE_LINE
 from revmart.marts.star import StarSchema
 from revmart.sources.raw import INPUT_SCHEMAS
+from revmart.streaming.usage import UsageFactStream
 from tests.comparison import rows_of
 from tests.data.busy_company import ROWS, write_exports
 from tests.shuffles import shuffled_rows
@@ -24,6 +25,14 @@ def test_a_build_shuffles_each_row_once(spark, folder, fact):
     assert StarSchema(spark, folder)[fact].where("account_key = bigint(account_id)").count() == ROWS
 
 
+def test_a_stream_batch_shuffles_each_reading_once(spark, folder):
+    star = StarSchema(spark, folder)
+    job = UsageFactStream(star, f"{folder}/stream")
+    assert ROWS <= shuffled_rows(spark, lambda: job.apply_batch(star["stg_usage_daily"], 0)) < 1.1 * ROWS
+    job.apply_batch(star["stg_usage_daily"], 1)
+    assert job.fact.read().count() == ROWS
+
+
 def test_a_restatement_shuffles_no_fact_rows(spark, frame, folder):
     star = build_marts(spark, folder, folder, [line.fact for line in REVENUE_LINES])
     rate = frame(INPUT_SCHEMAS["raw_fx_rates"], [("late", "2023-01-01", "EUR", "USD", "SPOT", "2", "2024-01-01")])
