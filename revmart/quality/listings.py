@@ -12,6 +12,7 @@ from revmart.marts.star import StarSchema
 from revmart.operators.frames import aggregate, union_all
 from revmart.quality.checks import Check, Kind, find_offenders
 from revmart.quality.expectations import FOREIGN_KEYS, RAW_GRAINS, STAGING_CHECKS
+from revmart.session import run_concurrently
 from revmart.sources.raw import RAW_TABLES
 
 
@@ -69,7 +70,10 @@ def _staging_checks(kind: Kind) -> dict[str, list[Check]]:
 
 def _offenders(spark: SparkSession, data_dir: str, checks: Mapping[str, Sequence[Check]]) -> DataFrame:
     star = StarSchema(spark, data_dir)
-    return union_all(find_offenders(table, star[staging_name(table)], checks[table]) for table in checks)
+    sizes = run_concurrently(spark, lambda table: star[table].count(), checks)
+    return union_all(
+        find_offenders(table, star[staging_name(table)], checks[table], size=sizes[table]) for table in checks
+    )
 
 
 def _missing_values(table: str, raw: DataFrame, columns: Sequence[str]) -> DataFrame:
