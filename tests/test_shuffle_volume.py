@@ -6,6 +6,7 @@ from revmart.incremental.restatement import restate
 from revmart.marts.build import build_marts
 from revmart.marts.facts import REVENUE_LINES, USAGE_LINE
 from revmart.marts.star import StarSchema
+from revmart.quality.assertions import check_usage_attribution
 from revmart.sources.raw import INPUT_SCHEMAS
 from revmart.streaming.usage import UsageFactStream
 from tests.comparison import rows_of
@@ -38,3 +39,7 @@ def test_a_restatement_shuffles_no_fact_rows(spark, frame, folder):
     rate = frame(INPUT_SCHEMAS["raw_fx_rates"], [("late", "2023-01-01", "EUR", "USD", "SPOT", "2", "2024-01-01")])
     assert shuffled_rows(spark, lambda: restate(star, rate)) < ROWS / 5
     assert rows_of(star.reopened()[USAGE_LINE.fact], "daily_amount_usd") == {(6,): ROWS}
+
+
+def test_readings_of_a_key_s_sole_holder_are_not_shuffled_to_check_them(spark, folder):
+    assert shuffled_rows(spark, lambda: check_usage_attribution(spark, folder).collect()) < ROWS / 10
