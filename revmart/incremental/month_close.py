@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from revmart.functions.dates import month_start
 from revmart.functions.money import BILLED_USD_SCALE, total
-from revmart.marts.facts import SERVICES_LINE, SUBSCRIPTION_LINE, USAGE_LINE, RevenueLine
+from revmart.marts.facts import SUBSCRIPTION_LINE, RevenueLine
 from revmart.marts.hierarchy import revenue_rollup
 from revmart.marts.staging import stage
 from revmart.marts.star import StarSchema
@@ -35,8 +35,7 @@ def close_months(star: StarSchema, since: date, load_no: int) -> None:
 def rebuild_months(star: StarSchema, line: RevenueLine, months: Collection[int], load_no: int) -> None:
     """Derive some ``months`` of a stored fact anew from the same months of its input, and swap them in together."""
     staged = stage(line.source, star.inputs.read_months(line.source, months))
-    derive = {SUBSCRIPTION_LINE: star.subscription_fact, USAGE_LINE: star.usage_fact, SERVICES_LINE: star.services_fact}
-    star.warehouse.store_partitions(MARTS, line.fact, derive[line](staged), months, load_no)
+    star.warehouse.store_partitions(MARTS, line.fact, star.fact_to_store(line, staged), months, load_no)
 
 
 def rebuild_rollup_months(star: StarSchema, months: Collection[int], pairs: DataFrame | None = None) -> None:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from revmart.incremental.month_close import rebuild_months
 from revmart.incremental.restatement import restate
 from revmart.marts.build import build_marts
 from revmart.marts.facts import REVENUE_LINES, USAGE_LINE
@@ -26,6 +27,12 @@ def test_a_build_shuffles_each_row_once(spark, folder, fact):
     assert StarSchema(spark, folder)[fact].where("account_key = bigint(account_id)").count() == ROWS
 
 
+def test_rebuilding_months_shuffles_each_row_once(spark, folder):
+    star = build_marts(spark, folder, folder, [USAGE_LINE.fact]).reopened()
+    assert ROWS <= shuffled_rows(spark, lambda: rebuild_months(star, USAGE_LINE, range(202301, 202306), 2)) < 1.1 * ROWS
+    assert star.reopened()[USAGE_LINE.fact].count() == ROWS
+
+
 def test_a_stream_batch_shuffles_each_reading_once(spark, folder):
     star = StarSchema(spark, folder)
     job = UsageFactStream(star, f"{folder}/stream")
