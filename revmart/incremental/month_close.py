@@ -12,7 +12,7 @@ from revmart.functions.money import BILLED_USD_SCALE, total
 from revmart.marts.facts import SUBSCRIPTION_LINE, RevenueLine
 from revmart.marts.hierarchy import revenue_rollup
 from revmart.marts.staging import stage
-from revmart.marts.star import StarSchema
+from revmart.marts.star import StarSchema, rollup_to_store
 from revmart.operators.frames import aggregate, literal_rows
 from revmart.semantic.model import ROLLUP, SUBSCRIPTIONS
 from revmart.sources.table import month_key
@@ -46,7 +46,7 @@ def rebuild_rollup_months(star: StarSchema, months: Collection[int], pairs: Data
     if star.is_stored(ROLLUP):
         charges = star.warehouse.table(MARTS, SUBSCRIPTIONS).read(months)
         rollup = revenue_rollup(charges, star["dim_account_hierarchy"] if pairs is None else pairs)
-        star.warehouse.store_partitions(MARTS, ROLLUP, rollup, months)
+        star.warehouse.store_partitions(MARTS, ROLLUP, rollup_to_store(rollup), months)
 
 
 def month_summary(warehouse: Warehouse) -> DataFrame:

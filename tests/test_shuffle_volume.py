@@ -2,13 +2,15 @@
 
 import pytest
 
-from revmart.incremental.month_close import rebuild_months
+from revmart.incremental.month_close import rebuild_months, rebuild_rollup_months
 from revmart.incremental.restatement import restate
-from revmart.marts.build import build_marts
+from revmart.marts.build import build_marts, store_mart
 from revmart.marts.facts import REVENUE_LINES, USAGE_LINE
 from revmart.marts.star import StarSchema
 from revmart.quality.assertions import check_usage_attribution
+from revmart.semantic.model import ROLLUP
 from revmart.sources.raw import INPUT_SCHEMAS
+from revmart.sources.warehouse import MARTS
 from revmart.streaming.usage import UsageFactStream
 from tests.comparison import rows_of
 from tests.data.busy_company import ROWS, write_exports
@@ -50,3 +52,15 @@ def test_a_restatement_shuffles_no_fact_rows(spark, frame, folder):
 
 def test_readings_of_a_key_s_sole_holder_are_not_shuffled_to_check_them(spark, folder):
     assert shuffled_rows(spark, lambda: check_usage_attribution(spark, folder).collect()) < ROWS / 10
+
+
+def test_storing_the_rollup_shuffles_no_more_than_deriving_it(spark, frame, folder):
+    frame(INPUT_SCHEMAS["orphan_accounts"], [("3",)]).write.parquet(f"{folder}/orphan_accounts.parquet")
+    star = build_marts(spark, folder, folder, ["fact_subscriptions", "dim_account_hierarchy"])
+    derived = star.derive(ROLLUP)
+    deriving = shuffled_rows(spark, derived.collect)
+    assert shuffled_rows(spark, lambda: store_mart(star, ROLLUP)) == deriving
+    assert shuffled_rows(spark, lambda: rebuild_rollup_months(star, range(202301, 202306))) == deriving
+    stored = star.warehouse.table(MARTS, ROLLUP)
+    assert rows_of(stored.read()) == rows_of(derived)
+    assert rows_of(stored.read([202302])) == rows_of(derived.where("month(billing_month) = 2")) != {}
